@@ -30,9 +30,13 @@ class FeedJob(ABC):
     arrival_column: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, **settings: float):
+        """``settings`` are those that shape the stored state, and so cannot change between runs."""
         self.spark = spark
         self.store = IncrementalTables(spark, out_dir or new_folder(spark, "stream"))
+        self._settings = settings
+        if (earlier := self.store.notes.get("settings", settings)) != settings:
+            raise ValueError(f"the state in {self.store.root} was built with {earlier}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming plan."""
@@ -84,7 +88,7 @@ class FeedJob(ABC):
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes.get("batch_id", -1):
-            with self.store.update(batch_id=batch_id) as update:
+            with self.store.update(batch_id=batch_id, settings=self._settings) as update:
                 self.apply(batch, update)
         else:
             # Spark advances the state of a streaming aggregation only if the batch is computed.

@@ -37,7 +37,7 @@ class BlockFlareups(FeedJob):
     ):
         if gap_hours <= 0:
             raise ValueError("the gap must be positive")
-        super().__init__(spark, out_dir)
+        super().__init__(spark, out_dir, gap_hours=gap_hours)
         self.gap = timedelta(hours=gap_hours)
         self.min_incidents = min_incidents
 

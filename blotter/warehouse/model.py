@@ -8,13 +8,14 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import side_by_side, stack, stack_labelled
+from blotter.frames import stack, stack_labelled
 from blotter.functions import measures as aggregates
 from blotter.functions.dates import period_start
 from blotter.operators.joins import lookup
 from blotter.period import WAREHOUSE_YEARS, Period
 from blotter.warehouse.dimensions import INCIDENT_DIMENSIONS
 from blotter.warehouse.schema import (
+    CODE_DIM,
     COLUMNS,
     DATE_DIM,
     DIMENSION_KEYS,
@@ -22,6 +23,7 @@ from blotter.warehouse.schema import (
     FACTS,
     INCIDENT_FACT,
     INDICATOR_FACTS,
+    LOCATION_DIM,
 )
 from blotter.warehouse.store import Warehouse
 
@@ -29,6 +31,7 @@ from blotter.warehouse.store import Warehouse
 PERIOD_FIELDS = {"month_start": "month", "quarter_start": "quarter", "year_start": "year"}
 CALENDAR_FIELDS = (*COLUMNS[DATE_DIM], *PERIOD_FIELDS)
 INDICATOR_FIELDS = ("temp", "prcp", "unemployment_rate", "grad_rate")
+_DATE_TABLES = (DATE_DIM, *INDICATOR_FACTS)
 
 AGGREGATES: dict[str, Callable[[str], Column]] = {
     "count": F.count,
@@ -76,11 +79,11 @@ class Measure:
                 return table
         raise ValueError(f"the model has no field {self.field}")
 
-    def expression(self) -> Column:
+    def of(self, column: str) -> Column:
         function = AGGREGATES.get(self.aggregate, self.aggregate)
         if not callable(function):
             raise ValueError(f"unknown aggregate {function}; choose from {', '.join(AGGREGATES)}")
-        return function(self.column)
+        return function(column)
 
 
 class StarModel:
@@ -127,46 +130,49 @@ class StarModel:
             raise ValueError(f"cannot group or filter by {', '.join(sorted(unknown))}")
 
         dates = [field for field in by if field in CALENDAR_FIELDS]
-        per_table: dict[str, dict[str, Measure]] = defaultdict(dict)
-        for name, measure in measures.items():
-            per_table[measure.table][name] = measure
-        of_dates, of_incidents = [], []
-        for table, wanted in per_table.items():
-            if table == DATE_DIM or table in INDICATOR_FACTS:
-                on_dates = {field: only[field] for field in only if field in CALENDAR_FIELDS}
-                of_dates.append(self._measure(table, dates, wanted, period, on_dates))
-            else:
-                of_incidents.append(self._measure(table, by, wanted, period, only))
-
-        if len(dates) == len(by) or not of_dates:
-            return side_by_side(of_incidents + of_dates, by).select(*by, *measures)
-        if not of_incidents:
-            of_incidents = [self._rows(INCIDENT_FACT, by, period, only).distinct()]
-        groups = _repeat_for(side_by_side(of_incidents, by), side_by_side(of_dates, dates), dates)
-        return groups.select(*by, *measures)
-
-    def _measure(
+        by_date_alone = {name: m for name, m in measures.items() if m.table in _DATE_TABLES}
+        if len(dates) == len(by) or not by_date_alone:
+            return self._aggregate(by, measures, period, only)
+        others = {name: m for name, m in measures.items() if name not in by_date_alone}
+        groups = self._aggregate(by, others, period, only, groups_of=INCIDENT_FACT)
+        days = self._aggregate(dates, by_date_alone, period, only, groups_of=DATE_DIM)
+        return _repeat_for(groups, days, dates).select(*by, *measures)
+
+    def _aggregate(
         self,
-        table: str,
         by: Sequence[str],
         measures: Mapping[str, Measure],
         period: Period,
         only: Mapping[str, Any],
+        groups_of: str | None = None,
     ) -> DataFrame:
-        fields = [*by, *(measure.column for measure in measures.values())]
-        if table in FACTS or table == DATE_DIM:
-            rows = self._rows(table, fields, period, only)
-        else:
-            rows = self._rows(INCIDENT_FACT, [DIMENSION_KEYS[table], *fields], period, only).distinct()
-        return rows.groupBy(*by).agg(*(m.expression().alias(name) for name, m in measures.items()))
+        """Stack the rows of the measures' tables, so that each measure sees nulls in the others."""
+        inputs: dict[str, dict[str, str]] = defaultdict(dict, {groups_of: {}} if groups_of else {})
+        for name, measure in measures.items():
+            inputs[measure.table][f"_of_{name}"] = measure.column
+        rows = stack(self._rows(table, by, inputs[table], period, only) for table in inputs)
+        return rows.groupBy(*by).agg(*(m.of(f"_of_{name}").alias(name) for name, m in measures.items()))
 
     def _rows(
-        self, table: str, fields: Sequence[str], period: Period, only: Mapping[str, Any]
+        self,
+        table: str,
+        by: Sequence[str],
+        inputs: Mapping[str, str],
+        period: Period,
+        only: Mapping[str, Any],
     ) -> DataFrame:
-        rows = self._related(table, [*fields, *only], period)
+        """A table's rows in each group. An offence or location is in the groups of its incidents."""
+        if table in _DATE_TABLES:
+            only = {field: value for field, value in only.items() if field in CALENDAR_FIELDS}
+        of_members = table in (CODE_DIM, LOCATION_DIM)
+        fields = [*by, *inputs.values(), *only]
+        rows = self._related(INCIDENT_FACT if of_members else table, fields, period)
         for field, value in only.items():
             rows = rows.where(F.col(field) == value)
-        return rows.select(*dict.fromkeys(fields))
+        wanted = [*by, *(F.col(field).alias(name) for name, field in inputs.items())]
+        if of_members:
+            return rows.select(F.col(DIMENSION_KEYS[table]).alias("_member"), *wanted).distinct()
+        return rows.select(*wanted)
 
     def _related(self, table: str, fields: Sequence[str], period: Period | None) -> DataFrame:
         """A table's rows, joined to just those dimensions that hold some of ``fields``."""
