@@ -36,6 +36,12 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(encoded, f"array<struct<{schema}>>")))
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Use all cores for rows that come from only a few files but each cause a lot of work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if len(rows.inputFiles()) < cores else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

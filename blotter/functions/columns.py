@@ -16,6 +16,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def computed_once(column: Column) -> Column:
+    """Wrap a costly column so that later filters read its result.
+
+    Spark otherwise pushes each filter below the projection, with its own copy of the expression.
+    """
+    return F.explode(F.array(column))
+
+
 def varies_in_length(data_type: DataType) -> bool:
     return isinstance(data_type, StringType | BinaryType)
 

@@ -32,14 +32,16 @@ def collapse_repeats(rows: DataFrame, id_column: str) -> DataFrame:
     return collapsed.select(id_column, *values, "copies")
 
 
-def possible_repeats(rows: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+def possible_repeats(
+    rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
     """All rows that equal another in ``columns``, and rarely one that only shares its hash.
 
     Counting hashes shuffles eight bytes a row, and leaves few whole rows to be compared exactly.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
     shared = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    matched = lookup(hashed, stage(shared), ["_hash"], spread_by=[id_column])
+    matched = lookup(hashed, stage(shared), ["_hash"], spread_by)
     return matched.where(F.isnotnull("_rows")).drop("_hash", "_rows")
 
 

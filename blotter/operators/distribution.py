@@ -41,7 +41,8 @@ class Distribution:
             lambda at: (at > F.col("before") - 1) & (at < F.col("before") + F.col("held")),
         )
 
-        so_far = Window.partitionBy(*slice_key).orderBy("value")
+        in_order = Window.partitionBy(*slice_key).orderBy("value")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             values.join(slices.where(holds_a_position), slice_key)
             .withColumn("through", F.col("before") + F.sum("count").over(so_far))

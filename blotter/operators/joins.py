@@ -14,31 +14,35 @@ DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # The sample only decides how rows are spread over tasks. It has no bearing on a join's result.
 HOT_KEY_SAMPLE = 0.01
-MIN_HOT_KEY_HITS = 20
+MIN_HOT_KEY_ROWS = 20
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    null_safe: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join ``table``: by broadcast if it is measured to be small, else by ``salted_join``.
 
     Measuring reads ``table`` an extra time, so it should be stored or staged.
     """
     if fits_in_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, "left", null_safe)
-    return salted_join(rows, table, keys, spread_by, "left", null_safe)
+        return _join(rows, F.broadcast(table), keys)
+    return salted_join(rows, table, keys, spread_by)
+
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins without hot keys, where the way beyond a broadcast is a plain shuffle."""
+    return F.broadcast(table) if fits_in_broadcast(table) else table
 
-def fits_in_broadcast(table: DataFrame) -> bool:
+
+def fits_in_broadcast(table: DataFrame, known_rows: int | None = None) -> bool:
     """Measure a flat table as it would lie in memory; compressed files understate that a lot."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    fixed_width = 8 * (len(table.columns) + 1)
     texts = [quoted(field.name) for field in table.schema if varies_in_length(field.dataType)]
-    widths = [f"{8 * (len(table.columns) + 1)}L", *(f"nvl(octet_length({t}), 0)" for t in texts)]
-    return (table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= limit
+    if known_rows is not None and not texts:
+        return known_rows * fixed_width <= limit
+    width = " + ".join([f"{fixed_width}L", *(f"nvl(octet_length({text}), 0)" for text in texts)])
+    return (table.selectExpr(f"sum({width})").first()[0] or 0) <= limit
 
 
 def salted_join(
@@ -46,38 +50,35 @@ def salted_join(
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join that splits each hot key of ``rows`` over many tasks.
+    """A left shuffle join that splits each hot key of ``rows`` over many tasks.
 
     The rows of a hot key are dealt into shares by a hash of ``spread_by``, and the matching rows
     of ``table`` are copied to every share. Hashing, unlike a random salt, sends a row to the same
     place when a task is retried. The keys must have the same types on both sides.
+
+    Hot keys are found in a sample of ``rows``, unless the caller already has each key's ``count``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a {how} join cannot be salted")
+    if key_counts is None:
+        key_counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*map(quoted, keys)).count()
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    shares = _shares(rows, key_hash)
+    shares = _shares(key_counts, key_hash)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _join(salted, copied, [*keys, "_salt"]).drop("_salt")
 
-    # Leading with one number also spares the sort from comparing a wide key column by column.
-    route = F.expr(f"{key_hash} ^ _salt")
-    left, right = (side.withColumn("_route", route).drop("_salt") for side in (salted, copied))
-    return _join(left, right, ["_route", *keys], how, null_safe).drop("_route")
 
-
-def _shares(rows: DataFrame, key_hash: str) -> Column:
+def _shares(key_counts: DataFrame, key_hash: str) -> Column:
     """Into how many shares a row's key is split, so that none exceeds a quarter of a task."""
-    slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key")
-    # The first row is the total, and no more than ``slots`` keys can each overfill a slot.
-    busiest = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(slots + 1)
+    slots = 4 * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    everything = key_counts.agg(F.sum("count")).scalar()
+    # No more than ``slots`` keys can each overfill a slot, which bounds what is collected.
+    busiest = key_counts.orderBy(F.desc("count")).limit(slots)
     hot = {
-        key: math.ceil(hits * slots / busiest[0]["count"])
-        for key, hits in busiest[1:]
-        if hits >= MIN_HOT_KEY_HITS and hits * slots > busiest[0]["count"]
+        key: math.ceil(rows * slots / total)
+        for key, rows, total in busiest.select(F.expr(key_hash), "count", everything).collect()
+        if rows >= MIN_HOT_KEY_ROWS and rows * slots > total
     }
     if not hot:
         return F.lit(1)
@@ -86,10 +87,9 @@ def _shares(rows: DataFrame, key_hash: str) -> Column:
     return F.expr(f"if({key_hash} IN ({hashes}), nvl(map({pairs})[{key_hash}], 1), 1)")
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that keeps the left side's columns in their order."""
     twins = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quoted(k)} {equals} {quoted(twin)}" for k, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+    condition = " AND ".join(f"{quoted(key)} = {quoted(twin)}" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), "left")
+    return joined.drop(*twins.values())

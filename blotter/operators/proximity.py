@@ -1,19 +1,35 @@
-"""Counting earlier events nearby."""
+"""Counting the recent events around each event, without listing pairs of events.
 
-from pyspark.sql import Column, DataFrame
+Events at one point on one day first become a single weighted site. Sites are then shuffled into
+buckets of time and space, and copied to the neighbouring buckets that they can reach. A bucket
+that turns out crowded is split further, so that every task has a bounded number of sites.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import grid_cell, squared_length
-from blotter.functions.measures import total
-from blotter.operators.joins import salted_join
+from blotter.functions.geo import grid_cell
+from blotter.functions.measures import summed
+from blotter.operators.joins import lookup, salted_join
+from blotter.operators.kernels import count_neighbours
 from blotter.storage.scratch import stage
 
+SITES_PER_BUCKET = 40_000
+# How many times the intended number of sites a bucket may hold before it is split.
+CROWDING = 10
+# The bounds of a bucket's side, in radii. Narrower buckets would need too many copies of a site.
+MIN_SIDE, MAX_SIDE = 4, 4096
+
 _SITE = ["x", "y", "day"]
-_BUCKET = ["cell_x", "cell_y", "span"]
+_BUCKET = ["bucket_x", "bucket_y", "bucket_day"]
+_COUNTS = ["near_count", "same_point_count"]
+_RESULT = "x double, y double, day int, near_count long, same_point_count long"
 
 
 def count_recent_neighbours(
-    events: DataFrame, id_column: str, radius: float, days: int
+    events: DataFrame, id_column: str, radius: float, days: int, bucket_size: int = SITES_PER_BUCKET
 ) -> DataFrame:
     """For each event at ``x``, ``y`` on the numbered ``day``, count the recent events around it.
 
@@ -22,36 +38,58 @@ def count_recent_neighbours(
     """
     if radius < 0 or days < 1:
         raise ValueError("the radius must not be negative, and days must be at least 1")
-    side = max(2 * radius, 1.0)
     events = stage(events)
-    sites = stage(events.groupBy(*_SITE).count())
+    sites = stage(events.where(F.hypot("x", "y") < math.inf).groupBy(*_SITE).count())
+    copies = _into_buckets(sites, radius, days, bucket_size)
+    ways = F.ceil(F.count("*") / (CROWDING * bucket_size)).alias("ways")
+    crowded = stage(copies.groupBy(*_BUCKET).agg(ways).where(F.col("ways") > 1))
 
-    def cells(axis: str) -> Column:
-        return F.explode(F.sequence(*(grid_cell(F.col(axis) + d, side) for d in (-radius, radius))))
+    def counter(bucket):
+        return count_neighbours(bucket, radius, days)
 
-    probes = sites.select(
-        *_SITE,
-        grid_cell("x", side).alias("cell_x"),
-        grid_cell("y", side).alias("cell_y"),
-        grid_cell("day", days).alias("span"),
-    )
-    sources = (
-        sites.toDF("from_x", "from_y", "from_day", "count")
-        .withColumn("cell_x", cells("from_x"))
-        .withColumn("cell_y", cells("from_y"))
-        .withColumn(
-            "span", F.explode(F.sequence(*(grid_cell(F.col("from_day") + d, days) for d in (1, days))))
-        )
-    )
-    apart = squared_length(F.col("x") - F.col("from_x"), F.col("y") - F.col("from_y"))
-    counts = (
-        salted_join(probes, sources, _BUCKET, spread_by=_SITE)
-        .where((F.col("day") - F.col("from_day")).between(1, days) & (apart <= radius**2))
-        .groupBy(*_SITE)
-        .agg(
-            F.sum("count").alias("near_count"),
-            total(F.when(apart == 0, F.col("count"))).alias("same_point_count"),
-        )
+    if crowded.isEmpty():
+        counts = copies.groupBy(*_BUCKET).applyInArrow(counter, _RESULT)
+    else:
+        blocks = _into_blocks(lookup(copies, crowded, _BUCKET, spread_by=_SITE).fillna(1, "ways"))
+        parts = blocks.groupBy(*_BUCKET, "block").applyInArrow(counter, _RESULT)
+        counts = parts.groupBy(*_SITE).agg(*summed(*_COUNTS))
+    answered = salted_join(events, counts, _SITE, [id_column], key_counts=sites)
+    return answered.select(id_column, *_COUNTS).fillna(0, _COUNTS)
+
+
+def _into_buckets(sites: DataFrame, radius: float, days: int, bucket_size: int) -> DataFrame:
+    """Copy each site to the buckets in which it is ``counted``; it ``asks`` only in its own.
+
+    Buckets are cut by time as long as that makes them small enough, and then by space as well.
+    """
+    size, duration, area = sites.selectExpr(
+        "count(*) + 1",
+        "nvl(max(day) - min(day), 0) + 1",
+        "nvl(nanvl(12 * stddev_pop(x) * stddev_pop(y), 0), 0)",
+    ).first()
+    span = max(2 * days, math.ceil(bucket_size * duration / size))
+    tiles = size / duration * min(span, duration) / bucket_size
+    unit = radius or 1.0
+    radii = math.sqrt(area / tiles) / unit if tiles > 2 else MAX_SIDE
+    side = unit * min(max(radii, MIN_SIDE), MAX_SIDE)
+
+    around = (-radius, radius)
+    copies = sites.withColumns({"asks": F.lit(True), "counted": F.lit(True)})
+    for axis, extent, reach in (("x", side, around), ("y", side, around), ("day", span, (0, days))):
+        first, last = (grid_cell(F.col(axis) + step, extent) for step in reach)
+        copies = copies.withColumn(f"bucket_{axis}", F.explode(F.sequence(first, last)))
+        at_home = F.col(f"bucket_{axis}") == grid_cell(axis, extent)
+        copies = copies.withColumn("asks", F.col("asks") & at_home)
+    return copies
+
+
+def _into_blocks(copies: DataFrame) -> DataFrame:
+    """Deal a bucket into ``ways`` shares, with a block for each share to ask about each share."""
+    asking = "sequence(share * ways, share * ways + ways - 1)"
+    asked = "sequence(share, ways * ways - 1, ways)"
+    return (
+        copies.withColumn("share", F.pmod(F.hash(*_SITE), "ways"))
+        .withColumn("block", F.expr(f"explode(array_union({asking}, {asked}))"))
+        .withColumn("asks", F.expr("asks AND block div ways = share"))
+        .withColumn("counted", F.expr("block % ways = share"))
     )
-    answered = salted_join(events, counts, _SITE, spread_by=[id_column], how="left")
-    return answered.select(id_column, "near_count", "same_point_count").fillna(0)

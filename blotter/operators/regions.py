@@ -6,12 +6,11 @@ along borders, and their number grows with the logarithm of the map's width, how
 winding a region is.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
+from blotter.operators.kernels import merge_links
 from blotter.storage.scratch import stage
 
 TILE_SIDE = 256
@@ -45,7 +44,7 @@ def label_regions(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
         tile, far_tile = (tile_of(*end) for end in _ENDS)
         inner = links.where(tile == far_tile).withColumn("tile", tile.cast("string"))
         merges = stage(
-            inner.groupBy("tile").applyInArrow(_merger(), "x long, y long, to_x long, to_y long")
+            inner.groupBy("tile").applyInArrow(merge_links, "x long, y long, to_x long, to_y long")
         )
         labelled = _follow(labelled, _REGION, merges, spread_by=_CELL)
         if tile_side > max(east - west, north - south):
@@ -69,23 +68,3 @@ def _follow(rows: DataFrame, label: list[str], merges: DataFrame, spread_by: lis
     merged = lookup(rows, merges.toDF(*label, "to_x", "to_y"), label, spread_by)
     renamed = {name: F.coalesce(to, name) for name, to in zip(label, ("to_x", "to_y"))}
     return merged.withColumns(renamed).drop("to_x", "to_y")
-
-
-def _merger() -> Callable:
-    """The work on one tile. As a closure it is shipped whole, and executors need no package."""
-
-    def merge(links):
-        import numpy as np
-        import pyarrow as pa
-
-        xs, ys = (np.concatenate([links[f"a_{axis}"], links[f"b_{axis}"]]) for axis in "xy")
-        names, ends = np.unique(np.column_stack([xs, ys]), axis=0, return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table([*names.T, *names[root].T], names=["x", "y", "to_x", "to_y"])
-
-    return merge

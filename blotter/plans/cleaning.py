@@ -46,7 +46,8 @@ def dedupe_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_incident_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of incidents that are equal once extracted, and how many cases each belongs to."""
-    suspects = possible_repeats(read_clean_incidents(spark, source_dir), EXTRACTED_COLUMNS, "unique_key")
+    incidents = read_clean_incidents(spark, source_dir)
+    suspects = possible_repeats(incidents, EXTRACTED_COLUMNS, spread_by=["unique_key"])
     groups = suspects.groupBy(*EXTRACTED_COLUMNS).agg(
         F.min("unique_key").alias("first_key"),
         F.max("unique_key").alias("last_key"),

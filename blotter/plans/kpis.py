@@ -73,12 +73,12 @@ def timeline(
     row per day, which is why windows over all of it are safe.
     """
     indicators = model.indicator_rows(period) if indicators is None else indicators
-    incidents = model.incident_rows(["full_date"], period).withColumn("incident", F.lit(True))
+    incidents = model.incident_rows(["full_date"], period).groupBy("full_date").count()
     return (
         stack([incidents, indicators])
         .groupBy(period_start("full_date", grain).alias(f"{grain}_start"))
         .agg(
-            F.count("incident").alias("incident_count"),
+            total("count").alias("incident_count"),
             *(F.max(name).alias(name) for name in indicators.columns if name != "full_date"),
         )
     )

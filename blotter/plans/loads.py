@@ -26,7 +26,8 @@ from blotter.warehouse.build import (
     run_build,
     warehouse_at,
 )
-from blotter.warehouse.dimensions import CODES, INCIDENT_DIMENSIONS, LOCATIONS, Dimension
+from blotter.warehouse.dimensions import Dimension
+from blotter.warehouse.facts import key_incidents
 from blotter.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -152,14 +153,12 @@ def natural_order_keys(
     incidents = nan_as_null(occurred_within(read_source(spark, source_dir, "incidents")))
     folder = TableFolder(spark, out_dir or new_folder(spark, "natural-keys"))
 
-    def stored(dimension: Dimension) -> DataFrame:
-        with staging_scope():
-            return folder.overwrite(dimension.name, dimension.build_in_key_order(incidents))
+    def delivered(dimension: Dimension) -> DataFrame:
+        members = dimension.build_in_key_order(incidents)
+        folder.overwrite(dimension.name, members.select(dimension.columns))
+        return members
 
-    codes, locations = together(spark, *(partial(stored, d) for d in INCIDENT_DIMENSIONS))
-    keyed = CODES.swap_key(incidents, codes, null_safe=True)
-    keyed = LOCATIONS.swap_key(keyed, locations, null_safe=True)
-    return keyed.select("unique_key", "location_id", "code_id")
+    return key_incidents(incidents, delivered).select("unique_key", "location_id", "code_id")
 
 
 def warehouse_preview(

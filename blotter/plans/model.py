@@ -10,16 +10,16 @@ from blotter.functions.dates import year_of, year_of_key
 from blotter.functions.measures import total
 from blotter.functions.text import flag_as_text
 from blotter.period import WAREHOUSE_YEARS, Period
-from blotter.session import together
+from blotter.session import for_each
 from blotter.sources.extracts import Extracts
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS, read_clean_incidents
 from blotter.storage.scratch import new_folder, stage
 from blotter.storage.tables import TableFolder
-from blotter.warehouse.build import open_or_build
-from blotter.warehouse.dimensions import CODES, INCIDENT_DIMENSIONS
-from blotter.warehouse.facts import INDICATOR_BUILDERS, key_incidents, stack_facts
+from blotter.warehouse.build import derive_table, open_or_build
+from blotter.warehouse.dimensions import CODES, KeyIndex
+from blotter.warehouse.facts import stack_facts
 from blotter.warehouse.model import Measure, StarModel
-from blotter.warehouse.schema import BUILT_FROM, DIMENSIONS, INCIDENT_FACT, TABLES
+from blotter.warehouse.schema import DIMENSIONS, FACTS, TABLES
 
 FACT_UNION = "fact_union"
 STAR_VIEW_FIELDS = (
@@ -72,10 +72,7 @@ def model_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stacked_facts(extracts: Extracts) -> DataFrame:
     """Derive the facts without storing them, for a job that reads them once."""
-    clean = extracts.clean("incidents")
-    members = together(extracts.spark, *(partial(d.build, clean) for d in INCIDENT_DIMENSIONS))
-    facts = {name: build(extracts.clean(BUILT_FROM[name])) for name, build in INDICATOR_BUILDERS.items()}
-    return stack_facts({INCIDENT_FACT: key_incidents(clean, *members), **facts})
+    return stack_facts(for_each(extracts.spark, partial(derive_table, extracts), FACTS))
 
 
 def star_view(
@@ -124,7 +121,8 @@ def tracked_code_counts(
         for code in code_ids
     )
     return (
-        CODES.swap_key(tallies, CODES.build(tallies))
+        KeyIndex(CODES, CODES.build(tallies))
+        .swap_key(tallies)
         .groupBy("district", "year")
         .agg(F.sum("incidents").alias("incident_count"), *tracked)
     )

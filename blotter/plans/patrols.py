@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import collect_at_most, literal_frame
+from blotter.frames import collect_at_most, literal_frame, side_by_side
 from blotter.functions.dates import day_of
 from blotter.functions.geo import grid_cell
 from blotter.operators.joins import lookup
@@ -59,9 +59,5 @@ def patrol_centres(spark: SparkSession, source_dir: str, iterations: int = 10) -
         F.expr("sum(distance * weight) / sum(weight) AS mean_distance_feet"),
     )
     schema = "centre bigint, start_district double, centre_x double, centre_y double"
-    return (
-        literal_frame(spark, places, schema)
-        .join(loads, "centre", "left")
-        .fillna(0, "incident_count")
-        .drop("centre")
-    )
+    report = side_by_side([literal_frame(spark, places, schema), loads], ["centre"])
+    return report.fillna(0, "incident_count").drop("centre")

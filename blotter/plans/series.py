@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.cleaning import drop_incomplete
+from blotter.frames import spread
+from blotter.operators.cleaning import drop_incomplete, possible_repeats
 from blotter.operators.regression import time_trend
 from blotter.period import WAREHOUSE_YEARS, Period
 from blotter.sources.graduation import sheet_rates
 from blotter.sources.labor import UNEMPLOYMENT_SUFFIX, usable_releases
 from blotter.sources.landing import read_source
-from blotter.warehouse.facts import unemployment_fact
+from blotter.warehouse.facts import indicator_fact
+from blotter.warehouse.schema import UNEMPLOYMENT_FACT
 
 
 def all_area_unemployment_days(
@@ -18,8 +20,8 @@ def all_area_unemployment_days(
     """Every area's monthly unemployment rates at daily grain, as the city's fact has them."""
     series = read_source(spark, source_dir, "labor_series")
     rates = usable_releases(series.where(F.col("series_id").endswith(UNEMPLOYMENT_SUFFIX)), period)
-    return unemployment_fact(
-        rates.select("series_id", "month_start", F.col("series_value").alias("unemployment_rate"))
+    return indicator_fact(UNEMPLOYMENT_FACT, spread(rates, "series_id", "month_start")).select(
+        "series_id", "date_id", F.col("series_value").alias("unemployment_rate")
     )
 
 
@@ -37,9 +39,11 @@ def all_series_trends(
 
 def duplicate_series_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods that a labor series holds more than once, which would multiply daily rows."""
+    releases = drop_incomplete(read_source(spark, source_dir, "labor_series"), ["series_value"])
+    key = ["series_id", "period_month"]
     return (
-        drop_incomplete(read_source(spark, source_dir, "labor_series"), ["series_value"])
-        .groupBy("series_id", "period_month")
+        possible_repeats(releases, key, spread_by=releases.columns)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             (F.count("*") - 1).alias("surplus_rows"),

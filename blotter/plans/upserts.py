@@ -40,7 +40,7 @@ def extend_location_dim(
     if LOCATIONS.name not in store:
         with store.update() as update:
             initial = LOCATIONS.build(read_clean_incidents(spark, source_dir))
-            update.replace(LOCATIONS.name, initial.withColumn("is_new", F.lit(False)))
+            update.replace(LOCATIONS.name, initial.select(*LOCATIONS.columns, F.lit(False).alias("is_new")))
 
     feed = keep_clean(read_source(spark, source_dir, "incident_revisions")).where(~F.col("withdrawn"))
     with store.update() as update:

@@ -1,13 +1,17 @@
 """Starting a session, and running independent Spark actions side by side on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 # No result depends on these settings, so the jobs also run in a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,12 +34,20 @@ def start_session(
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions at once, so that small ones use cores a large one leaves idle.
+    """Run independent actions at once, so that small ones use cores a large one leaves idle.
 
     Results come back in order. A failure is raised only after every action has ended, which
     leaves no write running behind the caller's back.
     """
+    if len(actions) < 2:
+        return [action() for action in actions]
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, in_callers_job_group(a)) for a in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
+    """Run one action on every item, all ``together``, and give the results by item."""
+    items = list(items)
+    return dict(zip(items, together(spark, *(partial(action, item) for item in items))))

@@ -3,7 +3,7 @@
 from copy import copy
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from blotter.frames import require_rows, stack_labelled
 from blotter.functions.dates import clock_time
 from blotter.operators.cleaning import cleaning_report, drop_incomplete
 from blotter.operators.profiling import profile_tables
-from blotter.session import together
+from blotter.session import for_each
 from blotter.sources.graduation import CITY_SHEET, graduation_extract
 from blotter.sources.incidents import incident_extract, keep_clean
 from blotter.sources.labor import CITY_SERIES, unemployment_extract
@@ -76,21 +76,28 @@ class Extracts:
         That pays for an indicator, which is a sliver of a large landed table.
         """
         held = copy(self)
-        staged = together(self.spark, *(lambda name=name: stage(self[name]) for name in names))
-        held._opened = self._opened | dict(zip(names, staged))
+        held._opened = self._opened | for_each(self.spark, lambda name: stage(self[name]), names)
         return held
 
     def require_rows(self) -> None:
         """Fail if any of the four extracts is empty."""
-        together(self.spark, *(partial(require_rows, self[name], name) for name in EXTRACTS))
+        for_each(self.spark, lambda name: require_rows(self[name], name), EXTRACTS)
 
     def profile(self, *names: str) -> DataFrame:
         """Profile the value columns of extracts; time keys are left out."""
-        return profile_tables({name: self[name].drop(*TIME_KEYS.get(name, ())) for name in names})
+
+        def values(name: str) -> DataFrame:
+            return self[name].drop(*TIME_KEYS.get(name, ()))
+
+        return profile_tables(for_each(self.spark, values, names))
 
     def cleaning_report(self, *names: str) -> DataFrame:
-        reports = {name: cleaning_report(self[name], TIME_KEYS.get(name)) for name in names}
-        return stack_labelled(reports, "source_name")
+        """What cleaning drops from each extract, and how many repeats it leaves."""
+
+        def report(name: str) -> DataFrame:
+            return cleaning_report(self[name], TIME_KEYS.get(name))
+
+        return stack_labelled(for_each(self.spark, report, names), "source_name")
 
     def stamp(self, name: str) -> str:
         """A text that stays the same as long as the extract does."""

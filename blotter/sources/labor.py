@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import nan_as_null
+from blotter.functions.columns import computed_once, nan_as_null
 from blotter.functions.text import parse_year_month
 from blotter.period import WAREHOUSE_YEARS, Period
 
@@ -16,7 +16,8 @@ def monthly_releases(series: DataFrame, period: Period | None = WAREHOUSE_YEARS)
 
     NaN values become null. Without a ``period``, all years are kept.
     """
-    dated = nan_as_null(series).withColumn("month_start", parse_year_month("period_month"))
+    month = computed_once(parse_year_month("period_month"))
+    dated = nan_as_null(series).withColumn("month_start", month)
     return dated.where(period.covers("month_start") if period else F.isnotnull("month_start"))
 
 

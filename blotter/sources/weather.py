@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import spread
+from blotter.functions.columns import computed_once
 from blotter.functions.dates import day_of, half_open
 from blotter.functions.text import parse_iso_timestamp
 from blotter.functions.units import precipitation_to_inches, tenths_celsius_to_fahrenheit
@@ -27,11 +29,9 @@ _STRICT = {
 def read_payloads(spark: SparkSession, source_dir: str, station_id: str | None = None) -> DataFrame:
     """The landed answers of one station, or of all."""
     payloads = read_source(spark, source_dir, "weather_payloads")
-    if station_id is not None:
-        return payloads.where(F.col("station_id") == station_id)
-    # JSON compresses so well that a few files can hold far more parsing than their tasks suggest.
-    cores = spark.sparkContext.defaultParallelism
-    return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
+    if station_id is None:
+        return spread(payloads, "payload_id")
+    return payloads.where(F.col("station_id") == station_id)
 
 
 def parse_answers(payloads: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def flatten_items(payloads: DataFrame) -> DataFrame:
         *payloads.columns,
         F.col("item_no").cast("long"),
         "item.datatype",
-        parse_iso_timestamp(F.col("item.date")).alias("observed_at"),
+        computed_once(parse_iso_timestamp(F.col("item.date"))).alias("observed_at"),
         F.col("item.value").alias("raw_value"),
     )
 

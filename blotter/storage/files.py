@@ -32,6 +32,13 @@ class SharedPath:
         modified = self._system.getFileStatus(self._path).getModificationTime()
         return f"{self.location}: {content.getFileCount()} files, {content.getLength()} B, {modified}"
 
+    def receive(self, other: "SharedPath") -> None:
+        """Move ``other``, if it is there, into this folder in one step."""
+        self._system.mkdirs(self._path)
+        target = self / other._path.getName()
+        if self._system.exists(other._path) and not self._system.rename(other._path, target._path):
+            raise OSError(f"could not move {other.location} into {self.location}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

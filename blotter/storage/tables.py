@@ -1,12 +1,11 @@
 """Plain Parquet tables that are replaced in full, and that any other tool can read."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.session import together
+from blotter.session import for_each
 from blotter.storage.files import Journal
 
 
@@ -30,5 +29,4 @@ class TableFolder:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``overwrite`` several tables side by side."""
-        writes = (partial(self.overwrite, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, together(self.spark, *writes)))
+        return for_each(self.spark, lambda name: self.overwrite(name, tables[name]), tables)

@@ -15,7 +15,8 @@ from blotter.sources.incidents import EXTRACTED_COLUMNS, occurred_within
 from blotter.sources.landing import read_source
 from blotter.storage.incremental import Update
 from blotter.storage.scratch import stage
-from blotter.streaming.feed import DELIVERIES, FeedJob
+from blotter.streaming.backfill import BATCHES, backfill
+from blotter.streaming.feed import FeedJob
 from blotter.warehouse.revisions import VERSION, as_versions, counted_month, superseding
 
 
@@ -23,7 +24,6 @@ class DailyArrestRate(FeedJob):
     """A streaming aggregation. Its state is one row per day and district of the warehouse years."""
 
     source = "incidents"
-    arrival_column = "updated_on"
     output_mode = "complete"
     TABLE = "daily_arrest_rate"
 
@@ -55,7 +55,6 @@ class RevisedArrestRate(FeedJob):
     """
 
     source = "incident_revisions"
-    arrival_column = "updated_on"
     LOG, TABLE = "incident_versions", "monthly_arrest_rate"
 
     def seed(self, incidents: DataFrame) -> None:
@@ -105,16 +104,16 @@ def _totals(contributions: list[DataFrame]) -> DataFrame:
 
 
 def stream_daily_arrest_rate(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Daily incidents, arrest percentage and cleaning losses per district, kept as they arrive."""
-    return DailyArrestRate(spark, out_dir).replay(source_dir, deliveries)
+    return backfill(DailyArrestRate(spark, out_dir), source_dir, batches)
 
 
 def stream_revised_kpi(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The monthly arrest KPI, kept correct while revisions supersede or withdraw incidents."""
     job = RevisedArrestRate(spark, out_dir)
     job.seed(read_source(spark, source_dir, "incidents"))
-    return job.replay(source_dir, deliveries)
+    return backfill(job, source_dir, batches)

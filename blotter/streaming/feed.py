@@ -5,29 +5,24 @@ that grows with the data is therefore kept in Parquet tables, and not in executo
 """
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import clock_time
-from blotter.sources.landing import SCHEMAS, read_source
+from blotter.frames import literal_frame
+from blotter.sources.landing import SCHEMAS
 from blotter.storage.incremental import IncrementalTables, Update
 from blotter.storage.scratch import new_folder
 
-DELIVERIES = 3
-
 
 class FeedJob(ABC):
-    """Folds micro-batches of one source into the tables in ``out_dir``.
+    """Folds micro-batches of one ``source`` into the tables in ``out_dir``.
 
     A batch's writes take effect together with its batch id. After a stop at any point, Spark
     offers the same batch again, and it is then either redone from the old state or skipped.
     """
 
     source: str
-    arrival_column: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, **settings: float):
@@ -53,13 +48,13 @@ class FeedJob(ABC):
     def start(
         self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Follow the Parquet files in ``inbox``: every ``interval``, or until none are left."""
+        """Follow the Parquet files below ``inbox``: every ``interval``, or until none are left."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.parquet(inbox))
+            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .foreachBatch(self._apply_once)
@@ -68,23 +63,12 @@ class FeedJob(ABC):
         )
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Process what has arrived since the last run, and stop."""
+        """Process what has arrived since the last run, and stop. The tables then exist."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
-
-    def replay(self, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-        """Run a landed table through the stream, in its order of arrival, and give the result.
-
-        The table is delivered in parts of about equal size. The stream stops after each part and
-        resumes from its checkpoint for the next, as it does when a scheduler runs ``catch_up``.
-        """
-        if "batch_id" in self.store.notes:
-            raise FileExistsError(f"a replay would count the rows in {self.store.root} twice")
-        landed = read_source(self.spark, source_dir, self.source)
-        inbox = f"{self.store.root}/_inbox"
-        for part in _split_by_arrival(landed, self.arrival_column, deliveries):
-            part.write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
-        return self.result()
+        if not self.store.journal.latest:
+            nothing = literal_frame(self.spark, [], SCHEMAS[self.source])
+            with self.store.update(settings=self._settings) as update:
+                self.apply(self.transform(nothing), update)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes.get("batch_id", -1):
@@ -93,11 +77,3 @@ class FeedJob(ABC):
         else:
             # Spark advances the state of a streaming aggregation only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-
-
-def _split_by_arrival(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    arrival = F.col(column)
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] if fractions else None
-    reached = [F.lit(True), *(arrival >= clock_time(cut) for cut in cuts or []), F.lit(False)]
-    return [rows.where(opens & ~closes) for opens, closes in pairwise(reached)]

@@ -10,7 +10,8 @@ from blotter.operators.timeseries import event_spans, merge_spans
 from blotter.sources.incidents import keep_clean
 from blotter.storage.incremental import Update
 from blotter.storage.scratch import stage
-from blotter.streaming.feed import DELIVERIES, FeedJob
+from blotter.streaming.backfill import BATCHES, backfill
+from blotter.streaming.feed import FeedJob
 
 GAP_HOURS = 72.0
 MIN_INCIDENTS = 3
@@ -25,7 +26,6 @@ class BlockFlareups(FeedJob):
     """
 
     source = "incidents"
-    arrival_column = "updated_on"
     TABLE = "block_runs"
 
     def __init__(
@@ -63,9 +63,9 @@ def stream_block_flareups(
     spark: SparkSession,
     source_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     gap_hours: float = GAP_HOURS,
     min_incidents: int = MIN_INCIDENTS,
 ) -> DataFrame:
     """Runs of incidents that follow each other closely on one block, kept as they arrive."""
-    return BlockFlareups(spark, out_dir, gap_hours, min_incidents).replay(source_dir, deliveries)
+    return backfill(BlockFlareups(spark, out_dir, gap_hours, min_incidents), source_dir, batches)

@@ -11,7 +11,8 @@ from blotter.operators.joins import lookup
 from blotter.session import together
 from blotter.sources.incidents import EXTRACTED_COLUMNS, occurred_within
 from blotter.storage.incremental import Update
-from blotter.streaming.feed import DELIVERIES, FeedJob
+from blotter.streaming.backfill import BATCHES, backfill
+from blotter.streaming.feed import FeedJob
 from blotter.warehouse.dimensions import INCIDENT_DIMENSIONS
 from blotter.warehouse.growing import KEYED_FACT_COLUMNS, key_with_growing_dimensions
 from blotter.warehouse.schema import INCIDENT_FACT
@@ -23,7 +24,6 @@ class IncidentFact(FeedJob):
     """Appends to the fact and to both dimensions in one update, so no fact is ever an orphan."""
 
     source = "incidents"
-    arrival_column = "updated_on"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         clean = is_complete(stream, EXTRACTED_COLUMNS).alias("clean")
@@ -47,7 +47,7 @@ class IncidentFact(FeedJob):
 
 
 def stream_incident_fact(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Load the incident fact as incidents arrive, growing its dimensions without renumbering."""
-    return IncidentFact(spark, out_dir).replay(source_dir, deliveries)
+    return backfill(IncidentFact(spark, out_dir), source_dir, batches)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.functions.dates import date_key, year_of
 from blotter.sources.weather import PAIR_KEY, pair_readings, usable_readings
 from blotter.storage.incremental import Update
-from blotter.streaming.feed import DELIVERIES, FeedJob
+from blotter.streaming.backfill import BATCHES, backfill
+from blotter.streaming.feed import FeedJob
 
 
 class WeatherPairs(FeedJob):
@@ -16,7 +17,6 @@ class WeatherPairs(FeedJob):
     """
 
     source = "weather_payloads"
-    arrival_column = "fetched_at"
     READINGS, TABLE = "weather_readings", "weather_pairs"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ class WeatherPairs(FeedJob):
 
 
 def stream_weather_pairs(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Temperature and precipitation pairs of all stations, however far apart their answers land."""
-    return WeatherPairs(spark, out_dir).replay(source_dir, deliveries)
+    return backfill(WeatherPairs(spark, out_dir), source_dir, batches)

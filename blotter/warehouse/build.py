@@ -1,33 +1,31 @@
 """The batch build, from the landed sources to the seven stored tables."""
 
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.period import CALENDAR
-from blotter.session import together
+from blotter.session import for_each, together
 from blotter.sources.extracts import EXTRACTS, INDICATORS, Extracts
 from blotter.storage.scratch import new_folder, staging_scope
-from blotter.warehouse.dimensions import CODES, LOCATIONS, calendar
-from blotter.warehouse.facts import INDICATOR_BUILDERS, key_incidents
+from blotter.warehouse.dimensions import CODES, LOCATIONS, Dimension, calendar
+from blotter.warehouse.facts import indicator_fact, key_incidents
 from blotter.warehouse.schema import (
     BUILT_FROM,
-    CODE_DIM,
     DATE_DIM,
     DIMENSIONS,
     FACTS,
     INCIDENT_FACT,
-    LOCATION_DIM,
+    INDICATOR_FACTS,
     TABLES,
 )
 from blotter.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_BUILDERS = {CODE_DIM: CODES.build, LOCATION_DIM: LOCATIONS.build, **INDICATOR_BUILDERS}
-
 
 def warehouse_at(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
     """The folder to build into: the one named, or a new one."""
@@ -47,7 +45,7 @@ def run_build(
     due = list(TABLES) if warehouse.finished else outdated_tables(extracts, warehouse, *TABLES)
     written = [name for name in due if name in DIMENSIONS or not dimensions_only]
     with staging_scope():
-        extracts = extracts.staged(*INDICATORS)
+        extracts = extracts.staged(*INDICATORS) if report else extracts
         extracts.require_rows()
         warehouse.withdraw(due)
         load = partial(load_tables, extracts, warehouse, *written)
@@ -66,19 +64,46 @@ def run_build(
 
 
 def load_tables(extracts: Extracts, warehouse: Warehouse, *names: str) -> None:
-    """Replace the named tables, dimensions first, since the facts take their keys from them."""
+    """Replace the named tables, dimensions first, since the facts take their keys from them.
+
+    The facts are planned while the dimensions are being written.
+    """
+    spark, stamps = extracts.spark, {name: _stamp(extracts, name) for name in names}
+    dimensions: dict[str, DataFrame] = {}
+
+    def members(dimension: Dimension) -> DataFrame:
+        fresh = dimensions.get(dimension.name)
+        return warehouse.table(dimension.name) if fresh is None else fresh
+
+    def derive(layer: Sequence[str]) -> dict[str, DataFrame]:
+        due = (name for name in layer if name in names)
+        return for_each(spark, lambda name: derive_table(extracts, name, members), due)
 
-    def write(name: str) -> None:
-        with staging_scope():
-            warehouse.write(name, _derive(extracts, warehouse, name))
-        log.info("stored %s", name)
+    def store(tables: dict[str, DataFrame]) -> None:
+        if tables:
+            for_each(spark, lambda name: warehouse.write(name, tables[name]), tables)
+            warehouse.confirm({name: stamps[name] for name in tables})
+            log.info("stored %s", ", ".join(tables))
 
-    stamps = {name: _stamp(extracts, name) for name in names}
-    warehouse.withdraw(names)
-    for layer in (DIMENSIONS, FACTS):
-        if due := [name for name in layer if name in names]:
-            together(extracts.spark, *(partial(write, name) for name in due))
-            warehouse.confirm({name: stamps[name] for name in due})
+    with staging_scope():
+        dimensions.update(derive(DIMENSIONS))
+        warehouse.withdraw(names)
+        _, facts = together(spark, partial(store, dimensions), partial(derive, FACTS))
+        store(facts)
+
+
+def derive_table(
+    extracts: Extracts, name: str, members: Callable[[Dimension], DataFrame] | None = None
+) -> DataFrame:
+    """One table's rows. The incident fact takes its dimensions from ``members``, or builds them."""
+    if name == DATE_DIM:
+        return calendar(extracts.spark)
+    clean = extracts.clean(BUILT_FROM[name])
+    if name in INDICATOR_FACTS:
+        return indicator_fact(name, clean)
+    if name == INCIDENT_FACT:
+        return key_incidents(clean, members or (lambda dimension: dimension.build(clean)))
+    return (CODES if name == CODES.name else LOCATIONS).build(clean)
 
 
 def outdated_tables(extracts: Extracts, warehouse: Warehouse, *names: str) -> list[str]:
@@ -95,15 +120,6 @@ def open_or_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return warehouse
 
 
-def _derive(extracts: Extracts, warehouse: Warehouse, name: str) -> DataFrame:
-    if name == DATE_DIM:
-        return calendar(extracts.spark)
-    clean = extracts.clean(BUILT_FROM[name])
-    if name == INCIDENT_FACT:
-        return key_incidents(clean, warehouse.table(CODE_DIM), warehouse.table(LOCATION_DIM))
-    return _BUILDERS[name](clean)
-
-
 def _stamp(extracts: Extracts, name: str) -> str:
     return str(CALENDAR) if name == DATE_DIM else extracts.stamp(BUILT_FROM[name])
 

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import date_key, is_weekday, sunday_week, year_of
-from blotter.operators.joins import lookup
+from blotter.operators.joins import fits_in_broadcast, salted_join
 from blotter.operators.numbering import number_rows
 from blotter.operators.timeseries import day_spine
 from blotter.period import CALENDAR, Period
@@ -14,6 +14,7 @@ from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.warehouse.schema import CODE_DIM, LOCATION_DIM
 
 FIRST_ID = 1000
+MAX_HASHES = 3
 
 
 def calendar(spark: SparkSession, period: Period = CALENDAR) -> DataFrame:
@@ -41,39 +42,79 @@ def calendar(spark: SparkSession, period: Period = CALENDAR) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table that gives each distinct natural key a gap-free surrogate id."""
+    """A table that gives each distinct natural key a gap-free surrogate id.
+
+    Beside its ``columns``, a freshly built one has each member's hash and the ``count`` of its
+    rows. Those are not stored, but spare its ``KeyIndex`` from working them out again.
+    """
 
     name: str
     id_column: str
     natural_key: tuple[str, ...]
 
-    def build(self, rows: DataFrame, first_seen: str = "unique_key") -> DataFrame:
-        """Number the members in order of first appearance, by their smallest ``first_seen``."""
-        return self._number(self._members(rows, first_seen), FIRST_ID)
+    @property
+    def columns(self) -> list[str]:
+        return [self.id_column, *self.natural_key]
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        """Number the members in order of first appearance, by their smallest ``unique_key``."""
+        members = self._members(rows, F.min("unique_key").alias("first_seen"))
+        return number_rows(members, ["first_seen"], self.id_column, FIRST_ID)
 
     def build_in_key_order(self, rows: DataFrame) -> DataFrame:
         """Number the members by natural key, so that ids depend only on which members exist."""
-        members = rows.select(*self.natural_key).distinct()
-        return number_rows(members, self.natural_key, self.id_column, FIRST_ID)
+        return number_rows(self._members(rows), self.natural_key, self.id_column, FIRST_ID)
 
     def additions(self, stored: DataFrame, rows: DataFrame, first_seen: str) -> DataFrame:
         """The members of complete ``rows`` that ``stored`` lacks, numbered on from its last id."""
-        last_id = stored.agg(F.max(self.id_column)).first()[0]
-        unseen = self._members(rows, first_seen).join(stored, list(self.natural_key), "left_anti")
-        return self._number(unseen, FIRST_ID if last_id is None else last_id + 1)
-
-    def swap_key(self, rows: DataFrame, members: DataFrame, null_safe: bool = False) -> DataFrame:
-        """Replace the natural key of incident ``rows`` by its id. An unknown member is an error."""
-        matched = lookup(rows, members, self.natural_key, ["unique_key"], null_safe)
-        unknown = F.raise_error(F.lit(f"{self.name} lacks a member that an incident needs"))
-        found = F.coalesce(self.id_column, unknown.cast("long"))
-        return matched.withColumn(self.id_column, found).drop(*self.natural_key)
-
-    def _members(self, rows: DataFrame, first_seen: str) -> DataFrame:
-        return rows.groupBy(*self.natural_key).agg(F.min(first_seen).alias("_first_seen"))
-
-    def _number(self, members: DataFrame, first_id: int) -> DataFrame:
-        return number_rows(members, ["_first_seen"], self.id_column, first_id).drop("_first_seen")
+        next_id = stored.agg(F.max(self.id_column) + 1).first()[0] or FIRST_ID
+        members = rows.groupBy(*self.natural_key).agg(F.min(first_seen).alias("first_seen"))
+        unseen = members.join(stored, list(self.natural_key), "left_anti")
+        return number_rows(unseen, ["first_seen"], self.id_column, next_id).select(self.columns)
+
+    def hash(self, seed: int) -> Column:
+        """A 64-bit hash of the natural key. The function skips nulls, so it is told where they are."""
+        parts = [*self.natural_key, *(f"isnull({name})" for name in self.natural_key)]
+        return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
+
+    def _members(self, rows: DataFrame, *extras: Column) -> DataFrame:
+        members = rows.groupBy(*self.natural_key).agg(F.count("*").alias("count"), *extras)
+        return members.withColumn("hash_0", self.hash(0))
+
+
+class KeyIndex:
+    """Finds a dimension's ids by a hash of the natural key, which moves a fraction of its bytes.
+
+    That is exact for rows that are among the members, because the members' hashes are checked to
+    differ. If two collide, as they will among billions, another 64 bits are added.
+    """
+
+    def __init__(self, dimension: Dimension, members: DataFrame):
+        self._dimension = dimension
+        self._hashes: dict[str, Column] = {}
+        for seed in range(MAX_HASHES):
+            name = f"hash_{seed}"
+            self._hashes[name] = dimension.hash(seed)
+            if name not in members.columns:
+                members = members.withColumn(name, self._hashes[name])
+            size, different = members.agg(F.count("*"), F.count_distinct(*self._hashes)).first()
+            if size == different:
+                self._members, self._size = members, size
+                return
+        raise ValueError(f"{dimension.name} holds a member more than once")
+
+    def swap_key(self, rows: DataFrame) -> DataFrame:
+        """Replace the natural key of incident ``rows`` by its id; a null matches a null."""
+        dimension, key = self._dimension, list(self._hashes)
+        ids = self._members.select(*key, dimension.id_column)
+        rows = rows.withColumns(self._hashes).drop(*dimension.natural_key)
+        if fits_in_broadcast(ids, self._size):
+            matched = rows.join(F.broadcast(ids), key, "left")
+        else:
+            counts = self._members if "count" in self._members.columns else None
+            matched = salted_join(rows, ids, key, ["unique_key"], counts)
+        found = f"nvl({dimension.id_column}, raise_error('{dimension.name} lacks a member'))"
+        return matched.withColumn(dimension.id_column, F.expr(found)).drop(*key)
 
 
 CODES = Dimension(CODE_DIM, "code_id", CODE_COLUMNS)

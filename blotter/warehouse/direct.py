@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from blotter.frames import stack
 from blotter.functions.dates import day_of, period_start
 from blotter.period import WAREHOUSE_YEARS, Period
+from blotter.session import for_each
 from blotter.sources.extracts import Extracts
 from blotter.sources.incidents import occurred_within
 from blotter.sources.weather import paired_peaks, read_payloads
-from blotter.warehouse.facts import INDICATOR_BUILDERS
+from blotter.warehouse.facts import daily_values
 from blotter.warehouse.model import Model, StarModel
 from blotter.warehouse.schema import BUILT_FROM, INDICATOR_FACTS, WEATHER_FACT
 from blotter.warehouse.store import Warehouse
@@ -32,15 +33,15 @@ class DirectModel:
         return incidents.withColumn("full_date", day_of("occurred_at")).select(*fields)
 
     def indicator_rows(self, period: Period, facts: Sequence[str] = INDICATOR_FACTS) -> DataFrame:
-        return stack(map(self._indicator, facts)).where(period.covers("full_date"))
+        indicators = for_each(self.extracts.spark, self._indicator, facts)
+        return stack(indicators.values()).where(period.covers("full_date"))
 
     def _indicator(self, fact: str) -> DataFrame:
         extracts = self.extracts
         if fact == WEATHER_FACT:
             station = extracts.city.station_id
             return paired_peaks(read_payloads(extracts.spark, extracts.source_dir, station))
-        days = INDICATOR_BUILDERS[fact](extracts.clean(BUILT_FROM[fact]))
-        return days.withColumn("full_date", F.to_date("date_id", "yyyyMMdd")).drop("date_id")
+        return daily_values(fact, extracts.clean(BUILT_FROM[fact]))
 
 
 def open_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Model:

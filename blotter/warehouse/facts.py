@@ -9,14 +9,9 @@ from blotter.frames import stack_labelled
 from blotter.functions.dates import date_key
 from blotter.operators.timeseries import expand_to_days
 from blotter.period import CALENDAR
-from blotter.warehouse.dimensions import CODES, LOCATIONS
-from blotter.warehouse.schema import (
-    COLUMNS,
-    FACTS,
-    GRADUATION_FACT,
-    UNEMPLOYMENT_FACT,
-    WEATHER_FACT,
-)
+from blotter.session import for_each
+from blotter.warehouse.dimensions import INCIDENT_DIMENSIONS, Dimension, KeyIndex
+from blotter.warehouse.schema import COLUMNS, FACTS, UNEMPLOYMENT_FACT, WEATHER_FACT
 
 STACKED_COLUMNS = (
     "date_id",
@@ -33,34 +28,28 @@ STACKED_COLUMNS = (
 )
 
 
-def key_incidents(incidents: DataFrame, codes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Give clean incidents their three dimension keys in place of offence and location."""
-    dated = incidents.withColumn("date_id", date_key("occurred_at"))
-    return LOCATIONS.swap_key(CODES.swap_key(dated, codes), locations)
-
-
-def unemployment_fact(rates: DataFrame) -> DataFrame:
-    """Repeat each monthly rate on every day of its month; other columns are carried along."""
-    days = expand_to_days(rates, "month_start", "month", CALENDAR)
-    carried = rates.drop("month_start", "unemployment_rate").columns
-    return days.select(*carried, date_key("full_date").alias("date_id"), "unemployment_rate")
-
+def key_incidents(incidents: DataFrame, members: Callable[[Dimension], DataFrame]) -> DataFrame:
+    """Give incidents their three dimension keys in place of offence and location.
 
-def graduation_fact(rates: DataFrame) -> DataFrame:
-    """Repeat each yearly rate on every day of its year."""
-    days = expand_to_days(rates, F.expr("make_date(year, 1, 1)"), "year", CALENDAR)
-    return days.select(date_key("full_date").alias("date_id"), "grad_rate")
+    ``members`` supplies a dimension's rows, and is asked for both dimensions at once.
+    """
+    indexes = for_each(incidents.sparkSession, lambda d: KeyIndex(d, members(d)), INCIDENT_DIMENSIONS)
+    for index in indexes.values():
+        incidents = index.swap_key(incidents)
+    return incidents.withColumn("date_id", date_key("occurred_at"))
 
 
-def weather_fact(weather: DataFrame) -> DataFrame:
-    return weather.select(date_key("reading_date").alias("date_id"), "temp", "prcp")
+def daily_values(fact: str, extract: DataFrame) -> DataFrame:
+    """A cleaned indicator with ``full_date`` for its time key; rates repeat on all their days."""
+    if fact == WEATHER_FACT:
+        return extract.withColumnRenamed("reading_date", "full_date")
+    if fact == UNEMPLOYMENT_FACT:
+        return expand_to_days(extract, "month_start", "month", CALENDAR).drop("month_start")
+    return expand_to_days(extract, F.expr("make_date(year, 1, 1)"), "year", CALENDAR).drop("year")
 
 
-INDICATOR_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    UNEMPLOYMENT_FACT: unemployment_fact,
-    GRADUATION_FACT: graduation_fact,
-    WEATHER_FACT: weather_fact,
-}
+def indicator_fact(fact: str, extract: DataFrame) -> DataFrame:
+    return daily_values(fact, extract).withColumn("date_id", date_key("full_date")).drop("full_date")
 
 
 def stack_facts(tables: Mapping[str, DataFrame]) -> DataFrame:

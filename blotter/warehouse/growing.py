@@ -1,6 +1,5 @@
 """Dimensions that grow without being renumbered, and an incident fact that follows revisions."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -12,9 +11,16 @@ from blotter.functions.measures import total
 from blotter.session import together
 from blotter.storage.incremental import IncrementalTables, Update
 from blotter.storage.scratch import stage
-from blotter.warehouse.dimensions import INCIDENT_DIMENSIONS, Dimension
+from blotter.warehouse.dimensions import Dimension
 from blotter.warehouse.facts import key_incidents
-from blotter.warehouse.revisions import VERSION, as_versions, counted_month, overlay, superseding
+from blotter.warehouse.revisions import (
+    VERSION,
+    as_versions,
+    counted_month,
+    overlay,
+    superseding,
+    without_keys_of,
+)
 from blotter.warehouse.schema import COLUMNS, INCIDENT_FACT
 
 KEYED_FACT_COLUMNS = ("unique_key", *COLUMNS[INCIDENT_FACT])
@@ -24,15 +30,15 @@ def key_with_growing_dimensions(update: Update, incidents: DataFrame) -> DataFra
     """Add the offences and locations that the stored dimensions lack, and key clean incidents."""
 
     def grown(dimension: Dimension) -> DataFrame:
-        if dimension.name in update.store:
-            added = dimension.additions(update.store.read(dimension.name), incidents, "unique_key")
-        else:
-            added = dimension.build(incidents)
-        update.append(dimension.name, added)
+        if dimension.name not in update.store:
+            members = dimension.build(incidents)
+            update.append(dimension.name, members.select(dimension.columns))
+            return members
+        stored = update.store.read(dimension.name)
+        update.append(dimension.name, dimension.additions(stored, incidents, "unique_key"))
         return update.read(dimension.name)
 
-    members = together(incidents.sparkSession, *(partial(grown, d) for d in INCIDENT_DIMENSIONS))
-    return key_incidents(incidents, *members)
+    return key_incidents(incidents, grown)
 
 
 class RevisableFact:
@@ -53,8 +59,8 @@ class RevisableFact:
     def exists(self) -> bool:
         return INCIDENT_FACT in self.store
 
-    def rows(self, months: Iterable[date] | None = None) -> DataFrame:
-        return self.store.read(INCIDENT_FACT, months)
+    def rows(self) -> DataFrame:
+        return self.store.read(INCIDENT_FACT)
 
     def create(self, incidents: DataFrame, feed: DataFrame) -> None:
         """Store the fact and its dimensions for ``incidents`` as revised by ``feed``."""
@@ -63,29 +69,30 @@ class RevisableFact:
         versions = as_versions(incidents)
         with self.store.update() as update:
             changes = stage(superseding(feed, versions.select("unique_key", *VERSION)))
-            current = overlay(versions, changes)
-            self._store(update, stage(current.withColumn("month_start", counted_month(current))), [])
+            current = overlay(versions, changes).withColumn("month_start", counted_month(versions))
+            self._store(update, current, kept=[], replaced=[])
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply a batch of revisions, and tell how each month's rows and arrests have changed."""
-        before = self.rows()
-        changes = superseding(feed, self.store.read(self.LOG))
-        changes = stage(changes.withColumn("month_start", counted_month(feed)))
+        winners = superseding(feed, self.store.read(self.LOG))
+        before, changes = together(
+            self.spark, self.rows, lambda: stage(winners.withColumn("month_start", counted_month(feed)))
+        )
         months = F.array_compact(F.array_distinct(F.array("month_start", "previous.month_start")))
         touches = changes.select(F.explode(months).alias("month_start"))
         # Only months of the warehouse years count, so this list is short.
-        touched = [month for month, in touches.distinct().collect()]
+        touched = [row.month_start for row in touches.distinct().collect()]
+        kept = without_keys_of(changes, before.where(F.col("month_start").isin(touched)))
         with self.store.update() as update:
-            self._store(update, changes, touched)
+            self._store(update, changes, [kept], touched)
         return _month_report(before, self.rows(), touches)
 
-    def _store(self, update: Update, versions: DataFrame, replaced: list[date]) -> None:
+    def _store(
+        self, update: Update, versions: DataFrame, kept: list[DataFrame], replaced: list[date]
+    ) -> None:
         def write_fact() -> None:
-            keyed = key_with_growing_dimensions(update, versions.dropna(subset="month_start"))
-            fact = keyed.select(*KEYED_FACT_COLUMNS, "month_start")
-            if replaced:
-                kept = self.rows(replaced).join(versions.select("unique_key"), "unique_key", "left_anti")
-                fact = kept.unionByName(fact)
+            keyed = key_with_growing_dimensions(update, versions.where(F.isnotnull("month_start")))
+            fact = stack([keyed.select(*KEYED_FACT_COLUMNS, "month_start"), *kept])
             # Rebalancing gathers each month into few files, and splits a month that is too large.
             by_month = fact.hint("rebalance", "month_start")
             update.replace_partitions(INCIDENT_FACT, by_month, "month_start", replaced)

@@ -151,7 +151,8 @@ class StarModel:
         for name, measure in measures.items():
             inputs[measure.table][f"_of_{name}"] = measure.column
         rows = stack(self._rows(table, by, inputs[table], period, only) for table in inputs)
-        return rows.groupBy(*by).agg(*(m.of(f"_of_{name}").alias(name) for name, m in measures.items()))
+        results = [measure.of(f"_of_{name}").alias(name) for name, measure in measures.items()]
+        return rows.groupBy(*by).agg(*results) if results else rows.distinct()
 
     def _rows(
         self,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import half_open, period_start
 from blotter.operators.cleaning import is_complete
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import latest_per_key
 from blotter.period import WAREHOUSE_YEARS
 from blotter.sources.incidents import EXTRACTED_COLUMNS
@@ -37,7 +38,8 @@ def superseding(feed: DataFrame, known: DataFrame) -> DataFrame:
     The struct ``previous`` holds the known row that it supersedes, and is null for a new key.
     """
     # Narrowing to the feed's keys first keeps a small feed from shuffling all that is known.
-    affected = known.join(feed.select("unique_key").distinct(), "unique_key", "left_semi")
+    keys = broadcast_if_small(feed.select("unique_key").distinct())
+    affected = known.join(keys, "unique_key", "left_semi")
     previous = latest_per_key(affected, ["unique_key"], VERSION).select(
         "unique_key", F.struct(*known.columns).alias("previous")
     )
@@ -46,10 +48,14 @@ def superseding(feed: DataFrame, known: DataFrame) -> DataFrame:
     return changes.where(F.isnull("previous.unique_key") | newer)
 
 
+def without_keys_of(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is not among the staged ``changes``; both hold a key only once."""
+    return rows.join(broadcast_if_small(changes.select("unique_key")), "unique_key", "left_anti")
+
+
 def overlay(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """``versions``, with the rows of ``changes`` in place of those that have the same key."""
-    kept = versions.join(changes.select("unique_key"), "unique_key", "left_anti")
-    return kept.unionByName(changes.select(*versions.columns))
+    return without_keys_of(changes, versions).unionByName(changes.select(*versions.columns))
 
 
 def counted_month(versions: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from blotter.sources.extracts import Extracts
 from blotter.storage.files import Journal
 from blotter.warehouse import inspection
 from blotter.warehouse.build import run_build
-from blotter.warehouse.dimensions import CODES
+from blotter.warehouse.dimensions import CODES, Dimension, KeyIndex
 from blotter.warehouse.schema import FACTS, INCIDENT_FACT, TABLES
 from blotter.warehouse.store import UnfinishedBuild, Warehouse
 from tests.support import (
@@ -102,7 +102,20 @@ def test_renumbering_one_dimension_closes_the_warehouse_until_the_fact_follows(s
 def test_an_incident_without_a_member_is_an_error_and_not_a_lost_row(spark, awkward_city):
     clean = Extracts(spark, awkward_city).clean("incidents")
     with pytest.raises(Exception, match="crime_code_dim lacks a member"):
-        CODES.swap_key(clean, CODES.build(clean).where("code_id > 1000")).collect()
+        KeyIndex(CODES, CODES.build(clean).where("code_id > 1000")).swap_key(clean).collect()
+
+
+def test_members_whose_hashes_collide_are_still_told_apart(spark, awkward_city, monkeypatch):
+    real_hash = Dimension.hash
+    monkeypatch.setattr(Dimension, "hash", lambda d, seed: real_hash(d, seed) % (2 if seed == 0 else 2**62))
+    fact = loads.load_crime_incident_fact(spark, awkward_city)
+    assert_matches_sql(fact, awkward_city, "load_crime_incident_fact")
+
+
+def test_a_dimension_with_a_repeated_member_is_refused(spark, built):
+    codes = Warehouse.open(spark, str(built)).table(CODES.name)
+    with pytest.raises(ValueError, match="more than once"):
+        KeyIndex(CODES, codes.union(codes.where("code_id = 1000")))
 
 
 def test_audits_find_damage(spark, built):

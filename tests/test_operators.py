@@ -46,13 +46,12 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_changes_no_result(spark, skewed, how, null_safe):
+@pytest.mark.parametrize("counted", [False, True])
+def test_salting_changes_no_result(spark, skewed, counted):
     table = spark.range(8000).selectExpr("nullif(id % 4000, 0) AS key", "id AS value")
-    equal = skewed.key.eqNullSafe(table.key) if null_safe else skewed.key == table.key
-    expected = skewed.join(table, equal, how).select("id", skewed.key, "value")
-    assert tuples(salted_join(skewed, table, ["key"], ["id"], how, null_safe)) == tuples(expected)
+    counts = skewed.groupBy("key").count() if counted else None
+    expected = skewed.join(table, "key", "left").select("id", "key", "value")
+    assert tuples(salted_join(skewed, table, ["key"], ["id"], counts)) == tuples(expected)
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed):

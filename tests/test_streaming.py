@@ -11,6 +11,7 @@ from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.sources.landing import read_source
 from blotter.storage.files import Journal
 from blotter.streaming.arrest_rates import DailyArrestRate, RevisedArrestRate
+from blotter.streaming.backfill import backfill
 from blotter.streaming.flareups import BlockFlareups
 from blotter.streaming.incident_fact import IncidentFact, stream_incident_fact
 from blotter.streaming.weather_pairs import WeatherPairs
@@ -101,5 +102,14 @@ def test_a_late_incident_joins_two_runs(spark, tmp_path):
 
     with pytest.raises(ValueError, match="gap"):
         BlockFlareups(spark, str(tmp_path / "out"), gap_hours=24)
-    with pytest.raises(FileExistsError):
-        job.replay(str(tmp_path))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_that_runs_again_counts_nothing_twice(spark, tmp_path, files):
+    rows = [incident(key, updated_on=at(f"2019-06-0{key}")) for key in range(1, 7)]
+    for part in range(files):
+        write_rows(tmp_path / f"incidents.parquet/{part}.parquet", "incidents", rows[part::files])
+    for _ in range(2):
+        job = DailyArrestRate(spark, str(tmp_path / "out"))
+        assert tuples(backfill(job, str(tmp_path)).select("incident_count")) == [(6,)]
+        assert job.store.notes["batch_id"] == 2
