@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source_dir", help="folder of the landed source tables")
         _add_parameters(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as a new table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

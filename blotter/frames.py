@@ -32,8 +32,8 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few constant rows. ``createDataFrame`` would start Python workers to decode them."""
-    encoded = F.lit(json.dumps(list(rows), default=str))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(encoded, f"array<struct<{schema}>>")))
+    decoded = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(decoded))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -34,4 +34,6 @@ def floating_columns(rows: DataFrame) -> list[str]:
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Both mean "missing" here, but Spark counts and sorts NaN as a value."""
-    return rows.withColumns({c: F.expr(f"nanvl({quoted(c)}, NULL)") for c in floating_columns(rows)})
+    return rows.withColumns(
+        {name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating_columns(rows)}
+    )

@@ -73,10 +73,11 @@ def _within_radius(x, y, day, weight, asks, radius, days):
             near[who] += weight[other] * inside
 
     # The outer circle is a little too large and the inner one too small, to absorb rounding.
+    inner_square = 0.999 * (radius / reach) ** 2
     for step in range(-strips, strips + 1):
         apart = np.abs(step + 0.5 - within[askers])
         outer = np.sqrt(1 - (np.maximum(apart - 0.5, 0) / strips) ** 2)
-        inner = np.sqrt(np.maximum(0.999 * (radius / reach) ** 2 - ((apart + 0.5) / strips) ** 2, 0))
+        inner = np.sqrt(np.maximum(inner_square - ((apart + 0.5) / strips) ** 2, 0))
         for back in range(1, days + 1):
             centre = place[askers] + step * width - back * day_length
             start, end = line.searchsorted([centre - outer, centre + outer])

@@ -1,12 +1,12 @@
 """The chance of a yes-or-no outcome from categorical factors, learned from counts alone."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
+from blotter.functions.measures import summed, total
+from blotter.operators.joins import fits_in_broadcast, lookup, salted_join
 from blotter.storage.scratch import stage
 
 # How many rows' worth of belief in the overall rate each group starts with.
@@ -16,7 +16,6 @@ SHIFT_PENALTY = 25.0
 MAX_LOG_ODDS = 15.0
 
 
-@dataclass(frozen=True)
 class OddsModel:
     """Log odds as a smoothed rate for the row's main group, plus a shift for each other factor.
 
@@ -25,54 +24,50 @@ class OddsModel:
     levels no shift. The model's tables stay on the cluster, since a factor may be free text.
     """
 
-    group: Sequence[str]
-    factors: Sequence[str]
-    overall_rate: float
-    group_rates: DataFrame
-    shifts: DataFrame
-
-    @classmethod
-    def train(
-        cls, rows: DataFrame, outcome: str, group: Sequence[str], factors: Sequence[str]
-    ) -> "OddsModel":
-        cells = stage(
-            rows.groupBy(*group, *factors).agg(
-                F.count("*").alias("_rows"), F.count_if(outcome).alias("_hits")
-            )
-        )
-        overall = cells.selectExpr("(nvl(sum(_hits), 0) + 1) / (nvl(sum(_rows), 0) + 2)").first()[0]
-        smoothed = (F.sum("_hits") + GROUP_PRIOR * overall) / (F.sum("_rows") + GROUP_PRIOR)
-        group_rates = stage(
-            cells.groupBy(*group).agg(
-                F.sum("_rows").alias("rows"), F.sum("_hits").alias("hits"), smoothed.alias("_rate")
-            )
-        )
+    def __init__(self, rows: DataFrame, outcome: str, group: Sequence[str], factors: Sequence[str]):
+        """Train on ``rows``. ``groups`` then has each group's ``trials``, ``hits`` and ``rate``."""
+        self._group, self._factors = group, factors
+        counts = [F.count("*").alias("trials"), F.count_if(outcome).alias("hits")]
+        cells = stage(rows.groupBy(*group, *factors).agg(*counts))
+
+        self._overall = cells.agg(laplace_rate()).first()[0]
+        rate = (F.sum("hits") + GROUP_PRIOR * self._overall) / (F.sum("trials") + GROUP_PRIOR)
+        groups = cells.groupBy(*group).agg(*summed("trials", "hits"), rate.alias("rate"))
+        self.groups = stage(groups)
+        self._rates = self.groups.select(*group, "rate")
 
-        surprise = _exact_sum("_hits - _rows * _rate")
-        information = _exact_sum("_rows * _rate * (1 - _rate)")
+        surprise = _exact_sum("hits - trials * rate")
+        information = _exact_sum("trials * rate * (1 - rate)")
         levels = [F.col(factor).cast("string").alias(factor) for factor in factors]
-        shifts = (
-            lookup(cells, group_rates.select(*group, "_rate"), group, spread_by=factors)
-            .unpivot(["_rows", "_hits", "_rate"], levels, "_factor", "_level")
-            .groupBy("_factor", "_level")
-            .agg((surprise / (information + SHIFT_PENALTY)).alias("_shift"))
+        self._shifts = stage(
+            lookup(cells, self._rates, group, spread_by=factors)
+            .unpivot(["trials", "hits", "rate"], levels, "factor", "level")
+            .groupBy("factor", "level")
+            .agg((surprise / (information + SHIFT_PENALTY)).alias("shift"))
         )
-        return cls(group, factors, overall, group_rates, stage(shifts))
 
     def score(self, rows: DataFrame, id_column: str, probability: str) -> DataFrame:
         """Add the column ``probability``, which lies strictly between 0 and 1."""
-        rate = F.coalesce("_rate", F.lit(self.overall_rate))
-        scored = lookup(rows, self.group_rates.select(*self.group, "_rate"), self.group, [id_column])
-        scored = scored.withColumn("_odds", F.log(rate / (1 - rate)))
-        for factor in self.factors:
-            shifts = self.shifts.where(F.col("_factor") == factor).drop("_factor")
-            levels = scored.withColumn("_level", F.col(factor).cast("string"))
-            shifted = lookup(levels, shifts, ["_level"], [id_column])
-            scored = shifted.withColumn("_odds", F.expr("_odds + nvl(_shift, 0)")).drop("_shift")
-        odds = F.greatest(F.least("_odds", F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
+        scored = lookup(rows, self._rates, self._group, [id_column]).fillna(self._overall, "rate")
+        scored = scored.withColumn("odds", F.expr("ln(rate / (1 - rate))"))
+        are_small = fits_in_broadcast(self._shifts)
+        for factor in self._factors:
+            shifts = self._shifts.where(F.col("factor") == factor).drop("factor")
+            scored = scored.withColumn("level", F.col(factor).cast("string"))
+            if are_small:
+                scored = scored.join(F.broadcast(shifts), "level", "left")
+            else:
+                scored = salted_join(scored, shifts, ["level"], [id_column])
+            scored = scored.withColumn("odds", F.expr("odds + nvl(shift, 0)")).drop("shift")
+        odds = F.greatest(F.least("odds", F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-odds))).alias(probability))
 
 
+def laplace_rate() -> Column:
+    """Aggregate ``hits`` and ``trials`` into a rate that is never quite 0 or 1."""
+    return (total("hits") + 1) / (total("trials") + 2)
+
+
 def log_loss(outcome: str, probability: str) -> Column:
     """The mean negative log of the probability that was given to what happened."""
     chance = F.col(probability)

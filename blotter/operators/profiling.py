@@ -8,7 +8,7 @@ Columns of one type are unpivoted together, and each is read once.
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
@@ -60,6 +60,7 @@ def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) ->
         .select("column_name", F.col("value").isNotNull().alias("known"), "counts", "first_period")
         for _, cells in _cells_by_type(table, ids=[period])
     )
+    is_first_use = F.col("first_period") == F.col(period)
     return (
         stack(cells)
         .select("column_name", "known", "first_period", F.posexplode("counts").alias("at", "rows"))
@@ -70,7 +71,7 @@ def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) ->
             F.sum("rows").alias("row_count"),
             total(F.when(~F.col("known"), F.col("rows"))).alias("null_values"),
             F.count_if("known").alias("distinct_values"),
-            F.count_if(F.col("known") & (F.col("first_period") == F.col(period))).alias("new_values"),
+            F.count_if(F.col("known") & is_first_use).alias("new_values"),
         )
         .select(
             period,
@@ -84,7 +85,9 @@ def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) ->
     )
 
 
-def _cells_by_type(table: DataFrame, ids: Sequence[str] = ()) -> Iterator[tuple[DataType, DataFrame]]:
+def _cells_by_type(
+    table: DataFrame, ids: Sequence[str] = ()
+) -> Iterator[tuple[DataType, DataFrame]]:
     """For each column type, the cells of those columns as ``column_name`` and ``value``."""
     names = defaultdict(list)
     for field in table.drop(*ids).schema:
@@ -119,7 +122,7 @@ def _fixed_width(data_type: DataType) -> int:
     return 1 if isinstance(data_type, BooleanType) else 8
 
 
-def _completeness_measures() -> list:
+def _completeness_measures() -> list[Column]:
     return [
         F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS non_null_values"),
         F.expr("sum(count) AS row_count"),

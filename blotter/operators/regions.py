@@ -63,7 +63,9 @@ def _touching(cells: DataFrame) -> DataFrame:
     return reaching.toDF(*_ENDS[0], *_ENDS[1]).join(present, _ENDS[1], "left_semi")
 
 
-def _follow(rows: DataFrame, label: list[str], merges: DataFrame, spread_by: list[str]) -> DataFrame:
+def _follow(
+    rows: DataFrame, label: list[str], merges: DataFrame, spread_by: list[str]
+) -> DataFrame:
     """Replace a region's name by that of the region it was merged into, if any."""
     merged = lookup(rows, merges.toDF(*label, "to_x", "to_y"), label, spread_by)
     renamed = {name: F.coalesce(to, name) for name, to in zip(label, ("to_x", "to_y"))}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BACKTEST_YEARS = 3
+DECAYS = (0.05, 0.3, 0.5, 0.7, 0.9)
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,12 @@ class Smoother:
 
     def forecast(self, history: Sequence[str]) -> Column:
         """The count that follows the yearly count columns ``history``; never negative."""
-        terms = (f"{w!r}D * `{year}`" for w, year in zip(self.weights(len(history)).tolist(), history))
+        weights = self.weights(len(history)).tolist()
+        terms = (f"{weight!r}D * {count}" for weight, count in zip(weights, history))
         return F.expr(f"greatest({' + '.join(terms)}, 0D)")
 
 
-SMOOTHERS = [
-    Smoother(decay, with_trend) for with_trend in (False, True) for decay in (0.05, 0.3, 0.5, 0.7, 0.9)
-]
+SMOOTHERS = [Smoother(decay, with_trend) for with_trend in (False, True) for decay in DECAYS]
 
 
 def choose_smoother(series: DataFrame, history: Sequence[str]) -> Smoother:
@@ -43,7 +43,7 @@ def choose_smoother(series: DataFrame, history: Sequence[str]) -> Smoother:
     """
     size = len(history)
     upper = np.triu_indices(size)
-    sums = (f"sum(double(`{history[i]}`) * `{history[j]}`)" for i, j in zip(*upper))
+    sums = (f"sum(double({history[i]}) * {history[j]})" for i, j in zip(*upper))
     products = np.zeros((size, size))
     products[upper] = [value or 0.0 for value in series.selectExpr(*sums).first()]
     products += np.triu(products, 1).T

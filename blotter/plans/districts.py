@@ -43,16 +43,17 @@ def arrest_rate_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("district", "beat", year_of("occurred_at").alias("year"))
         .agg(*arrest_counts())
     )
-    levels = [area + time for area in ([], ["district"], ["district", "beat"]) for time in ([], ["year"])]
-    totals = beat_years.groupingSets(levels, "district", "beat", "year").agg(
+    areas = [[], ["district"], ["district", "beat"]]
+    groupings = areas + [[*area, "year"] for area in areas]
+    totals = beat_years.groupingSets(groupings, "district", "beat", "year").agg(
         *summed("incident_count", "arrest_count")
     )
-    level = F.when(F.isnull("district"), "city").when(F.isnull("beat"), "district").otherwise("beat")
-    return totals.select(level.alias("area_level"), "*", percentage_arrested())
+    level = F.when(F.isnotnull("beat"), "beat").when(F.isnotnull("district"), "district")
+    return totals.select(level.otherwise("city").alias("area_level"), "*", percentage_arrested())
 
 
 def rolling_arrest_rate(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
-    """Each district's arrest percentage over a moving period, for every day that ends a full one."""
+    """Each district's arrest percentage over a moving period, for each day that ends one."""
     if days < 1:
         raise ValueError("the moving period needs at least one day")
     daily = (

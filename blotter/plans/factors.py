@@ -106,9 +106,8 @@ def indicator_correlations(
 
 def _daily_conditions(model: Model) -> DataFrame:
     """One row per day on which some indicator is known."""
-    return indicator_peaks(model, "day").select(
-        "period_start", *INDICATOR_FIELDS, is_weekday("period_start").cast("int").alias("day_is_weekday")
-    )
+    weekday = is_weekday("period_start").cast("int").alias("day_is_weekday")
+    return indicator_peaks(model, "day").select("period_start", *INDICATOR_FIELDS, weekday)
 
 
 def daily_count_regression(
@@ -123,7 +122,8 @@ def daily_count_regression(
     counts = _count_per(model, "day", ["district"])
     fits = fit_shared_design(counts, ["district"], "incident_count", days, on="period_start")
     terms = ["intercept", *days.drop("period_start").columns]
-    return fits.unpivot(["district", "observations", "r_squared"], terms, "term", "coefficient").select(
+    by_term = fits.unpivot(["district", "observations", "r_squared"], terms, "term", "coefficient")
+    return by_term.select(
         "district", "term", "coefficient", F.col("observations").alias("day_count"), "r_squared"
     )
 
@@ -160,6 +160,7 @@ def explain_incident_changes(
     explained = sum(F.coalesce(name, F.lit(0.0)) for name in (*factors, "offence_mix"))
     keys = [area, "year", "prior_count", "incident_count", "change"]
     size, one_change = F.abs("contribution"), Window.partitionBy(area, "year")
+    largest_first = one_change.orderBy(size.desc(), "factor")
     return (
         _yearly_changes(offences, area)
         .join(fits, area, "left")
@@ -167,12 +168,8 @@ def explain_incident_changes(
         .withColumns(factors)
         .withColumn("unexplained", F.col("change") - explained)
         .unpivot(keys, [*factors, "offence_mix", "unexplained"], "factor", "contribution")
-        .withColumns(
-            {
-                "pct_of_movement": percentage(size, F.sum(size).over(one_change)),
-                "position": F.row_number().over(one_change.orderBy(size.desc(), "factor")).cast("long"),
-            }
-        )
+        .withColumn("pct_of_movement", percentage(size, F.sum(size).over(one_change)))
+        .withColumn("position", F.row_number().over(largest_first).cast("long"))
     )
 
 

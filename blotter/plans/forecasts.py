@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from blotter.functions.dates import year_of
 from blotter.functions.geo import grid_cell
 from blotter.functions.measures import arrest_counts, percentage, percentage_arrested
 from blotter.operators.joins import lookup
-from blotter.operators.odds import OddsModel, log_loss
+from blotter.operators.odds import OddsModel, laplace_rate, log_loss
 from blotter.operators.ranking import top_rows
 from blotter.operators.smoothing import choose_smoother
 from blotter.period import WAREHOUSE_YEARS, Period
@@ -27,22 +28,12 @@ from blotter.storage.tables import TableFolder
 log = logging.getLogger(__name__)
 
 FORECAST_YEAR = WAREHOUSE_YEARS.last.year
+MONTHS = range(1, 13)
 # A district's seasons count as much as the city's once it has this many incidents of its own.
 SEASON_PRIOR = 20_000
 ARREST_FACTORS = ("description", "location_description", "domestic", "time_of_day", "era")
 
 
-def _training_years(year: int) -> range:
-    if year not in WAREHOUSE_YEARS.years[1:]:
-        raise ValueError(f"{year} must be one of the warehouse years after the first")
-    return range(WAREHOUSE_YEARS.first.year, year)
-
-
-def _yearly_counts(years: range) -> list[Column]:
-    """One count per year, named after it, from rows that have a ``year`` and a ``count``."""
-    return [F.expr(f"sum(if(year = {year}, count, 0)) AS `{year}`") for year in years]
-
-
 def forecast_district_months(
     spark: SparkSession, source_dir: str, year: int = FORECAST_YEAR
 ) -> DataFrame:
@@ -51,43 +42,24 @@ def forecast_district_months(
     The yearly total comes from exponential smoothing. It is spread over the months by the
     district's own seasons, drawn toward the city's where the district has few incidents.
     """
-    past, months = _training_years(year), range(1, 13)
-
-    def by_month(years: str) -> Column:
-        return F.array(*(F.expr(f"sum(if(year {years} AND month = {m}, count, 0))") for m in months))
-
-    districts = stage(
-        read_clean_incidents(spark, source_dir)
-        .groupBy("district", year_of("occurred_at").alias("year"), F.month("occurred_at").alias("month"))
-        .count()
-        .groupBy("district")
-        .agg(
-            *_yearly_counts(past),
-            by_month(f"< {year}").alias("seasons"),
-            by_month(f"= {year}").alias("actual"),
-            by_month(f"= {year - 1}").alias("baseline"),
-        )
-        .withColumn("seen", sum(F.col(str(y)) for y in past))
-        .where(F.col("seen") > 0)
-    )
-    history = list(map(str, past))
-    city_seasons = districts.agg(*(F.expr(f"sum(seasons[{m - 1}]) / sum(seen)") for m in months))
-    smoother, city = together(spark, lambda: choose_smoother(districts, history), city_seasons.first)
+    history = _history_columns(year)
+    districts = stage(_district_histories(read_clean_incidents(spark, source_dir), year))
+    city = districts.selectExpr(*(f"sum(seasons[{month - 1}]) / sum(seen)" for month in MONTHS))
+    choose = partial(choose_smoother, districts, history)
+    smoother, city_shares = together(spark, choose, city.first)
 
     at = F.col("month") - 1
-    city_share = F.lit(list(city)).cast("array<double>")[at]
+    city_share = F.lit(list(city_shares)).cast("array<double>")[at]
     share = (F.col("seasons")[at] + city_share * SEASON_PRIOR) / (F.col("seen") + SEASON_PRIOR)
-    forecasts = districts.withColumn("month", F.explode(F.lit(list(months)))).select(
+    forecasts = districts.withColumn("month", F.explode(F.lit(list(MONTHS)))).select(
         "district",
         F.add_months(F.lit(date(year, 1, 1)), at).alias("month_start"),
         (smoother.forecast(history) * share).alias("predicted_count"),
         F.col("actual")[at].alias("actual_count"),
         F.col("baseline")[at].alias("baseline_count"),
     )
-    errors = forecasts.selectExpr(
-        *(f"sqrt(avg(pow({name}_count - actual_count, 2)))" for name in ("predicted", "baseline"))
-    )
-    log.info("%s for %d: RMSE %s, last year's counts %s", smoother, year, *errors.first())
+    errors = forecasts.agg(_error_of("predicted_count"), _error_of("baseline_count")).first()
+    log.info("%s for %d: RMSE %s, against %s for last year's counts", smoother, year, *errors)
     return forecasts
 
 
@@ -99,20 +71,19 @@ def forecast_hot_cells(
     patrols: int = 100,
 ) -> DataFrame:
     """Forecast every map cell's incidents for a year, and select the busiest cells for patrols."""
-    past = _training_years(year)
-    history, cell = list(map(str, past)), ["cell_x", "cell_y"]
+    history, cell = _history_columns(year), ["cell_x", "cell_y"]
+    years = [*_training_period(year).years, year]
     cells = stage(
         read_points(spark, source_dir)
-        .select("x", "y", year_of("occurred_at").alias("year"), F.lit(1).alias("count"))
+        .withColumn("year", year_of("occurred_at"))
         .groupBy(*(grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"))
-        .agg(*_yearly_counts(range(past.start, year + 1)))
-        .where(sum(map(F.col, history)) > 0)
+        .agg(*(F.expr(f"count_if(year = {counted}) AS in_{counted}") for counted in years))
     )
     smoother = choose_smoother(cells, history)
-    scored = cells.select(
+    scored = cells.where(sum(map(F.col, history)) > 0).select(
         *cell,
-        F.col(str(year - 1)).alias("prior_count"),
-        F.col(str(year)).alias("actual_count"),
+        F.col(f"in_{year - 1}").alias("prior_count"),
+        F.col(f"in_{year}").alias("actual_count"),
         smoother.forecast(history).alias("predicted_count"),
     )
     chosen = top_rows(scored, [F.desc("predicted_count"), *cell], patrols).select(*cell, "position")
@@ -121,8 +92,10 @@ def forecast_hot_cells(
         .withColumn("is_selected", F.isnotnull("position"))
         .drop("position")
     )
-    caught = percentage(F.expr("sum(if(is_selected, actual_count, 0))"), F.sum("actual_count"))
-    log.info("%s for %d: the selected cells hold %s%%", smoother, year, forecasts.agg(caught).first()[0])
+    caught = F.expr("sum(actual_count) FILTER (WHERE is_selected)")
+    everywhere = cells.agg(F.sum(f"in_{year}")).scalar()
+    share = forecasts.agg(percentage(caught, everywhere)).first()[0]
+    log.info("%s for %d: the selected cells hold %s%% of the incidents", smoother, year, share)
     return forecasts
 
 
@@ -136,12 +109,13 @@ def expected_arrest_rate(
     """
     folder = TableFolder(spark, out_dir or new_folder(spark, "arrest-model"))
     scores = folder.overwrite("arrest_probabilities", _score_arrests(spark, source_dir, year))
-    losses = scores.agg(*(log_loss("arrest", f"{name}_probability") for name in ("arrest", "baseline")))
-    loss, _ = together(
-        spark, losses.first, lambda: folder.overwrite("district_arrests", _compare_districts(scores))
+    losses = scores.agg(
+        log_loss("arrest", "arrest_probability"), log_loss("arrest", "baseline_probability")
     )
-    log.info("log loss for %d: model %s, offence type alone %s", year, *loss)
-    log.info("the districts' actual and expected percentages are in %s/district_arrests", folder.root)
+    compare = partial(folder.overwrite, "district_arrests", _compare_districts(scores))
+    loss, _ = together(spark, losses.first, compare)
+    log.info("log loss for %d: %s, against %s for the offence type alone", year, *loss)
+    log.info("actual and expected percentages by district: %s/district_arrests", folder.root)
     return scores
 
 
@@ -155,24 +129,60 @@ def district_arrest_comparison(
     return _compare_districts(_score_arrests(spark, source_dir, year))
 
 
+def _training_period(year: int) -> Period:
+    if year not in WAREHOUSE_YEARS.years[1:]:
+        raise ValueError(f"{year} must be one of the warehouse years after the first")
+    return Period.of_years(WAREHOUSE_YEARS.first.year, year - 1)
+
+
+def _history_columns(year: int) -> list[str]:
+    return [f"in_{earlier}" for earlier in _training_period(year).years]
+
+
+def _district_histories(incidents: DataFrame, year: int) -> DataFrame:
+    """One row per district seen before ``year``, with yearly counts and arrays of monthly ones."""
+
+    def count_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
+
+    def by_month(years: str) -> Column:
+        return F.array(*(count_where(f"{years} AND month = {month}") for month in MONTHS))
+
+    when = [year_of("occurred_at").alias("year"), F.month("occurred_at").alias("month")]
+    return (
+        incidents.groupBy("district", *when)
+        .count()
+        .groupBy("district")
+        .agg(
+            *(count_where(f"year = {y}").alias(f"in_{y}") for y in _training_period(year).years),
+            count_where(f"year < {year}").alias("seen"),
+            by_month(f"year < {year}").alias("seasons"),
+            by_month(f"year = {year}").alias("actual"),
+            by_month(f"year = {year - 1}").alias("baseline"),
+        )
+        .where(F.col("seen") > 0)
+    )
+
+
+def _error_of(forecast: str) -> Column:
+    return F.sqrt(F.avg((F.col(forecast) - F.col("actual_count")) ** 2))
+
+
 def _score_arrests(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
-    past = _training_years(year)
     # The forecast year shares its era with the last training year, and so inherits its drift.
     incidents = read_clean_incidents(spark, source_dir).withColumns(
         {
             "time_of_day": F.floor(F.hour("occurred_at") / 3),
-            "era": F.least(year_of("occurred_at"), F.lit(past[-1])),
+            "era": F.least(year_of("occurred_at"), F.lit(year - 1)),
         }
     )
-    training = occurred_within(incidents, Period.of_years(past[0], past[-1]))
-    model = OddsModel.train(training, "arrest", CODE_COLUMNS, ARREST_FACTORS)
-    baseline = model.group_rates.groupBy("primary_type").agg(
-        F.expr("(sum(hits) + 1) / (sum(rows) + 2) AS baseline_probability")
-    )
+    training = occurred_within(incidents, _training_period(year))
+    model = OddsModel(training, "arrest", CODE_COLUMNS, ARREST_FACTORS)
+    by_type = model.groups.groupBy("primary_type").agg(laplace_rate().alias("baseline_probability"))
     recent = occurred_within(incidents, Period.of_years(year, year))
     scored = model.score(recent, "unique_key", "arrest_probability")
     return (
-        lookup(scored, baseline, ["primary_type"], spread_by=["unique_key"])
+        lookup(scored, by_type, ["primary_type"], spread_by=["unique_key"])
         .select("unique_key", "district", "arrest", "arrest_probability", "baseline_probability")
         .fillna(0.5, "baseline_probability")
     )

@@ -6,10 +6,10 @@ stored warehouse, and otherwise straight from the sources, with the same result.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.frames import stack, stack_labelled
+from blotter.frames import literal_frame, stack, stack_labelled
 from blotter.functions.dates import period_start
 from blotter.functions.measures import arrest_counts, percentage, percentage_arrested, total
 from blotter.functions.text import area_label, two_decimals
@@ -48,8 +48,8 @@ MAIN_MEASURES = {
 
 
 def arrests_by_district(model: Model, period: Period) -> DataFrame:
-    counts = model.incident_rows(["district", "arrest"], period).groupBy("district").agg(*arrest_counts())
-    return counts.select("*", percentage_arrested())
+    incidents = model.incident_rows(["district", "arrest"], period)
+    return incidents.groupBy("district").agg(*arrest_counts()).select("*", percentage_arrested())
 
 
 def incidents_by_map_point(model: Model, period: Period) -> DataFrame:
@@ -96,12 +96,18 @@ def incidents_and_graduation(model: Model, period: Period) -> DataFrame:
 
 def incidents_and_unemployment(model: Model, period: Period) -> DataFrame:
     day, all_months = F.unix_date("month_start"), Window.partitionBy()
-    trends = {"incident_trend": "incident_count", "unemployment_trend": "unemployment_rate"}
-    fitted = (
-        (F.regr_intercept(y, day).over(all_months) + F.regr_slope(y, day).over(all_months) * day).alias(name)
-        for name, y in trends.items()
+
+    def trend(measure: str) -> Column:
+        slope = F.regr_slope(measure, day).over(all_months)
+        return F.regr_intercept(measure, day).over(all_months) + slope * day
+
+    return timeline(model, period, "month").select(
+        "month_start",
+        "incident_count",
+        "unemployment_rate",
+        trend("incident_count").alias("incident_trend"),
+        trend("unemployment_rate").alias("unemployment_trend"),
     )
-    return timeline(model, period, "month").select("month_start", *trends.values(), *fitted)
 
 
 def fold_measures(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -170,7 +176,7 @@ def kpi_trend_lines(
     """Slope, intercept and fit of the two trend lines on the unemployment sheet."""
     months = timeline(open_model(spark, source_dir, warehouse_dir), period, "month")
     # A blank row is no point on either line, but keeps both lines listed when there are no months.
-    months = stack([months, spark.range(0, 1, 1, 1).select()])
+    months = stack([months, literal_frame(spark, [{}], "month_start date")])
     points = fold_measures(months, ["month_start"], ["incident_count", "unemployment_rate"])
     return time_trend(points, ["measure"], "month_start", "measure_value")
 

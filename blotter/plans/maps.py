@@ -49,7 +49,7 @@ def map_tile_counts(
     Incidents are counted once, at the deepest zoom. Each level up halves a tile's coordinates.
     """
     deepest = max(zooms)
-    sums = ("incident_count", "arrest_count", "latitude", "longitude")
+    degrees = ("latitude", "longitude")
     finest = (
         read_clean_incidents(spark, source_dir)
         .where((F.abs("latitude") < 85) & (F.abs("longitude") < 180))
@@ -58,15 +58,15 @@ def map_tile_counts(
             tile_y("latitude", deepest).alias("y"),
             year_of("occurred_at").alias("year"),
         )
-        .agg(*arrest_counts(), *summed("latitude", "longitude"))
+        .agg(*arrest_counts(), *summed(*degrees))
     )
     tiles = (F.expr(f"shiftright({axis}, {deepest} - zoom) AS tile_{axis}") for axis in "xy")
     return (
         finest.withColumn("zoom", F.explode(F.lit(sorted(set(zooms)))))
         .groupBy(F.col("zoom").cast("long").alias("zoom"), *tiles, "year")
-        .agg(*summed(*sums))
-        .withColumns({f"avg_{name}": F.col(name) / F.col("incident_count") for name in sums[2:]})
-        .drop(*sums[2:])
+        .agg(*summed("incident_count", "arrest_count", *degrees))
+        .withColumns({f"avg_{name}": F.col(name) / F.col("incident_count") for name in degrees})
+        .drop(*degrees)
     )
 
 
@@ -118,17 +118,14 @@ def coordinate_outliers(
     incidents = read_clean_incidents(spark, source_dir).select(
         "unique_key", "beat", "x_coordinate", "y_coordinate"
     )
-    frequencies = (
-        incidents.unpivot("beat", ["x_coordinate", "y_coordinate"], "axis", "value")
-        .groupBy("beat", "axis", "value")
-        .count()
-    )
-    medians = Distribution(frequencies, ["beat", "axis"]).quantiles({"median": 0.5})
-    centres = medians.groupBy("beat").agg(
-        *(
-            F.max(F.when(F.col("axis") == f"{axis}_coordinate", F.col("median"))).alias(f"centre_{axis}")
-            for axis in "xy"
-        )
+    axes = ["x_coordinate", "y_coordinate"]
+    values = incidents.unpivot("beat", axes, "axis", "value")
+    centres = (
+        Distribution(values.groupBy("beat", "axis", "value").count(), by=["beat", "axis"])
+        .quantiles({"median": 0.5})
+        .groupBy("beat")
+        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in axes))
+        .toDF("beat", "centre_x", "centre_y")
     )
     offsets = (F.col(f"{axis}_coordinate") - F.col(f"centre_{axis}") for axis in "xy")
     return (
@@ -149,7 +146,10 @@ def distinct_locations_approx(
     sketches = (
         read_clean_incidents(spark, source_dir)
         .groupBy("district", year_of("occurred_at").alias("year"))
-        .agg(F.count("*").alias("incident_count"), distinct_sketch(*LOCATION_COLUMNS).alias("sketch"))
+        .agg(
+            F.count("*").alias("incident_count"),
+            distinct_sketch(*LOCATION_COLUMNS).alias("sketch"),
+        )
     )
     folder = TableFolder(spark, out_dir or new_folder(spark, "sketches"))
     return (

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import literal_frame, stack
+from blotter.frames import literal_frame
 from blotter.functions.dates import year_of, year_of_key
 from blotter.functions.measures import total
 from blotter.functions.text import flag_as_text
@@ -14,14 +14,13 @@ from blotter.session import for_each
 from blotter.sources.extracts import Extracts
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS, read_clean_incidents
 from blotter.storage.scratch import new_folder, stage
-from blotter.storage.tables import TableFolder
 from blotter.warehouse.build import derive_table, open_or_build
 from blotter.warehouse.dimensions import CODES, KeyIndex
 from blotter.warehouse.facts import stack_facts
 from blotter.warehouse.model import Measure, StarModel
-from blotter.warehouse.schema import DIMENSIONS, FACTS, TABLES
+from blotter.warehouse.schema import FACTS
+from blotter.warehouse.snapshot import RECORD_SCHEMA, refresh_snapshot
 
-FACT_UNION = "fact_union"
 STAR_VIEW_FIELDS = (
     "full_date",
     "year_week",
@@ -134,43 +133,7 @@ def refresh_model_snapshot(
     warehouse_dir: str | None = None,
     snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Replace the reporting snapshot, the stacked facts and three dimensions, and record its rows.
-
-    The rows are counted in the snapshot as it was stored, and the counts go into its journal.
-    """
+    """Replace the reporting snapshot of the stacked facts and dimensions, and record its rows."""
     warehouse = open_or_build(spark, source_dir, warehouse_dir)
-    tables = warehouse.tables()
-    snapshot = TableFolder(spark, snapshot_dir or new_folder(spark, "snapshot"))
-    snapshot.journal.record(finished=False)
-    stored = snapshot.publish({FACT_UNION: stack_facts(tables)} | {d: tables[d] for d in DIMENSIONS})
-    warehouse.require_unchanged()
-
-    found = {name: (rows, cells) for name, rows, cells in _rows_by_source(stored).collect()}
-    lines = [
-        {
-            "source_table": name,
-            "snapshot_table": name if name in DIMENSIONS else FACT_UNION,
-            **dict(zip(("rows_inserted", "filled_cells"), found.get(name, (0, 0)))),
-            "total_rows_inserted": sum(rows for rows, _ in found.values()),
-        }
-        for name in TABLES
-    ]
-    snapshot.journal.record(finished=True, warehouse=warehouse.root, tables=lines)
-    return literal_frame(
-        spark,
-        lines,
-        "source_table string, snapshot_table string, rows_inserted bigint, filled_cells bigint, "
-        "total_rows_inserted bigint",
-    )
-
-
-def _rows_by_source(snapshot: dict[str, DataFrame]) -> DataFrame:
-    """Rows and non-null cells of the snapshot, for each warehouse table that they came from."""
-    cells = stack(
-        rows.select(
-            (F.col("table_name") if name == FACT_UNION else F.lit(name)).alias("source_table"),
-            F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in rows.columns)).alias("cells"),
-        )
-        for name, rows in snapshot.items()
-    )
-    return cells.groupBy("source_table").agg(F.count("*"), F.sum("cells"))
+    record = refresh_snapshot(warehouse, snapshot_dir or new_folder(spark, "snapshot"))
+    return literal_frame(spark, record, RECORD_SCHEMA)

@@ -44,9 +44,8 @@ def hotspot_regions(spark: SparkSession, source_dir: str, cell_feet: float = 500
 
 def patrol_centres(spark: SparkSession, source_dir: str, iterations: int = 10) -> DataFrame:
     """Move one patrol centre per district toward the incidents by k-means, and report its load."""
-    points = stage(
-        read_points(spark, source_dir).groupBy("district", "x", "y").agg(F.count("*").alias("weight"))
-    )
+    incidents = read_points(spark, source_dir)
+    points = stage(incidents.groupBy("district", "x", "y").agg(F.count("*").alias("weight")))
     starts = sorted(collect_at_most(weighted_means(points, "district"), MAX_CENTRES, "districts"))
     centres = move_centres(points, [(start.x, start.y) for start in starts], iterations)
 

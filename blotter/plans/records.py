@@ -1,6 +1,6 @@
 """How reliably incidents are recorded: how late they come, and how they change afterwards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_of
@@ -23,7 +23,10 @@ def reporting_delays(
     """
     delay = F.datediff(day_of("updated_on"), day_of("occurred_at"))
     published = (
-        F.struct(F.lit(wait).cast("long").alias("wait_days"), F.count_if(delay <= wait).alias("published_count"))
+        F.struct(
+            F.lit(wait).cast("long").alias("wait_days"),
+            F.count_if(delay <= wait).alias("published_count"),
+        )
         for wait in waits
     )
     return (

@@ -1,6 +1,7 @@
 -- uses: complete_incidents
 SELECT column_name, spelling, count(*) AS incident_count,
-       first(spelling) OVER same_text AS usual_spelling, first(count(*)) OVER same_text AS usual_count
+       first(spelling) OVER same_text AS usual_spelling,
+       first(count(*)) OVER same_text AS usual_count
 FROM complete_incidents
 UNPIVOT (spelling FOR column_name IN (fbi_code, primary_type, location_description, block))
 GROUP BY column_name, spelling

@@ -37,15 +37,16 @@ def extend_location_dim(
 ) -> DataFrame:
     """Add the feed's unseen locations to the stored dimension, keeping the ids that facts use."""
     store = IncrementalTables(spark, out_dir or new_folder(spark, "locations"))
+    columns = [*LOCATIONS.columns, "is_new"]
     if LOCATIONS.name not in store:
         with store.update() as update:
-            initial = LOCATIONS.build(read_clean_incidents(spark, source_dir))
-            update.replace(LOCATIONS.name, initial.select(*LOCATIONS.columns, F.lit(False).alias("is_new")))
+            first = LOCATIONS.build(read_clean_incidents(spark, source_dir))
+            update.replace(LOCATIONS.name, first.withColumn("is_new", F.lit(False)).select(columns))
 
-    feed = keep_clean(read_source(spark, source_dir, "incident_revisions")).where(~F.col("withdrawn"))
+    feed = read_source(spark, source_dir, "incident_revisions").where(~F.col("withdrawn"))
     with store.update() as update:
-        added = LOCATIONS.additions(store.read(LOCATIONS.name), feed, first_seen="revision_id")
-        update.append(LOCATIONS.name, added.withColumn("is_new", F.lit(True)))
+        members = LOCATIONS.extend(store.read(LOCATIONS.name), keep_clean(feed), "revision_id")
+        update.append(LOCATIONS.name, members.where("is_new").select(columns))
     return store.read(LOCATIONS.name)
 
 
@@ -55,7 +56,7 @@ def refresh_changed_fact_months(
     out_dir: str | None = None,
     since: datetime = datetime(2019, 1, 1),
 ) -> DataFrame:
-    """Apply the revisions from ``since`` on to the stored fact, reloading only the months they touch.
+    """Apply the revisions made ``since`` to the stored fact, reloading only the months they touch.
 
     A new fact starts from the incidents and the earlier revisions. The result compares every
     month before and after this refresh.

@@ -46,7 +46,7 @@ def parse_answers(payloads: DataFrame) -> DataFrame:
 
 
 def _parse_whole(schema: str) -> Column:
-    # from_json ignores text after the first value; reaching a marker behind it proves there is none.
+    # from_json ignores text after the first value; reaching a marker behind it rules that out.
     wrapped = F.concat(F.lit('{"answer":'), "payload", F.lit(',"whole":true}'))
     return F.from_json(wrapped, f"answer {schema}, whole boolean, rejected string", _STRICT)
 
@@ -116,7 +116,7 @@ def pair_readings(temperatures: DataFrame, rainfall: DataFrame, prcp_unit: str =
 def weather_extract(
     payloads: DataFrame, period: Period = WAREHOUSE_YEARS, prcp_unit: str = "mm"
 ) -> DataFrame:
-    """One station's payloads as ``reading_date``, ``temp`` (°F) and ``prcp``; values may be null."""
+    """One station's payloads as ``reading_date``, ``temp`` and ``prcp``; values may be null."""
     # Both sides of the pairing reuse this exchange, so the landed table is scanned once.
     gathered = payloads.select("station_id", "payload_id", "payload").repartition("payload_id")
     readings = dated_readings(gathered, period)

@@ -20,6 +20,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.location}/{name}")
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self._system.exists(self._path):
@@ -30,7 +33,8 @@ class SharedPath:
         """A text that changes when files are added, removed or rewritten below this path."""
         content = self._system.getContentSummary(self._path)
         modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.location}: {content.getFileCount()} files, {content.getLength()} B, {modified}"
+        files, size = content.getFileCount(), content.getLength()
+        return f"{self.location}: {files} files, {size} bytes, modified {modified}"
 
     def receive(self, other: "SharedPath") -> None:
         """Move ``other``, if it is there, into this folder in one step."""

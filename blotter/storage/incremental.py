@@ -5,6 +5,7 @@ the job stopped midway. Each update therefore writes to new folders, and takes e
 journal record that lists the folders now in use. Until then readers and reruns see the old state.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -19,7 +20,7 @@ from blotter.storage.scratch import staging_scope
 
 @dataclass(frozen=True)
 class Folders:
-    """Some folders of one table, named like ``update_no=3`` or ``update_no=3/year=2019``."""
+    """Some folders of one table, named ``update=<id>`` or like ``update=<id>/year=2019``."""
 
     table: SharedPath
     schema: str
@@ -40,7 +41,7 @@ class Folders:
         if not self.names:
             return literal_frame(spark, [], self.schema)
         reader = spark.read.schema(self.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{name}" for name in self.names)).drop("update_no")
+        return reader.parquet(*(f"{base}/{name}" for name in self.names)).drop("update")
 
 
 class IncrementalTables:
@@ -75,10 +76,16 @@ class IncrementalTables:
         """A table's current rows, optionally those of some partitions only."""
         return self.folders(name).only(partitions).rows()
 
+    def compact(self, name: str, partition_by: str | None = None) -> None:
+        """Rewrite a table that many appends have scattered over small files."""
+        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
+        with self.update() as update:
+            update.replace(name, rows, partition_by)
+
     def superseded_folders(self, name: str) -> list[str]:
         """Folders that a retention job may remove, once readers of earlier states are done."""
         table, current = self.path / name, set(self.folders(name).names)
-        past = [update for update in table.children() if int(_value(update)) <= self.journal.number]
+        past = [update for update in table.children() if update < _prefix(self.journal.number + 1)]
         written = (folder for update in past for folder in _partitions(table, update) or [update])
         return [f"{table.location}/{folder}" for folder in written if folder not in current]
 
@@ -88,7 +95,10 @@ class IncrementalTables:
         update = Update(self)
         with staging_scope():
             yield update
-        changed = {name: {"schema": f.schema, "names": f.names} for name, f in update.tables.items()}
+        changed = {
+            name: {"schema": folders.schema, "names": folders.names}
+            for name, folders in update.tables.items()
+        }
         self.journal.record(tables=self._tables | changed, notes=self.notes | notes)
 
 
@@ -98,7 +108,7 @@ class Update:
     def __init__(self, store: IncrementalTables):
         self.store = store
         self.tables: dict[str, Folders] = {}
-        self._folder = f"update_no={store.journal.number + 1}"
+        self._folder = _prefix(store.journal.number + 1) + uuid.uuid4().hex[:12]
 
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table that this update has written, as it will be once the update takes effect."""
@@ -117,8 +127,7 @@ class Update:
         if name in self.tables:
             raise ValueError(f"{name} was already written in this update")
         table = self.store.path / name
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{table.location}/{self._folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{table.location}/{self._folder}", partitionBy=partition_by)
         names = _partitions(table, self._folder) if partition_by else [self._folder]
         written = Folders(table, rows.schema.toNullable().toDDL(), names)
 
@@ -130,6 +139,11 @@ class Update:
         return written
 
 
+def _prefix(number: int) -> str:
+    """An update's folders sort by its number. A random rest keeps two attempts at it apart."""
+    return f"update={number:010d}-"
+
+
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -46,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends; its results must be stored by then."""
+    """Remove the tables staged inside the block when it ends, so its results must be stored."""
     staged: list[ScratchPath] = []
     token = _staged_in_scope.set(staged)
     try:

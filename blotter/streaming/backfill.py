@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import clock_time
 from blotter.sources.landing import read_source, source_path
-from blotter.storage.files import SharedPath
+from blotter.storage.files import Journal, SharedPath
 from blotter.streaming.feed import FeedJob
 
 BATCHES = 3
@@ -23,17 +23,20 @@ ROWS_PER_FILE = 200_000
 def backfill(job: FeedJob, source_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream a job's landed source in about so many batches, and give the job's result.
 
-    A table of many files is streamed where it lies. A batch cannot be less than a file, so a
-    table of too few is first cut into deliveries by time of arrival. The stream then stops after
-    each delivery and resumes from its checkpoint for the next. Either way, a backfill that was
-    interrupted goes on where it stopped when it is run again.
+    A folder of files is streamed where it lies, and a later run takes just the files that have
+    come since. A batch cannot be less than a file, so a source that is one file is first cut into
+    deliveries by time of arrival; the stream stops after each and resumes from its checkpoint for
+    the next. Either way, an interrupted backfill goes on where it stopped when it is run again.
     """
     landed = read_source(job.spark, source_dir, job.source)
-    if (files := len(landed.inputFiles())) > batches:
-        job.catch_up(source_path(source_dir, job.source), math.ceil(files / batches))
+    source = SharedPath(job.spark, source_path(source_dir, job.source))
+    if source.is_folder():
+        _keep_to_one_source(job, source.location)
+        job.catch_up(source.location, math.ceil(len(landed.inputFiles()) / batches))
         return job.result()
 
-    waiting, inbox = job.store.path / "deliveries", job.store.path / "inbox"
+    _keep_to_one_source(job, source.stamp())
+    waiting, inbox = job.store.path / "_backfill/waiting", job.store.path / "inbox"
     if not inbox.children():
         _cut_into_deliveries(landed, ARRIVAL_COLUMNS[job.source], batches, waiting)
     for number in range(1, batches + 1):
@@ -42,6 +45,15 @@ def backfill(job: FeedJob, source_dir: str, batches: int = BATCHES) -> DataFrame
     return job.result()
 
 
+def _keep_to_one_source(job: FeedJob, source: str) -> None:
+    """A stream knows rows only by their files, and would count another copy of them again."""
+    journal = Journal(job.spark, f"{job.store.root}/_backfill")
+    if not journal.latest:
+        journal.record(source=source)
+    elif journal.latest["source"] != source:
+        raise ValueError(f"{job.store.root} was filled from {journal.latest['source']}")
+
+
 def _cut_into_deliveries(rows: DataFrame, arrival: str, parts: int, folder: SharedPath) -> None:
     fractions = [part / parts for part in range(parts)]
     starts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []

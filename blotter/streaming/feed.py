@@ -14,6 +14,9 @@ from blotter.sources.landing import SCHEMAS
 from blotter.storage.incremental import IncrementalTables, Update
 from blotter.storage.scratch import new_folder
 
+# Spark would otherwise pass over a late file that is dated a week before the newest one.
+ANY_AGE = "36500d"
+
 
 class FeedJob(ABC):
     """Folds micro-batches of one ``source`` into the tables in ``out_dir``.
@@ -49,7 +52,7 @@ class FeedJob(ABC):
         self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Follow the Parquet files below ``inbox``: every ``interval``, or until none are left."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFileAge", ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

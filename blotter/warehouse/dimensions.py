@@ -10,6 +10,7 @@ from blotter.operators.joins import fits_in_broadcast, salted_join
 from blotter.operators.numbering import number_rows
 from blotter.operators.timeseries import day_spine
 from blotter.period import CALENDAR, Period
+from blotter.session import together
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.warehouse.schema import CODE_DIM, LOCATION_DIM
 
@@ -65,15 +66,31 @@ class Dimension:
         """Number the members by natural key, so that ids depend only on which members exist."""
         return number_rows(self._members(rows), self.natural_key, self.id_column, FIRST_ID)
 
-    def additions(self, stored: DataFrame, rows: DataFrame, first_seen: str) -> DataFrame:
-        """The members of complete ``rows`` that ``stored`` lacks, numbered on from its last id."""
-        next_id = stored.agg(F.max(self.id_column) + 1).first()[0] or FIRST_ID
-        members = rows.groupBy(*self.natural_key).agg(F.min(first_seen).alias("first_seen"))
-        unseen = members.join(stored, list(self.natural_key), "left_anti")
-        return number_rows(unseen, ["first_seen"], self.id_column, next_id).select(self.columns)
+    def extend(self, stored: DataFrame, rows: DataFrame, first_seen: str) -> DataFrame:
+        """The members of complete ``rows``, with their stored id or, if ``is_new``, a new one.
+
+        New ids go on from the largest stored one, in order of the smallest ``first_seen``.
+        """
+        last_id, row_count = together(
+            rows.sparkSession, lambda: stored.agg(F.max(self.id_column)).first()[0], rows.count
+        )
+        known = stored.select(F.col(self.id_column).alias("old_id"), *self.natural_key)
+        wanted = rows.select(self.hash(0).alias("wanted"))
+        if fits_in_broadcast(wanted, row_count):
+            # A small batch then shuffles only its own members, and not the whole dimension.
+            known = known.join(F.broadcast(wanted), self.hash(0) == F.col("wanted"), "left_semi")
+        members = self._members(rows, F.min(first_seen).alias("first_seen"))
+        members = members.join(known, list(self.natural_key), "left")
+
+        # Nulls sort first, so the members without an old id take the first of the new numbers.
+        next_id = FIRST_ID if last_id is None else last_id + 1
+        numbered = number_rows(members, ["old_id", "first_seen"], "new_id", next_id)
+        return numbered.withColumns(
+            {self.id_column: F.coalesce("old_id", "new_id"), "is_new": F.isnull("old_id")}
+        )
 
     def hash(self, seed: int) -> Column:
-        """A 64-bit hash of the natural key. The function skips nulls, so it is told where they are."""
+        """A 64-bit hash of the natural key. ``xxhash64`` skips nulls, so their places are added."""
         parts = [*self.natural_key, *(f"isnull({name})" for name in self.natural_key)]
         return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 

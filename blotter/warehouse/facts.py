@@ -33,8 +33,11 @@ def key_incidents(incidents: DataFrame, members: Callable[[Dimension], DataFrame
 
     ``members`` supplies a dimension's rows, and is asked for both dimensions at once.
     """
-    indexes = for_each(incidents.sparkSession, lambda d: KeyIndex(d, members(d)), INCIDENT_DIMENSIONS)
-    for index in indexes.values():
+
+    def index_of(dimension: Dimension) -> KeyIndex:
+        return KeyIndex(dimension, members(dimension))
+
+    for index in for_each(incidents.sparkSession, index_of, INCIDENT_DIMENSIONS).values():
         incidents = index.swap_key(incidents)
     return incidents.withColumn("date_id", date_key("occurred_at"))
 
@@ -49,7 +52,8 @@ def daily_values(fact: str, extract: DataFrame) -> DataFrame:
 
 
 def indicator_fact(fact: str, extract: DataFrame) -> DataFrame:
-    return daily_values(fact, extract).withColumn("date_id", date_key("full_date")).drop("full_date")
+    days = daily_values(fact, extract)
+    return days.withColumn("date_id", date_key("full_date")).drop("full_date")
 
 
 def stack_facts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,13 +30,13 @@ def key_with_growing_dimensions(update: Update, incidents: DataFrame) -> DataFra
     """Add the offences and locations that the stored dimensions lack, and key clean incidents."""
 
     def grown(dimension: Dimension) -> DataFrame:
-        if dimension.name not in update.store:
-            members = dimension.build(incidents)
-            update.append(dimension.name, members.select(dimension.columns))
-            return members
-        stored = update.store.read(dimension.name)
-        update.append(dimension.name, dimension.additions(stored, incidents, "unique_key"))
-        return update.read(dimension.name)
+        if dimension.name in update.store:
+            members = dimension.extend(update.store.read(dimension.name), incidents, "unique_key")
+            added = members.where("is_new")
+        else:
+            members = added = dimension.build(incidents)
+        update.append(dimension.name, added.select(dimension.columns))
+        return members
 
     return key_incidents(incidents, grown)
 
@@ -75,9 +75,8 @@ class RevisableFact:
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply a batch of revisions, and tell how each month's rows and arrests have changed."""
         winners = superseding(feed, self.store.read(self.LOG))
-        before, changes = together(
-            self.spark, self.rows, lambda: stage(winners.withColumn("month_start", counted_month(feed)))
-        )
+        winners = winners.withColumn("month_start", counted_month(feed))
+        before, changes = together(self.spark, self.rows, partial(stage, winners))
         months = F.array_compact(F.array_distinct(F.array("month_start", "previous.month_start")))
         touches = changes.select(F.explode(months).alias("month_start"))
         # Only months of the warehouse years count, so this list is short.

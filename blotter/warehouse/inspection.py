@@ -50,7 +50,8 @@ def preview(tables: Tables, rows: int) -> DataFrame:
     def head(table: DataFrame) -> DataFrame:
         whole_row = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
         keys = [key for key in DIMENSION_KEYS.values() if key in table.columns]
-        return top_rows(table, table.columns, rows).select("position", *keys, whole_row.alias("row_json"))
+        first = top_rows(table, table.columns, rows)
+        return first.select("position", *keys, whole_row.alias("row_json"))
 
     heads = stack_labelled({name: head(tables[name]) for name in TABLES}, "table_name")
     return heads.select("table_name", "position", "date_id", "location_id", "code_id", "row_json")
@@ -85,12 +86,16 @@ def _checks(dimension: str, key: str) -> Iterator[tuple[str, str, str, str]]:
     """Each check's name, table and target, and the rows that fail it for one value of the key."""
     facts = [name for name in FACTS if key in COLUMNS[name]]
     indicators = [name for name in facts if name in INDICATOR_FACTS]
+
+    def unmatched(table: str, target: str) -> str:
+        return f"if({target} = 0 OR {key} IS NULL, {table}, 0)"
+
     for table in (dimension, *indicators):
         yield "unique", table, key, f"greatest({table} - int({key} IS NOT NULL), 0)"
     for fact in facts:
-        yield "references", fact, dimension, f"if({dimension} = 0 OR {key} IS NULL, {fact}, 0)"
+        yield "references", fact, dimension, unmatched(fact, dimension)
     for fact in indicators:
-        yield "coverage", INCIDENT_FACT, fact, f"if({fact} = 0 OR {key} IS NULL, {INCIDENT_FACT}, 0)"
+        yield "coverage", INCIDENT_FACT, fact, unmatched(INCIDENT_FACT, fact)
 
 
 def count_orphans(tables: Tables) -> DataFrame:

@@ -61,7 +61,7 @@ class Model(Protocol):
 class Measure:
     """An aggregate of a field: a name from ``AGGREGATES``, or any function that makes one.
 
-    A key names the incident fact's column unless it is qualified, as in ``location_dim.location_id``.
+    A key is the incident fact's unless it is qualified, as in ``location_dim.location_id``.
     """
 
     aggregate: str | Callable[[str], Column]
@@ -162,7 +162,7 @@ class StarModel:
         period: Period,
         only: Mapping[str, Any],
     ) -> DataFrame:
-        """A table's rows in each group. An offence or location is in the groups of its incidents."""
+        """A table's rows by group. An offence or location is in the groups of its incidents."""
         if table in _DATE_TABLES:
             only = {field: value for field, value in only.items() if field in CALENDAR_FIELDS}
         of_members = table in (CODE_DIM, LOCATION_DIM)

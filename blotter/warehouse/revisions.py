@@ -29,7 +29,7 @@ MAX_KEY_RANGES = 10_000
 
 def as_versions(incidents: DataFrame) -> DataFrame:
     """Incidents in the shape of the change feed."""
-    return incidents.withColumns({"revision_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)})
+    return incidents.selectExpr("*", "bigint(NULL) AS revision_id", "false AS withdrawn")
 
 
 def superseding(feed: DataFrame, known: DataFrame) -> DataFrame:
@@ -96,10 +96,12 @@ class IncidentTable:
         known = self.store.read(self.NAME).select("unique_key", *VERSION)
         key_range = _key_range(**self.store.notes["layout"])
         with self.store.update() as update:
-            changes = stage(superseding(feed, known).drop("previous").withColumn("key_range", key_range))
+            winners = superseding(feed, known).drop("previous")
+            changes = stage(winners.withColumn("key_range", key_range))
             touched = dict(changes.groupBy("key_range").count().collect())
             if touched:
-                merged = _gathered(overlay(self.store.read(self.NAME, touched), changes), len(touched))
+                stored = self.store.read(self.NAME, touched)
+                merged = _gathered(overlay(stored, changes), len(touched))
                 update.replace_partitions(self.NAME, merged, "key_range", touched)
         log.info("merged %d changes into %d key ranges", sum(touched.values()), len(touched))
 

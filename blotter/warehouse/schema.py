@@ -29,7 +29,8 @@ SCHEMAS = {
     WEATHER_FACT: "date_id string, temp double, prcp double",
 }
 COLUMNS = {
-    table: tuple(field.split()[0] for field in schema.split(",")) for table, schema in SCHEMAS.items()
+    table: tuple(field.split()[0] for field in schema.split(","))
+    for table, schema in SCHEMAS.items()
 }
 
 DIMENSION_KEYS = {DATE_DIM: "date_id", CODE_DIM: "code_id", LOCATION_DIM: "location_id"}

@@ -49,7 +49,8 @@ class Warehouse:
     def table(self, name: str, period: Period | None = None) -> DataFrame:
         """A table's rows; for one with a ``date_id``, optionally those of a period only."""
         by_year = name == INCIDENT_FACT
-        rows = self._folder.read(name, SCHEMAS[name] + (f", {YEAR_FOLDER} bigint" if by_year else ""))
+        schema = f"{SCHEMAS[name]}, {YEAR_FOLDER} bigint" if by_year else SCHEMAS[name]
+        rows = self._folder.read(name, schema)
         if period is not None:
             first, last = (date_key(F.lit(day)) for day in (period.first, period.last))
             rows = rows.where(F.col("date_id").between(first, last))

@@ -118,7 +118,9 @@ def _payloads(chance: random.Random) -> list[dict]:
     def reading() -> dict:
         datatype = chance.choice(["TOBS", "PRCP"] * 4 + ["tobs", "SNOW", None])
         made = item(chance.choice(days), datatype, chance.choice([-195, -3, 0, 0, 100, 254, None]))
-        flaws = [{"date": made["date"][:10]}, {"date": made["date"][:11] + "07:00:00"}, {"date": None}]
+        flaws = [
+            {"date": made["date"][:10]}, {"date": made["date"][:11] + "07:00:00"}, {"date": None}
+        ]
         return made | chance.choice([{}] * 9 + flaws)
 
     texts = BROKEN_PAYLOADS + [answer(*(reading() for _ in range(20))) for _ in range(30)]
@@ -136,7 +138,9 @@ def _payloads(chance: random.Random) -> list[dict]:
 
 def _releases(chance: random.Random) -> list[dict]:
     periods = ["2010-12", "2011-01", "2012-02", "2015-03", "2018-01", "2019-01", "2019-12"] * 2
-    periods += ["2020-01", "1899-12", "2019-13", "2019-00", "2019M01", "2019-1", " 2019-01", "2019-01\n"]
+    periods += [
+        "2020-01", "1899-12", "2019-13", "2019-00", "2019M01", "2019-1", " 2019-01", "2019-01\n"
+    ]
     drawn = [
         release(
             chance.choice(periods),

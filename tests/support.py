@@ -148,7 +148,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> list:
-    exact = [(type(v).__name__, v or 0) if v is None else (type(v).__name__, v) for v in row if not isinstance(v, float)]
+    exact = [(type(v).__name__, 0 if v is None or isinstance(v, float) else v) for v in row]
     return [exact, [float(f"{v:.11g}") for v in row if isinstance(v, float)]]
 
 
@@ -174,6 +174,19 @@ def assert_matches_sql(result: DataFrame, source_dir: str, name: str) -> None:
     assert_rows(result, tuples(expected))
 
 
+def flood_fill(cells: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The smallest cell of each cell's region, by brute force."""
+    regions = {}
+    for origin in sorted(cells):
+        frontier = [origin]
+        while frontier:
+            cell = frontier.pop()
+            if cell in cells and cell not in regions:
+                regions[cell] = origin
+                frontier += [(cell[0] + i, cell[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+    return regions
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

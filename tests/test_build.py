@@ -48,7 +48,9 @@ def test_the_build_stores_all_tables_and_its_reports(spark, awkward_city, built)
     assert cleaning == tuples(run_sql(awkward_city, "clean_sources_report"))
 
 
-@pytest.mark.parametrize("source", ["incidents", "weather_payloads", "labor_series", "graduation_sheets"])
+@pytest.mark.parametrize(
+    "source", ["incidents", "weather_payloads", "labor_series", "graduation_sheets"]
+)
 def test_an_empty_extract_replaces_nothing(spark, built, tmp_path, source):
     before = files_below(built)
     with pytest.raises(EmptyExtract):
@@ -56,7 +58,9 @@ def test_an_empty_extract_replaces_nothing(spark, built, tmp_path, source):
     assert files_below(built) == before and Warehouse(spark, str(built)).finished
 
 
-def test_a_failed_rebuild_is_unreadable_until_it_is_resumed(spark, tiny_city, tmp_path, monkeypatch):
+def test_a_failed_rebuild_is_unreadable_until_it_is_resumed(
+    spark, tiny_city, tmp_path, monkeypatch
+):
     root = str(tmp_path / "warehouse")
     build(spark, write_sources(tmp_path / "earlier"), root)
     write = Warehouse.write
@@ -107,7 +111,9 @@ def test_an_incident_without_a_member_is_an_error_and_not_a_lost_row(spark, awkw
 
 def test_members_whose_hashes_collide_are_still_told_apart(spark, awkward_city, monkeypatch):
     real_hash = Dimension.hash
-    monkeypatch.setattr(Dimension, "hash", lambda d, seed: real_hash(d, seed) % (2 if seed == 0 else 2**62))
+    monkeypatch.setattr(
+        Dimension, "hash", lambda d, seed: real_hash(d, seed) % (2 if seed == 0 else 2**62)
+    )
     fact = loads.load_crime_incident_fact(spark, awkward_city)
     assert_matches_sql(fact, awkward_city, "load_crime_incident_fact")
 
@@ -130,16 +136,21 @@ def test_audits_find_damage(spark, built):
     failed = {tuple(row[:3]): row.failed_rows for row in inspection.audit(tables).collect()}
     assert failed["unique", "date_dim", "date_id"] == 365
     assert failed["references", INCIDENT_FACT, "date_dim"] == 0
-    assert failed["references", INCIDENT_FACT, "location_dim"] == fact.where("location_id = 1000").count()
+    unplaced = fact.where("location_id = 1000").count()
+    assert failed["references", INCIDENT_FACT, "location_dim"] == unplaced
 
 
 def test_empty_tables_are_still_described(spark, built):
-    empty = {name: rows.limit(0) for name, rows in Warehouse.open(spark, str(built)).tables().items()}
+    empty = {
+        name: rows.limit(0) for name, rows in Warehouse.open(spark, str(built)).tables().items()
+    }
     assert_rows(inspection.summarise(empty), [(name, 0, 0, None, None) for name in TABLES])
     assert tuples(inspection.audit(empty).select("checked_rows", "failed_rows")) == [(0, 0)] * 15
 
 
-def test_refreshing_twice_replaces_the_snapshot_and_the_dashboard(spark, awkward_city, built, tmp_path):
+def test_refreshing_twice_replaces_the_snapshot_and_the_dashboard(
+    spark, awkward_city, built, tmp_path
+):
     snapshot, dashboard = str(tmp_path / "snapshot"), str(tmp_path / "dashboard")
     for _ in range(2):
         inserted = model.refresh_model_snapshot(spark, awkward_city, str(built), snapshot)
@@ -157,6 +168,8 @@ def test_the_preview_shows_each_tables_first_rows(spark, awkward_city, built):
         expected = run_sql(awkward_city, statement, "FROM result ORDER BY ALL LIMIT 5").to_pylist()
         rows = [row for row in shown if row.table_name == name]
         assert [row.position for row in rows] == [1, 2, 3, 4, 5]
-        assert [json.loads(row.row_json) for row in rows] == json.loads(json.dumps(expected, default=str))
+        assert [json.loads(row.row_json) for row in rows] == json.loads(
+            json.dumps(expected, default=str)
+        )
         for key in ("date_id", "location_id", "code_id"):
             assert [row[key] for row in rows] == [values.get(key) for values in expected]

@@ -6,14 +6,18 @@ from tests.support import incident, tuples, write_sources
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
-    sources = write_sources(tmp_path, incidents=[incident(1), incident(2, "2012-05-05", arrest=True)])
+    sources = write_sources(
+        tmp_path, incidents=[incident(1), incident(2, "2012-05-05", arrest=True)]
+    )
     saved = str(tmp_path / "result")
     main(["kpi_arrest_rate", sources, "--period", "2012-01-01..2012-12-31", "--save", saved])
     assert tuples(spark.read.parquet(saved)) == [(1.0, 1, 1, 100.0)]
 
 
 def test_a_question_is_answered_on_screen(spark, tmp_path, capsys):
-    sources = write_sources(tmp_path, incidents=[incident(1), incident(2, district=2.0, block="ELSEWHERE")])
+    sources = write_sources(
+        tmp_path, incidents=[incident(1), incident(2, district=2.0, block="ELSEWHERE")]
+    )
     question = "--by block --measures incidents=count:code_id warmest=max:temp --only district=2"
     main(["adhoc_model_query", sources, *question.split()])
     assert "|ELSEWHERE|1        |50.0   |\n+" in capsys.readouterr().out

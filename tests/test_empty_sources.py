@@ -7,7 +7,9 @@ from blotter.frames import EmptyExtract
 from blotter.sources.landing import SCHEMAS
 from tests.support import write_sources
 
-NEED_ROWS = {name for name in JOBS if name.startswith("extract_")} | {"build_warehouse", "resume_warehouse_build"}
+NEED_ROWS = {name for name in JOBS if name.startswith("extract_")} | {
+    "build_warehouse", "resume_warehouse_build"
+}
 FIXED_ROWS = {
     "audit_warehouse_integrity": 15,
     "calendar_coverage": 7306,

@@ -57,13 +57,21 @@ def test_distinct_locations(spark, city):
     assert all(is_close_count(found[group], expected[group]) for group in expected)
 
 
-@pytest.mark.parametrize(("sure", "floor", "error"), [(0.001, 0.0005, 0.0005), (0.05, 0.01, 0.01), (0.001, 0.001, 0)])
+@pytest.mark.parametrize(
+    ("sure", "floor", "error"), [(0.001, 0.0005, 0.0005), (0.05, 0.01, 0.01), (0.001, 0.001, 0)]
+)
 def test_busiest_points(spark, city, sure, floor, error):
-    exact = run_sql(city, "complete_incidents", "SELECT latitude, longitude, count(*) FROM result GROUP BY ALL")
+    exact = run_sql(
+        city, "complete_incidents", "SELECT latitude, longitude, count(*) FROM result GROUP BY ALL"
+    )
     counts = {row[:2]: row[2] for row in tuples(exact)}
     everything = sum(counts.values())
-    found = {row[:2]: row[2:] for row in tuples(maps.busiest_points_approx(spark, city, sure, floor, error))}
-    assert found.keys() >= {point for point, count in counts.items() if count >= sure * everything} != set()
+    found = {
+        row[:2]: row[2:]
+        for row in tuples(maps.busiest_points_approx(spark, city, sure, floor, error))
+    }
+    required = {point for point, count in counts.items() if count >= sure * everything}
+    assert required and required <= found.keys()
     for point, (estimate, total) in found.items():
         assert total == everything and counts[point] >= floor * everything
         assert abs(estimate - counts[point]) <= math.ceil(error * everything)

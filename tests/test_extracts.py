@@ -53,9 +53,13 @@ def test_the_incident_scan_is_filtered_and_pruned(spark, tiny_city, configure):
 
 
 def test_repeated_readings_multiply_and_lone_ones_vanish(spark, tmp_path):
-    temperatures = answer(*(item("2019-01-15", "TOBS", v) for v in (0, None)), item("2019-01-16", "TOBS", 5))
+    temperatures = answer(
+        *(item("2019-01-15", "TOBS", v) for v in (0, None)), item("2019-01-16", "TOBS", 5)
+    )
     rainfall = answer(*(item("2019-01-15", "PRCP", v) for v in (0, 254)))
-    sources = write_sources(tmp_path, weather_payloads=[payload(1, temperatures), payload(2, rainfall)])
+    sources = write_sources(
+        tmp_path, weather_payloads=[payload(1, temperatures), payload(2, rainfall)]
+    )
     assert_rows(
         extracts.extract_daily_weather(spark, sources),
         [(day("2019-01-15"), temp, prcp) for temp in (32.0, None) for prcp in (0.0, 10.0)],
@@ -76,15 +80,23 @@ def test_cleaning_reports_what_it_did(spark, tmp_path, caplog):
 
 
 def test_ingesting_sets_bad_items_and_payloads_aside(spark, tmp_path):
-    mixed = answer(item("2019-01-15", "SNOW", 3), item("2019-02-30", "SNOW", 3), item("2019-01-16", "SNOW", None))
+    mixed = answer(
+        item("2019-01-15", "SNOW", 3),
+        item("2019-02-30", "SNOW", 3),
+        item("2019-01-16", "SNOW", None),
+    )
     landed = [payload(1, mixed), payload(2, mixed[:-1]), payload(3, None), payload(4, "{}")]
     sources, out = write_sources(tmp_path / "landed", weather_payloads=landed), tmp_path / "out"
     for _ in range(2):
         weather.ingest_weather_observations(spark, sources, str(out))
 
     def shelf(name, *columns):
-        return tuples(spark.read.parquet(f"{out}/weather_observations/shelf={name}").select(*columns))
+        return tuples(
+            spark.read.parquet(f"{out}/weather_observations/shelf={name}").select(*columns)
+        )
 
     assert shelf("readings", "item_no", "raw_value") == [(0, 3.0)]
     assert shelf("quarantined_items", "item_no", "status") == [(1, "bad_date"), (2, "no_value")]
-    assert shelf("quarantined_payloads", "payload_id", "payload") == [(2, mixed[:-1]), (3, None), (4, "{}")]
+    assert shelf("quarantined_payloads", "payload_id", "payload") == [
+        (2, mixed[:-1]), (3, None), (4, "{}")
+    ]

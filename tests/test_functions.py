@@ -44,7 +44,9 @@ def test_weather_units(spark):
     fahrenheit = evaluate(spark, units.tenths_celsius_to_fahrenheit, [-400, 0, 1000], "double")
     assert fahrenheit == [-40, 32, 212]
     assert evaluate(spark, units.precipitation_to_inches, [0, 254], "double") == [0, 10]
-    true_inches = evaluate(spark, lambda c: units.precipitation_to_inches(c, "tenth_mm"), [254], "int")
+    true_inches = evaluate(
+        spark, lambda c: units.precipitation_to_inches(c, "tenth_mm"), [254], "int"
+    )
     assert true_inches == [1]
 
 

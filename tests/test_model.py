@@ -40,7 +40,9 @@ def stored(spark, awkward_city):
 def model(spark, tmp_path_factory):
     """Three incidents at one address and one at another in district 1, and one in district 2."""
     incidents = [incident(key, latitude=40.0, arrest=key == 1) for key in (1, 2, 3)]
-    incidents += [incident(4, latitude=42.0, fbi_code="07"), incident(5, "2018-05-01", district=2.0)]
+    incidents += [
+        incident(4, latitude=42.0, fbi_code="07"), incident(5, "2018-05-01", district=2.0)
+    ]
     sources = write_sources(tmp_path_factory.mktemp("landed"), incidents=incidents)
     return StarModel(open_or_build(spark, sources, None))
 
@@ -77,7 +79,10 @@ def test_each_measure_is_taken_at_its_own_grain(model):
     }
     assert_rows(
         model.query(["year", "district"], measures),
-        [(2019, 1.0, 4, 25.0, 2, 41.0, "*", 10.0, 365), (2018, 2.0, 1, 0.0, 1, 41.88, "06", None, 365)],
+        [
+            (2019, 1.0, 4, 25.0, 2, 41.0, "*", 10.0, 365),
+            (2018, 2.0, 1, 0.0, 1, 41.88, "06", None, 365),
+        ],
     )
 
 
@@ -107,7 +112,11 @@ def test_indicators_are_the_same_for_all_areas(model):
 
 @pytest.mark.parametrize(
     ("by", "measure"),
-    [("year", Measure("max", "wind")), ("year", Measure("mode", "temp")), ("temp", Measure("max", "temp"))],
+    [
+        ("year", Measure("max", "wind")),
+        ("year", Measure("mode", "temp")),
+        ("temp", Measure("max", "temp")),
+    ],
 )
 def test_questions_that_the_model_cannot_answer_are_refused(model, by, measure):
     with pytest.raises(ValueError):

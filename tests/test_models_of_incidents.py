@@ -1,4 +1,4 @@
-"""Clustering, regression and forecasts, against brute force or their accuracy on a held-out year."""
+"""Clustering, regression and forecasts, against brute force or a held-out year."""
 
 import logging
 from collections import Counter
@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans import factors, forecasts, patrols
-from tests.support import assert_rows, at, incident, run_sql, tuples, write_sources
-from tests.test_operators import flood_fill
+from tests.support import assert_rows, at, flood_fill, incident, run_sql, tuples, write_sources
 
 PREDICTORS = ["temp", "prcp", "unemployment_rate", "grad_rate", "day_is_weekday"]
 
@@ -100,7 +99,9 @@ def test_explained_changes(spark, small_city):
     by_type = incidents.groupby(["primary_type", "year"]).size().unstack(fill_value=0)
     outgrowth = by_type[2019] / by_type[2018] - by_type[2019].sum() / by_type[2018].sum()
     mix = (own[own.year == 2018].primary_type.value_counts() * outgrowth).sum()
-    assert parts.loc[(area, 2019), ["weather", "unemployment", "offence_mix"]].tolist() == pytest.approx(
+    assert parts.loc[
+        (area, 2019), ["weather", "unemployment", "offence_mix"]
+    ].tolist() == pytest.approx(
         [effects["temp"] + effects["prcp"], effects["unemployment_rate"], mix]
     )
 
@@ -115,7 +116,9 @@ def test_district_forecasts_beat_last_years_counts(spark, generated_city, caplog
         assert row.actual_count == counts[row.district, row.month_start]
         assert row.baseline_count == counts[row.district, row.month_start.replace(year=2018)]
     model, baseline = (
-        np.sqrt(((result[name] - result.actual_count) ** 2).mean()) for name in ("predicted_count", "baseline_count")
+        np.sqrt(((result[name] - result.actual_count) ** 2).mean()) for name in (
+            "predicted_count", "baseline_count"
+        )
     )
     assert (result.predicted_count >= 0).all() and model < baseline
     assert "RMSE" in caplog.text
@@ -134,16 +137,22 @@ def test_hot_cells_catch_as_much_as_last_years(spark, generated_city):
         return result.sort_values([score, "cell_x", "cell_y"], ascending=[False, True, True])[:100]
 
     assert set(best("predicted_count").index) == set(result.index[result.is_selected])
-    assert best("predicted_count").actual_count.sum() >= 0.99 * best("prior_count").actual_count.sum()
+    assert best("predicted_count").actual_count.sum() >= 0.99 * best(
+        "prior_count"
+    ).actual_count.sum()
 
 
 def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city, tmp_path):
     result = forecasts.expected_arrest_rate(spark, generated_city, out_dir=str(tmp_path)).toPandas()
     incidents = frame(generated_city, "complete_incidents").set_index("unique_key")
     recent, result = incidents[incidents.year == 2019], result.set_index("unique_key")
-    rates = incidents[incidents.year < 2019].groupby("primary_type").arrest.agg(lambda a: (a.sum() + 1) / (len(a) + 2))
+    rates = incidents[incidents.year < 2019].groupby("primary_type").arrest.agg(
+        lambda a: (a.sum() + 1) / (len(a) + 2)
+    )
     assert sorted(result.index) == sorted(recent.index)
-    assert np.allclose(result.baseline_probability[recent.index], recent.primary_type.map(rates).fillna(0.5))
+    assert np.allclose(
+        result.baseline_probability[recent.index], recent.primary_type.map(rates).fillna(0.5)
+    )
     assert result.arrest_probability.between(0, 1, inclusive="neither").all()
     model, baseline = (
         -np.log(np.where(result.arrest, chance, 1 - chance)).mean()
@@ -153,7 +162,10 @@ def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city,
 
     stored = spark.read.parquet(f"{tmp_path}/district_arrests")
     expected = result.groupby("district")[["arrest", "arrest_probability"]].mean() * 100
-    assert_rows(stored.select("district", "percentage_arrested", "expected_percentage"), expected.itertuples(name=None))
+    assert_rows(
+        stored.select("district", "percentage_arrested", "expected_percentage"),
+        expected.itertuples(name=None),
+    )
     assert_rows(forecasts.district_arrest_comparison(spark, generated_city), tuples(stored))
 
 
@@ -165,13 +177,17 @@ def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city,
         (forecasts.expected_arrest_rate, ["unique_key", "arrest_probability"]),
     ],
 )
-def test_the_forecast_year_has_no_say_in_its_forecast(spark, tiny_city, tmp_path, configure, job, columns):
+def test_the_forecast_year_has_no_say_in_its_forecast(
+    spark, tiny_city, tmp_path, configure, job, columns
+):
     first = tuples(job(spark, tiny_city).select(columns))
     rows = pq.read_table(f"{tiny_city}/incidents.parquet").to_pylist()[::-1]
     recent = [row for row in rows if row["occurred_at"] and row["occurred_at"] >= at("2019-01-01")]
     for row in recent:
         row["arrest"] = row["arrest"] if row["arrest"] is None else not row["arrest"]
-    extra = [incident(-key, "2019-07-04", district=99.0, primary_type="UNSEEN") for key in range(1, 50)]
+    extra = [
+        incident(-key, "2019-07-04", district=99.0, primary_type="UNSEEN") for key in range(1, 50)
+    ]
     extra += [{**row, "unique_key": -row["unique_key"]} for row in recent]
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     second = tuples(job(spark, write_sources(tmp_path, incidents=rows + extra)).select(columns))

@@ -2,17 +2,21 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from blotter.frames import collect_at_most
 from blotter.operators.cleaning import cleaning_report, collapse_repeats, drop_incomplete
 from blotter.operators.distribution import Distribution
 from blotter.operators.joins import fits_in_broadcast, lookup, salted_join
+from blotter.operators.kernels import count_neighbours, merge_links
 from blotter.operators.kmeans import move_centres
 from blotter.operators.numbering import number_rows
 from blotter.operators.profiling import profile
@@ -22,7 +26,7 @@ from blotter.operators.regression import LineFit, fit_shared_design
 from blotter.operators.smoothing import Smoother
 from blotter.operators.timeseries import event_spans, expand_to_days, fill_gaps, merge_spans
 from blotter.period import CALENDAR, Period
-from tests.support import NAN, assert_rows, at, day, plan_of, tuples
+from tests.support import NAN, assert_rows, at, day, flood_fill, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -31,7 +35,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def test_numbering_is_gap_free_whatever_the_partitioning(spark, partitions):
     values = random.Random(1).sample(range(-(10**15), 10**15), 3000)
     rows = spark.createDataFrame([(v,) for v in [*values, None]], "v long").repartition(partitions)
-    assert tuples(number_rows(rows, ["v"], "id", 1000)) == list(enumerate([None, *sorted(values)], 1000))
+    assert tuples(number_rows(rows, ["v"], "id", 1000)) == list(
+        enumerate([None, *sorted(values)], 1000)
+    )
 
 
 def test_numbering_nothing(spark):
@@ -83,7 +89,8 @@ def test_quantiles_of_groups_that_span_many_slices(spark):
         "one": [-2.5],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    counts = spark.createDataFrame(rows, "name string, value double").groupBy("name", "value").count()
+    table = spark.createDataFrame(rows, "name string, value double")
+    counts = table.groupBy("name", "value").count()
     fractions = {f"q{i}": i / 16 for i in range(17)}
     assert_rows(
         Distribution(counts, ["name"]).quantiles(fractions),
@@ -98,11 +105,16 @@ def test_a_median_between_two_slices(spark):
 
 def test_profile_takes_any_flat_table(spark):
     table = spark.createDataFrame(
-        [(1, 1.0, "é", True, 10**15 + 1, None), (2, NAN, "", None, 10**15 + 3, None), (3, None, None, True, None, None)],
+        [
+            (1, 1.0, "é", True, 10**15 + 1, None),
+            (2, NAN, "", None, 10**15 + 3, None),
+            (3, None, None, True, None, None),
+        ],
         "key int, `a.b c` double, value string, count boolean, column_name long, blank double",
     )
     found = {row.column_name: row for row in profile(table, exclude=["key"]).collect()}
-    assert {name: (r.non_null_values, r.distinct_values, r.row_count) for name, r in found.items()} == {
+    counts = {c: (r.non_null_values, r.distinct_values, r.row_count) for c, r in found.items()}
+    assert counts == {
         "a.b c": (1, 1, 3),
         "value": (2, 2, 3),
         "count": (2, 1, 3),
@@ -128,7 +140,9 @@ def test_cleaning_counts_cells_and_only_the_repeats_it_keeps(spark):
     assert_rows(cleaning_report(table, ["key"]), [(6, 4, 2, 3, 4)])
     assert_rows(cleaning_report(drop_incomplete(table)), [(4, 0, 0, 2, 4)])
     assert_rows(cleaning_report(table.limit(0)), [(0, 0, 0, 0, 0)])
-    assert_rows(collapse_repeats(drop_incomplete(table), "key"), [(1, 1.0, "", 3), (1, 2.0, "x", 1)])
+    assert_rows(
+        collapse_repeats(drop_incomplete(table), "key"), [(1, 1.0, "", 3), (1, 2.0, "x", 1)]
+    )
 
 
 def test_expanding_stays_inside_the_calendar(spark):
@@ -140,16 +154,22 @@ def test_expanding_stays_inside_the_calendar(spark):
 
 
 def test_gaps_are_filled_before_between_and_after(spark):
-    counts = spark.sql("VALUES (1, DATE '2019-02-01', 5), (1, DATE '2019-04-01', 6) t(id, month, n)")
+    counts = spark.sql(
+        "VALUES (1, DATE '2019-02-01', 5), (1, DATE '2019-04-01', 6) t(id, month, n)"
+    )
     filled = fill_gaps(counts, ["id"], "month", "month", Period.parse("2019-01-20..2019-05-02"))
-    assert tuples(filled) == [(1, day(f"2019-0{m}-01"), n) for m, n in enumerate([0, 5, 0, 6, 0], 1)]
+    assert tuples(filled) == [
+        (1, day(f"2019-0{m}-01"), n) for m, n in enumerate([0, 5, 0, 6, 0], 1)
+    ]
 
 
 def test_a_run_survives_exactly_the_gap(spark):
     start, gap, tick = at("2019-03-08 02:30"), timedelta(hours=72), timedelta(microseconds=1)
     times = [start, start, start + gap, start + 2 * gap + tick]
     events = spark.createDataFrame([(1, time) for time in times], "id int, time timestamp_ntz")
-    runs = merge_spans(event_spans(events, ["id"], "time", gap, [F.count("*").alias("n")]), ["id"], gap)
+    runs = merge_spans(
+        event_spans(events, ["id"], "time", gap, [F.count("*").alias("n")]), ["id"], gap
+    )
     assert_rows(runs, [(1, start, start + gap, 3), (1, times[3], times[3], 1)])
 
 
@@ -184,7 +204,9 @@ def test_a_fit_that_is_not_unique_is_null(spark, second_predictor):
 def test_constant_counts_have_a_fit_but_no_r_squared(spark):
     design = spark.range(20).selectExpr("id", "double(id) AS a")
     counts = spark.range(20).selectExpr("id", "'key' AS key", "4 AS n")
-    assert_rows(fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, None, 4.0, 0.0)])
+    assert_rows(
+        fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, None, 4.0, 0.0)]
+    )
 
 
 def test_a_tie_goes_to_the_earlier_centre_and_an_idle_centre_stays(spark):
@@ -197,16 +219,10 @@ def test_smoothers_continue_a_level_or_a_line():
     assert Smoother(0.5, with_trend=True).weights(4) @ [10, 8, 6, 4] == pytest.approx(2)
 
 
-def flood_fill(cells: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
-    regions = {}
-    for origin in sorted(cells):
-        frontier = [origin]
-        while frontier:
-            cell = frontier.pop()
-            if cell in cells and cell not in regions:
-                regions[cell] = origin
-                frontier += [(cell[0] + i, cell[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
-    return regions
+def test_executors_do_not_need_the_package():
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'blotter' not in sys.modules"
+    shipped = cloudpickle.dumps([count_neighbours, merge_links])
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
 
 
 @pytest.mark.parametrize("tile_side", [3, 256])
@@ -216,25 +232,36 @@ def test_regions_are_joined_across_tiles(spark, tile_side):
     cells |= {(x, 40 + abs(x % 14 - 7)) for x in range(-150, 150)} | {(400, 400)}
     grid = spark.createDataFrame(sorted(cells), "cell_x long, cell_y long")
     expected = [(*cell, *region) for cell, region in flood_fill(cells).items()]
-    assert_rows(label_regions(grid, tile_side).select(*grid.columns, "region_x", "region_y"), expected)
+    assert_rows(
+        label_regions(grid, tile_side).select(*grid.columns, "region_x", "region_y"), expected
+    )
 
 
 @pytest.mark.parametrize(("radius", "days"), [(5.0, 7), (0.0, 1), (13.0, 3)])
-def test_neighbour_counts_with_a_crowded_spot(spark, radius, days):
+@pytest.mark.parametrize("bucket_size", [30, 40_000])
+def test_neighbour_counts_with_a_crowded_spot(spark, radius, days, bucket_size):
     chance = random.Random(4)
-    sparse = [(chance.randrange(-40, 40), chance.randrange(-40, 40), chance.randrange(-9, 9)) for _ in range(1500)]
-    crowded = [(chance.randrange(80) / 4, chance.randrange(80) / 4, chance.randrange(3)) for _ in range(1500)]
+    sparse = [
+        (chance.randrange(-40, 40), chance.randrange(-40, 40), chance.randrange(-9, 9))
+        for _ in range(1500)
+    ]
+    crowded = [
+        (chance.randrange(80) / 4, chance.randrange(80) / 4, chance.randrange(3))
+        for _ in range(1500)
+    ]
     events = sparse + crowded + [(3, 4, 1)] * 300 + [(0, 0, 2)] * 300
     sites = Counter(events)
 
     def around(x, y, when):
-        recent = [(math.hypot(x - u, y - v), n) for (u, v, t), n in sites.items() if 1 <= when - t <= days]
+        recent = [
+            (math.hypot(x - u, y - v), n) for (u, v, t), n in sites.items() if 1 <= when - t <= days
+        ]
         return sum(n for d, n in recent if d <= radius), sum(n for d, n in recent if d == 0)
 
     counts = {site: around(*site) for site in sites}
     rows = [(i, float(x), float(y), when) for i, (x, y, when) in enumerate(events)]
     table = spark.createDataFrame(rows, "id long, x double, y double, day int")
     assert_rows(
-        count_recent_neighbours(table, "id", radius, days),
+        count_recent_neighbours(table, "id", radius, days, bucket_size),
         [(i, *counts[site]) for i, site in enumerate(events)],
     )

@@ -61,7 +61,8 @@ def test_an_update_takes_effect_whole_or_not_at_all(spark, tmp_path):
         raise KeyboardInterrupt
 
     reopened = IncrementalTables(spark, str(tmp_path))
-    assert (tuples(reopened.read("a")), "b" in reopened, reopened.notes) == ([(0,)], False, {"step": 1})
+    assert tuples(reopened.read("a")) == [(0,)]
+    assert "b" not in reopened and reopened.notes == {"step": 1}
     with reopened.update() as update:
         update.append("a", spark.range(9, 10))
     assert tuples(reopened.read("a")) == [(0,), (9,)]
@@ -75,6 +76,24 @@ def test_replacing_partitions_also_empties_them(spark, tmp_path):
         update.replace_partitions("numbers", numbers(spark, 4, 5), "part", [1, 2])
     assert tuples(store.read("numbers")) == [(0, 0), (4, 1)]
     assert tuples(store.read("numbers", [2])) == []
-    assert store.superseded_folders("numbers") == [
-        f"{tmp_path}/numbers/update_no=1/part={part}" for part in (1, 2)
-    ]
+    [first_update] = tmp_path.glob("numbers/update=0000000001-*")
+    assert store.superseded_folders("numbers") == [f"{first_update}/part={part}" for part in (1, 2)]
+
+
+def test_a_writer_that_is_behind_damages_nothing(spark, tmp_path):
+    ahead, behind = (IncrementalTables(spark, str(tmp_path)) for _ in range(2))
+    with ahead.update() as update:
+        update.replace("a", spark.range(1))
+    with pytest.raises(FileExistsError), behind.update() as update:
+        update.replace("a", spark.range(5))
+    assert tuples(IncrementalTables(spark, str(tmp_path)).read("a")) == [(0,)]
+
+
+def test_compacting_keeps_the_rows_and_the_notes(spark, tmp_path):
+    store = IncrementalTables(spark, str(tmp_path))
+    for batch in range(2):
+        with store.update(batch=batch) as update:
+            update.append("a", spark.range(batch, batch + 1))
+    store.compact("a")
+    assert len(store.folders("a").names) == 1
+    assert (tuples(store.read("a")), store.notes) == ([(0,), (1,)], {"batch": 1})

@@ -1,6 +1,7 @@
 """Streams give the batch result for any order of arrival, and after a stop at the worst moment."""
 
 import logging
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -35,7 +36,9 @@ STATEMENTS = {
 def assert_is_the_incident_fact(result, sources):
     columns = ["unique_key", "arrest", "domestic", *CODE_COLUMNS, *LOCATION_COLUMNS]
     expected = f"SELECT {', '.join(columns)}, strftime(full_date, '%Y%m%d') FROM result"
-    assert tuples(result.select(*columns, "date_id")) == tuples(run_sql(sources, "complete_incidents", expected))
+    assert tuples(result.select(*columns, "date_id")) == tuples(
+        run_sql(sources, "complete_incidents", expected)
+    )
     for key, natural_key in (("code_id", CODE_COLUMNS), ("location_id", LOCATION_COLUMNS)):
         members = set(tuples(result.select(key, *natural_key)))
         assert sorted(member[0] for member in members) == list(range(1000, 1000 + len(members)))
@@ -82,18 +85,28 @@ def test_replaying_the_incidents_loads_the_whole_fact(spark, small_city):
 
 def test_ids_never_change_once_given(spark, tmp_path, caplog):
     job, inbox = IncidentFact(spark, str(tmp_path / "out")), tmp_path / "inbox"
-    deliveries = [[incident(9, block="FIRST")], [incident(5, ward=None)], [incident(1), incident(2, block="FIRST")]]
+    deliveries = [
+        [incident(9, block="FIRST")],
+        [incident(5, ward=None)],
+        [incident(1), incident(2, block="FIRST")],
+    ]
     with caplog.at_level(logging.INFO, "blotter"):
         for number, rows in enumerate(deliveries):
             write_rows(inbox / f"{number}.parquet", "incidents", rows)
             job.catch_up(str(inbox))
-    assert tuples(job.result().select("unique_key", "location_id")) == [(1, 1001), (2, 1000), (9, 1000)]
+    assert tuples(job.result().select("unique_key", "location_id")) == [
+        (1, 1001), (2, 1000), (9, 1000)
+    ]
     assert "loaded 0 incidents and dropped 1" in caplog.text
 
 
 def test_a_late_incident_joins_two_runs(spark, tmp_path):
     job, inbox = BlockFlareups(spark, str(tmp_path / "out")), tmp_path / "inbox"
-    write_rows(inbox / "0.parquet", "incidents", [incident(1, "2012-01-01"), incident(2, "2012-01-07"), incident(3)])
+    write_rows(
+        inbox / "0.parquet",
+        "incidents",
+        [incident(1, "2012-01-01"), incident(2, "2012-01-07"), incident(3)],
+    )
     job.catch_up(str(inbox))
     assert tuples(job.result()) == []
     write_rows(inbox / "1.parquet", "incidents", [incident(4, "2012-01-04", arrest=True)])
@@ -104,12 +117,30 @@ def test_a_late_incident_joins_two_runs(spark, tmp_path):
         BlockFlareups(spark, str(tmp_path / "out"), gap_hours=24)
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_backfill_that_runs_again_counts_nothing_twice(spark, tmp_path, files):
-    rows = [incident(key, updated_on=at(f"2019-06-0{key}")) for key in range(1, 7)]
-    for part in range(files):
-        write_rows(tmp_path / f"incidents.parquet/{part}.parquet", "incidents", rows[part::files])
-    for _ in range(2):
-        job = DailyArrestRate(spark, str(tmp_path / "out"))
-        assert tuples(backfill(job, str(tmp_path)).select("incident_count")) == [(6,)]
-        assert job.store.notes["batch_id"] == 2
+def published_on(day_of_june: int) -> dict:
+    return incident(day_of_june, updated_on=at(f"2019-06-0{day_of_june}"))
+
+
+def backfilled(spark, folder) -> tuple[int, int]:
+    """Backfill the daily counts, and tell how many incidents and batches they have had so far."""
+    job = DailyArrestRate(spark, str(folder / "out"))
+    return backfill(job, str(folder)).first().incident_count, job.store.notes["batch_id"] + 1
+
+
+def test_a_single_file_is_backfilled_in_several_batches_and_only_once(spark, tmp_path):
+    write_rows(tmp_path / "incidents.parquet", "incidents", list(map(published_on, range(1, 7))))
+    assert backfilled(spark, tmp_path) == (6, 3)
+    assert backfilled(spark, tmp_path) == (6, 3)
+    write_rows(tmp_path / "incidents.parquet", "incidents", list(map(published_on, range(1, 8))))
+    with pytest.raises(ValueError, match="was filled from"):
+        backfilled(spark, tmp_path)
+
+
+def test_a_folder_is_followed_even_to_files_with_an_old_date(spark, tmp_path):
+    folder = tmp_path / "incidents.parquet"
+    for number in range(1, 7):
+        write_rows(folder / f"{number}.parquet", "incidents", [published_on(number)])
+    assert backfilled(spark, tmp_path) == (6, 3)
+    write_rows(folder / "restored.parquet", "incidents", [published_on(7)])
+    os.utime(folder / "restored.parquet", (1e9, 1e9))
+    assert backfilled(spark, tmp_path) == (7, 4)

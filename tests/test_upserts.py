@@ -1,5 +1,7 @@
 """Stored tables that follow a feed: any order, any batches, and any number of reruns."""
 
+from fnmatch import fnmatch
+
 import pytest
 
 from blotter.plans import upserts
@@ -38,12 +40,16 @@ def test_the_feed_may_come_in_any_batches_and_twice(spark, awkward_city, tmp_pat
 
 def test_a_merge_rewrites_only_the_key_ranges_it_changes(spark, tmp_path):
     feed = [revision(1, 25, "2020-01-01", arrest=True), revision(2, 3, "2010-01-01", arrest=True)]
-    sources = write_sources(tmp_path / "landed", incidents=list(map(incident, range(30))), incident_revisions=feed)
+    sources = write_sources(
+        tmp_path / "landed", incidents=list(map(incident, range(30))), incident_revisions=feed
+    )
     table = IncidentTable(spark, str(tmp_path / "stored"))
     table.create(read_source(spark, sources, "incidents"), rows_per_range=10)
     table.merge(read_source(spark, sources, "incident_revisions"))
     assert [name[-11:] for name in table.store.superseded_folders(table.NAME)] == ["key_range=2"]
-    assert tuples(table.rows().select("unique_key", "arrest")) == [(key, key == 25) for key in range(30)]
+    assert tuples(table.rows().select("unique_key", "arrest")) == [
+        (key, key == 25) for key in range(30)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -55,7 +61,9 @@ def test_a_merge_rewrites_only_the_key_ranges_it_changes(spark, tmp_path):
         upserts.upsert_series_releases,
     ],
 )
-def test_a_merge_that_stops_after_its_writes_can_be_run_again(spark, awkward_city, tmp_path, monkeypatch, job):
+def test_a_merge_that_stops_after_its_writes_can_be_run_again(
+    spark, awkward_city, tmp_path, monkeypatch, job
+):
     record = Journal.record
 
     def fail_on_the_merge(journal, **facts):
@@ -84,7 +92,10 @@ def test_releases_give_one_table_for_any_cut_off(spark, awkward_city, tmp_path,
 
 def test_a_refresh_reloads_the_changed_months_and_no_others(spark, tmp_path):
     incidents = [incident(month, f"2019-0{month}-10") for month in (1, 2, 3)]
-    feed = [revision(1, 2, "2020-01-01", "2019-04-10", arrest=True, block="NEW"), withdrawal(2, 3, "2020-01-01")]
+    feed = [
+        revision(1, 2, "2020-01-01", "2019-04-10", arrest=True, block="NEW"),
+        withdrawal(2, 3, "2020-01-01"),
+    ]
     sources = write_sources(tmp_path / "landed", incidents=incidents, incident_revisions=feed)
     root = str(tmp_path / "stored")
     assert_rows(
@@ -99,10 +110,9 @@ def test_a_refresh_reloads_the_changed_months_and_no_others(spark, tmp_path):
     upserts.refresh_changed_fact_months(spark, sources, root)
 
     store = RevisableFact(spark, root).store
-    assert store.folders(INCIDENT_FACT).names == [
-        "update_no=1/month_start=2019-01-01",
-        "update_no=2/month_start=2019-04-01",
-    ]
+    january, april = store.folders(INCIDENT_FACT).names
+    assert fnmatch(january, "update=0000000001-*/month_start=2019-01-01")
+    assert fnmatch(april, "update=0000000002-*/month_start=2019-04-01")
     locations = store.read(LOCATION_DIM).select("location_id", "block")
     assert tuples(locations) == [(1000, incidents[0]["block"]), (1001, "NEW")]
 
@@ -111,6 +121,9 @@ def test_the_refreshed_fact_equals_a_full_rebuild(spark, awkward_city, tmp_path)
     upserts.refresh_changed_fact_months(spark, awkward_city, str(tmp_path))
     fact = RevisableFact(spark, str(tmp_path))
     columns = ["unique_key", "arrest", "domestic", "description", *CODE_COLUMNS, *LOCATION_COLUMNS]
-    related = fact.rows().join(fact.store.read(CODE_DIM), "code_id").join(fact.store.read(LOCATION_DIM), "location_id")
+    codes, locations = map(fact.store.read, (CODE_DIM, LOCATION_DIM))
+    related = fact.rows().join(codes, "code_id").join(locations, "location_id")
     counted = f"SELECT {', '.join(columns)} FROM result WHERE counted_month IS NOT NULL"
-    assert tuples(related.select(columns)) == tuples(run_sql(awkward_city, "winning_versions", counted))
+    assert tuples(related.select(columns)) == tuples(
+        run_sql(awkward_city, "winning_versions", counted)
+    )
