@@ -36,10 +36,15 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema
     return spark.range(1, numPartitions=1).select(F.inline(decoded))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a frame reads. Their names, which may be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Use all cores for rows that come from only a few files but each cause a lot of work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *columns) if file_count(rows) < cores else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -23,8 +23,12 @@ class Distribution:
         ranged = frequencies.repartitionByRange(*by, "value")
         self.frequencies = stage(ranged.withColumn("slice", F.spark_partition_id()))
 
-    def quantiles(self, fractions: Mapping[str, float]) -> DataFrame:
-        """One column per named fraction p: the value at position p * (n - 1), interpolated."""
+    def quantiles(self, fractions: Mapping[str, float], few_groups: bool = False) -> DataFrame:
+        """One column per named fraction p: the value at position p * (n - 1), interpolated.
+
+        Only the slices that hold such a position are sorted. If the caller knows that there are
+        ``few_groups``, their list is broadcast and the other slices are not even shuffled.
+        """
         values = self.frequencies.where(F.col("value").isNotNull())
         positions = {name: (F.col("size") - 1) * p for name, p in fractions.items()}
         slice_key = [*self.by, "slice"]
@@ -40,11 +44,12 @@ class Distribution:
             F.array(*positions.values()),
             lambda at: (at > F.col("before") - 1) & (at < F.col("before") + F.col("held")),
         )
+        wanted = slices.where(holds_a_position)
 
         in_order = Window.partitionBy(*slice_key).orderBy("value")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            values.join(slices.where(holds_a_position), slice_key)
+            values.join(F.broadcast(wanted) if few_groups else wanted, slice_key)
             .withColumn("through", F.col("before") + F.sum("count").over(so_far))
             .groupBy(*self.by)
             .agg(*(_interpolated(at).alias(name) for name, at in positions.items()))

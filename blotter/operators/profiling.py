@@ -6,20 +6,31 @@ Columns of one type are unpivoted together, and each is read once.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
-from blotter.frames import literal_frame, side_by_side, stack
+from blotter.frames import literal_frame, stack
 from blotter.functions.columns import nan_as_null, quoted, varies_in_length
 from blotter.functions.measures import percentage, round_hundredths, total
 from blotter.operators.distribution import Distribution
+from blotter.session import together
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
+
 _COLUMN = ["source_name", "column_name"]
+_COUNTS = ["row_count", "non_null_values", "distinct_values", "bytes"]
+_NON_NULL = "sum(count) FILTER (WHERE value IS NOT NULL)"
+_MEASURED = ", ".join(
+    [f"{name} string" for name in (*_COLUMN, "col_data_type")]
+    + [f"{name} bigint" for name in _COUNTS]
+    + [f"{name} double" for name in STATISTICS]
+)
 
 
 def profile(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -32,19 +43,26 @@ def profile(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``profile`` for several tables in one plan, each under its ``source_name``."""
+    """``profile`` for several tables at once, each under its ``source_name``."""
+    spark = next(iter(tables.values())).sparkSession
     numbers, others = [], []
     for name, table in tables.items():
-        for data_type, cells in _cells_by_type(table):
-            counts = cells.groupBy("column_name", "value").count()
-            counts = counts.withColumn("source_name", F.lit(name))
+        for data_type, cells in _cells_by_type(table).items():
+            counts = cells.groupBy(F.lit(name).alias("source_name"), "column_name", "value").count()
             if isinstance(data_type, NumericType):
                 numbers.append(counts.withColumn("value", F.col("value").cast("double")))
             else:
-                others.append(_completeness(counts, data_type))
+                others.append(counts.groupBy(*_COLUMN).agg(*_tallies(data_type)).collect)
 
-    parts = [_catalogue(tables), *others, *(_numeric_summaries(stack(numbers)) if numbers else [])]
-    return _present(side_by_side(parts, _COLUMN))
+    columns = {
+        (name, column): {"source_name": name, "column_name": column, "col_data_type": kind}
+        for name, table in tables.items()
+        for column, kind in table.dtypes
+    }
+    # Each finding is a summary row for one column, so the schema bounds what is collected.
+    for finding in chain(*together(spark, partial(_numeric_findings, numbers), *others)):
+        columns[finding.source_name, finding.column_name] |= finding.asDict()
+    return _present(literal_frame(spark, list(columns.values()), _MEASURED).fillna(0, _COUNTS))
 
 
 def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) -> DataFrame:
@@ -54,16 +72,16 @@ def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) ->
     is shuffled once, carrying one counter per period.
     """
     counters = [F.expr(f"count_if({quoted(period)} = {value})") for value in periods]
-    cells = (
+    values = stack(
         cells.groupBy("column_name", "value")
         .agg(F.array(*counters).alias("counts"), F.min(period).alias("first_period"))
-        .select("column_name", F.col("value").isNotNull().alias("known"), "counts", "first_period")
-        for _, cells in _cells_by_type(table, ids=[period])
+        .withColumn("known", F.isnotnull("value"))
+        .drop("value")
+        for cells in _cells_by_type(table, ids=[period]).values()
     )
     is_first_use = F.col("first_period") == F.col(period)
     return (
-        stack(cells)
-        .select("column_name", "known", "first_period", F.posexplode("counts").alias("at", "rows"))
+        values.select("*", F.posexplode("counts").alias("at", "rows"))
         .where(F.col("rows") > 0)
         .withColumn(period, F.lit(list(periods)).cast("array<long>")[F.col("at")])
         .groupBy(period, "column_name")
@@ -85,89 +103,57 @@ def profile_by_period(table: DataFrame, period: str, periods: Sequence[int]) ->
     )
 
 
-def _cells_by_type(
-    table: DataFrame, ids: Sequence[str] = ()
-) -> Iterator[tuple[DataType, DataFrame]]:
+def _cells_by_type(table: DataFrame, ids: Sequence[str] = ()) -> dict[DataType, DataFrame]:
     """For each column type, the cells of those columns as ``column_name`` and ``value``."""
     names = defaultdict(list)
     for field in table.drop(*ids).schema:
         names[field.dataType].append(quoted(field.name))
     table = nan_as_null(table)
-    for data_type, columns in names.items():
-        yield data_type, table.unpivot(list(ids), columns, "column_name", "value")
-
-
-def _catalogue(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A blank profile row for every column, so that those of an empty table are listed too."""
-    rows = [
-        {
-            "source_name": name,
-            "column_name": field.name,
-            "col_data_type": field.dataType.simpleString(),
-            "fixed_width": _fixed_width(field.dataType),
-        }
-        for name, table in tables.items()
-        for field in table.schema
-    ]
-    schema = (
-        "source_name string, column_name string, col_data_type string, fixed_width long, "
-        "text_bytes long, " + ", ".join(f"{name} double" for name in STATISTICS)
-    )
-    return literal_frame(next(iter(tables.values())).sparkSession, rows, schema)
+    return {kind: table.unpivot(list(ids), names[kind], "column_name", "value") for kind in names}
 
 
-def _fixed_width(data_type: DataType) -> int:
-    if varies_in_length(data_type):
-        return 0
-    return 1 if isinstance(data_type, BooleanType) else 8
-
-
-def _completeness_measures() -> list[Column]:
+def _tallies(data_type: DataType) -> list[Column]:
+    """Aggregate a column's value counts into the measures that every type has."""
+    fixed_width = 1 if isinstance(data_type, BooleanType) else 8
+    width = "octet_length(value)" if varies_in_length(data_type) else fixed_width
     return [
-        F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS non_null_values"),
         F.expr("sum(count) AS row_count"),
+        F.expr(f"{_NON_NULL} AS non_null_values"),
         F.expr("count(value) AS distinct_values"),
+        F.expr(f"sum({width} * count) AS bytes"),
     ]
 
 
-def _completeness(counts: DataFrame, data_type: DataType) -> DataFrame:
-    measures = _completeness_measures()
-    if varies_in_length(data_type):
-        measures.append(F.expr("sum(octet_length(value) * count) AS text_bytes"))
-    return counts.groupBy(*_COLUMN).agg(*measures)
-
-
-def _numeric_summaries(counts: DataFrame) -> list[DataFrame]:
+def _numeric_findings(counts: Sequence[DataFrame]) -> list[Row]:
     """Deviations are taken in a second pass, which stays accurate for large, close values."""
-    distribution = Distribution(counts, _COLUMN)
-    known = "sum(count) FILTER (WHERE value IS NOT NULL)"
-    means = distribution.frequencies.groupBy(*_COLUMN).agg(
-        F.expr(f"sum(value * count) / {known} AS mean")
-    )
-    # One mean per column, so the broadcast is bounded by the schema.
+    if not counts:
+        return []
+    distribution = Distribution(stack(counts), _COLUMN)
+    values = distribution.frequencies
+    means = values.groupBy(*_COLUMN).agg(F.expr(f"sum(value * count) / {_NON_NULL} AS mean"))
+    # One mean per column, so the schema bounds this broadcast.
     moments = (
-        distribution.frequencies.join(F.broadcast(means), _COLUMN)
+        values.join(F.broadcast(means), _COLUMN)
         .groupBy(*_COLUMN, "mean")
         .agg(
-            *_completeness_measures(),
-            F.expr(f"sqrt(try_divide(sum(pow(value - mean, 2) * count), {known} - 1)) AS std"),
+            *_tallies(values.schema["value"].dataType),
+            F.expr(f"sqrt(try_divide(sum(pow(value - mean, 2) * count), {_NON_NULL} - 1)) AS std"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
     )
-    return [moments, distribution.quantiles(QUARTILES)]
+    quartiles = distribution.quantiles(QUARTILES, few_groups=True)
+    return list(chain(*together(values.sparkSession, moments.collect, quartiles.collect)))
 
 
 def _present(measured: DataFrame) -> DataFrame:
-    counted = measured.fillna(0, ["row_count", "non_null_values", "distinct_values", "text_bytes"])
-    size = F.expr("(fixed_width * row_count + text_bytes) / 1048576")
     null_values = F.col("row_count") - F.col("non_null_values")
-    table_size = F.sum(size).over(Window.partitionBy("source_name"))
-    return counted.select(
+    table_bytes = F.sum("bytes").over(Window.partitionBy("source_name"))
+    return measured.select(
         *_COLUMN,
         "col_data_type",
-        size.alias("size_mib"),
-        percentage(size, table_size).alias("pct_of_total_size"),
+        (F.col("bytes") / 2**20).alias("size_mib"),
+        percentage("bytes", table_bytes).alias("pct_of_total_size"),
         "non_null_values",
         percentage("non_null_values", "row_count").alias("pct_non_null"),
         null_values.alias("null_values"),

@@ -1,15 +1,15 @@
 """Predictions for one year, learned only from the years before it and scored on what happened."""
 
 import logging
-from datetime import date
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import year_of
 from blotter.functions.geo import grid_cell
-from blotter.functions.measures import arrest_counts, percentage, percentage_arrested
+from blotter.functions.measures import arrest_counts, percentage, percentage_arrested, summed
 from blotter.operators.joins import lookup
 from blotter.operators.odds import OddsModel, laplace_rate, log_loss
 from blotter.operators.ranking import top_rows
@@ -28,9 +28,10 @@ from blotter.storage.tables import TableFolder
 log = logging.getLogger(__name__)
 
 FORECAST_YEAR = WAREHOUSE_YEARS.last.year
-MONTHS = range(1, 13)
 # A district's seasons count as much as the city's once it has this many incidents of its own.
 SEASON_PRIOR = 20_000
+# The model always keeps a little weight against last year's counts.
+MIN_TRUST = 0.001
 ARREST_FACTORS = ("description", "location_description", "domestic", "time_of_day", "era")
 
 
@@ -40,23 +41,32 @@ def forecast_district_months(
     """Each district's monthly incidents for a year, beside the actual and last year's counts.
 
     The yearly total comes from exponential smoothing. It is spread over the months by the
-    district's own seasons, drawn toward the city's where the district has few incidents.
+    district's own seasons, drawn toward the city's where the district has few incidents. The
+    forecast leaves last year's counts for that model only as far as would have paid a year earlier.
     """
-    history = _history_columns(year)
-    districts = stage(_district_histories(read_clean_incidents(spark, source_dir), year))
-    city = districts.selectExpr(*(f"sum(seasons[{month - 1}]) / sum(seen)" for month in MONTHS))
-    choose = partial(choose_smoother, districts, history)
-    smoother, city_shares = together(spark, choose, city.first)
-
-    at = F.col("month") - 1
-    city_share = F.lit(list(city_shares)).cast("array<double>")[at]
-    share = (F.col("seasons")[at] + city_share * SEASON_PRIOR) / (F.col("seen") + SEASON_PRIOR)
-    forecasts = districts.withColumn("month", F.explode(F.lit(list(MONTHS)))).select(
+    past = _training_period(year).years
+    months = stage(_district_months(read_clean_incidents(spark, source_dir), year))
+    by_month = months.groupBy("month").agg(*summed(*_columns("in", past)))
+    smoother, city = together(
+        spark, partial(choose_smoother, months, _columns("total", past)), by_month.collect
+    )
+
+    def departure(years: range) -> Column:
+        """How far a model of these years lies from the counts of the last of them."""
+        modelled = smoother.forecast(_columns("total", years)) * _season_share(years, city)
+        return modelled - F.col(f"in_{years[-1]}")
+
+    trust = 1.0
+    if len(past) > 1:
+        needed, proposed = F.expr(f"in_{past[-1]} - in_{past[-2]}"), departure(past[:-1])
+        best = months.agg(F.try_divide(F.sum(needed * proposed), F.sum(proposed**2))).first()[0]
+        trust = min(max(round(best or 0, 3), MIN_TRUST), 1.0)
+    forecasts = months.select(
         "district",
-        F.add_months(F.lit(date(year, 1, 1)), at).alias("month_start"),
-        (smoother.forecast(history) * share).alias("predicted_count"),
-        F.col("actual")[at].alias("actual_count"),
-        F.col("baseline")[at].alias("baseline_count"),
+        F.expr(f"make_date({year}, month, 1) AS month_start"),
+        (F.col(f"in_{year - 1}") + trust * departure(past)).alias("predicted_count"),
+        F.col(f"in_{year}").alias("actual_count"),
+        F.col(f"in_{year - 1}").alias("baseline_count"),
     )
     errors = forecasts.agg(_error_of("predicted_count"), _error_of("baseline_count")).first()
     log.info("%s for %d: RMSE %s, against %s for last year's counts", smoother, year, *errors)
@@ -71,8 +81,8 @@ def forecast_hot_cells(
     patrols: int = 100,
 ) -> DataFrame:
     """Forecast every map cell's incidents for a year, and select the busiest cells for patrols."""
-    history, cell = _history_columns(year), ["cell_x", "cell_y"]
     years = [*_training_period(year).years, year]
+    history, cell = _columns("in", years[:-1]), ["cell_x", "cell_y"]
     cells = stage(
         read_points(spark, source_dir)
         .withColumn("year", year_of("occurred_at"))
@@ -135,35 +145,36 @@ def _training_period(year: int) -> Period:
     return Period.of_years(WAREHOUSE_YEARS.first.year, year - 1)
 
 
-def _history_columns(year: int) -> list[str]:
-    return [f"in_{earlier}" for earlier in _training_period(year).years]
-
+def _columns(kind: str, years: Iterable[int]) -> list[str]:
+    return [f"{kind}_{year}" for year in years]
 
-def _district_histories(incidents: DataFrame, year: int) -> DataFrame:
-    """One row per district seen before ``year``, with yearly counts and arrays of monthly ones."""
 
-    def count_where(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, count, 0))")
-
-    def by_month(years: str) -> Column:
-        return F.array(*(count_where(f"{years} AND month = {month}") for month in MONTHS))
-
-    when = [year_of("occurred_at").alias("year"), F.month("occurred_at").alias("month")]
+def _district_months(incidents: DataFrame, year: int) -> DataFrame:
+    """Twelve rows per district seen before ``year``, with each year's count and total."""
+    past = _training_period(year).years
+    years = [*past, year]
+    when = [year_of("occurred_at").alias("year"), F.month("occurred_at").alias("seen_in")]
+    district = Window.partitionBy("district")
     return (
         incidents.groupBy("district", *when)
         .count()
-        .groupBy("district")
-        .agg(
-            *(count_where(f"year = {y}").alias(f"in_{y}") for y in _training_period(year).years),
-            count_where(f"year < {year}").alias("seen"),
-            by_month(f"year < {year}").alias("seasons"),
-            by_month(f"year = {year}").alias("actual"),
-            by_month(f"year = {year - 1}").alias("baseline"),
-        )
-        .where(F.col("seen") > 0)
+        .withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .groupBy("district", "month")
+        .agg(*(F.expr(f"sum(count * int(year = {y} AND seen_in = month)) in_{y}") for y in years))
+        .withColumns({f"total_{y}": F.sum(f"in_{y}").over(district) for y in past})
+        .where(F.expr(" + ".join(_columns("total", past))) > 0)
     )
 
 
+def _season_share(years: range, city: list[Row]) -> Column:
+    """The share of a district's year that falls in a row's month, from the city's twelve rows."""
+    counts = _columns("in", years)
+    in_city = [1 + sum(month[name] for name in counts) for month in sorted(city)]
+    prior = F.lit([SEASON_PRIOR * count / sum(in_city) for count in in_city]).cast("array<double>")
+    own, total = (F.expr(" + ".join(names)) for names in (counts, _columns("total", years)))
+    return (own + prior[F.col("month") - 1]) / (total + SEASON_PRIOR)
+
+
 def _error_of(forecast: str) -> Column:
     return F.sqrt(F.avg((F.col(forecast) - F.col("actual_count")) ** 2))
 

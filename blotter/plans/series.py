@@ -39,10 +39,10 @@ def all_series_trends(
 
 def duplicate_series_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods that a labor series holds more than once, which would multiply daily rows."""
-    releases = drop_incomplete(read_source(spark, source_dir, "labor_series"), ["series_value"])
+    series = read_source(spark, source_dir, "labor_series").select("*", "_metadata.row_index")
     key = ["series_id", "period_month"]
     return (
-        possible_repeats(releases, key, spread_by=releases.columns)
+        possible_repeats(drop_incomplete(series, ["series_value"]), key, spread_by=["row_index"])
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),

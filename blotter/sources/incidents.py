@@ -1,5 +1,6 @@
 """Reported incidents: which columns and years the warehouse takes, and what "clean" means."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,10 @@ def read_clean_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean incidents with their ``x`` and ``y`` on the plane.
+    """The clean incidents that have a finite ``x`` and ``y`` on the plane.
 
     Those at its origin are left out: it is where an address ends up that could not be found.
     """
     incidents = read_clean_incidents(spark, source_dir)
     points = incidents.withColumnsRenamed({"x_coordinate": "x", "y_coordinate": "y"})
-    return points.where((F.col("x") > 0) & (F.col("y") > 0))
+    return points.where((F.col("x") > 0) & (F.col("y") > 0) & (F.greatest("x", "y") < math.inf))

@@ -92,21 +92,22 @@ class IncrementalTables:
     @contextmanager
     def update(self, **notes: Any) -> Iterator["Update"]:
         """Collect writes that all take effect when the block ends without an error."""
-        update = Update(self)
+        update = Update(self, self.notes | notes)
         with staging_scope():
             yield update
         changed = {
             name: {"schema": folders.schema, "names": folders.names}
             for name, folders in update.tables.items()
         }
-        self.journal.record(tables=self._tables | changed, notes=self.notes | notes)
+        self.journal.record(tables=self._tables | changed, notes=update.notes)
 
 
 class Update:
     """The writes of one update. Each table may be written once; a write returns its new folders."""
 
-    def __init__(self, store: IncrementalTables):
+    def __init__(self, store: IncrementalTables, notes: dict[str, Any]):
         self.store = store
+        self.notes = notes
         self.tables: dict[str, Folders] = {}
         self._folder = _prefix(store.journal.number + 1) + uuid.uuid4().hex[:12]
 

@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import tempfile
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,20 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.storage.files import ScratchPath
 
-_choosing_root = threading.Lock()
 _staged_in_scope: ContextVar[list[ScratchPath] | None] = ContextVar("staged", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+    """This application's folder below ``spark.checkpoint.dir``; only local mode may go without."""
     context = spark.sparkContext
-    with _choosing_root:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="blotter-"))
-        return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root or tempfile.gettempdir()}/blotter-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

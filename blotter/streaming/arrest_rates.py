@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blotter.frames import stack
 from blotter.functions.columns import nan_as_null
 from blotter.functions.dates import day_of
 from blotter.functions.measures import count_false, percentage_arrested, summed
 from blotter.operators.cleaning import is_complete
-from blotter.session import together
+from blotter.session import setting, together
 from blotter.sources.incidents import EXTRACTED_COLUMNS, occurred_within
 from blotter.sources.landing import read_source
 from blotter.storage.incremental import Update
@@ -26,6 +27,14 @@ class DailyArrestRate(FeedJob):
     source = "incidents"
     output_mode = "complete"
     TABLE = "daily_arrest_rate"
+    STATE_PARTITIONS = 4
+
+    def start(
+        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        # Such small state should not be spread over the thousands of partitions of a large cluster.
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.STATE_PARTITIONS)):
+            return super().start(inbox, interval, files_per_batch)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         incidents = nan_as_null(occurred_within(stream))

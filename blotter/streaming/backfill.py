@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import file_count
 from blotter.functions.dates import clock_time
 from blotter.sources.landing import read_source, source_path
 from blotter.storage.files import Journal, SharedPath
@@ -32,7 +33,7 @@ def backfill(job: FeedJob, source_dir: str, batches: int = BATCHES) -> DataFrame
     source = SharedPath(job.spark, source_path(source_dir, job.source))
     if source.is_folder():
         _keep_to_one_source(job, source.location)
-        job.catch_up(source.location, math.ceil(len(landed.inputFiles()) / batches))
+        job.catch_up(source.location, math.ceil(file_count(landed) / batches))
         return job.result()
 
     _keep_to_one_source(job, source.stamp())

@@ -36,6 +36,7 @@ class IncidentFact(FeedJob):
 
         counts = batch.agg(F.count_if("clean"), count_false("clean"))
         _, (loaded, dropped) = together(self.spark, load, counts.first)
+        update.notes["rows_dropped"] = update.notes.get("rows_dropped", 0) + dropped
         log.info("loaded %d incidents and dropped %d incomplete ones", loaded, dropped)
 
     def result(self) -> DataFrame:

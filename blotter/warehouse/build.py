@@ -47,7 +47,7 @@ def run_build(
     with staging_scope():
         extracts = extracts.staged(*INDICATORS) if report else extracts
         extracts.require_rows()
-        warehouse.withdraw(due)
+        warehouse.withdraw(name for name in due if name not in written)
         load = partial(load_tables, extracts, warehouse, *written)
         if report:
             _, profile, cleaning = together(

@@ -9,6 +9,7 @@ from blotter.frames import literal_frame, stack, stack_labelled
 from blotter.functions.measures import total
 from blotter.operators.joins import lookup
 from blotter.operators.ranking import top_rows
+from blotter.session import for_each
 from blotter.warehouse.schema import (
     COLUMNS,
     DIMENSION_KEYS,
@@ -102,12 +103,15 @@ def count_orphans(tables: Tables) -> DataFrame:
     """Per table: its rows, and those of them with any key that its dimension lacks."""
 
     def counted(name: str) -> DataFrame:
-        rows = tables[name].withColumn("orphan", F.lit(False))
-        for dimension, key in DIMENSION_KEYS.items():
-            if name in FACTS and key in COLUMNS[name]:
-                known = tables[dimension].select(key, F.lit(True).alias("known"))
-                rows = lookup(rows, known, [key], spread_by=COLUMNS[name][:3])
-                rows = rows.withColumn("orphan", F.expr("orphan OR known IS NULL")).drop("known")
-        return rows.agg(F.count("*").alias("row_count"), F.count_if("orphan").alias("orphan_rows"))
-
-    return stack_labelled({name: counted(name) for name in TABLES}, "table_name")
+        if name not in FACTS:
+            return tables[name].selectExpr("count(*) AS row_count", "0L AS orphan_rows")
+        keys = {dimension: key for dimension, key in DIMENSION_KEYS.items() if key in COLUMNS[name]}
+        uses = tables[name].groupBy(*keys.values()).count()
+        for dimension, key in keys.items():
+            known = tables[dimension].select(key, F.lit(1).alias(dimension))
+            uses = lookup(uses, known, [key], spread_by=list(keys.values()))
+        orphaned = F.when(sum(map(F.col, keys)).isNull(), F.col("count"))
+        return uses.agg(total("count").alias("row_count"), total(orphaned).alias("orphan_rows"))
+
+    spark = tables[INCIDENT_FACT].sparkSession
+    return stack_labelled(for_each(spark, counted, TABLES), "table_name")

@@ -177,13 +177,16 @@ class StarModel:
 
     def _related(self, table: str, fields: Sequence[str], period: Period | None) -> DataFrame:
         """A table's rows, joined to just those dimensions that hold some of ``fields``."""
-        rows = self._with_calendar(self.warehouse.table(table, period), fields)
+        rows = self.warehouse.table(table, period)
+        if table != INCIDENT_FACT:
+            return self._with_calendar(rows, fields)
+        # The fact has no key, so a row's place in its file is what tells equal rows apart.
+        rows = self._with_calendar(rows.withColumn("_place", F.col("_metadata.row_index")), fields)
         for dimension in INCIDENT_DIMENSIONS:
-            wanted = [field for field in dimension.natural_key if field in fields]
-            if wanted and table == INCIDENT_FACT:
+            if wanted := [field for field in dimension.natural_key if field in fields]:
                 members = self.warehouse.table(dimension.name).select(dimension.id_column, *wanted)
-                rows = lookup(rows, members, [dimension.id_column], list(DIMENSION_KEYS.values()))
-        return rows
+                rows = lookup(rows, members, [dimension.id_column], spread_by=["_place"])
+        return rows.drop("_place")
 
     def _with_calendar(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
         wanted = [name for name in CALENDAR_FIELDS if name in fields and name not in rows.columns]

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 VERSION = ("updated_on", "revision_id")
 ROWS_PER_KEY_RANGE = 50_000_000
 MAX_KEY_RANGES = 10_000
+# Up to this many ranges, a few more files cost less than a shuffle to avoid them.
+FEW_KEY_RANGES = 4
 
 
 def as_versions(incidents: DataFrame) -> DataFrame:
@@ -116,4 +118,4 @@ def _key_range(low: float, width: float) -> Column:
 
 def _gathered(rows: DataFrame, ranges: int) -> DataFrame:
     """Bring each range's rows together, or else every task would write a file to every range."""
-    return rows.hint("rebalance", "key_range") if ranges > 1 else rows
+    return rows.hint("rebalance", "key_range") if ranges > FEW_KEY_RANGES else rows

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from blotter.session import start_session
+from blotter.session import setting, start_session
 from tests.awkward import write_awkward_sources
 
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -46,15 +48,8 @@ def awkward_city(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture

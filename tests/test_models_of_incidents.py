@@ -106,6 +106,11 @@ def test_explained_changes(spark, small_city):
     )
 
 
+def forecast_errors(result: pd.DataFrame) -> list[float]:
+    misses = result[["predicted_count", "baseline_count"]].sub(result.actual_count, axis=0)
+    return np.sqrt((misses**2).mean()).tolist()
+
+
 def test_district_forecasts_beat_last_years_counts(spark, generated_city, caplog):
     with caplog.at_level(logging.INFO, "blotter"):
         result = forecasts.forecast_district_months(spark, generated_city).toPandas()
@@ -115,15 +120,21 @@ def test_district_forecasts_beat_last_years_counts(spark, generated_city, caplog
     for row in result.itertuples():
         assert row.actual_count == counts[row.district, row.month_start]
         assert row.baseline_count == counts[row.district, row.month_start.replace(year=2018)]
-    model, baseline = (
-        np.sqrt(((result[name] - result.actual_count) ** 2).mean()) for name in (
-            "predicted_count", "baseline_count"
-        )
-    )
+    model, baseline = forecast_errors(result)
     assert (result.predicted_count >= 0).all() and model < baseline
     assert "RMSE" in caplog.text
 
 
+def test_a_past_surge_does_not_spoil_the_district_forecasts(spark, small_city, tmp_path):
+    rows = pq.read_table(f"{small_city}/incidents.parquet").to_pylist()
+    surge = [incident(-key, "2016-05-01") for key in range(1, 10_000)]
+    result = forecasts.forecast_district_months(
+        spark, write_sources(tmp_path, incidents=rows + surge)
+    )
+    model, baseline = forecast_errors(result.toPandas())
+    assert model < 1.05 * baseline
+
+
 def test_hot_cells_catch_as_much_as_last_years(spark, generated_city):
     result = forecasts.forecast_hot_cells(spark, generated_city).toPandas()
     placed = frame(generated_city, "placed_incidents")

@@ -24,7 +24,7 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = stage(spark.range(3))
     with staging_scope():
         [passing] = together(spark, lambda: files_of(stage(spark.range(3))))
-        shared = urlparse(spark.sparkContext.getCheckpointDir()).path
+        shared = spark.conf.get("spark.checkpoint.dir")
         assert all(file.exists() and file.is_relative_to(shared) for file in passing)
     assert passing and not any(file.exists() for file in passing)
     assert lasting.count() == 3

@@ -98,6 +98,7 @@ def test_ids_never_change_once_given(spark, tmp_path, caplog):
         (1, 1001), (2, 1000), (9, 1000)
     ]
     assert "loaded 0 incidents and dropped 1" in caplog.text
+    assert job.store.notes["rows_dropped"] == 1
 
 
 def test_a_late_incident_joins_two_runs(spark, tmp_path):
