@@ -7,6 +7,7 @@ that turns out crowded is split further, so that every task has a bounded number
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ SITES_PER_BUCKET = 40_000
 # How many times the intended number of sites a bucket may hold before it is split.
 CROWDING = 10
 # The bounds of a bucket's side, in radii. Narrower buckets would need too many copies of a site.
-MIN_SIDE, MAX_SIDE = 4, 4096
+MIN_SIDE, MAX_SIDE = 4, 1024
 
 _SITE = ["x", "y", "day"]
 _BUCKET = ["bucket_x", "bucket_y", "bucket_day"]
@@ -44,7 +45,7 @@ def count_recent_neighbours(
     ways = F.ceil(F.count("*") / (CROWDING * bucket_size)).alias("ways")
     crowded = stage(copies.groupBy(*_BUCKET).agg(ways).where(F.col("ways") > 1))
 
-    def counter(bucket):
+    def counter(bucket: pa.Table) -> pa.Table:
         return count_neighbours(bucket, radius, days)
 
     if crowded.isEmpty():
@@ -57,22 +58,28 @@ def count_recent_neighbours(
     return answered.select(id_column, *_COUNTS).fillna(0, _COUNTS)
 
 
-def _into_buckets(sites: DataFrame, radius: float, days: int, bucket_size: int) -> DataFrame:
-    """Copy each site to the buckets in which it is ``counted``; it ``asks`` only in its own.
+def _bucket_shape(sites: DataFrame, radius: float, days: int, size: int) -> tuple[float, int]:
+    """The side and the number of days at which buckets hold about ``size`` sites.
 
     Buckets are cut by time as long as that makes them small enough, and then by space as well.
     """
-    size, duration, area = sites.selectExpr(
-        "count(*) + 1",
-        "nvl(max(day) - min(day), 0) + 1",
-        "nvl(nanvl(12 * stddev_pop(x) * stddev_pop(y), 0), 0)",
+    count, duration, xs, ys = sites.selectExpr(
+        "count(*)",
+        "max(day) - min(day) + 1",
+        *(f"percentile_approx({axis}, array(0.05, 0.95), 100)" for axis in "xy"),
     ).first()
-    span = max(2 * days, math.ceil(bucket_size * duration / size))
-    tiles = size / duration * min(span, duration) / bucket_size
     unit = radius or 1.0
-    radii = math.sqrt(area / tiles) / unit if tiles > 2 else MAX_SIDE
-    side = unit * min(max(radii, MIN_SIDE), MAX_SIDE)
+    if count == 0:
+        return MAX_SIDE * unit, days
+    span = max(2 * days, math.ceil(size * duration / count))
+    tiles = count / duration * min(span, duration) / size
+    side = math.sqrt((xs[1] - xs[0]) * (ys[1] - ys[0]) / tiles) if tiles > 2 else math.inf
+    return min(max(side, MIN_SIDE * unit), MAX_SIDE * unit), span
 
+
+def _into_buckets(sites: DataFrame, radius: float, days: int, size: int) -> DataFrame:
+    """Copy each site to the buckets in which it is ``counted``; it ``asks`` only in its own."""
+    side, span = _bucket_shape(sites, radius, days, size)
     around = (-radius, radius)
     copies = sites.withColumns({"asks": F.lit(True), "counted": F.lit(True)})
     for axis, extent, reach in (("x", side, around), ("y", side, around), ("day", span, (0, days))):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import is_weekday, period_start, year_of
-from blotter.functions.measures import arrest_counts, percentage, total
+from blotter.functions.measures import arrest_counts, percentage, summed, total
 from blotter.operators.joins import lookup
 from blotter.operators.regression import LineFit, fit_shared_design
 from blotter.operators.timeseries import fill_gaps
@@ -142,6 +142,7 @@ def explain_incident_changes(
     not unique. ``offence_mix`` is what the area gains by having more than its share of the
     offence types that grew faster than the city's total. ``unexplained`` is the rest, so the
     contributions add up to the change. They are associations, and no proof of cause.
+    ``leading_offence`` is the type whose count in the area moved most.
     """
     model = open_model(spark, source_dir, warehouse_dir)
     years = (F.unix_date("period_start") / 365.25).alias("years")
@@ -158,7 +159,7 @@ def explain_incident_changes(
         for factor, predictors in FITTED_FACTORS.items()
     }
     explained = sum(F.coalesce(name, F.lit(0.0)) for name in (*factors, "offence_mix"))
-    keys = [area, "year", "prior_count", "incident_count", "change"]
+    keys = [area, "year", "prior_count", "incident_count", "change", "leading_offence"]
     size, one_change = F.abs("contribution"), Window.partitionBy(area, "year")
     largest_first = one_change.orderBy(size.desc(), "factor")
     return (
@@ -195,7 +196,10 @@ def _yearly_changes(offences: DataFrame, area: str) -> DataFrame:
         offences.select(area, "primary_type", "period_start", roles)
         .withColumn("year", year_of("period_start") + F.col("ahead"))
         .where(F.col("year").isin(*WAREHOUSE_YEARS.years[1:]))
+        .groupBy(area, "primary_type", "year")
+        .agg(*summed("now", "prior"))
     )
+    largest_move = F.min(F.struct(F.expr("-abs(now - prior)"), "primary_type"))
     growth = F.try_divide(F.sum("now"), F.sum("prior"))
     of_type = compared.groupBy("primary_type", "year").agg(growth.alias("type_growth"))
     of_city = compared.groupBy("year").agg(growth.alias("city_growth"))
@@ -207,6 +211,7 @@ def _yearly_changes(offences: DataFrame, area: str) -> DataFrame:
             F.sum("prior").alias("prior_count"),
             F.sum("now").alias("incident_count"),
             F.expr("sum(now - prior) AS change"),
+            largest_move["primary_type"].alias("leading_offence"),
             total(F.expr("prior * (type_growth - city_growth)")).alias("offence_mix"),
         )
     )

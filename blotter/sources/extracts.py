@@ -60,6 +60,7 @@ class Extracts:
         self.city = city
         self.published_before = published_before
         self._opened: dict[str, DataFrame] = {}
+        self._stamps: dict[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -100,9 +101,15 @@ class Extracts:
         return stack_labelled(for_each(self.spark, report, names), "source_name")
 
     def stamp(self, name: str) -> str:
-        """A text that stays the same as long as the extract does."""
-        files = SharedPath(self.spark, source_path(self.source_dir, LANDED_TABLES[name]))
-        return f"{files.stamp()}; {self.published_before if name == 'incidents' else self.city}"
+        """A text that identifies an extract's input, as it was when this was first asked.
+
+        Ask before opening the extract: a file that lands in between then shows as a change later.
+        """
+        if name not in self._stamps:
+            files = SharedPath(self.spark, source_path(self.source_dir, LANDED_TABLES[name]))
+            selection = self.published_before if name == "incidents" else self.city
+            self._stamps[name] = f"{files.stamp()}; {selection}"
+        return self._stamps[name]
 
     @cached_property
     def _incidents(self) -> DataFrame:

@@ -61,11 +61,17 @@ def _parse_piecemeal() -> Column:
     answer = F.struct(
         F.from_json(texts["metadata"], _METADATA).alias("metadata"),
         texts["message"].alias("message"),
-        F.transform(items, lambda item: F.from_json(item, _ITEM, _STRICT)).alias("results"),
+        F.transform(items, _parse_item).alias("results"),
     )
     return F.when(texts.isNotNull(), answer)
 
 
+def _parse_item(text: Column) -> Column:
+    """Any JSON value as an item. A number in quotes is still a number."""
+    item = F.from_json(text, "date string, datatype string, value string")
+    return item.withField("value", F.nanvl(item["value"].try_cast("double"), F.lit(None)))
+
+
 def flatten_items(payloads: DataFrame) -> DataFrame:
     """One row per item of each payload's results; a payload without any has a null ``item_no``."""
     items = parse_answers(payloads).select(

@@ -42,7 +42,8 @@ def run_build(
     kept. ``report`` also profiles the extracts and counts what cleaning does to them, for the log
     and the warehouse's journal.
     """
-    due = list(TABLES) if warehouse.finished else outdated_tables(extracts, warehouse, *TABLES)
+    outdated = outdated_tables(extracts, warehouse, *TABLES)
+    due = TABLES if warehouse.finished else outdated
     written = [name for name in due if name in DIMENSIONS or not dimensions_only]
     with staging_scope():
         extracts = extracts.staged(*INDICATORS) if report else extracts

@@ -95,12 +95,11 @@ class IncidentTable:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply inserts, updates and withdrawals. A merge that stops midway changes nothing."""
-        known = self.store.read(self.NAME).select("unique_key", *VERSION)
-        key_range = _key_range(**self.store.notes["layout"])
+        feed = feed.withColumn("key_range", _key_range(**self.store.notes["layout"]))
+        known = self.store.read(self.NAME, _rows_per_range(feed)).select("unique_key", *VERSION)
         with self.store.update() as update:
-            winners = superseding(feed, known).drop("previous")
-            changes = stage(winners.withColumn("key_range", key_range))
-            touched = dict(changes.groupBy("key_range").count().collect())
+            changes = stage(superseding(feed, known).drop("previous"))
+            touched = _rows_per_range(changes)
             if touched:
                 stored = self.store.read(self.NAME, touched)
                 merged = _gathered(overlay(stored, changes), len(touched))
@@ -116,6 +115,11 @@ def _key_range(low: float, width: float) -> Column:
     return F.pmod(F.floor((F.col("unique_key") - low) / width), F.lit(MAX_KEY_RANGES))
 
 
+def _rows_per_range(rows: DataFrame) -> dict[int, int]:
+    """There are at most ``MAX_KEY_RANGES`` of these."""
+    return dict(rows.groupBy("key_range").count().collect())
+
+
 def _gathered(rows: DataFrame, ranges: int) -> DataFrame:
     """Bring each range's rows together, or else every task would write a file to every range."""
     return rows.hint("rebalance", "key_range") if ranges > FEW_KEY_RANGES else rows

@@ -73,7 +73,7 @@ BROKEN_PAYLOADS = [
     answer(item("2019-01-01", "TOBS", 3)) * 2,
     f"[{answer(item('2019-01-01', 'TOBS', 4))}]",
     answer(item("2019-01-02", "TOBS", 5), count=9),
-    answer(7, None, item("2019-01-03", "TOBS", "warm"), item("2019-01-03", "PRCP", 6), [8]),
+    answer(7, None, item("2019-01-03", "TOBS", "warm"), item("2019-01-03", "PRCP", "6"), [8]),
     json.dumps({"metadata": 5, "results": [item("2019-01-04", "TOBS", 9.5)]}, indent=2),
 ]
 
