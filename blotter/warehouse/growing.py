@@ -91,10 +91,9 @@ class RevisableFact:
     ) -> None:
         def write_fact() -> None:
             keyed = key_with_growing_dimensions(update, versions.where(F.isnotnull("month_start")))
-            fact = stack([keyed.select(*KEYED_FACT_COLUMNS, "month_start"), *kept])
-            # Rebalancing gathers each month into few files, and splits a month that is too large.
-            by_month = fact.hint("rebalance", "month_start")
-            update.replace_partitions(INCIDENT_FACT, by_month, "month_start", replaced)
+            # Gathering the new rows by month avoids small files. Kept rows need no shuffle for it.
+            new = keyed.select(*KEYED_FACT_COLUMNS, "month_start").hint("rebalance", "month_start")
+            update.replace_partitions(INCIDENT_FACT, stack([new, *kept]), "month_start", replaced)
 
         write_log = partial(update.append, self.LOG, versions.select(*self.LOG_COLUMNS))
         together(self.spark, write_fact, write_log)
