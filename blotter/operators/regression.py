@@ -67,8 +67,8 @@ def fit_shared_design(
 
     ``design`` is a stored or staged table with one complete row per observation ``on``; its other
     columns are the predictors. ``counts`` has at most one row per key and observation, and none
-    where the count is 0. The result has the keys, ``observations``, ``r_squared``, ``intercept``
-    and a coefficient under each predictor's name; all but the first are null if no fit is unique.
+    where the count is 0. The result has the keys, ``observations`` and the ``total`` count, then
+    ``r_squared``, ``intercept`` and a slope under each predictor's name, null if no fit is unique.
 
     The predictors' covariance matrix is the same for all keys and is inverted once. What is left
     for each key is a weighted sum of its counts.
@@ -78,7 +78,7 @@ def fit_shared_design(
     observed = lookup(counts, design, [on], spread_by=keys).dropna(subset=predictors)
     y = F.col(count).cast("double")
     sums = observed.groupBy(*keys).agg(
-        (F.sum(y) / size).alias("mean"),
+        F.sum(count).alias("total"),
         _sparse_variation(y, size).alias("variation"),
         *(F.sum(y * (F.col(p) - mean)).alias(p) for p, mean in zip(predictors, means)),
     )
@@ -89,11 +89,12 @@ def fit_shared_design(
         slopes = [_dot(products, weights) for weights in inverse.tolist()]
         fit = {
             "r_squared": _dot(slopes, products) / F.col("variation"),
-            "intercept": F.col("mean") - _dot(slopes, means),
+            "intercept": F.try_divide("total", F.lit(size)) - _dot(slopes, means),
             **dict(zip(predictors, slopes)),
         }
     observations = F.lit(size).cast("long").alias("observations")
-    return sums.select(*keys, observations, *(value.alias(name) for name, value in fit.items()))
+    results = (value.alias(name) for name, value in fit.items())
+    return sums.select(*keys, observations, "total", *results)
 
 
 def _invert_design(

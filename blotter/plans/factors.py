@@ -8,29 +8,21 @@ is bounded by the calendar.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import is_weekday, period_start, year_of
-from blotter.functions.measures import arrest_counts, percentage, summed, total
-from blotter.operators.joins import lookup
+from blotter.functions.dates import is_weekday, period_start
+from blotter.functions.measures import arrest_counts, total
 from blotter.operators.regression import LineFit, fit_shared_design
 from blotter.operators.timeseries import fill_gaps
 from blotter.period import WAREHOUSE_YEARS
-from blotter.session import together
 from blotter.storage.scratch import stage
 from blotter.warehouse.direct import indicator_peaks, open_model
 from blotter.warehouse.model import INDICATOR_FIELDS, Model
 from blotter.warehouse.schema import WEATHER_FACT
 
 MONTHLY_INDICATORS = ("temp", "unemployment_rate", "grad_rate")
-# The factors to which a regression attributes changes, and the predictors behind each.
-FITTED_FACTORS = {
-    "weather": ("temp", "prcp"),
-    "unemployment": ("unemployment_rate",),
-    "graduation": ("grad_rate",),
-    "long_term_trend": ("years",),
-}
 
 
-def _count_per(model: Model, grain: str, keys: list[str], *measures: Column) -> DataFrame:
+def count_per(model: Model, grain: str, keys: list[str], *measures: Column) -> DataFrame:
+    """Aggregate the incidents by key and ``period_start``; by default into ``incident_count``."""
     incidents = model.incident_rows(["full_date", "arrest", "domestic", *keys], WAREHOUSE_YEARS)
     groups = incidents.groupBy(*keys, period_start("full_date", grain).alias("period_start"))
     return groups.agg(*(measures or [F.count("*").alias("incident_count")]))
@@ -44,7 +36,7 @@ def incidents_by_weather_band(
     counts = [F.count("*").alias("incidents"), F.count_if("domestic").alias("domestic")]
     return (
         indicator_peaks(model, "day", facts=[WEATHER_FACT])
-        .join(F.broadcast(_count_per(model, "day", [], *counts)), "period_start", "left")
+        .join(F.broadcast(count_per(model, "day", [], *counts)), "period_start", "left")
         .groupBy(
             (F.floor(F.col("temp") / band_degrees) * band_degrees).alias("temp_band"),
             (F.col("prcp") > 0).alias("is_wet"),
@@ -64,7 +56,7 @@ def beat_month_panel(
     """Incidents, their lags and the indicators in one gap-free table by beat and month."""
     model = open_model(spark, source_dir, warehouse_dir)
     domestic = F.count_if("domestic").alias("domestic_count")
-    counts = _count_per(model, "month", ["beat"], *arrest_counts(), domestic)
+    counts = count_per(model, "month", ["beat"], *arrest_counts(), domestic)
     history = Window.partitionBy("beat").orderBy("period_start")
     return (
         fill_gaps(counts, ["beat"], "period_start", "month", WAREHOUSE_YEARS)
@@ -89,7 +81,7 @@ def indicator_correlations(
 ) -> DataFrame:
     """How each offence type's monthly volume correlates with each indicator."""
     model = open_model(spark, source_dir, warehouse_dir)
-    counts = _count_per(model, "month", ["primary_type"])
+    counts = count_per(model, "month", ["primary_type"])
     fit = LineFit("level", "incident_count")
     return (
         fill_gaps(counts, ["primary_type"], "period_start", "month", WAREHOUSE_YEARS)
@@ -104,7 +96,7 @@ def indicator_correlations(
     )
 
 
-def _daily_conditions(model: Model) -> DataFrame:
+def daily_conditions(model: Model) -> DataFrame:
     """One row per day on which some indicator is known."""
     weekday = is_weekday("period_start").cast("int").alias("day_is_weekday")
     return indicator_peaks(model, "day").select("period_start", *INDICATOR_FIELDS, weekday)
@@ -118,100 +110,11 @@ def daily_count_regression(
     It uses the days on which every indicator is known, including those without an incident.
     """
     model = open_model(spark, source_dir, warehouse_dir)
-    days = stage(_daily_conditions(model).dropna())
-    counts = _count_per(model, "day", ["district"])
+    days = stage(daily_conditions(model).dropna())
+    counts = count_per(model, "day", ["district"])
     fits = fit_shared_design(counts, ["district"], "incident_count", days, on="period_start")
     terms = ["intercept", *days.drop("period_start").columns]
     by_term = fits.unpivot(["district", "observations", "r_squared"], terms, "term", "coefficient")
     return by_term.select(
         "district", "term", "coefficient", F.col("observations").alias("day_count"), "r_squared"
     )
-
-
-def explain_incident_changes(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    area: str = "community_area",
-) -> DataFrame:
-    """Split each area's change in incidents from one year to the next among six factors.
-
-    An area's daily counts are regressed on the indicators, on weekdays and on time. ``weather``,
-    ``unemployment``, ``graduation`` and ``long_term_trend`` are what that fit expects from the
-    move in their yearly averages; one is null if it is unknown in either year, or if the fit is
-    not unique. ``offence_mix`` is what the area gains by having more than its share of the
-    offence types that grew faster than the city's total. ``unexplained`` is the rest, so the
-    contributions add up to the change. They are associations, and no proof of cause.
-    ``leading_offence`` is the type whose count in the area moved most.
-    """
-    model = open_model(spark, source_dir, warehouse_dir)
-    years = (F.unix_date("period_start") / 365.25).alias("years")
-    days, offences = together(
-        spark,
-        lambda: stage(_daily_conditions(model).select("*", years)),
-        lambda: stage(_count_per(model, "year", [area, "primary_type"])),
-    )
-    daily = _count_per(model, "day", [area])
-    fits = fit_shared_design(daily, [area], "incident_count", days.dropna(), on="period_start")
-
-    factors = {
-        factor: sum(F.col(name) * F.col(f"{name}_move") for name in predictors)
-        for factor, predictors in FITTED_FACTORS.items()
-    }
-    explained = sum(F.coalesce(name, F.lit(0.0)) for name in (*factors, "offence_mix"))
-    keys = [area, "year", "prior_count", "incident_count", "change", "leading_offence"]
-    size, one_change = F.abs("contribution"), Window.partitionBy(area, "year")
-    largest_first = one_change.orderBy(size.desc(), "factor")
-    return (
-        _yearly_changes(offences, area)
-        .join(fits, area, "left")
-        .join(F.broadcast(_yearly_moves(days)), "year", "left")
-        .withColumns(factors)
-        .withColumn("unexplained", F.col("change") - explained)
-        .unpivot(keys, [*factors, "offence_mix", "unexplained"], "factor", "contribution")
-        .withColumn("pct_of_movement", percentage(size, F.sum(size).over(one_change)))
-        .withColumn("position", F.row_number().over(largest_first).cast("long"))
-    )
-
-
-def _yearly_moves(days: DataFrame) -> DataFrame:
-    """Per year, each predictor's move since the year before, summed over the days of the year."""
-    averages = days.groupBy(year_of("period_start").alias("year")).agg(
-        *(F.avg(name).alias(name) for name in INDICATOR_FIELDS)
-    )
-    year_before = Window.orderBy("year").rangeBetween(-1, -1)
-    length = F.expr("dayofyear(make_date(year, 12, 31))")
-    moves = (
-        ((F.col(name) - F.max(name).over(year_before)) * length).alias(f"{name}_move")
-        for name in INDICATOR_FIELDS
-    )
-    return averages.select("year", *moves, length.alias("years_move"))
-
-
-def _yearly_changes(offences: DataFrame, area: str) -> DataFrame:
-    """Per area and year after the first: both years' counts, and the effect of the offence mix."""
-    # Every count takes part in two comparisons: as this year, and as the prior year of the next.
-    roles = F.expr("stack(2, 0, incident_count, 0L, 1, 0L, incident_count) AS (ahead, now, prior)")
-    compared = (
-        offences.select(area, "primary_type", "period_start", roles)
-        .withColumn("year", year_of("period_start") + F.col("ahead"))
-        .where(F.col("year").isin(*WAREHOUSE_YEARS.years[1:]))
-        .groupBy(area, "primary_type", "year")
-        .agg(*summed("now", "prior"))
-    )
-    largest_move = F.min(F.struct(F.expr("-abs(now - prior)"), "primary_type"))
-    growth = F.try_divide(F.sum("now"), F.sum("prior"))
-    of_type = compared.groupBy("primary_type", "year").agg(growth.alias("type_growth"))
-    of_city = compared.groupBy("year").agg(growth.alias("city_growth"))
-    return (
-        lookup(compared, of_type, ["primary_type", "year"], spread_by=[area])
-        .join(F.broadcast(of_city), "year")
-        .groupBy(area, "year")
-        .agg(
-            F.sum("prior").alias("prior_count"),
-            F.sum("now").alias("incident_count"),
-            F.expr("sum(now - prior) AS change"),
-            largest_move["primary_type"].alias("leading_offence"),
-            total(F.expr("prior * (type_growth - city_growth)")).alias("offence_mix"),
-        )
-    )

@@ -1,4 +1,5 @@
 import json
+import logging
 
 import pytest
 
@@ -16,6 +17,7 @@ from tests.support import (
     assert_rows,
     files_below,
     incident,
+    release,
     run_sql,
     tuples,
     write_sources,
@@ -173,3 +175,19 @@ def test_the_preview_shows_each_tables_first_rows(spark, awkward_city, built):
         )
         for key in ("date_id", "location_id", "code_id"):
             assert [row[key] for row in rows] == [values.get(key) for values in expected]
+
+
+def test_an_indicator_load_reports_drops_and_keeps_repeats(spark, tmp_path, caplog):
+    releases = [release("2012-02", 8.0), release("2012-02", 8.1), release("2012-03", None)]
+    with caplog.at_level(logging.INFO, "blotter"):
+        fact = loads.load_unemployment_fact(spark, write_sources(tmp_path, labor_series=releases))
+    assert fact.count() == 2 * 29
+    assert "'rows_dropped': 1, 'surplus_duplicates': 1" in caplog.text
+
+
+def test_dimensions_in_key_order_are_stored_with_nulls_first(spark, tmp_path):
+    rows = [incident(1, fbi_code="B"), incident(2, fbi_code=""), incident(3, fbi_code=None)]
+    loads.natural_order_keys(spark, write_sources(tmp_path, incidents=rows), str(tmp_path / "out"))
+    codes = spark.read.parquet(f"{tmp_path}/out/crime_code_dim")
+    assert tuples(codes) == [(1000, None, "THEFT"), (1001, "", "THEFT"), (1002, "B", "THEFT")]
+    assert spark.read.parquet(f"{tmp_path}/out/location_dim").count() == 1

@@ -1,6 +1,7 @@
 """Clustering, regression and forecasts, against brute force or a held-out year."""
 
 import logging
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,8 +9,21 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.plans import factors, forecasts, patrols
-from tests.support import assert_rows, at, flood_fill, incident, run_sql, tuples, write_sources
+from blotter.plans import changes, factors, forecasts, patrols
+from tests.support import (
+    answer,
+    assert_rows,
+    at,
+    flood_fill,
+    incident,
+    item,
+    payload,
+    release,
+    run_sql,
+    sheet,
+    tuples,
+    write_sources,
+)
 
 PREDICTORS = ["temp", "prcp", "unemployment_rate", "grad_rate", "day_is_weekday"]
 
@@ -80,29 +94,46 @@ def test_daily_count_regression(spark, city):
     assert_rows(factors.daily_count_regression(spark, city), expected)
 
 
-def test_explained_changes(spark, small_city):
-    result = factors.explain_incident_changes(spark, small_city).toPandas()
+def test_explained_changes_add_up(spark, small_city):
+    result = changes.explain_incident_changes(spark, small_city).toPandas()
     parts = result.pivot(index=["community_area", "year"], columns="factor", values="contribution")
-    changes = result.groupby(["community_area", "year"]).change.first()
-    assert np.allclose(parts.sum(axis=1), changes)
+    totals = result.groupby(["community_area", "year"]).first()
+    assert np.allclose(parts.sum(axis=1), totals.change)
 
-    incidents, days = frame(small_city, "complete_incidents"), known_days(small_city)
-    yearly = incidents.groupby(["community_area", "year"]).size().unstack(fill_value=0)
-    assert (yearly.diff(axis=1).stack().loc[changes.index] == changes).all()
+    incidents = frame(small_city, "complete_incidents")
+    yearly = pd.crosstab(incidents.community_area, incidents.year)
+    assert (yearly.diff(axis=1).stack().loc[totals.index] == totals.change).all()
 
     area = yearly.sum(axis=1).idxmax()
     own = incidents[incidents.community_area == area]
-    usable = days.assign(time=[day.toordinal() - 735000 for day in days.index]).dropna()
-    counts = own.full_date.value_counts().reindex(usable.index, fill_value=0)
-    slopes = pd.Series(np.linalg.lstsq(usable.to_numpy(), counts.to_numpy())[0], usable.columns)
-    effects = days.groupby(lambda day: day.year).mean().diff().loc[2019] * slopes * 365
-    by_type = incidents.groupby(["primary_type", "year"]).size().unstack(fill_value=0)
-    outgrowth = by_type[2019] / by_type[2018] - by_type[2019].sum() / by_type[2018].sum()
-    mix = (own[own.year == 2018].primary_type.value_counts() * outgrowth).sum()
-    assert parts.loc[
-        (area, 2019), ["weather", "unemployment", "offence_mix"]
-    ].tolist() == pytest.approx(
-        [effects["temp"] + effects["prcp"], effects["unemployment_rate"], mix]
+    in_area = pd.crosstab(own.primary_type, own.year)
+    in_city = pd.crosstab(incidents.primary_type, incidents.year)
+    outgrowth = in_city[2019] / in_city[2018] - in_city[2019].sum() / in_city[2018].sum()
+    assert parts.offence_mix[area, 2019] == pytest.approx((in_area[2018] * outgrowth).sum())
+    assert totals.leading_offence[area, 2019] == (in_area[2019] - in_area[2018]).abs().idxmax()
+
+
+def test_a_planted_cause_gets_the_credit(spark, tmp_path):
+    """Incidents follow the temperature and nothing else, and 2019 is warmer than 2018."""
+    chance, readings, incidents = random.Random(6), [], []
+    for today in pd.date_range("2017-01-01", "2019-12-31"):
+        when, warmth = str(today.date()), chance.randrange(3) + (today.year == 2019)
+        readings += [item(when, "TOBS", 100 * warmth), item(when, "PRCP", chance.randrange(9))]
+        for area in [1.0, 2.0, 2.0] * warmth:
+            incidents.append(incident(len(incidents), when, community_area=area))
+    months = pd.period_range("2017-01", "2019-12", freq="M")
+    sources = write_sources(
+        tmp_path,
+        incidents=incidents,
+        weather_payloads=[payload(1, answer(*readings))],
+        labor_series=[release(str(month), chance.uniform(4, 9)) for month in months],
+        graduation_sheets=sheet([("2017", "70"), ("2018", "75"), ("2019", "72")]),
+    )
+    result = changes.explain_incident_changes(spark, sources)
+    leading = result.where("year = 2019 AND position = 1").collect()
+    assert [row.factor for row in leading] == ["weather", "weather"]
+    assert all(
+        row.change > 300 and row.contribution == pytest.approx(row.change) for row in leading
     )
 
 

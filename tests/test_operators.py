@@ -198,14 +198,16 @@ def test_line_fits_and_their_degenerate_cases(spark):
 def test_a_fit_that_is_not_unique_is_null(spark, second_predictor):
     design = spark.range(20).selectExpr("id", "double(id) AS a", f"{second_predictor} AS b")
     counts = spark.range(5, 25).selectExpr("id", "'key' AS key", "id % 3 + 1 AS n")
-    assert_rows(fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, *[None] * 4)])
+    assert_rows(
+        fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, 30, *[None] * 4)]
+    )
 
 
 def test_constant_counts_have_a_fit_but_no_r_squared(spark):
     design = spark.range(20).selectExpr("id", "double(id) AS a")
     counts = spark.range(20).selectExpr("id", "'key' AS key", "4 AS n")
     assert_rows(
-        fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, None, 4.0, 0.0)]
+        fit_shared_design(counts, ["key"], "n", design, "id"), [("key", 20, 80, None, 4.0, 0.0)]
     )
 
 

@@ -145,3 +145,20 @@ def test_a_folder_is_followed_even_to_files_with_an_old_date(spark, tmp_path):
     write_rows(folder / "restored.parquet", "incidents", [published_on(7)])
     os.utime(folder / "restored.parquet", (1e9, 1e9))
     assert backfilled(spark, tmp_path) == (7, 4)
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    job, inbox = DailyArrestRate(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        for number in (1, 2):
+            write_rows(tmp_path / "landing.parquet", "incidents", [published_on(number)])
+            (tmp_path / "landing.parquet").rename(inbox / f"{number}.parquet")
+            # The first wait may end with a trigger that listed the inbox just before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().first().incident_count == number
+    finally:
+        query.stop()
