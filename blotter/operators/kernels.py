@@ -52,12 +52,13 @@ def _within_radius(x, y, day, weight, asks, radius, days):
     Running totals count the stretch of a strip that is surely inside a circle, and only the sites
     near its rim are measured. The denser the sites, the thinner the strips.
     """
-    reach = radius * 1.001 + 0.001
+    # Lengths are in units of ``reach``. Too small a unit would make the line too long for doubles.
+    reach = max(radius * 1.001, np.ptp(x) / 1000, np.ptp(y) / 1000, 0.001)
     rise, run = (y - y.min()) / reach, (x - x.min()) / reach
     width = run.max() // 1 + 3
     cells = (day * (rise.max() // 1 + 1) + rise // 1) * width + run // 1
     crowd = (np.unique(cells, return_counts=True)[1] ** 2).sum() / len(cells)
-    strips = int(np.sqrt(crowd) / 3) + 1
+    strips = int(np.sqrt(crowd) / 2) + 1
     row, within = np.divmod(rise * strips, 1)
     day_length = (row.max() + strips + 1) * width
     place = (day - day.min()) * day_length + row * width + run
@@ -74,7 +75,8 @@ def _within_radius(x, y, day, weight, asks, radius, days):
 
     # The outer circle is a little too large and the inner one too small, to absorb rounding.
     inner_square = 0.999 * (radius / reach) ** 2
-    for step in range(-strips, strips + 1):
+    furthest = min(strips, int(row.max()))
+    for step in range(-furthest, furthest + 1):
         apart = np.abs(step + 0.5 - within[askers])
         outer = np.sqrt(1 - (np.maximum(apart - 0.5, 0) / strips) ** 2)
         inner = np.sqrt(np.maximum(inner_square - ((apart + 0.5) / strips) ** 2, 0))

@@ -36,16 +36,14 @@ def label_regions(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     if west is None:
         return labelled
 
-    def tile_of(x: str, y: str) -> Column:
-        return F.expr(f"struct(({x} - {west}L) div {tile_side}, ({y} - {south}L) div {tile_side})")
+    def tile_of(x: str, y: str, side: int) -> Column:
+        return F.expr(f"concat_ws(' ', ({x} - {west}L) div {side}, ({y} - {south}L) div {side})")
 
     links = _touching(cells)
     while True:
-        tile, far_tile = (tile_of(*end) for end in _ENDS)
-        inner = links.where(tile == far_tile).withColumn("tile", tile.cast("string"))
-        merges = stage(
-            inner.groupBy("tile").applyInArrow(merge_links, "x long, y long, to_x long, to_y long")
-        )
+        tile, far_tile = (tile_of(*end, tile_side) for end in _ENDS)
+        tiles = links.where(tile == far_tile).withColumn("tile", tile).groupBy("tile")
+        merges = stage(tiles.applyInArrow(merge_links, "x long, y long, to_x long, to_y long"))
         labelled = _follow(labelled, _REGION, merges, spread_by=_CELL)
         if tile_side > max(east - west, north - south):
             return labelled

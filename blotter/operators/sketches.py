@@ -27,37 +27,45 @@ def distinct_sketch(*columns: str) -> Column:
 def approximate_profile(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """One row per column: exact null counts and extremes, estimated cardinality and quartiles."""
     table = nan_as_null(table.drop(*exclude))
-    partial, merged = ["count(*) AS rows"], []
-    for i, field in enumerate(table.schema):
-        value = quoted(field.name)
-        partial += [
-            f"count({value}) AS known{i}",
-            f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {HLL_LOG_BUCKETS}) AS hll{i}",
-        ]
-        numeric = dict.fromkeys(("min_value", *QUARTILES, "max_value"), "double(NULL)")
-        if isinstance(field.dataType, NumericType):
-            partial += [
-                f"double(min({value})) AS min{i}",
-                f"double(max({value})) AS max{i}",
-                f"kll_sketch_agg_double(double({value}), {KLL_SIZE}) AS kll{i}",
-            ]
-            sketch = f"if(sum(known{i}) > 0, kll_merge_agg_double(kll{i}, {KLL_SIZE}), NULL)"
-            numeric.update(min_value=f"min(min{i})", max_value=f"max(max{i})")
-            for name, fraction in QUARTILES.items():
-                numeric[name] = f"kll_sketch_get_quantile_double({sketch}, {fraction}D)"
-        measures = {
-            "row_count": "nvl(sum(rows), 0)",
-            "null_values": f"nvl(sum(rows - known{i}), 0)",
-            "distinct_estimate": f"nvl(hll_sketch_estimate(hll_union_agg(hll{i})), 0)",
-            **numeric,
-        }
-        fields = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-        merged.append(F.struct(F.lit(field.name).alias("column_name"), *fields))
-
-    summaries = _by_merge_task(table).agg(*map(F.expr, partial))
+    parts = [_summary(field).alias(f"part{i}") for i, field in enumerate(table.schema)]
+    summaries = _by_merge_task(table).agg(F.count("*").alias("rows"), *parts)
+    merged = [_merged(field, f"part{i}") for i, field in enumerate(table.schema)]
     return summaries.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
 
 
+def _summary(field: StructField) -> Column:
+    """Aggregate some of a column's values into a struct that ``_merged`` can combine."""
+    value = quoted(field.name)
+    parts = [
+        f"count({value}) AS known",
+        f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {HLL_LOG_BUCKETS}) AS hll",
+    ]
+    if isinstance(field.dataType, NumericType):
+        parts += [
+            f"double(min({value})) AS low",
+            f"double(max({value})) AS high",
+            f"kll_sketch_agg_double(double({value}), {KLL_SIZE}) AS kll",
+        ]
+    return F.expr(f"struct({', '.join(parts)})")
+
+
+def _merged(field: StructField, part: str) -> Column:
+    """Aggregate the summaries in the column ``part`` into a field's row of the profile."""
+    measures = {
+        "row_count": "nvl(sum(rows), 0)",
+        "null_values": f"nvl(sum(rows - {part}.known), 0)",
+        "distinct_estimate": f"nvl(hll_sketch_estimate(hll_union_agg({part}.hll)), 0)",
+        **dict.fromkeys(("min_value", *QUARTILES, "max_value"), "double(NULL)"),
+    }
+    if isinstance(field.dataType, NumericType):
+        sketch = f"if(sum({part}.known) > 0, kll_merge_agg_double({part}.kll, {KLL_SIZE}), NULL)"
+        measures.update(min_value=f"min({part}.low)", max_value=f"max({part}.high)")
+        for name, fraction in QUARTILES.items():
+            measures[name] = f"kll_sketch_get_quantile_double({sketch}, {fraction}D)"
+    fields = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
+    return F.struct(F.lit(field.name).alias("column_name"), *fields)
+
+
 def frequent_items(
     rows: DataFrame, item: Column, sure_share: float, floor_share: float, error_share: float
 ) -> DataFrame:

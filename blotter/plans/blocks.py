@@ -14,7 +14,10 @@ from blotter.sources.incidents import CODE_COLUMNS, read_clean_incidents
 
 
 def block_code_variety(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many offence codes occur on each block, and the code and type where only one does."""
+    """How many offence codes occur on each block, and the code and type where only one does.
+
+    Where there are several, the code or type is shown as ``*``.
+    """
     offences = read_clean_incidents(spark, source_dir).groupBy("block", *CODE_COLUMNS).count()
     return offences.groupBy("block").agg(
         F.sum("count").alias("incident_count"),

@@ -32,7 +32,11 @@ def clean_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Missing cells, dropped rows and surplus repeats of each of the four extracts."""
+    """Missing cells, dropped rows and surplus repeats of each of the four extracts.
+
+    Incidents repeat as whole rows. An indicator repeats when its year, month or day does, which
+    later gives its fact several rows for one day.
+    """
     return Extracts(spark, source_dir).cleaning_report(*EXTRACTS)
 
 
@@ -45,7 +49,11 @@ def dedupe_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_incident_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Groups of incidents that are equal once extracted, and how many cases each belongs to."""
+    """Groups of incidents that are equal once extracted, and how many cases each belongs to.
+
+    One case suggests a double booking, and several suggest separate incidents that only look alike.
+    That helps to decide whether repeats should be removed.
+    """
     incidents = read_clean_incidents(spark, source_dir)
     suspects = possible_repeats(incidents, EXTRACTED_COLUMNS, spread_by=["unique_key"])
     groups = suspects.groupBy(*EXTRACTED_COLUMNS).agg(

@@ -21,7 +21,10 @@ from blotter.sources.incidents import read_clean_incidents
 
 
 def arrest_counts_by_offence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrests by offence type and domestic flag, including incidents that cleaning would drop."""
+    """Arrests by offence type and domestic flag, including incidents that cleaning would drop.
+
+    A missing type or flag is a group of its own, and an unknown outcome counts on neither side.
+    """
     return (
         Extracts(spark, source_dir)["incidents"]
         .groupBy("primary_type", "domestic")
@@ -53,7 +56,10 @@ def arrest_rate_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_arrest_rate(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
-    """Each district's arrest percentage over a moving period, for each day that ends one."""
+    """Each district's arrest percentage over a moving period, for each day that ends one.
+
+    The moving period evens out single days. The percentage is null where it holds no incident.
+    """
     if days < 1:
         raise ValueError("the moving period needs at least one day")
     daily = (
@@ -77,7 +83,10 @@ def rolling_arrest_rate(spark: SparkSession, source_dir: str, days: int = 28) ->
 
 
 def weekly_district_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly incidents per district, split into weekdays and weekend, against the year before."""
+    """Weekly incidents per district, split into weekdays and weekend, against the year before.
+
+    Weeks are those of the warehouse calendar: they start on Sunday and never cross a year.
+    """
     day = day_of("occurred_at")
     weeks = (
         read_clean_incidents(spark, source_dir)

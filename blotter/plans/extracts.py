@@ -23,7 +23,10 @@ def extract_incidents(
     start: datetime = WAREHOUSE_YEARS.start,
     end: datetime = WAREHOUSE_YEARS.end,
 ) -> DataFrame:
-    """The sixteen warehouse columns of the incidents from ``start`` up to but excluding ``end``."""
+    """The sixteen warehouse columns of the incidents from ``start`` up to but excluding ``end``.
+
+    Values pass unchanged, missing ones included, so that profiling sees what was delivered.
+    """
     extract = incident_extract(read_source(spark, source_dir, "incidents"), start, end)
     rows = extract.count()
     if rows == 0:
@@ -35,7 +38,10 @@ def extract_incidents(
 def extract_graduation_rates(
     spark: SparkSession, source_dir: str, sheet_id: str = CITY_SHEET
 ) -> DataFrame:
-    """The city's wide graduation sheet as one year and rate per column."""
+    """The city's wide graduation sheet as one year and rate per column.
+
+    A withheld or illegible rate is null, and a year that heads two columns gives two rows.
+    """
     sheets = read_source(spark, source_dir, "graduation_sheets")
     return require_rows(stage(graduation_extract(sheets, sheet_id)), "graduation")
 
@@ -46,7 +52,10 @@ def extract_unemployment_rates(
     series_id: str = CITY_SERIES,
     period: Period = WAREHOUSE_YEARS,
 ) -> DataFrame:
-    """The city's monthly unemployment rates, with every release of a month."""
+    """The city's monthly unemployment rates, with every release of a month.
+
+    Annual figures and misspelled periods are skipped. A month without a value stays, as a null.
+    """
     series = read_source(spark, source_dir, "labor_series")
     return require_rows(unemployment_extract(series, series_id, period), "unemployment")
 
@@ -58,6 +67,10 @@ def extract_daily_weather(
     period: Period = WAREHOUSE_YEARS,
     prcp_unit: str = "mm",
 ) -> DataFrame:
-    """The city station's yearly answers as daily temperature and precipitation."""
+    """The city station's yearly answers as daily temperature and precipitation.
+
+    There is one row per pair of readings: a day with only one kind has none, and a day fetched
+    twice has several. Temperatures are in degrees Fahrenheit.
+    """
     payloads = read_payloads(spark, source_dir, station_id)
     return require_rows(stage(weather_extract(payloads, period, prcp_unit)), "weather")

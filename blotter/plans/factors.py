@@ -31,7 +31,10 @@ def count_per(model: Model, grain: str, keys: list[str], *measures: Column) -> D
 def incidents_by_weather_band(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, band_degrees: int = 10
 ) -> DataFrame:
-    """Average daily incidents by temperature band, on wet and on dry days."""
+    """Average daily incidents by temperature band, on wet and on dry days.
+
+    Only days with both readings count, but also those of them without any incident.
+    """
     model = open_model(spark, source_dir, warehouse_dir)
     counts = [F.count("*").alias("incidents"), F.count_if("domestic").alias("domestic")]
     return (
@@ -53,7 +56,11 @@ def incidents_by_weather_band(
 def beat_month_panel(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Incidents, their lags and the indicators in one gap-free table by beat and month."""
+    """Incidents, their lags and the indicators in one gap-free table by beat and month.
+
+    It is meant as input for analysis and prediction. Quiet months count 0, while a missing
+    indicator stays null and is never carried forward.
+    """
     model = open_model(spark, source_dir, warehouse_dir)
     domestic = F.count_if("domestic").alias("domestic_count")
     counts = count_per(model, "month", ["beat"], *arrest_counts(), domestic)
@@ -79,7 +86,10 @@ def beat_month_panel(
 def indicator_correlations(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """How each offence type's monthly volume correlates with each indicator."""
+    """How each offence type's monthly volume correlates with each indicator.
+
+    Every month with a value weighs the same. A correlation is null if either side is constant.
+    """
     model = open_model(spark, source_dir, warehouse_dir)
     counts = count_per(model, "month", ["primary_type"])
     fit = LineFit("level", "incident_count")

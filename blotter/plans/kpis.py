@@ -122,7 +122,10 @@ def kpi_arrest_rate(
     warehouse_dir: str | None = None,
     period: Period = ARREST_PERIOD,
 ) -> DataFrame:
-    """The percentage of each district's incidents that led to an arrest."""
+    """The percentage of each district's incidents that led to an arrest.
+
+    There is one row per district with a clean incident in the period, and nothing is rounded.
+    """
     return arrests_by_district(open_model(spark, source_dir, warehouse_dir), period)
 
 
@@ -132,7 +135,10 @@ def kpi_location_counts(
     warehouse_dir: str | None = None,
     period: Period = MAP_PERIOD,
 ) -> DataFrame:
-    """Incidents per map point, with the point's largest beat, community area and ward."""
+    """Incidents per map point, with the point's largest beat, community area and ward.
+
+    A point is a district, a block and exact coordinates. The map draws a bubble for each.
+    """
     return incidents_by_map_point(open_model(spark, source_dir, warehouse_dir), period)
 
 
@@ -143,7 +149,11 @@ def kpi_vs_temperature(
     period: Period = TEMPERATURE_PERIOD,
     grain: str = "month",
 ) -> DataFrame:
-    """Monthly incidents beside the month's highest temperature."""
+    """Monthly incidents beside the month's highest temperature.
+
+    It shows whether incidents follow the seasons. The temperature is null in a month without a
+    complete pair of readings.
+    """
     return incidents_and_temperature(open_model(spark, source_dir, warehouse_dir), period, grain)
 
 
@@ -153,7 +163,10 @@ def kpi_vs_graduation(
     warehouse_dir: str | None = None,
     period: Period = WAREHOUSE_YEARS,
 ) -> DataFrame:
-    """Yearly incidents beside the graduation rate."""
+    """Yearly incidents beside the graduation rate.
+
+    A year with several rates shows the largest, and one without any shows null.
+    """
     return incidents_and_graduation(open_model(spark, source_dir, warehouse_dir), period)
 
 
@@ -163,7 +176,10 @@ def kpi_vs_unemployment(
     warehouse_dir: str | None = None,
     period: Period = WAREHOUSE_YEARS,
 ) -> DataFrame:
-    """Monthly incidents beside the unemployment rate, each with its linear trend over time."""
+    """Monthly incidents beside the unemployment rate, each with its linear trend over time.
+
+    The two lines show whether both fall or rise together. Neither is fitted against the other.
+    """
     return incidents_and_unemployment(open_model(spark, source_dir, warehouse_dir), period)
 
 
@@ -173,7 +189,10 @@ def kpi_trend_lines(
     warehouse_dir: str | None = None,
     period: Period = WAREHOUSE_YEARS,
 ) -> DataFrame:
-    """Slope, intercept and fit of the two trend lines on the unemployment sheet."""
+    """Slope, intercept and fit of the two trend lines on the unemployment sheet.
+
+    Time counts in days since 1970-01-01. A month without a rate is left out of that line only.
+    """
     months = timeline(open_model(spark, source_dir, warehouse_dir), period, "month")
     # A blank row is no point on either line, but keeps both lines listed when there are no months.
     months = stack([months, literal_frame(spark, [{}], "month_start date")])
@@ -204,7 +223,10 @@ def measures_long_form(
     warehouse_dir: str | None = None,
     period: Period = WAREHOUSE_YEARS,
 ) -> DataFrame:
-    """The four monthly measures as one chronological long table, with captions and labels."""
+    """The four monthly measures as one chronological long table, with captions and labels.
+
+    A chart can then treat the measure as a dimension. Every month has four rows, null or not.
+    """
     months = timeline(open_model(spark, source_dir, warehouse_dir), period, "month")
     placed = months.withColumn("position", F.row_number().over(Window.orderBy("month_start")))
     return fold_measures(placed, ["month_start", "position"], list(DISPLAY_NAMES)).select(

@@ -85,21 +85,30 @@ def resume_warehouse_build(
 def load_crime_code_dim(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the offence dimension, numbered from 1000 in order of first appearance."""
+    """Store the offence dimension, numbered from 1000 in order of first appearance.
+
+    A member is a pair of code and type, so one code under two types gives two rows.
+    """
     return _load(Extracts(spark, source_dir), warehouse_dir, schema.CODE_DIM)
 
 
 def load_location_dim(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the location dimension, numbered from 1000 in order of first appearance."""
+    """Store the location dimension, numbered from 1000 in order of first appearance.
+
+    A member is an exact combination of all ten location columns of a clean incident.
+    """
     return _load(Extracts(spark, source_dir), warehouse_dir, schema.LOCATION_DIM)
 
 
 def load_crime_incident_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the incident fact, and first its dimensions unless they are of the same incidents."""
+    """Store the incident fact, and first its dimensions unless they are of the same incidents.
+
+    It has one row per clean incident, with keys in place of day, offence and location.
+    """
     extracts, warehouse = Extracts(spark, source_dir), warehouse_at(spark, warehouse_dir)
     dimensions = outdated_tables(extracts, warehouse, schema.CODE_DIM, schema.LOCATION_DIM)
     load_tables(extracts, warehouse, *dimensions, schema.INCIDENT_FACT)
@@ -109,21 +118,31 @@ def load_crime_incident_fact(
 def load_unemployment_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each monthly unemployment rate on every day of its month."""
+    """Store each monthly unemployment rate on every day of its month.
+
+    At daily grain it can share the calendar with the incidents. Nothing is interpolated, and a
+    month that was released twice has two rows a day.
+    """
     return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.UNEMPLOYMENT_FACT)
 
 
 def load_graduation_rate_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each yearly graduation rate on every calendar day of its year."""
+    """Store each yearly graduation rate on every calendar day of its year.
+
+    At daily grain it can share the calendar with the incidents. A year without a rate has no rows.
+    """
     return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.GRADUATION_FACT)
 
 
 def load_weather_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the city's complete pairs of daily temperature and precipitation."""
+    """Store the city's complete pairs of daily temperature and precipitation.
+
+    Days that lack a reading are not filled, and repeated days are reported but kept.
+    """
     return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.WEATHER_FACT)
 
 
@@ -164,14 +183,21 @@ def natural_order_keys(
 def warehouse_preview(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, rows: int = 5
 ) -> DataFrame:
-    """The first rows of each warehouse table, in a repeatable order."""
+    """The first rows of each warehouse table, in a repeatable order.
+
+    This is a quick look after a build. Each row shows its keys, and all its columns as JSON.
+    """
     return inspection.preview(open_or_build(spark, source_dir, warehouse_dir).tables(), rows)
 
 
 def audit_warehouse_integrity(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check the stored tables for unique keys, matching dimension rows and indicator coverage."""
+    """Check the stored tables for unique keys, matching dimension rows and indicator coverage.
+
+    The reporting model assumes all three. Each check gives one row with its failures, and none of
+    them stops the job.
+    """
     return inspection.audit(open_or_build(spark, source_dir, warehouse_dir).tables())
 
 

@@ -82,7 +82,11 @@ def area_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def map_point_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Points booked to several districts, beats, wards or areas, of which the map shows one."""
+    """Points booked to several districts, beats, wards or areas, of which the map shows one.
+
+    ``usual_beat`` is the beat with most of the point's incidents, to compare with the largest one
+    that the map shows.
+    """
     point = ["latitude", "longitude"]
     areas = {"district": "district", "beat": "beat", "ward": "ward", "area": "community_area"}
     # From here on a point has one row per combination of area codes, however busy it is.
@@ -114,7 +118,10 @@ def map_point_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def coordinate_outliers(
     spark: SparkSession, source_dir: str, max_distance_feet: float = THREE_MILES_IN_FEET
 ) -> DataFrame:
-    """Incidents geocoded far from their beat's median point, which cleaning lets through."""
+    """Incidents geocoded far from their beat's median point, which cleaning lets through.
+
+    Such points distort the map. The median is exact, and unlike a mean is not pulled toward them.
+    """
     incidents = read_clean_incidents(spark, source_dir).select(
         "unique_key", "beat", "x_coordinate", "y_coordinate"
     )

@@ -49,7 +49,11 @@ OVERVIEW_MEASURES = (
 
 
 def fact_union(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four facts stacked by column name, with flags as text as reporting tools see them."""
+    """The four facts stacked by column name, with flags as text as reporting tools see them.
+
+    Stacking lets one table hold measures of different grains without any of them being multiplied.
+    ``table_name`` tells which fact a row came from.
+    """
     stacked = _stacked_facts(Extracts(spark, source_dir))
     return stacked.withColumns({flag: flag_as_text(flag) for flag in ("arrest", "domestic")})
 
@@ -80,7 +84,11 @@ def star_view(
     warehouse_dir: str | None = None,
     view_name: str = "star_view",
 ) -> DataFrame:
-    """All facts related to their dimensions as one wide table, also offered as a SQL view."""
+    """All facts related to their dimensions as one wide table, also offered as a SQL view.
+
+    Indicator rows stay, with nulls for offence and location, so that one query can read them beside
+    the incidents.
+    """
     view = StarModel(open_or_build(spark, source_dir, warehouse_dir)).wide_view(STAR_VIEW_FIELDS)
     view.createOrReplaceTempView(view_name)
     return view
@@ -109,7 +117,10 @@ def adhoc_model_query(
 def tracked_code_counts(
     spark: SparkSession, source_dir: str, code_ids: tuple[int, ...] = (1001, 1002)
 ) -> DataFrame:
-    """Incidents of the tracked offence codes beside all incidents, by district and year."""
+    """Incidents of the tracked offence codes beside all incidents, by district and year.
+
+    The codes are ids of the offence dimension, and an id that does not exist counts 0.
+    """
     tallies = stage(
         read_clean_incidents(spark, source_dir)
         .groupBy("district", year_of("occurred_at").alias("year"), *CODE_COLUMNS)
@@ -133,7 +144,10 @@ def refresh_model_snapshot(
     warehouse_dir: str | None = None,
     snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Replace the reporting snapshot of the stacked facts and dimensions, and record its rows."""
+    """Replace the reporting snapshot of the stacked facts and dimensions, and record its rows.
+
+    Reporting tools read this copy, and so are not disturbed by the next warehouse build.
+    """
     warehouse = open_or_build(spark, source_dir, warehouse_dir)
     record = refresh_snapshot(warehouse, snapshot_dir or new_folder(spark, "snapshot"))
     return literal_frame(spark, record, RECORD_SCHEMA)

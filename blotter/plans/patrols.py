@@ -20,14 +20,22 @@ MAX_CENTRES = 10_000
 def near_repeat_counts(
     spark: SparkSession, source_dir: str, radius_feet: float = 500.0, days: int = 7
 ) -> DataFrame:
-    """For each incident, the incidents close by in the days before it."""
+    """For each incident, the incidents close by in the days before it.
+
+    High counts show where one incident tends to follow another. Incidents of the same day do not
+    count. ``same_point_count`` separates repeats at one address from those around it.
+    """
     day = F.unix_date(day_of("occurred_at")).alias("day")
     events = read_points(spark, source_dir).select("unique_key", "x", "y", day)
     return count_recent_neighbours(events, "unique_key", radius_feet, days)
 
 
 def hotspot_regions(spark: SparkSession, source_dir: str, cell_feet: float = 500.0) -> DataFrame:
-    """Contiguous regions of map cells that have at least the mean number of incidents."""
+    """Contiguous regions of map cells that have at least the mean number of incidents.
+
+    Regions ignore district borders. Each dense cell has a row, with the smallest cell of its region
+    as that region's name, and the region's size in cells and incidents.
+    """
     cells = stage(
         read_points(spark, source_dir)
         .groupBy(*(grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"))
@@ -43,7 +51,10 @@ def hotspot_regions(spark: SparkSession, source_dir: str, cell_feet: float = 500
 
 
 def patrol_centres(spark: SparkSession, source_dir: str, iterations: int = 10) -> DataFrame:
-    """Move one patrol centre per district toward the incidents by k-means, and report its load."""
+    """Move one patrol centre per district toward the incidents by k-means, and report its load.
+
+    A centre starts at the mean of its district's incidents, and keeps that district as its name.
+    """
     incidents = read_points(spark, source_dir)
     points = stage(incidents.groupBy("district", "x", "y").agg(F.count("*").alias("weight")))
     starts = sorted(collect_at_most(weighted_means(points, "district"), MAX_CENTRES, "districts"))

@@ -12,7 +12,10 @@ from blotter.sources.extracts import INDICATORS, Extracts
 def profile_incidents(
     spark: SparkSession, source_dir: str, exclude: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Type, size, completeness, cardinality and numeric summary of every incident column."""
+    """Type, size, completeness, cardinality and numeric summary of every incident column.
+
+    All figures are exact. They show what cleaning will drop and how large the dimensions will be.
+    """
     return profile(Extracts(spark, source_dir)["incidents"], exclude)
 
 
@@ -24,7 +27,10 @@ def profile_incidents_approx(
 
 
 def profile_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The profile of the graduation, unemployment and weather values."""
+    """The profile of the graduation, unemployment and weather values.
+
+    It has one row per source and value column, and reveals missing values and wrong units.
+    """
     extracts = Extracts(spark, source_dir)
     return extracts.profile(*INDICATORS)
 

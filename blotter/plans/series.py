@@ -57,7 +57,10 @@ def duplicate_series_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def all_sheet_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every graduation sheet as year and rate rows, with a status for cells that cannot be used."""
+    """Every graduation sheet as year and rate rows, with a status for cells that cannot be used.
+
+    Each sheet has nine rows, marked ``no_year``, ``no_rate``, ``repeated_year`` or ``ok``.
+    """
     status = (
         F.when(F.isnull("year"), "no_year")
         .when(F.isnull("grad_rate"), "no_rate")

@@ -24,7 +24,11 @@ from blotter.warehouse.revisions import IncidentTable
 def upsert_incident_revisions(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed of late reports, corrections and withdrawals into the stored incidents."""
+    """Merge the feed of late reports, corrections and withdrawals into the stored incidents.
+
+    The result is the stored table. Its ``revision_id`` is null where the original record still
+    holds.
+    """
     table = IncidentTable(spark, out_dir or new_folder(spark, "incidents"))
     if not table.exists:
         table.create(read_source(spark, source_dir, "incidents"))
@@ -35,7 +39,10 @@ def upsert_incident_revisions(
 def extend_location_dim(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add the feed's unseen locations to the stored dimension, keeping the ids that facts use."""
+    """Add the feed's unseen locations to the stored dimension, keeping the ids that facts use.
+
+    The result is the whole stored dimension, in which ``is_new`` marks what feeds have added.
+    """
     store = IncrementalTables(spark, out_dir or new_folder(spark, "locations"))
     columns = [*LOCATIONS.columns, "is_new"]
     if LOCATIONS.name not in store:
@@ -75,7 +82,10 @@ def upsert_series_releases(
     out_dir: str | None = None,
     since: date = date(2016, 1, 1),
 ) -> DataFrame:
-    """Keep one current value per labor series and month, merging the releases from ``since`` on."""
+    """Keep one current value per labor series and month, merging the releases from ``since`` on.
+
+    ``first_value`` keeps the earliest release, to show how far a figure has been revised.
+    """
     series = read_source(spark, source_dir, "labor_series")
     is_new = F.col("released_on") >= since
     table = SeriesTable(spark, out_dir or new_folder(spark, "series"))

@@ -57,7 +57,11 @@ def ingest_weather_observations(
 
 
 def audit_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Classify every landed answer, and flag the requests that have no good answer yet."""
+    """Classify every landed answer, and flag the requests that have no good answer yet.
+
+    An answer is ``missing``, ``unreadable``, a ``service_error``, ``empty``, ``short`` of the items
+    it declares, or ``ok``. An empty one settles its request too: the station had no readings.
+    """
     request = ["station_id", "datatype_id", "request_year"]
     items = F.coalesce(F.array_size("answer.results"), F.lit(0)).cast("long")
     declared = F.col("answer.metadata.resultset.count")
@@ -87,7 +91,10 @@ def audit_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def all_station_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One weather row per station and day, in which later fetches replace earlier ones."""
+    """One weather row per station and day, in which later fetches replace earlier ones.
+
+    A day needs both kinds of reading. A later fetch that failed or lacks a value erases nothing.
+    """
 
     def latest(datatype: str) -> Column:
         fetch = F.struct("fetched_at", "payload_id", "item_no", "raw_value")
@@ -147,7 +154,11 @@ def weather_monthly_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each station's runs of days that lack one or both readings, between two complete days."""
+    """Each station's runs of days that lack one or both readings, between two complete days.
+
+    These days drop out of the daily weather. Counting the ones that have just one kind of reading
+    tells which request to fetch again.
+    """
     days = (
         usable_readings(read_payloads(spark, source_dir))
         .groupBy("station_id", day_of("observed_at").alias("day"))

@@ -8,7 +8,7 @@ journal record that lists the folders now in use. Until then readers and reruns
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ class Folders:
         if partitions is None:
             return self
         wanted = set(map(str, partitions))
-        return replace(self, names=[name for name in self.names if _value(name) in wanted])
+        return Folders(self.table, self.schema, [n for n in self.names if _value(n) in wanted])
 
     def rows(self) -> DataFrame:
         spark, base = self.table.spark, self.table.location
@@ -78,9 +78,9 @@ class IncrementalTables:
 
     def compact(self, name: str, partition_by: str | None = None) -> None:
         """Rewrite a table that many appends have scattered over small files."""
-        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
+        columns = [partition_by] if partition_by else []
         with self.update() as update:
-            update.replace(name, rows, partition_by)
+            update.replace(name, self.read(name).hint("rebalance", *columns), partition_by)
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders that a retention job may remove, once readers of earlier states are done."""
@@ -124,20 +124,20 @@ class Update:
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str | None, partitions: Iterable[Any] | None
     ) -> Folders:
-        """Put ``rows`` in place of the listed partitions, also of those that it leaves empty."""
+        """Put ``rows`` in place of the listed partitions, or of all, even where it has no rows."""
         if name in self.tables:
             raise ValueError(f"{name} was already written in this update")
         table = self.store.path / name
         rows.write.parquet(f"{table.location}/{self._folder}", partitionBy=partition_by)
         names = _partitions(table, self._folder) if partition_by else [self._folder]
-        written = Folders(table, rows.schema.toNullable().toDDL(), names)
+        schema = rows.schema.toNullable().toDDL()
 
         kept: set[str] = set()
         if name in self.store:
             current = self.store.folders(name)
             kept = set(current.names) - set(current.only(partitions).names)
-        self.tables[name] = replace(written, names=sorted(kept) + names)
-        return written
+        self.tables[name] = Folders(table, schema, sorted(kept) + names)
+        return Folders(table, schema, names)
 
 
 def _prefix(number: int) -> str:

@@ -122,7 +122,11 @@ def stream_daily_arrest_rate(
 def stream_revised_kpi(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """The monthly arrest KPI, kept correct while revisions supersede or withdraw incidents."""
+    """The monthly arrest KPI, kept correct while revisions supersede or withdraw incidents.
+
+    There is one row per month and district. Only a record's winning version counts, and only if it
+    is clean.
+    """
     job = RevisedArrestRate(spark, out_dir)
     job.seed(read_source(spark, source_dir, "incidents"))
     return backfill(job, source_dir, batches)

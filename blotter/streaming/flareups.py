@@ -67,5 +67,9 @@ def stream_block_flareups(
     gap_hours: float = GAP_HOURS,
     min_incidents: int = MIN_INCIDENTS,
 ) -> DataFrame:
-    """Runs of incidents that follow each other closely on one block, kept as they arrive."""
+    """Runs of incidents that follow each other closely on one block, kept as they arrive.
+
+    A run goes on while each incident comes at most ``gap_hours`` after the one before, and is
+    listed once it has ``min_incidents``. Such flare-ups guide where patrols go.
+    """
     return backfill(BlockFlareups(spark, out_dir, gap_hours, min_incidents), source_dir, batches)

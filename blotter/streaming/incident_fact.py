@@ -50,5 +50,8 @@ class IncidentFact(FeedJob):
 def stream_incident_fact(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Load the incident fact as incidents arrive, growing its dimensions without renumbering."""
+    """Load the incident fact as incidents arrive, growing its dimensions without renumbering.
+
+    The result is the stored fact related to its stored dimensions, one row per clean incident.
+    """
     return backfill(IncidentFact(spark, out_dir), source_dir, batches)

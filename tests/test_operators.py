@@ -267,3 +267,12 @@ def test_neighbour_counts_with_a_crowded_spot(spark, radius, days, bucket_size):
         count_recent_neighbours(table, "id", radius, days, bucket_size),
         [(i, *counts[site]) for i, site in enumerate(events)],
     )
+
+
+def test_a_radius_of_zero_over_a_wide_area_and_many_years(spark):
+    points = [(0.0, 0.0), (333.3, 777.7), (1000.0, 1000.0)]
+    visits = [(*point, when) for point in points for when in (0, 1, 3000, 3001)]
+    rows = [(number, *visit) for number, visit in enumerate(visits)]
+    table = spark.createDataFrame(rows, "id long, x double, y double, day int")
+    expected = [(number, number % 2, number % 2) for number in range(len(rows))]
+    assert_rows(count_recent_neighbours(table, "id", 0.0, 7), expected)
