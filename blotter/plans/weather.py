@@ -116,7 +116,7 @@ def weather_monthly_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, distinct count, average, extremes and sum over each station's pairs, per month.
 
     Repeated readings multiply pairs. Instead of forming them, each temperature is weighted by the
-    number of precipitation readings at its time, and each precipitation the other way round.
+    number of precipitation readings at its time, and each precipitation by the temperatures.
     """
     rain = raw_value_of(PRECIPITATION)
     values = (
