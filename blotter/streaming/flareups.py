@@ -20,7 +20,7 @@ MIN_INCIDENTS = 3
 class BlockFlareups(FeedJob):
     """Stores every run, however short, because a late incident may extend or join any of them.
 
-    Single incidents are not kept. Runs lie more than the gap apart, so a block has a bounded number
+    Only counts are kept of a run. Runs lie more than the gap apart, so a block has a bounded number
     of them and the table stops growing with the volume of incidents. A batch shuffles only the
     runs of the blocks that it touches.
     """

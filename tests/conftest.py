@@ -6,6 +6,7 @@ import pytest
 
 from blotter.session import setting, start_session
 from tests.awkward import write_awkward_sources
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +56,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many partitions and no optional broadcast."""
-    configure("spark.blotter.maxBroadcastBytes", "-1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

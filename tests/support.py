@@ -2,19 +2,27 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter import plain_sql
+from blotter.catalog import JOBS
 from blotter.sources.landing import SCHEMAS
 
 NAN = float("nan")
+# Settings under which small tables take the paths of large ones: many partitions, few broadcasts.
+AS_IF_LARGE = {
+    "spark.blotter.maxBroadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -131,6 +139,18 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def start_jobs(request, spark: SparkSession, source_dir: str) -> Iterator[dict[str, Future]]:
+    """For a fixture: start the job that each of its tests names, a few at a time.
+
+    One job on small tables leaves most cores idle, so this shortens the sweeps over all jobs.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(JOBS[name], spark, source_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(source_dir: str, name: str, outer: str = "FROM result") -> pa.Table:
     """Run one of the library's plain statements, or a query ``outer`` on its ``result``."""
     with duckdb.connect() as database:

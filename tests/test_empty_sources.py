@@ -5,7 +5,7 @@ import pytest
 from blotter.catalog import JOBS
 from blotter.frames import EmptyExtract
 from blotter.sources.landing import SCHEMAS
-from tests.support import write_sources
+from tests.support import start_jobs, write_sources
 
 NEED_ROWS = {name for name in JOBS if name.startswith("extract_")} | {
     "build_warehouse", "resume_warehouse_build"
@@ -25,11 +25,16 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_empty_sources(request, spark, tmp_path_factory):
+    sources = write_sources(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+    yield from start_jobs(request, spark, sources)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_sources(spark, tmp_path, name):
-    sources = write_sources(tmp_path, **{source: [] for source in SCHEMAS})
+def test_empty_sources(on_empty_sources, name):
     if name in NEED_ROWS:
         with pytest.raises(EmptyExtract):
-            JOBS[name](spark, sources)
+            on_empty_sources[name].result()
     else:
-        assert len(JOBS[name](spark, sources).collect()) == FIXED_ROWS.get(name, 0)
+        assert len(on_empty_sources[name].result().collect()) == FIXED_ROWS.get(name, 0)

@@ -4,20 +4,32 @@ import pytest
 
 from blotter import plain_sql
 from blotter.catalog import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, start_jobs
 
 STATED = sorted(JOBS.keys() & plain_sql.FILES.keys())
 
 
+@pytest.fixture(scope="module")
+def on_small_city(request, spark, small_city):
+    yield from start_jobs(request, spark, small_city)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_city(request, spark, awkward_city):
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}.items():
+        session.conf.set(key, value)
+    yield from start_jobs(request, session, awkward_city)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_generated_city(spark, small_city, name):
-    result = JOBS[name](spark, small_city)
+def test_on_a_generated_city(on_small_city, small_city, name):
+    result = on_small_city[name].result()
     assert_matches_sql(result, small_city, name)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_far_from_utc(spark, awkward_city, configure, as_if_large, name):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_matches_sql(JOBS[name](spark, awkward_city), awkward_city, name)
+def test_on_awkward_rows_far_from_utc(on_awkward_city, awkward_city, name):
+    assert_matches_sql(on_awkward_city[name].result(), awkward_city, name)
