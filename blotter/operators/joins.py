@@ -72,18 +72,14 @@ def salted_join(
 def _shares(key_counts: DataFrame, key_hash: str) -> Column:
     """Into how many shares a row's key is split, so that none exceeds a quarter of a task."""
     slots = 4 * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    everything = key_counts.agg(F.sum("count")).scalar()
-    # No more than ``slots`` keys can each overfill a slot, which bounds what is collected.
-    busiest = key_counts.orderBy(F.desc("count")).limit(slots)
-    hot = {
-        key: math.ceil(rows * slots / total)
-        for key, rows, total in busiest.select(F.expr(key_hash), "count", everything).collect()
-        if rows >= MIN_HOT_KEY_ROWS and rows * slots > total
-    }
+    shares = F.ceil(F.col("count") * slots / key_counts.agg(F.sum("count")).scalar())
+    # Fewer than ``slots`` keys can each overfill a slot, which bounds what is collected.
+    overfull = key_counts.where((F.col("count") >= MIN_HOT_KEY_ROWS) & (shares > 1))
+    hot = dict(overfull.select(F.expr(key_hash), shares).collect())
     if not hot:
         return F.lit(1)
     hashes = ", ".join(f"{key}L" for key in hot)
-    pairs = ", ".join(f"{key}L, {shares}" for key, shares in hot.items())
+    pairs = ", ".join(f"{key}L, {ways}" for key, ways in hot.items())
     return F.expr(f"if({key_hash} IN ({hashes}), nvl(map({pairs})[{key_hash}], 1), 1)")
 
 

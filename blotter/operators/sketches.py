@@ -19,9 +19,16 @@ MAX_TRACKED_ITEMS = 1_000_000
 MERGE_TASKS = 256
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Summarise the different combinations of ``columns``; combine with ``hll_union_agg``."""
-    return F.hll_sketch_agg(F.xxhash64(*columns), HLL_LOG_BUCKETS)
+def distinct_sketches(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, its ``count`` of rows and a ``sketch`` of the different values of ``columns``.
+
+    Sketches combine with ``hll_union_agg``.
+    """
+    # With many groups Spark sorts a task's rows to aggregate them, so they are narrowed first.
+    hashed = rows.select(*by, F.xxhash64(*columns).alias("_hash"))
+    return hashed.groupBy(*by).agg(
+        F.count("*").alias("count"), F.hll_sketch_agg("_hash", HLL_LOG_BUCKETS).alias("sketch")
+    )
 
 
 def approximate_profile(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -87,6 +94,7 @@ def frequent_items(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS summary"), F.expr("count(*) AS rows")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {tracked})"
+    # The constant key gives no row for empty input, where there is no summary to estimate from.
     return (
         summaries.groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))

@@ -8,7 +8,7 @@ from blotter.functions.geo import mercator_x, mercator_y, squared_length, tile_x
 from blotter.functions.measures import arrest_counts, summed
 from blotter.operators.distribution import Distribution
 from blotter.operators.joins import lookup
-from blotter.operators.sketches import distinct_sketch, frequent_items
+from blotter.operators.sketches import distinct_sketches, frequent_items
 from blotter.period import Period
 from blotter.plans.kpis import MAP_PERIOD, MAP_POINT, kpi_location_counts
 from blotter.sources.incidents import LOCATION_COLUMNS, read_clean_incidents
@@ -150,20 +150,14 @@ def distinct_locations_approx(
     One sketch per district and year is stored in ``out_dir``. The totals merge those sketches, so
     a location that is used in several years counts once and the incidents are not read again.
     """
-    sketches = (
-        read_clean_incidents(spark, source_dir)
-        .groupBy("district", year_of("occurred_at").alias("year"))
-        .agg(
-            F.count("*").alias("incident_count"),
-            distinct_sketch(*LOCATION_COLUMNS).alias("sketch"),
-        )
-    )
+    incidents = read_clean_incidents(spark, source_dir).withColumn("year", year_of("occurred_at"))
+    sketches = distinct_sketches(incidents, ["district", "year"], LOCATION_COLUMNS)
     folder = TableFolder(spark, out_dir or new_folder(spark, "sketches"))
     return (
         folder.overwrite("location_sketches", sketches)
         .cube("district", "year")
         .agg(
-            *summed("incident_count"),
+            F.sum("count").alias("incident_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("location_estimate"),
         )
     )

@@ -44,7 +44,7 @@ def test_approximate_profile_of_a_column_without_values(spark, rows):
     assert_rows(approximate_profile(blank), [("blank", rows, rows, 0, *[None] * 5)])
 
 
-def test_distinct_locations(spark, city):
+def test_distinct_locations(spark, city, tmp_path):
     exact = run_sql(
         city,
         "complete_incidents",
@@ -52,7 +52,9 @@ def test_distinct_locations(spark, city):
         "FROM result GROUP BY CUBE (district, year)",
     )
     expected = {row[:3]: row[3] for row in tuples(exact)}
-    found = {row[:3]: row[3] for row in tuples(maps.distinct_locations_approx(spark, city))}
+    result = maps.distinct_locations_approx(spark, city, str(tmp_path))
+    assert all(f"{tmp_path}/location_sketches/" in file for file in result.inputFiles())
+    found = {row[:3]: row[3] for row in tuples(result)}
     assert found.keys() == expected.keys()
     assert all(is_close_count(found[group], expected[group]) for group in expected)
 
