@@ -1,6 +1,5 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
