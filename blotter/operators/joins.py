@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import quoted, varies_in_length
@@ -17,15 +17,26 @@ MIN_HOT_KEY_ROWS = 20
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    key_counts: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join ``table``: by broadcast if it is measured to be small, else by ``salted_join``.
 
-    Measuring reads ``table`` an extra time, so it should be stored or staged.
+    Unless the caller knows ``table_bytes``, measuring reads ``table`` an extra time, so it should
+    be stored or staged.
     """
-    if fits_in_broadcast(table):
+    spark = rows.sparkSession
+    size = measured_bytes(table) if table_bytes is None else table_bytes
+    if size <= _broadcast_limit(spark):
         return _join(rows, F.broadcast(table), keys)
-    return salted_join(rows, table, keys, spread_by)
+    # A hash join saves sorting, but only a merge join can spill a task's part of the table.
+    fits_per_task = size / _shuffle_partitions(spark) <= _broadcast_limit(spark)
+    table = table.hint("shuffle_hash" if fits_per_task else "merge")
+    return salted_join(rows, table, keys, spread_by, key_counts)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -34,14 +45,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def fits_in_broadcast(table: DataFrame, known_rows: int | None = None) -> bool:
-    """Measure a flat table as it would lie in memory; compressed files understate that a lot."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return measured_bytes(table, known_rows) <= _broadcast_limit(table.sparkSession)
+
+
+def measured_bytes(table: DataFrame, known_rows: int | None = None) -> int:
+    """The size of a flat table as it would lie in memory; compressed files understate it a lot."""
     fixed_width = 8 * (len(table.columns) + 1)
     texts = [quoted(field.name) for field in table.schema if varies_in_length(field.dataType)]
     if known_rows is not None and not texts:
-        return known_rows * fixed_width <= limit
+        return known_rows * fixed_width
     width = " + ".join([f"{fixed_width}L", *(f"nvl(octet_length({text}), 0)" for text in texts)])
-    return (table.selectExpr(f"sum({width})").first()[0] or 0) <= limit
+    return table.selectExpr(f"sum({width})").first()[0] or 0
 
 
 def salted_join(
@@ -70,7 +84,7 @@ def salted_join(
 
 def _shares(key_counts: DataFrame, key_hash: str) -> Column:
     """Into how many shares a row's key is split, so that none exceeds a quarter of a task."""
-    slots = 4 * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 4 * _shuffle_partitions(key_counts.sparkSession)
     shares = F.ceil(F.col("count") * slots / key_counts.agg(F.sum("count")).scalar())
     # Fewer than ``slots`` keys can each overfill a slot, which bounds what is collected.
     overfull = key_counts.where((F.col("count") >= MIN_HOT_KEY_ROWS) & (shares > 1))
@@ -82,6 +96,14 @@ def _shares(key_counts: DataFrame, key_hash: str) -> Column:
     return F.expr(f"if({key_hash} IN ({hashes}), nvl(map({pairs})[{key_hash}], 1), 1)")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that keeps the left side's columns in their order."""
     twins = {key: f"_right_{key}" for key in keys}

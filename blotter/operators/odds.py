@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import summed, total
-from blotter.operators.joins import fits_in_broadcast, lookup, salted_join
+from blotter.operators.joins import lookup, measured_bytes
 from blotter.storage.scratch import stage
 
 # How many rows' worth of belief in the overall rate each group starts with.
 GROUP_PRIOR = 4.0
 # The ridge penalty on a factor level's shift, which keeps rare levels close to no shift.
 SHIFT_PENALTY = 25.0
+# Rows that agree in every factor may be copies, so together they weigh less than this many rows.
+CELL_EVIDENCE = 500.0
 MAX_LOG_ODDS = 15.0
 
 
@@ -29,19 +31,21 @@ class OddsModel:
         self._group, self._factors = group, factors
         counts = [F.count("*").alias("trials"), F.count_if(outcome).alias("hits")]
         cells = stage(rows.groupBy(*group, *factors).agg(*counts))
+        cells = cells.withColumn("weight", 1 / (1 + F.col("trials") / CELL_EVIDENCE))
 
-        self._overall = cells.agg(laplace_rate()).first()[0]
-        rate = (F.sum("hits") + GROUP_PRIOR * self._overall) / (F.sum("trials") + GROUP_PRIOR)
+        hits, trials = _exact_sum("weight * hits"), _exact_sum("weight * trials")
+        self._overall = cells.agg((hits + 1) / (trials + 2)).first()[0]
+        rate = (hits + GROUP_PRIOR * self._overall) / (trials + GROUP_PRIOR)
         groups = cells.groupBy(*group).agg(*summed("trials", "hits"), rate.alias("rate"))
         self.groups = stage(groups)
         self._rates = self.groups.select(*group, "rate")
 
-        surprise = _exact_sum("hits - trials * rate")
-        information = _exact_sum("trials * rate * (1 - rate)")
+        surprise = _exact_sum("weight * (hits - trials * rate)")
+        information = _exact_sum("weight * trials * rate * (1 - rate)")
         levels = [F.col(factor).cast("string").alias(factor) for factor in factors]
         self._shifts = stage(
             lookup(cells, self._rates, group, spread_by=factors)
-            .unpivot(["trials", "hits", "rate"], levels, "factor", "level")
+            .unpivot(["weight", "trials", "hits", "rate"], levels, "factor", "level")
             .groupBy("factor", "level")
             .agg((surprise / (information + SHIFT_PENALTY)).alias("shift"))
         )
@@ -50,14 +54,11 @@ class OddsModel:
         """Add the column ``probability``, which lies strictly between 0 and 1."""
         scored = lookup(rows, self._rates, self._group, [id_column]).fillna(self._overall, "rate")
         scored = scored.withColumn("odds", F.expr("ln(rate / (1 - rate))"))
-        are_small = fits_in_broadcast(self._shifts)
+        size_of_all = measured_bytes(self._shifts)
         for factor in self._factors:
             shifts = self._shifts.where(F.col("factor") == factor).drop("factor")
             scored = scored.withColumn("level", F.col(factor).cast("string"))
-            if are_small:
-                scored = scored.join(F.broadcast(shifts), "level", "left")
-            else:
-                scored = salted_join(scored, shifts, ["level"], [id_column])
+            scored = lookup(scored, shifts, ["level"], [id_column], table_bytes=size_of_all)
             scored = scored.withColumn("odds", F.expr("odds + nvl(shift, 0)")).drop("shift")
         odds = F.greatest(F.least("odds", F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-odds))).alias(probability))
@@ -76,4 +77,4 @@ def log_loss(outcome: str, probability: str) -> Column:
 
 def _exact_sum(expression: str) -> Column:
     """Decimals add up to the same total in any order, so a rerun gives the same model."""
-    return F.sum(F.expr(expression).cast("decimal(28, 9)")).cast("double")
+    return total(F.expr(expression).cast("decimal(28, 9)")).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import date_key, is_weekday, sunday_week, year_of
-from blotter.operators.joins import fits_in_broadcast, salted_join
+from blotter.operators.joins import fits_in_broadcast, lookup, measured_bytes
 from blotter.operators.numbering import number_rows
 from blotter.operators.timeseries import day_spine
 from blotter.period import CALENDAR, Period
@@ -125,11 +125,8 @@ class KeyIndex:
         dimension, key = self._dimension, list(self._hashes)
         ids = self._members.select(*key, dimension.id_column)
         rows = rows.withColumns(self._hashes).drop(*dimension.natural_key)
-        if fits_in_broadcast(ids, self._size):
-            matched = rows.join(F.broadcast(ids), key, "left")
-        else:
-            counts = self._members if "count" in self._members.columns else None
-            matched = salted_join(rows, ids, key, ["unique_key"], counts)
+        counts = self._members if "count" in self._members.columns else None
+        matched = lookup(rows, ids, key, ["unique_key"], counts, measured_bytes(ids, self._size))
         found = f"nvl({dimension.id_column}, raise_error('{dimension.name} lacks a member'))"
         return matched.withColumn(dimension.id_column, F.expr(found)).drop(*key)
 

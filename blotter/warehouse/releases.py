@@ -20,6 +20,10 @@ class SeriesTable:
     def __init__(self, spark: SparkSession, root: str):
         self.store = IncrementalTables(spark, root)
 
+    @property
+    def exists(self) -> bool:
+        return self.NAME in self.store
+
     def merge(self, series: DataFrame) -> None:
         """Insert new months and update revised ones. Rows without a usable value are ignored."""
         months = usable_releases(series, period=None).select(
@@ -32,7 +36,7 @@ class SeriesTable:
             year_of("month_start").alias("year"),
         )
         years = []
-        if self.NAME in self.store:
+        if self.exists:
             # Years have four digits, which bounds this list.
             years = [year for year, in months.select("year").distinct().collect()]
             months = months.unionByName(self.store.read(self.NAME, years))

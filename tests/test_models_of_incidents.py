@@ -179,9 +179,21 @@ def test_hot_cells_catch_as_much_as_last_years(spark, generated_city):
         return result.sort_values([score, "cell_x", "cell_y"], ascending=[False, True, True])[:100]
 
     assert set(best("predicted_count").index) == set(result.index[result.is_selected])
-    assert best("predicted_count").actual_count.sum() >= 0.99 * best(
-        "prior_count"
-    ).actual_count.sum()
+    caught = best("predicted_count").actual_count.sum()
+    assert caught >= 0.99 * best("prior_count").actual_count.sum()
+
+
+def log_losses(result: pd.DataFrame) -> list[float]:
+    chances = (result.arrest_probability, result.baseline_probability)
+    return [-np.log(np.where(result.arrest, chance, 1 - chance)).mean() for chance in chances]
+
+
+def test_a_mass_of_copies_does_not_spoil_the_arrest_chances(spark, small_city, tmp_path):
+    rows = run_sql(small_city, "complete_incidents", "FROM result ORDER BY unique_key").to_pylist()
+    copies = [{**rows[0], "unique_key": -key, "arrest": False} for key in range(1, 10_000)]
+    result = forecasts.expected_arrest_rate(spark, write_sources(tmp_path, incidents=rows + copies))
+    model, baseline = log_losses(result.toPandas())
+    assert model < baseline
 
 
 def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city, tmp_path):
@@ -196,10 +208,7 @@ def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city,
         result.baseline_probability[recent.index], recent.primary_type.map(rates).fillna(0.5)
     )
     assert result.arrest_probability.between(0, 1, inclusive="neither").all()
-    model, baseline = (
-        -np.log(np.where(result.arrest, chance, 1 - chance)).mean()
-        for chance in (result.arrest_probability, result.baseline_probability)
-    )
+    model, baseline = log_losses(result)
     assert model < baseline or len(result) < 1000
 
     stored = spark.read.parquet(f"{tmp_path}/district_arrests")

@@ -71,7 +71,9 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, skewed, configure
     short, long = (spark.range(10).selectExpr("id AS key", f"repeat('x', {n})") for n in (10, 1000))
     assert fits_in_broadcast(short.limit(0))
     assert "Broadcast" in plan_of(lookup(skewed, short, ["key"], ["id"]))
-    assert "Broadcast" not in plan_of(lookup(skewed, long, ["key"], ["id"]))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    assert "ShuffledHashJoin" in plan_of(lookup(skewed, long, ["key"], ["id"]))
+    assert "SortMergeJoin" in plan_of(lookup(skewed, long, ["key"], ["id"], table_bytes=10**12))
 
 
 def test_a_result_that_should_be_small_is_never_cut_short(spark):
