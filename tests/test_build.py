@@ -191,3 +191,10 @@ def test_dimensions_in_key_order_are_stored_with_nulls_first(spark, tmp_path):
     codes = spark.read.parquet(f"{tmp_path}/out/crime_code_dim")
     assert tuples(codes) == [(1000, None, "THEFT"), (1001, "", "THEFT"), (1002, "B", "THEFT")]
     assert spark.read.parquet(f"{tmp_path}/out/location_dim").count() == 1
+
+
+def test_both_zeros_are_one_value_and_a_null_keeps_its_place(spark, tmp_path):
+    rows = [incident(1, x_coordinate=-0.0), incident(2, x_coordinate=0.0)]
+    rows += [incident(3, district=None, ward=1.0), incident(4, district=1.0, ward=None)]
+    keyed = loads.natural_order_keys(spark, write_sources(tmp_path, incidents=rows))
+    assert tuples(keyed.drop("code_id")) == [(1, 1002), (2, 1002), (3, 1000), (4, 1001)]
