@@ -7,6 +7,7 @@ its longer siblings.
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from blotter.llm.tag_paths import HEADINGS, PROSE, Block, TagPath, read_page
 
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
-# What a path keeps of its score inside page furniture, and outside everything marked as an article.
-FURNITURE_WEIGHT = 1e-6
+# What a path keeps of its score outside the part of the page that seems to hold the article, and
+# the share of the page's text that a box around the headline needs to be taken for that part.
 OUTSIDE_WEIGHT = 0.25
+MIN_STORY_SHARE = 0.2
 
 # What a path gains of the score of a region that is one step away in the tree.
 NEIGHBOUR_WEIGHT = 0.75
@@ -52,7 +54,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     scores = {
         path: smoothed[path] * priors[path] * _unlinked_share(path)
         for path in paths
-        if path.blocks and priors[path] > FURNITURE_WEIGHT
+        if path.blocks
     }
     cut = threshold * max(scores.values(), default=0)
     return " ".join(block.text for block in blocks if scores.get(block.path, 0) >= cut > 0)
@@ -80,40 +82,51 @@ def _unlinked_share(path: TagPath) -> float:
 
 
 def _priors(paths: list[TagPath]) -> dict[TagPath, float]:
-    """How far the marks along each path let it be content."""
-    below, holds_headline, holds_article = defaultdict(int), set(), set()
-    for path in reversed(paths):
-        below[path] += path.length - path.linked
-        below[path.parent] += below[path]
-        if path.tag == "h1" or path in holds_headline:
-            holds_headline.add(path.parent)
-        if path.marked_as_article or path in holds_article:
-            holds_article.add(path.parent)
+    """How far the marks along each path, and its place by the headline, let it be content."""
+    furniture = _furniture(paths)
+    below = _totals_below(paths, lambda path: 0 if path in furniture else path.length - path.linked)
+    articles = [path for path in paths if path.tag == "article" and below[path]]
+    # An article element with the headline in it settles the matter; other signs only tip it.
+    settled = [path for path in articles if path.holds_headline]
+    headed = [p for p in paths if p.holds_headline and below[p] >= MIN_STORY_SHARE * below[None]]
+    marked = [path for path in paths if path.marked_as_article and below[path]]
+    inside = _with_descendants(paths, settled or headed[-1:] or articles or marked or paths[:1])
+    outside = 0.0 if settled else OUTSIDE_WEIGHT
+    return {
+        path: 0.0 if path in furniture else 1.0 if path in inside else outside for path in paths
+    }
+
+
+def _furniture(paths: list[TagPath]) -> set[TagPath]:
+    """The paths that are marked as surrounding the article, and all below them."""
+    text = _totals_below(paths, lambda path: path.length - path.linked)
+    articles = _totals_below(paths, lambda path: path.marked_as_article and path.holds_headline)
 
     def wraps_page(path: TagPath) -> bool:
         """A form, or a box named after its sidebar, may enclose the article and all else."""
-        return path in holds_headline and path in holds_article and 2 * below[path] > below[None]
+        return path.holds_headline and (articles[path] > 0 or text[path] > 0.9 * text[None])
 
-    furniture, article, element = {None: 0}, {None: False}, {None: False}
-    for path in paths:
-        furniture[path] = furniture[path.parent] + (
-            path.marked_as_furniture and not wraps_page(path)
-        )
-        article[path] = article[path.parent] or path.marked_as_article
-        element[path] = element[path.parent] or path.tag == "article"
-        # An article's own header is furniture but for the headline.
-        if path.tag == "h1" and article[path] and path.parent.marked_as_furniture:
-            furniture[path] = furniture[path.parent.parent]
-
-    candidates = [path for path in paths if path.blocks and not furniture[path]]
-    # An article element with the headline in it settles the matter; other marks only tip it.
-    settled = any(element[path] and path.tag == "h1" for path in candidates)
-    inside = element if any(element[path] for path in candidates) else article
-    outside = FURNITURE_WEIGHT if settled else OUTSIDE_WEIGHT
-    return {
-        path: FURNITURE_WEIGHT if furniture[path] else 1.0 if inside[path] else outside
-        for path in paths
-    }
+    roots = {path for path in paths if path.marked_as_furniture and not wraps_page(path)}
+    found = _with_descendants(paths, roots)
+    # An article's own header is furniture but for the headline.
+    in_article = _with_descendants(paths, (path for path in paths if path.marked_as_article))
+    headers = {path for path in roots & in_article if path.parent not in found}
+    return found - {path for path in _with_descendants(paths, headers) if path.tag == "h1"}
+
+
+def _totals_below(paths: list[TagPath], own: Callable[[TagPath], int]) -> dict[TagPath | None, int]:
+    """For each path the sum over it and all below it, and under ``None`` the sum of the page."""
+    totals = defaultdict(int)
+    for path in reversed(paths):
+        totals[path] += own(path)
+        totals[path.parent] += totals[path]
+    return totals
+
+
+def _with_descendants(paths: list[TagPath], roots: Iterable[TagPath]) -> set[TagPath]:
+    found = set(roots)
+    found.update(path for path in paths if path.parent in found)
+    return found
 
 
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -121,13 +134,15 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
 
     A region is a layout element with the prose directly in it, or a whole article element. A path
     gets its region's total, or a part of the enclosing region's if that is more. A heading may also
-    draw on a region below its own, since it often stands before the box that it introduces.
+    draw on a region below its own, and the headline on one beside it, since they often stand before
+    the box that they introduce.
     """
     root = paths[0]
     region, totals = {root: root}, defaultdict(float)
     for path in paths[1:]:
         outer = region[path.parent]
-        region[path] = outer if path.tag in PROSE or outer.tag == "article" else path
+        is_prose = path.tag in PROSE and not path.holds_headline
+        region[path] = outer if is_prose or outer.tag == "article" else path
     for path in paths:
         totals[region[path]] += scores[path]
 
@@ -142,6 +157,9 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
 
     def pooled(path: TagPath) -> float:
         own = region[path]
-        return max(totals[own], above[own], beneath[own] if path.tag in HEADINGS else 0.0)
+        outer = region.get(own.parent, root)
+        below = beneath[own] if path.tag in HEADINGS else 0.0
+        beside = beneath[outer] if path.tag == "h1" and outer is not root else 0.0
+        return max(totals[own], above[own], below, beside)
 
     return {path: pooled(path) for path in paths}

@@ -2,14 +2,14 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that run inside a line of text, and elements that have no content and no end tag.
 INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
-    "math nobr picture q rp rt ruby s samp script select small source span strike strong style "
-    "sub sup svg time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark math nobr picture q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -61,25 +61,35 @@ class TagPath:
     parent: "TagPath | None"
     marked_as_furniture: bool = False
     marked_as_article: bool = False
-    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+    holds_headline: bool = False
     blocks: int = 0
     length: int = 0
     linked: int = 0
     punctuation: int = 0
 
 
-@dataclass
-class Block:
+@dataclass(eq=False)
+class _Element:
+    tag: str
+    parent: "_Element | None"
+    classes: tuple[str, ...] = ()
+    marks: tuple[bool, bool] = (False, False)
+    holds_headline: bool = False
+    is_leaf: bool = True
+
+
+class Block(NamedTuple):
     path: TagPath
     text: str
     linked: int
 
 
-@dataclass
-class _Open:
+class _Open(NamedTuple):
+    """An open tag, and the block element that it is or lies in."""
+
     tag: str
-    path: TagPath
-    block_at: int
+    block: _Element
+    is_block: bool
     unseen: bool
 
 
@@ -89,15 +99,26 @@ def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.paths, reader.blocks
+
+    root, *elements = reader.elements
+    for element in reversed(elements):
+        element.parent.is_leaf = False
+        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
+    # Where boxes have no classes, their shape is all that tells the article's from the others.
+    path_of, steps = {root: TagPath(root.tag, None)}, {}
+    for e in elements:
+        traits = (e.tag, path_of[e.parent], *e.marks, e.holds_headline)
+        path_of[e] = steps.setdefault((*traits, e.classes, e.is_leaf), TagPath(*traits))
+    blocks = [Block(path_of[element], text, linked) for element, text, linked in reader.blocks]
+    return [path_of[root], *steps.values()], blocks
 
 
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.paths = [TagPath("body", None)]
-        self.blocks: list[Block] = []
-        self._stack = [_Open("body", self.paths[0], 0, False)]
+        self.elements = [_Element("body", None)]
+        self.blocks: list[tuple[_Element, str, int]] = []
+        self._stack = [_Open("body", self.elements[0], True, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -106,28 +127,24 @@ class _PageReader(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        if tag not in INLINE and not self._stack[-1].unseen:
+        in_hidden_inline = self._stack[-1].unseen and not self._stack[-1].is_block
+        is_block = tag not in INLINE and tag not in UNSEEN and not in_hidden_inline
+        if is_block:
             self.end_block()
-        if tag not in INLINE:
-            ended = {"p", *IMPLIED_ENDS.get(tag, ())}
-            while (block := self._stack[self._stack[-1].block_at]).tag in ended:
-                self.handle_endtag(block.tag)
+            while (open_tag := self._stack[-1].block.tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
+                self.handle_endtag(open_tag)
 
         outer, attributes = self._stack[-1], dict(attrs)
-        is_furniture, is_article = _marks(tag, attributes)
+        marks, block = _marks(tag, attributes), outer.block
         unseen = outer.unseen or tag in UNSEEN or _is_hidden(attributes)
-        if tag in INLINE or outer.unseen:
-            in_code = self._open_tags["pre"] or self._open_tags["code"]
-            opened = _Open(
-                tag, outer.path, outer.block_at, unseen or (is_furniture and not in_code)
-            )
-        else:
-            step = (tag, *_WORD.findall(attributes.get("class") or ""), is_furniture, is_article)
-            if step not in outer.path.children:
-                outer.path.children[step] = TagPath(tag, outer.path, is_furniture, is_article)
-                self.paths.append(outer.path.children[step])
-            opened = _Open(tag, outer.path.children[step], len(self._stack), unseen)
-        self._stack.append(opened)
+        if is_block:
+            classes = () if tag in PROSE else tuple(_WORD.findall(attributes.get("class") or ""))
+            block = _Element(tag, outer.block, classes, marks)
+            self.elements.append(block)
+        elif not (self._open_tags["pre"] or self._open_tags["code"]):
+            # Inline furniture has no path of its own. In code, a "comment" is part of the text.
+            unseen |= marks[0]
+        self._stack.append(_Open(tag, block, is_block, unseen))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,7 +152,7 @@ class _PageReader(HTMLParser):
             self.handle_data(" " if tag in ("p", "br") else "")
             return
         while True:
-            if self._stack[-1].block_at == len(self._stack) - 1:
+            if self._stack[-1].is_block:
                 self.end_block()
             closed = self._stack.pop()
             self._open_tags[closed.tag] -= 1
@@ -147,9 +164,13 @@ class _PageReader(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Read ``<![`` as browsers do, as a comment. The base class fails on most of them."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._stack[-1].path, text, min(self._linked, len(text))))
+            self.blocks.append((self._stack[-1].block, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
 
