@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # One build compiles more than the hundred generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing the fact's month folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a call site for every Column operation makes wide plans slow to put together.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,6 +52,14 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which no concurrent job will pick up."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones use cores a large one leaves idle.
 

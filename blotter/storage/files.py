@@ -5,7 +5,8 @@ import uuid
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -20,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The location in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
@@ -29,19 +34,17 @@ class SharedPath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def data_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of every data file at or below here."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(self.location).drop("content")
+
+    def data_bytes(self) -> int:
+        return self.data_files().agg(F.sum("length")).first()[0] or 0
+
     def stamp(self) -> str:
         """A text that changes when files are added, removed or rewritten below this path."""
-        content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        files, size = content.getFileCount(), content.getLength()
-        return f"{self.location}: {files} files, {size} bytes, modified {modified}"
-
-    def receive(self, other: "SharedPath") -> None:
-        """Move ``other``, if it is there, into this folder in one step."""
-        self._system.mkdirs(self._path)
-        target = self / other._path.getName()
-        if self._system.exists(other._path) and not self._system.rename(other._path, target._path):
-            raise OSError(f"could not move {other.location} into {self.location}")
+        return f"{self.location}: {digest_of(self.data_files())}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -62,6 +65,12 @@ class SharedPath:
             raise FileExistsError(self.location)
 
 
+def digest_of(files: DataFrame) -> str:
+    """Sum up ``data_files`` by every file's path, size and time, however many files there are."""
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
+    return f"{count} files, digest {digest}"
+
+
 class ScratchPath(SharedPath):
     """A folder with a new random name: the only kind of path that this library removes."""
 

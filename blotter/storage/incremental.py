@@ -17,6 +17,9 @@ from blotter.frames import literal_frame
 from blotter.storage.files import Journal, SharedPath
 from blotter.storage.scratch import staging_scope
 
+# Every so many updates, an append folds the folders of the updates before it into its own.
+FOLD_EVERY = 8
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -26,16 +29,16 @@ class Folders:
     schema: str
     names: list[str]
 
-    @property
-    def partitions(self) -> set[str]:
-        return set(map(_value, self.names))
-
     def only(self, partitions: Iterable[Any] | None) -> "Folders":
         if partitions is None:
             return self
         wanted = set(map(str, partitions))
         return Folders(self.table, self.schema, [n for n in self.names if _value(n) in wanted])
 
+    def since(self, update_number: int) -> "Folders":
+        recent = [name for name in self.names if name >= _prefix(update_number)]
+        return Folders(self.table, self.schema, recent)
+
     def rows(self) -> DataFrame:
         spark, base = self.table.spark, self.table.location
         if not self.names:
@@ -109,7 +112,8 @@ class Update:
         self.store = store
         self.notes = notes
         self.tables: dict[str, Folders] = {}
-        self._folder = _prefix(store.journal.number + 1) + uuid.uuid4().hex[:12]
+        self._number = store.journal.number + 1
+        self._folder = _prefix(self._number) + uuid.uuid4().hex[:12]
 
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table that this update has written, as it will be once the update takes effect."""
@@ -119,12 +123,31 @@ class Update:
         return self.replace_partitions(name, rows, partition_by, None)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Folders:
-        return self.replace_partitions(name, rows, partition_by, [])
+        """Add rows, and now and then compact what was added lately.
+
+        Every eighth update takes in the seven before it, every 64th the 63 before it, and so on.
+        Both a table's folders and the times that a row is rewritten thus grow only logarithmically.
+        """
+        reach = 1
+        while self._number % (reach * FOLD_EVERY) == 0:
+            reach *= FOLD_EVERY
+        if reach == 1 or name not in self.store:
+            return self._write(name, rows, partition_by, [])
+        recent = self.store.folders(name).since(self._number - reach + 1)
+        columns = [partition_by] if partition_by else []
+        folded = rows.unionByName(recent.rows()).hint("rebalance", *columns)
+        return self._write(name, folded, partition_by, recent.names)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str | None, partitions: Iterable[Any] | None
     ) -> Folders:
         """Put ``rows`` in place of the listed partitions, or of all, even where it has no rows."""
+        replaced = self.store.folders(name).only(partitions).names if name in self.store else []
+        return self._write(name, rows, partition_by, replaced)
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, replaced: list[str]
+    ) -> Folders:
         if name in self.tables:
             raise ValueError(f"{name} was already written in this update")
         table = self.store.path / name
@@ -132,14 +155,16 @@ class Update:
         names = _partitions(table, self._folder) if partition_by else [self._folder]
         schema = rows.schema.toNullable().toDDL()
 
-        kept: set[str] = set()
-        if name in self.store:
-            current = self.store.folders(name)
-            kept = set(current.names) - set(current.only(partitions).names)
-        self.tables[name] = Folders(table, schema, sorted(kept) + names)
+        current = self.store.folders(name).names if name in self.store else []
+        self.tables[name] = Folders(table, schema, sorted(set(current) - set(replaced)) + names)
         return Folders(table, schema, names)
 
 
+def partitions_of(rows: DataFrame, column: str) -> list[Any]:
+    """The partitions that rows belong to. Their number must be bounded, like that of folders."""
+    return [value for value, in rows.select(column).distinct().collect()]
+
+
 def _prefix(number: int) -> str:
     """An update's folders sort by its number. A random rest keeps two attempts at it apart."""
     return f"update={number:010d}-"

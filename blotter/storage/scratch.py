@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,12 +12,15 @@ _staged_in_scope: ContextVar[list[ScratchPath] | None] = ContextVar("staged", de
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``; only local mode may go without."""
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then has it in its ``spark.sql.warehouse.dir``.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root or tempfile.gettempdir()}/blotter-{context.applicationId}"
+    return f"{root or spark.conf.get('spark.sql.warehouse.dir')}/blotter-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -31,9 +33,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives lost executors. It also shows the optimizer its true size.
     """
+    return _stage(rows, _staged_in_scope.get())
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    scope = _staged_in_scope.get()
+    with staging_scope():
+        return _stage(compute(), scope)
+
+
+def _stage(rows: DataFrame, scope: list[ScratchPath] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = ScratchPath(spark, _shared_root(spark), "staged")
-    if (scope := _staged_in_scope.get()) is not None:
+    if scope is not None:
         scope.append(folder)
     rows.write.parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)

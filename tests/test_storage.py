@@ -7,7 +7,7 @@ import pytest
 from blotter.session import together
 from blotter.storage.files import Journal
 from blotter.storage.incremental import IncrementalTables
-from blotter.storage.scratch import new_folder, stage, staging_scope
+from blotter.storage.scratch import new_folder, stage, stage_result, staging_scope
 from blotter.storage.tables import TableFolder
 from tests.support import tuples
 
@@ -30,6 +30,18 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 3
 
 
+def test_a_staged_result_outlives_the_tables_behind_it(spark):
+    behind = []
+
+    def compute():
+        step = stage(spark.range(3))
+        behind.extend(files_of(step))
+        return step
+
+    assert stage_result(compute).count() == 3
+    assert behind and not any(file.exists() for file in behind)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -97,3 +109,14 @@ def test_compacting_keeps_the_rows_and_the_notes(spark, tmp_path):
     store.compact("a")
     assert len(store.folders("a").names) == 1
     assert (tuples(store.read("a")), store.notes) == ([(0,), (1,)], {"batch": 1})
+
+
+def test_appends_compact_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.storage.incremental.FOLD_EVERY", 3)
+    store, folders = IncrementalTables(spark, str(tmp_path)), []
+    for batch in range(10):
+        with store.update() as update:
+            update.append("numbers", numbers(spark, 3 * batch, 3 * batch + 3), "part")
+        folders.append(len(store.folders("numbers").only([0]).names))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(store.read("numbers")) == tuples(numbers(spark, 0, 30))
