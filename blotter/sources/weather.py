@@ -1,6 +1,8 @@
 """The weather service's JSON answers: parsing them, and pairing the readings they hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.frames import spread
@@ -15,10 +17,14 @@ CITY_STATION = "WX0000001"
 # The service's names for observed temperature and for precipitation.
 TEMPERATURE, PRECIPITATION = "TOBS", "PRCP"
 PAIR_KEY = ("station_id", "observed_at")
+# The most readings of each type that one task pairs at a time.
+PAIR_TILE = 256
 
 _ITEM = "struct<date string, datatype string, value double>"
 _METADATA = "struct<resultset struct<count bigint>>"
-_ANSWER = f"struct<metadata {_METADATA}, message string, results array<{_ITEM}>>"
+_ANSWER = f"metadata {_METADATA}, message string, results array<{_ITEM}>"
+# A JSON name that no payload can hold.
+_MARK = f"mark_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -45,25 +51,31 @@ def parse_answers(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("answer", answer).drop("_typed")
 
 
-def _parse_whole(schema: str) -> Column:
-    # from_json ignores text after the first value; reaching a marker behind it rules that out.
-    wrapped = F.concat(F.lit('{"answer":'), "payload", F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"answer {schema}, whole boolean, rejected string", _STRICT)
+def _parse_whole(fields: str) -> Column:
+    """Parse a payload as the first element of an array whose second is a mark.
+
+    ``from_json`` ignores text after the first value. If the mark turns up in its place, the payload
+    was exactly one value.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "payload", F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} array<struct<{fields}, {_MARK} boolean>>, rejected string"
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def _accepted(parsed: Column) -> Column:
-    return F.when(parsed["whole"] & parsed["rejected"].isNull(), parsed["answer"])
+    answer, mark = (F.get(parsed[_MARK], place) for place in (0, 1))
+    return F.when(mark[_MARK] & parsed["rejected"].isNull(), answer.dropFields(_MARK))
 
 
 def _parse_piecemeal() -> Column:
-    texts = _accepted(_parse_whole("struct<metadata string, message string, results string>"))
-    items = F.from_json(texts["results"], "array<string>")
+    whole = _accepted(_parse_whole("message string"))
+    items = _accepted(_parse_whole("results array<string>"))["results"]
     answer = F.struct(
-        F.from_json(texts["metadata"], _METADATA).alias("metadata"),
-        texts["message"].alias("message"),
+        _accepted(_parse_whole(f"metadata {_METADATA}"))["metadata"].alias("metadata"),
+        whole["message"].alias("message"),
         F.transform(items, _parse_item).alias("results"),
     )
-    return F.when(texts.isNotNull(), answer)
+    return F.when(whole.isNotNull(), answer)
 
 
 def _parse_item(text: Column) -> Column:
@@ -103,19 +115,44 @@ def raw_value_of(datatype: str) -> Column:
     return F.when(F.col("datatype") == datatype, F.col("raw_value"))
 
 
-def pair_readings(temperatures: DataFrame, rainfall: DataFrame, prcp_unit: str = "mm") -> DataFrame:
-    """Pair the temperatures of one table of readings with the precipitation of another.
+def pair_readings(
+    readings: DataFrame, prcp_unit: str = "mm", wanted: Column | None = None
+) -> DataFrame:
+    """Pair each temperature with each precipitation reading of the same station and time.
 
-    A reading without a partner at the same station and time vanishes, and repeats multiply.
+    A reading without a partner vanishes, and repeats multiply. A time with many repeats is cut into
+    tiles, so that its pairs are formed by many tasks. With ``wanted``, a pair is given only if that
+    holds for one of its readings.
     """
-
-    def of_type(readings: DataFrame, datatype: str, value: Column) -> DataFrame:
-        return readings.where(F.col("datatype") == datatype).select(*PAIR_KEY, value)
-
-    temp = tenths_celsius_to_fahrenheit("raw_value").alias("temp")
-    prcp = precipitation_to_inches("raw_value", prcp_unit).alias("prcp")
-    return of_type(temperatures, TEMPERATURE, temp).join(
-        of_type(rainfall, PRECIPITATION, prcp), list(PAIR_KEY)
+    is_temp, is_prcp = (F.col("datatype") == name for name in (TEMPERATURE, PRECIPITATION))
+    same_time = Window.partitionBy(*PAIR_KEY)
+    place = F.row_number().over(same_time.orderBy("datatype", "reading"))
+
+    def tiles(is_own_axis: Column) -> Column:
+        """A reading lies in one tile along the axis of its type, and in all along the other."""
+        count = F.greatest(F.ceil(F.count_if(is_own_axis).over(same_time) / PAIR_TILE), F.lit(1))
+        return F.when(is_own_axis, F.array(place % count)).otherwise(
+            F.sequence(F.lit(0), count - 1)
+        )
+
+    def gathered(of_type: Column) -> Column:
+        return F.collect_list(F.when(of_type, F.col("reading")))
+
+    reading = F.struct("raw_value", F.lit(True if wanted is None else wanted).alias("wanted"))
+    return (
+        readings.select(*PAIR_KEY, "datatype", reading.alias("reading"))
+        .withColumns({"row": tiles(is_temp), "column": tiles(is_prcp)})
+        .withColumns({axis: F.explode(axis) for axis in ("row", "column")})
+        .repartition(*PAIR_KEY, "row", "column")
+        .groupBy(*PAIR_KEY, "row", "column")
+        .agg(gathered(is_temp).alias("temp"), gathered(is_prcp).alias("prcp"))
+        .withColumns({side: F.explode(side) for side in ("temp", "prcp")})
+        .where("temp.wanted OR prcp.wanted")
+        .select(
+            *PAIR_KEY,
+            tenths_celsius_to_fahrenheit(F.col("temp.raw_value")).alias("temp"),
+            precipitation_to_inches(F.col("prcp.raw_value"), prcp_unit).alias("prcp"),
+        )
     )
 
 
@@ -123,10 +160,7 @@ def weather_extract(
     payloads: DataFrame, period: Period = WAREHOUSE_YEARS, prcp_unit: str = "mm"
 ) -> DataFrame:
     """One station's payloads as ``reading_date``, ``temp`` and ``prcp``; values may be null."""
-    # Both sides of the pairing reuse this exchange, so the landed table is scanned once.
-    gathered = payloads.select("station_id", "payload_id", "payload").repartition("payload_id")
-    readings = dated_readings(gathered, period)
-    pairs = pair_readings(readings, readings, prcp_unit)
+    pairs = pair_readings(dated_readings(payloads, period), prcp_unit)
     return pairs.select(day_of("observed_at").alias("reading_date"), "temp", "prcp")
 
 

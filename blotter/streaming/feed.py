@@ -5,17 +5,23 @@ that grows with the data is therefore kept in Parquet tables, and not in executo
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.frames import literal_frame
+from blotter.session import sibling_session
 from blotter.sources.landing import SCHEMAS
 from blotter.storage.incremental import IncrementalTables, Update
 from blotter.storage.scratch import new_folder
 
 # Spark would otherwise pass over a late file that is dated a week before the newest one.
 ANY_AGE = "36500d"
+BYTES_PER_BATCH = 64 * 2**30
+# Into how many folders state is divided by its key. A batch reads only those that its keys are in.
+SHARDS = 16
 
 
 class FeedJob(ABC):
@@ -27,6 +33,7 @@ class FeedJob(ABC):
 
     source: str
     output_mode = "append"
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, **settings: float):
         """``settings`` are those that shape the stored state, and so cannot change between runs."""
@@ -48,16 +55,17 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last batch that took effect."""
 
-    def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """Follow the Parquet files below ``inbox``: every ``interval``, or until none are left."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFileAge", ANY_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def arrivals(self, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The Parquet files below a folder as a stream. A batch has at least one whole file."""
+        reader = self._stream_session.readStream.schema(SCHEMAS[self.source])
+        reader = reader.options(maxFileAge=ANY_AGE, maxBytesPerTrigger=bytes_per_batch)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    def start(self, inbox: str | DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a folder or its ``arrivals``: every ``interval``, or until no file is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
+            self.transform(self.arrivals(inbox) if isinstance(inbox, str) else inbox)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .foreachBatch(self._apply_once)
@@ -65,14 +73,18 @@ class FeedJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, inbox: str | DataFrame) -> None:
         """Process what has arrived since the last run, and stop. The tables then exist."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        self.start(inbox).awaitTermination()
         if not self.store.journal.latest:
             nothing = literal_frame(self.spark, [], SCHEMAS[self.source])
             with self.store.update(settings=self._settings) as update:
                 self.apply(self.transform(nothing), update)
 
+    @cached_property
+    def _stream_session(self) -> SparkSession:
+        return sibling_session(self.spark, self.stream_settings)
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes.get("batch_id", -1):
             with self.store.update(batch_id=batch_id, settings=self._settings) as update:

@@ -1,34 +1,47 @@
 """Pairing temperature and precipitation as their separate answers land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.dates import date_key, year_of
+from blotter.operators.joins import broadcast_if_small
 from blotter.sources.weather import PAIR_KEY, pair_readings, usable_readings
-from blotter.storage.incremental import Update
+from blotter.storage.incremental import Update, partitions_of
+from blotter.storage.scratch import stage
 from blotter.streaming.backfill import BATCHES, backfill
-from blotter.streaming.feed import FeedJob
+from blotter.streaming.feed import SHARDS, FeedJob
 
 
 class WeatherPairs(FeedJob):
     """Keeps every reading, since its partner may come at any time, and appends only new pairs.
 
-    A pair is new if its temperature is, or if its precipitation is and its temperature is not.
-    Readings are stored by year, and a batch looks only at the years that it brings.
+    A pair is new if either of its readings is. Readings are divided into ``shards`` by station and
+    year. A batch reads its own shards once, and takes from them only the times that it brings.
     """
 
     source = "weather_payloads"
     READINGS, TABLE = "weather_readings", "weather_pairs"
 
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, shards: int = SHARDS):
+        super().__init__(spark, out_dir, shards=shards)
+        self.shards = shards
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        year = year_of("observed_at").alias("year")
-        return usable_readings(stream).select(*PAIR_KEY, "datatype", "raw_value", year)
+        shard = F.pmod(F.xxhash64("station_id", year_of("observed_at")), F.lit(self.shards))
+        return usable_readings(stream).select(
+            *PAIR_KEY, "datatype", "raw_value", shard.alias("shard")
+        )
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        arrived = update.append(self.READINGS, batch, "year")
-        new, years = arrived.rows(), arrived.partitions
-        pairs = pair_readings(new, update.read(self.READINGS, years))
+        arrived = stage(batch.hint("rebalance", "shard"))
+        update.append(self.READINGS, arrived, "shard")
+        readings = arrived.withColumn("is_new", F.lit(True))
         if self.READINGS in self.store:
-            pairs = pairs.unionByName(pair_readings(self.store.read(self.READINGS, years), new))
+            stored = self.store.read(self.READINGS, partitions_of(arrived, "shard"))
+            times = broadcast_if_small(arrived.select(*PAIR_KEY))
+            partners = stored.join(times, list(PAIR_KEY), "left_semi")
+            readings = readings.unionByName(partners.withColumn("is_new", F.lit(False)))
+        pairs = pair_readings(readings, wanted=F.col("is_new"))
         day = date_key("observed_at").alias("date_id")
         update.append(self.TABLE, pairs.select("station_id", day, "temp", "prcp"))
 

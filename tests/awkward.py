@@ -71,6 +71,9 @@ BROKEN_PAYLOADS = [
     answer(item("2019-01-01", "TOBS", 1))[:-1],
     answer(item("2019-01-01", "TOBS", 2)) + " trailing text",
     answer(item("2019-01-01", "TOBS", 3)) * 2,
+    answer(item("2019-01-01", "TOBS", 3)) + ',"x":1',
+    answer(item("2019-01-01", "TOBS", 3)) + ",{}",
+    json.dumps({"results": json.dumps([item("2019-01-01", "TOBS", 3)])}),
     f"[{answer(item('2019-01-01', 'TOBS', 4))}]",
     answer(item("2019-01-02", "TOBS", 5), count=9),
     answer(7, None, item("2019-01-03", "TOBS", "warm"), item("2019-01-03", "PRCP", "6"), [8]),

@@ -1,6 +1,8 @@
+import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.frames import EmptyExtract
 from blotter.plans import cleaning, extracts, weather
@@ -100,3 +102,28 @@ def test_ingesting_sets_bad_items_and_payloads_aside(spark, tmp_path):
     assert shelf("quarantined_payloads", "payload_id", "payload") == [
         (2, mixed[:-1]), (3, None), (4, "{}")
     ]
+
+
+def test_only_one_whole_object_with_an_array_gives_readings(spark, tmp_path):
+    readings = [item("2019-01-15", "TOBS", 0), item("2019-01-15", "PRCP", 0)]
+    good, in_quotes = answer(*readings), json.dumps({"results": json.dumps(readings)})
+    # These payloads are damaged on purpose, each by something after a good answer.
+    damaged = [good + tail for tail in (',"x":1', f",{good}", "]}", f'],"more":[{good}', ",")]
+    landed = [payload(number, text) for number, text in enumerate([good, in_quotes, *damaged])]
+    sources = write_sources(tmp_path, weather_payloads=landed)
+    assert (
+        tuples(
+            weather.audit_weather_payloads(spark, sources).select("payload_id", "status")
+        ) == list(enumerate(["ok", "empty", *["unreadable"] * 5]))
+    )
+    assert_rows(extracts.extract_daily_weather(spark, sources), [(day("2019-01-15"), 32.0, 0.0)])
+
+
+def test_the_pairs_of_a_much_repeated_day_are_formed_by_many_tasks(spark, tmp_path, as_if_large):
+    readings = [
+        item("2019-01-15", kind, value) for kind in ("TOBS", "PRCP") for value in range(900)
+    ]
+    sources = write_sources(tmp_path, weather_payloads=[payload(1, answer(*readings))])
+    pairs = extracts.extract_daily_weather(spark, sources)
+    per_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 900**2 and max(per_task) < 0.4 * 900**2
