@@ -1,24 +1,26 @@
 """Arrest percentages that stay current as incidents, and revisions to them, arrive."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from blotter.frames import stack
 from blotter.functions.columns import nan_as_null
 from blotter.functions.dates import day_of
 from blotter.functions.measures import count_false, percentage_arrested, summed
 from blotter.operators.cleaning import is_complete
-from blotter.session import setting, together
+from blotter.session import together
 from blotter.sources.incidents import EXTRACTED_COLUMNS, occurred_within
 from blotter.sources.landing import read_source
-from blotter.storage.incremental import Update
+from blotter.storage.incremental import Update, partitions_of
 from blotter.storage.scratch import stage
 from blotter.streaming.backfill import BATCHES, backfill
 from blotter.streaming.feed import FeedJob
-from blotter.warehouse.revisions import VERSION, as_versions, counted_month, superseding
+from blotter.warehouse.revisions import (
+    ROWS_PER_KEY_RANGE, VERSION, KeyRanges, as_versions, counted_month, superseding
+)
 
 
 class DailyArrestRate(FeedJob):
@@ -27,14 +29,8 @@ class DailyArrestRate(FeedJob):
     source = "incidents"
     output_mode = "complete"
     TABLE = "daily_arrest_rate"
-    STATE_PARTITIONS = 4
-
-    def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        # Such small state should not be spread over the thousands of partitions of a large cluster.
-        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.STATE_PARTITIONS)):
-            return super().start(inbox, interval, files_per_batch)
+    # Such small state should not be spread over the thousands of partitions of a large cluster.
+    stream_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         incidents = nan_as_null(occurred_within(stream))
@@ -59,18 +55,20 @@ class DailyArrestRate(FeedJob):
 class RevisedArrestRate(FeedJob):
     """Monthly totals per district, which a winning revision adds to and takes back from.
 
-    A narrow, append-only log remembers where each version of each key counted. A batch looks up
-    its own keys there, so it writes only its changes and the table of totals.
+    A narrow, append-only log remembers where each version of each key counted. A batch reads the
+    ranges of the log that hold its own keys, and writes only its changes and the table of totals.
     """
 
     source = "incident_revisions"
     LOG, TABLE = "incident_versions", "monthly_arrest_rate"
 
-    def seed(self, incidents: DataFrame) -> None:
+    def seed(self, incidents: DataFrame, rows_per_range: int = ROWS_PER_KEY_RANGE) -> None:
         """Start from the unrevised incidents, unless an earlier run has done so."""
         if self.LOG not in self.store:
-            with self.store.update() as update:
-                update.append(self.LOG, self.transform(as_versions(incidents)))
+            ranges = KeyRanges.of(incidents, rows_per_range)
+            versions = ranges.place(self.transform(as_versions(incidents)))
+            with self.store.update(layout=asdict(ranges)) as update:
+                update.append(self.LOG, versions.hint("rebalance", "key_range"), "key_range")
                 update.replace(self.TABLE, _totals([_contributions(update.read(self.LOG), 1)]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -80,12 +78,14 @@ class RevisedArrestRate(FeedJob):
     def apply(self, batch: DataFrame, update: Update) -> None:
         if self.LOG not in self.store:
             raise RuntimeError("seed the job with the incidents before it follows their revisions")
-        changes = stage(superseding(batch, self.store.read(self.LOG)))
+        batch = KeyRanges(**self.store.notes["layout"]).place(batch)
+        known = self.store.read(self.LOG, partitions_of(batch, "key_range"))
+        changes = stage(superseding(batch, known).hint("rebalance", "key_range"))
         taken_back = _contributions(changes.select("previous.*"), -1)
         totals = _totals([self.result(), taken_back, _contributions(changes, 1)])
         together(
             self.spark,
-            partial(update.append, self.LOG, changes.drop("previous")),
+            partial(update.append, self.LOG, changes.drop("previous"), "key_range"),
             partial(update.replace, self.TABLE, totals),
         )
 

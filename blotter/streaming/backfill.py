@@ -2,62 +2,65 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import file_count
-from blotter.functions.dates import clock_time
+from blotter.frames import stack
 from blotter.sources.landing import read_source, source_path
-from blotter.storage.files import Journal, SharedPath
-from blotter.streaming.feed import FeedJob
+from blotter.storage.files import Journal, SharedPath, digest_of
+from blotter.streaming.feed import BYTES_PER_BATCH, FeedJob
 
 BATCHES = 3
-ARRIVAL_COLUMNS = {
-    "incidents": "updated_on",
-    "incident_revisions": "updated_on",
-    "weather_payloads": "fetched_at",
-}
-# Keeps a delivery in enough files for its batch to use many cores.
+# Keeps a batch of cut rows in enough files for it to use many cores.
 ROWS_PER_FILE = 200_000
 
+_FILE = "_metadata.file_path"
 
-def backfill(job: FeedJob, source_dir: str, batches: int = BATCHES) -> DataFrame:
+
+def backfill(
+    job: FeedJob, source_dir: str, batches: int = BATCHES, max_batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream a job's landed source in about so many batches, and give the job's result.
 
-    A folder of files is streamed where it lies, and a later run takes just the files that have
-    come since. A batch cannot be less than a file, so a source that is one file is first cut into
-    deliveries by time of arrival; the stream stops after each and resumes from its checkpoint for
-    the next. Either way, an interrupted backfill goes on where it stopped when it is run again.
+    A large source takes more, as batches stay within ``max_batch_bytes``. Files are streamed where
+    they lie, and a later run takes just those that have come since. Spark cannot spread one file
+    over several batches, so the first run cuts any file that is larger than a batch into pieces.
+    An interrupted backfill goes on where it stopped when it is run again.
     """
-    landed = read_source(job.spark, source_dir, job.source)
     source = SharedPath(job.spark, source_path(source_dir, job.source))
-    if source.is_folder():
-        _keep_to_one_source(job, source.location)
-        job.catch_up(source.location, math.ceil(file_count(landed) / batches))
-        return job.result()
-
-    _keep_to_one_source(job, source.stamp())
-    waiting, inbox = job.store.path / "_backfill/waiting", job.store.path / "inbox"
-    if not inbox.children():
-        _cut_into_deliveries(landed, ARRIVAL_COLUMNS[job.source], batches, waiting)
-    for number in range(1, batches + 1):
-        inbox.receive(waiting / f"delivery={number}")
-        job.catch_up(inbox.location)
-    return job.result()
+    pieces = job.store.path / "pieces"
 
+    def batch_bytes(folder: SharedPath) -> int:
+        # A batch may draw on both the source and the pieces.
+        return max(min(math.ceil(folder.data_bytes() / batches), max_batch_bytes // 2), 1)
 
-def _keep_to_one_source(job: FeedJob, source: str) -> None:
-    """A stream knows rows only by their files, and would count another copy of them again."""
     journal = Journal(job.spark, f"{job.store.root}/_backfill")
     if not journal.latest:
-        journal.record(source=source)
-    elif journal.latest["source"] != source:
-        raise ValueError(f"{job.store.root} was filled from {journal.latest['source']}")
+        largest = batch_bytes(source) if source.is_folder() else 0
+        # Each of these files outweighs a batch, which bounds their number.
+        oversized = source.data_files().where(F.col("length") > largest)
+        cut = [path for path, in oversized.select(_FILE).collect()]
+        if cut:
+            _cut(read_source(job.spark, source_dir, job.source).where(_is_in(cut)), batches, pieces)
+        journal.record(source=source.location, cut=cut, digest=digest_of(oversized))
+
+    # A stream knows rows only by their files, and would count another copy of them again.
+    cut = journal.latest["cut"]
+    is_unchanged = digest_of(source.data_files().where(_is_in(cut))) == journal.latest["digest"]
+    if journal.latest["source"] != source.location or not is_unchanged:
+        raise ValueError(f"{job.store.root} was filled from other files: {journal.latest}")
+
+    streams = [job.arrivals(pieces.location, batch_bytes(pieces))] if cut else []
+    if source.is_folder():
+        streams.append(job.arrivals(source.location, batch_bytes(source)).where(~_is_in(cut)))
+    job.catch_up(stack(streams))
+    return job.result()
+
+
+def _is_in(files: list[str]) -> Column:
+    return F.col(_FILE).isin(files)
 
 
-def _cut_into_deliveries(rows: DataFrame, arrival: str, parts: int, folder: SharedPath) -> None:
-    fractions = [part / parts for part in range(parts)]
-    starts = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    number = sum(((F.col(arrival) >= clock_time(at)).cast("int") for at in starts[1:]), F.lit(1))
-    writer = rows.withColumn("delivery", number).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.parquet(folder.location, mode="overwrite", partitionBy="delivery")
+def _cut(rows: DataFrame, parts: int, folder: SharedPath) -> None:
+    rows_per_file = min(max(math.ceil(rows.count() / parts), 1), ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.location, mode="overwrite")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import arrest_counts
 from blotter.operators.timeseries import event_spans, merge_spans
 from blotter.sources.incidents import keep_clean
-from blotter.storage.incremental import Update
+from blotter.storage.incremental import Update, partitions_of
 from blotter.storage.scratch import stage
 from blotter.streaming.backfill import BATCHES, backfill
-from blotter.streaming.feed import FeedJob
+from blotter.streaming.feed import SHARDS, FeedJob
 
 GAP_HOURS = 72.0
 MIN_INCIDENTS = 3
@@ -21,8 +21,8 @@ class BlockFlareups(FeedJob):
     """Stores every run, however short, because a late incident may extend or join any of them.
 
     Only counts are kept of a run. Runs lie more than the gap apart, so a block has a bounded number
-    of them and the table stops growing with the volume of incidents. A batch shuffles only the
-    runs of the blocks that it touches.
+    of them and the table stops growing with the volume of incidents. It is divided into ``shards``
+    by block, and a batch reads and rewrites only those of the blocks that it touches.
     """
 
     source = "incidents"
@@ -34,29 +34,30 @@ class BlockFlareups(FeedJob):
         out_dir: str | None = None,
         gap_hours: float = GAP_HOURS,
         min_incidents: int = MIN_INCIDENTS,
+        shards: int = SHARDS,
     ):
         if gap_hours <= 0:
             raise ValueError("the gap must be positive")
-        super().__init__(spark, out_dir, gap_hours=gap_hours)
+        super().__init__(spark, out_dir, gap_hours=gap_hours, shards=shards)
         self.gap = timedelta(hours=gap_hours)
         self.min_incidents = min_incidents
+        self.shards = shards
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return keep_clean(stream).select("block", "occurred_at", "arrest")
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         spans = event_spans(batch, ["block"], "occurred_at", self.gap, arrest_counts())
-        if self.TABLE not in self.store:
-            update.replace(self.TABLE, merge_spans(spans, ["block"], self.gap))
-            return
-        spans, runs = stage(spans), self.store.read(self.TABLE)
-        touched = spans.select("block").distinct()
-        reopened = runs.join(touched, "block", "left_semi").unionByName(spans)
-        merged = merge_spans(reopened, ["block"], self.gap)
-        update.replace(self.TABLE, merged.unionByName(runs.join(touched, "block", "left_anti")))
+        spans = stage(spans.withColumn("shard", F.pmod(F.xxhash64("block"), F.lit(self.shards))))
+        touched = partitions_of(spans, "shard")
+        if self.TABLE in self.store:
+            spans = spans.unionByName(self.store.read(self.TABLE, touched))
+        runs = merge_spans(spans, ["shard", "block"], self.gap).hint("rebalance", "shard")
+        update.replace_partitions(self.TABLE, runs, "shard", touched)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.TABLE).where(F.col("incident_count") >= self.min_incidents)
+        runs = self.store.read(self.TABLE).drop("shard")
+        return runs.where(F.col("incident_count") >= self.min_incidents)
 
 
 def stream_block_flareups(

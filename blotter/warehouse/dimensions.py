@@ -10,7 +10,6 @@ from blotter.operators.joins import fits_in_broadcast, lookup, measured_bytes
 from blotter.operators.numbering import number_rows
 from blotter.operators.timeseries import day_spine
 from blotter.period import CALENDAR, Period
-from blotter.session import together
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.warehouse.schema import CODE_DIM, LOCATION_DIM
 
@@ -66,17 +65,18 @@ class Dimension:
         """Number the members by natural key, so that ids depend only on which members exist."""
         return number_rows(self._members(rows), self.natural_key, self.id_column, FIRST_ID)
 
-    def extend(self, stored: DataFrame, rows: DataFrame, first_seen: str) -> DataFrame:
+    def extend(
+        self, stored: DataFrame, rows: DataFrame, first_seen: str, last_id: int | None = None
+    ) -> DataFrame:
         """The members of complete ``rows``, with their stored id or, if ``is_new``, a new one.
 
-        New ids go on from the largest stored one, in order of the smallest ``first_seen``.
+        New ids go on from ``last_id``, the largest stored one, in order of the smallest
+        ``first_seen``.
         """
-        last_id, row_count = together(
-            rows.sparkSession, lambda: stored.agg(F.max(self.id_column)).first()[0], rows.count
-        )
+        last_id = last_id or stored.agg(F.max(self.id_column)).first()[0]
         known = stored.select(F.col(self.id_column).alias("old_id"), *self.natural_key)
         wanted = rows.select(self.hash(0).alias("wanted"))
-        if fits_in_broadcast(wanted, row_count):
+        if fits_in_broadcast(wanted, rows.count()):
             # A small batch then shuffles only its own members, and not the whole dimension.
             known = known.join(F.broadcast(wanted), self.hash(0) == F.col("wanted"), "left_semi")
         members = self._members(rows, F.min(first_seen).alias("first_seen"))
@@ -134,3 +134,24 @@ class KeyIndex:
 CODES = Dimension(CODE_DIM, "code_id", CODE_COLUMNS)
 LOCATIONS = Dimension(LOCATION_DIM, "location_id", LOCATION_COLUMNS)
 INCIDENT_DIMENSIONS = (CODES, LOCATIONS)
+
+
+def build_incident_dimensions(incidents: DataFrame) -> dict[str, DataFrame]:
+    """``build`` both dimensions from one scan of the incidents, and number them in one sort."""
+    keys = [dimension.natural_key for dimension in INCIDENT_DIMENSIONS]
+    members = incidents.groupingSets(keys, *CODE_COLUMNS, *LOCATION_COLUMNS).agg(
+        (F.grouping(CODE_COLUMNS[0]) == 1).alias("is_location"),
+        F.count("*").alias("count"),
+        F.min("unique_key").alias("first_seen"),
+    )
+    own_hash = F.when(F.col("is_location"), LOCATIONS.hash(0)).otherwise(CODES.hash(0))
+    hashed = members.withColumn("hash_0", own_hash)
+    numbered = number_rows(hashed, ["is_location", "first_seen"], "number", FIRST_ID)
+
+    def table(dimension: Dimension, rows: DataFrame, numbers_before: int) -> DataFrame:
+        own_id = (F.col("number") - numbers_before).alias(dimension.id_column)
+        return rows.select(own_id, *dimension.natural_key, "count", "hash_0")
+
+    codes = table(CODES, numbered.where("NOT is_location"), 0)
+    locations = table(LOCATIONS, numbered.where("is_location"), codes.count())
+    return {CODE_DIM: codes, LOCATION_DIM: locations}

@@ -27,15 +27,22 @@ KEYED_FACT_COLUMNS = ("unique_key", *COLUMNS[INCIDENT_FACT])
 
 
 def key_with_growing_dimensions(update: Update, incidents: DataFrame) -> DataFrame:
-    """Add the offences and locations that the stored dimensions lack, and key clean incidents."""
+    """Add the offences and locations that the stored dimensions lack, and key clean incidents.
+
+    Each dimension's last id is kept in the journal, so that it need not be searched for.
+    """
 
     def grown(dimension: Dimension) -> DataFrame:
+        note = f"last_{dimension.id_column}"
+        last_id = update.notes.get(note)
         if dimension.name in update.store:
-            members = dimension.extend(update.store.read(dimension.name), incidents, "unique_key")
+            stored = update.store.read(dimension.name)
+            members = dimension.extend(stored, incidents, "unique_key", last_id)
             added = members.where("is_new")
         else:
             members = added = dimension.build(incidents)
         update.append(dimension.name, added.select(dimension.columns))
+        update.notes[note] = added.agg(F.max(dimension.id_column)).first()[0] or last_id
         return members
 
     return key_incidents(incidents, grown)

@@ -7,6 +7,7 @@ bring one back. The outcome is therefore the same for any order or batching of t
 
 import logging
 import math
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from blotter.storage.scratch import stage
 log = logging.getLogger(__name__)
 
 VERSION = ("updated_on", "revision_id")
-ROWS_PER_KEY_RANGE = 50_000_000
+ROWS_PER_KEY_RANGE = 2_000_000
 MAX_KEY_RANGES = 10_000
 # Up to this many ranges, a few more files cost less than a shuffle to avoid them.
 FEW_KEY_RANGES = 4
@@ -67,6 +68,29 @@ def counted_month(versions: DataFrame) -> Column:
     return F.when(counts, period_start("occurred_at", "month"))
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """A division of ``unique_key`` into ranges of one ``width``, ``count`` of them at first."""
+
+    low: float
+    width: float
+    count: int = 1
+
+    @classmethod
+    def of(cls, incidents: DataFrame, rows_per_range: int) -> "KeyRanges":
+        key = F.col("unique_key")
+        rows, low, high = incidents.agg(F.count(key), F.min(key), F.max(key)).fillna(0).first()
+        count = min(max(math.ceil(rows / rows_per_range), 1), MAX_KEY_RANGES)
+        return cls(
+            float(low), float(max(math.ceil((high - low + 1) / count), rows_per_range)), count
+        )
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add ``key_range``, one of ``MAX_KEY_RANGES`` numbers."""
+        steps = F.floor((F.col("unique_key") - self.low) / self.width)
+        return rows.withColumn("key_range", F.pmod(steps, F.lit(MAX_KEY_RANGES)))
+
+
 class IncidentTable:
     """The current version of every incident, clean or not.
 
@@ -84,18 +108,14 @@ class IncidentTable:
         return self.NAME in self.store
 
     def create(self, incidents: DataFrame, rows_per_range: int = ROWS_PER_KEY_RANGE) -> None:
-        key = F.col("unique_key")
-        rows, low, high = incidents.agg(F.count(key), F.min(key), F.max(key)).fillna(0).first()
-        ranges = min(max(math.ceil(rows / rows_per_range), 1), MAX_KEY_RANGES)
-        width = max(math.ceil((high - low + 1) / ranges), rows_per_range)
-        layout = {"low": float(low), "width": float(width)}
-        with self.store.update(layout=layout) as update:
-            placed = as_versions(incidents).withColumn("key_range", _key_range(**layout))
-            update.replace(self.NAME, _gathered(placed, ranges), "key_range")
+        ranges = KeyRanges.of(incidents, rows_per_range)
+        with self.store.update(layout=asdict(ranges)) as update:
+            placed = ranges.place(as_versions(incidents))
+            update.replace(self.NAME, _gathered(placed, ranges.count), "key_range")
 
     def merge(self, feed: DataFrame) -> None:
         """Apply inserts, updates and withdrawals. A merge that stops midway changes nothing."""
-        feed = feed.withColumn("key_range", _key_range(**self.store.notes["layout"]))
+        feed = KeyRanges(**self.store.notes["layout"]).place(feed)
         known = self.store.read(self.NAME, _rows_per_range(feed)).select("unique_key", *VERSION)
         with self.store.update() as update:
             changes = stage(superseding(feed, known).drop("previous"))
@@ -111,10 +131,6 @@ class IncidentTable:
         return self.store.read(self.NAME).where(~F.col("withdrawn")).drop("withdrawn", "key_range")
 
 
-def _key_range(low: float, width: float) -> Column:
-    return F.pmod(F.floor((F.col("unique_key") - low) / width), F.lit(MAX_KEY_RANGES))
-
-
 def _rows_per_range(rows: DataFrame) -> dict[int, int]:
     """There are at most ``MAX_KEY_RANGES`` of these."""
     return dict(rows.groupBy("key_range").count().collect())

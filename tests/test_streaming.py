@@ -11,15 +11,20 @@ from pyspark.errors import StreamingQueryException
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.sources.landing import read_source
 from blotter.storage.files import Journal
+from blotter.storage.incremental import Folders
 from blotter.streaming.arrest_rates import DailyArrestRate, RevisedArrestRate
 from blotter.streaming.backfill import backfill
 from blotter.streaming.flareups import BlockFlareups
 from blotter.streaming.incident_fact import IncidentFact, stream_incident_fact
 from blotter.streaming.weather_pairs import WeatherPairs
 from tests.support import (
+    answer,
     assert_matches_sql,
     at,
     incident,
+    item,
+    payload,
+    revision,
     run_sql,
     tuples,
     write_rows,
@@ -68,10 +73,11 @@ def test_shuffled_arrival_with_a_crash_in_the_second_batch(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Journal, "record", crash)
-        kind(spark, out).catch_up(str(inbox), files_per_batch=1)
+        job = kind(spark, out)
+        job.catch_up(job.arrivals(str(inbox), bytes_per_batch=1))
 
     job = kind(spark, out)
-    job.catch_up(str(inbox), files_per_batch=1)
+    job.catch_up(job.arrivals(str(inbox), bytes_per_batch=1))
     assert job.store.notes["batch_id"] == 2
     if kind is IncidentFact:
         assert_is_the_incident_fact(job.result(), awkward_city)
@@ -99,6 +105,7 @@ def test_ids_never_change_once_given(spark, tmp_path, caplog):
     ]
     assert "loaded 0 incidents and dropped 1" in caplog.text
     assert job.store.notes["rows_dropped"] == 1
+    assert job.store.notes["last_location_id"] == 1001
 
 
 def test_a_late_incident_joins_two_runs(spark, tmp_path):
@@ -122,10 +129,11 @@ def published_on(day_of_june: int) -> dict:
     return incident(day_of_june, updated_on=at(f"2019-06-0{day_of_june}"))
 
 
-def backfilled(spark, folder) -> tuple[int, int]:
+def backfilled(spark, folder, **options) -> tuple[int, int]:
     """Backfill the daily counts, and tell how many incidents and batches they have had so far."""
     job = DailyArrestRate(spark, str(folder / "out"))
-    return backfill(job, str(folder)).first().incident_count, job.store.notes["batch_id"] + 1
+    result = backfill(job, str(folder), **options)
+    return result.first().incident_count, job.store.notes["batch_id"] + 1
 
 
 def test_a_single_file_is_backfilled_in_several_batches_and_only_once(spark, tmp_path):
@@ -147,6 +155,67 @@ def test_a_folder_is_followed_even_to_files_with_an_old_date(spark, tmp_path):
     assert backfilled(spark, tmp_path) == (7, 4)
 
 
+def test_a_folder_with_one_file_takes_several_batches_and_may_grow(spark, tmp_path):
+    folder = tmp_path / "incidents.parquet"
+    write_rows(folder / "all rows.parquet", "incidents", list(map(published_on, range(1, 7))))
+    assert backfilled(spark, tmp_path) == (6, 3)
+    write_rows(folder / "later.parquet", "incidents", [published_on(7)])
+    assert backfilled(spark, tmp_path) == (7, 4)
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    folder = tmp_path / "incidents.parquet"
+    for number in range(1, 7):
+        write_rows(folder / f"{number}.parquet", "incidents", [published_on(number)])
+    limit = 2 * max(file.stat().st_size for file in folder.iterdir())
+    incidents, batches = backfilled(spark, tmp_path, batches=1, max_batch_bytes=limit)
+    assert incidents == 6 and batches >= 3
+
+
+def reading_of(station: int, datatype: str) -> dict:
+    return payload(station, answer(item("2019-01-15", datatype, 1)), f"WX{station}")
+
+
+@pytest.mark.parametrize(
+    ("kind", "state", "history", "one_row"),
+    [
+        (
+            BlockFlareups,
+            BlockFlareups.TABLE,
+            [incident(key, block=f"BLOCK {key}") for key in range(40)],
+            incident(50, block="BLOCK 3"),
+        ),
+        (
+            WeatherPairs,
+            WeatherPairs.READINGS,
+            [reading_of(station, "TOBS") for station in range(40)],
+            reading_of(3, "PRCP"),
+        ),
+        (RevisedArrestRate, RevisedArrestRate.LOG, [], revision(1, 3, "2020-01-01", arrest=True)),
+    ],
+)
+def test_a_batch_of_one_row_touches_one_partition_of_the_state(
+    spark, tmp_path, monkeypatch, kind, state, history, one_row
+):
+    job, inbox = kind(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    if kind is RevisedArrestRate:
+        write_rows(tmp_path / "incidents.parquet", "incidents", list(map(incident, range(40))))
+        job.seed(read_source(spark, str(tmp_path), "incidents"), rows_per_range=4)
+    write_rows(inbox / "0.parquet", kind.source, history)
+    job.catch_up(str(inbox))
+    before, read, rows = set(job.store.folders(state).names), set(), Folders.rows
+
+    def watched(folders):
+        read.update(folders.names if folders.table.location.endswith(state) else ())
+        return rows(folders)
+
+    monkeypatch.setattr(Folders, "rows", watched)
+    write_rows(inbox / "1.parquet", kind.source, [one_row])
+    job.catch_up(str(inbox))
+    touched = read | (before ^ set(job.store.folders(state).names))
+    assert len(before) >= 10 and len({name.partition("/")[2] for name in touched}) == 1
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     job, inbox = DailyArrestRate(spark, str(tmp_path / "out")), tmp_path / "inbox"
     inbox.mkdir()
