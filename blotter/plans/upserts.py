@@ -14,7 +14,7 @@ from blotter.functions.dates import clock_time
 from blotter.sources.incidents import keep_clean, read_clean_incidents
 from blotter.sources.landing import read_source
 from blotter.storage.incremental import IncrementalTables
-from blotter.storage.scratch import new_folder
+from blotter.storage.scratch import new_folder, stage_result
 from blotter.warehouse.dimensions import LOCATIONS
 from blotter.warehouse.growing import RevisableFact
 from blotter.warehouse.releases import SeriesTable
@@ -63,17 +63,17 @@ def refresh_changed_fact_months(
     out_dir: str | None = None,
     since: datetime = datetime(2019, 1, 1),
 ) -> DataFrame:
-    """Apply the revisions made ``since`` to the stored fact, reloading only the months they touch.
+    """Apply the revisions that the stored fact lacks, reloading only the months they touch.
 
-    A new fact starts from the incidents and the earlier revisions. The result compares every
-    month before and after this refresh.
+    A new fact starts from the incidents and the revisions made before ``since``. A revision that
+    lands later counts whatever its date. The result compares every month before and after.
     """
     feed = read_source(spark, source_dir, "incident_revisions")
-    is_new = F.col("updated_on") >= clock_time(since)
     fact = RevisableFact(spark, out_dir or new_folder(spark, "revisable-fact"))
     if not fact.exists:
-        fact.create(read_source(spark, source_dir, "incidents"), feed.where(~is_new))
-    return fact.refresh(feed.where(is_new))
+        earlier = feed.where(F.col("updated_on") < clock_time(since))
+        fact.create(read_source(spark, source_dir, "incidents"), earlier)
+    return stage_result(lambda: fact.refresh(feed))
 
 
 def upsert_series_releases(
@@ -82,14 +82,14 @@ def upsert_series_releases(
     out_dir: str | None = None,
     since: date = date(2016, 1, 1),
 ) -> DataFrame:
-    """Keep one current value per labor series and month, merging the releases from ``since`` on.
+    """Keep one current value per labor series and month as revised releases arrive.
 
-    ``first_value`` keeps the earliest release, to show how far a figure has been revised.
+    A new table starts from the releases before ``since``. One that lands later counts whatever its
+    date. ``first_value`` keeps the earliest release, to show how far a figure has been revised.
     """
     series = read_source(spark, source_dir, "labor_series")
-    is_new = F.col("released_on") >= since
     table = SeriesTable(spark, out_dir or new_folder(spark, "series"))
     if not table.exists:
-        table.merge(series.where(~is_new))
-    table.merge(series.where(is_new))
+        table.merge(series.where(F.col("released_on") < since))
+    table.merge(series)
     return table.rows()

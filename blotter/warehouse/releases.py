@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import year_of
 from blotter.sources.labor import usable_releases
-from blotter.storage.incremental import IncrementalTables
+from blotter.storage.incremental import IncrementalTables, partitions_of
+from blotter.storage.scratch import stage
 
 
 class SeriesTable:
     """Keeps each month's latest and earliest release; ties go to the larger value.
 
     Both are plain extremes, so releases may be merged in any order and any number of times. The
-    table is partitioned by the year of the month, and a merge rewrites only the years it concerns.
+    table is partitioned by the year of the month, and a merge rewrites only the years it changes.
     """
 
     NAME = "series_months"
@@ -35,20 +36,27 @@ class SeriesTable:
             F.col("released_on").alias("first_released_on"),
             year_of("month_start").alias("year"),
         )
-        years = []
+        months = months.withColumn("is_stored", F.lit(False))
         if self.exists:
-            # Years have four digits, which bounds this list.
-            years = [year for year, in months.select("year").distinct().collect()]
-            months = months.unionByName(self.store.read(self.NAME, years))
-
-        latest = F.max(F.struct("released_on", "series_value"))
-        earliest = F.min(F.struct("first_released_on", -F.col("first_value"), "first_value"))
+            stored = self.store.read(self.NAME, partitions_of(months, "year"))
+            months = months.unionByName(stored.withColumn("is_stored", F.lit(True)))
+
+        # On a tie the stored row wins, so a month has changed only if a new release beats it.
+        latest = F.max(F.struct("released_on", "series_value", "is_stored"))
+        is_new = (~F.col("is_stored")).alias("is_new")
+        earliest = F.min(
+            F.struct("first_released_on", -F.col("first_value"), "first_value", is_new)
+        )
         merged = months.groupBy("series_id", "month_start", "year").agg(
             *(latest[name].alias(name) for name in ("series_value", "released_on")),
             *(earliest[name].alias(name) for name in ("first_value", "first_released_on")),
+            (~latest["is_stored"] | earliest["is_new"]).alias("has_changed"),
         )
         with self.store.update() as update:
-            update.replace_partitions(self.NAME, merged, "year", years)
+            merged = stage(merged)
+            years = partitions_of(merged.where("has_changed"), "year")
+            changed = merged.where(F.col("year").isin(years)).drop("has_changed")
+            update.replace_partitions(self.NAME, changed, "year", years)
 
     def rows(self) -> DataFrame:
         return self.store.read(self.NAME).drop("year", "first_released_on")

@@ -9,6 +9,7 @@ from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.sources.landing import read_source
 from blotter.storage.files import Journal
 from blotter.warehouse.growing import RevisableFact
+from blotter.warehouse.releases import SeriesTable
 from blotter.warehouse.revisions import IncidentTable
 from blotter.warehouse.schema import CODE_DIM, INCIDENT_FACT, LOCATION_DIM
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     day,
     files_below,
     incident,
+    release,
     revision,
     run_sql,
     tuples,
@@ -127,3 +129,24 @@ def test_the_refreshed_fact_equals_a_full_rebuild(spark, awkward_city, tmp_path)
     assert tuples(related.select(columns)) == tuples(
         run_sql(awkward_city, "winning_versions", counted)
     )
+
+
+def test_a_revision_that_lands_late_counts_whatever_its_date(spark, tmp_path):
+    landed, root = tmp_path / "landed", str(tmp_path / "stored")
+    upserts.refresh_changed_fact_months(spark, write_sources(landed), root)
+    late = write_sources(landed, incident_revisions=[revision(1, 7, "2015-02-01", "2015-01-10")])
+    assert_rows(
+        upserts.refresh_changed_fact_months(spark, late, root),
+        [(day("2019-01-01"), 1, 1, 0, 0, 0), (day("2015-01-01"), 0, 1, 0, 0, 1)],
+    )
+
+
+def test_a_release_that_lands_late_rewrites_only_its_year(spark, tmp_path):
+    landed, root = tmp_path / "landed", str(tmp_path / "stored")
+    releases = [release("2012-01", 9.0, "2017-01-01"), release("2019-01", 4.0)]
+    upserts.upsert_series_releases(spark, write_sources(landed, labor_series=releases), root)
+    late = write_sources(landed, labor_series=[*releases, release("2012-01", 8.0, "2012-02-01")])
+    result = upserts.upsert_series_releases(spark, late, root)
+    assert_rows(result.select("series_value", "first_value"), [(9.0, 8.0), (4.0, 4.0)])
+    superseded = SeriesTable(spark, root).store.superseded_folders(SeriesTable.NAME)
+    assert [name[-9:] for name in superseded if "year=" in name] == ["year=2012"]
