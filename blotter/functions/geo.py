@@ -40,3 +40,7 @@ def grid_cell(coordinate: ColumnOrName, side: float) -> Column:
 
 def squared_length(dx: Column, dy: Column) -> Column:
     return dx * dx + dy * dy
+
+
+def is_finite_point(x: ColumnOrName, y: ColumnOrName) -> Column:
+    return (F.abs(x) < math.inf) & (F.abs(y) < math.inf)

@@ -1,4 +1,4 @@
-"""The two steps that run in numpy, each on one group of bounded size that Spark has formed.
+"""The steps that run in numpy, each on one batch or group of bounded size that Spark has formed.
 
 The module is pickled by value, so executors need numpy and pyarrow but not this package.
 """
@@ -25,6 +25,18 @@ def merge_links(links: pa.Table) -> pa.Table:
     return pa.table([*cells.T, *cells[root].T], names=["x", "y", "to_x", "to_y"])
 
 
+def nearest_centres(x: pa.Array, y: pa.Array, centres: pa.Table) -> pa.Array:
+    """For each point the first of the nearest centres, and the square of the distance to it."""
+    x, y, centre_x, centre_y = (values.to_numpy() for values in (x, y, centres["x"], centres["y"]))
+    least, nearest = np.full(len(x), np.inf), np.zeros(len(x), dtype=int)
+    for index in range(len(centres)):
+        square = (x - centre_x[index]) ** 2 + (y - centre_y[index]) ** 2
+        nearest[square < least] = index
+        np.minimum(least, square, out=least)
+    named = centres["centre"].combine_chunks().take(nearest)
+    return pa.StructArray.from_arrays([least, named], ["square", "centre"])
+
+
 def count_neighbours(sites: pa.Table, radius: float, days: int) -> pa.Table:
     """For the sites that ``asks``, the weight of the recent ``counted`` ones nearby, if any."""
     x, y, day, count, asks, counted = (

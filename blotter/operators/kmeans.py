@@ -1,49 +1,65 @@
 """K-means on weighted plane points, from given starting centres.
 
-MLlib's DataFrame API cannot start from chosen centres. Each iteration here is one scan with a
-map-side sum; only the centres themselves, one row each, come back from the cluster.
+MLlib's DataFrame API cannot start from chosen centres. Here the centres are a table of ``centre``,
+``x`` and ``y`` of any size, and each iteration is a scan of the points with a map-side sum.
 """
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Point = tuple[float, float]
+from blotter.frames import stack
+from blotter.operators.kernels import nearest_centres
+from blotter.storage.scratch import stage
 
+# About so many centres travel to the tasks at once. More of them take further passes.
+CENTRES_PER_PASS = 100_000
 
-def assign_to_centres(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add the index of the ``centre`` nearest to ``x``, ``y`` and the ``distance`` to it.
 
-    Ties go to the earlier centre.
-    """
-    squares = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
-    measured = points.withColumn("_squares", F.expr(f"array({squares})").cast("array<double>"))
-    nearest = F.array_min("_squares")
-    return measured.select(
-        *points.columns,
-        (F.array_position("_squares", nearest) - 1).alias("centre"),
-        F.sqrt(nearest).alias("distance"),
+def assign_to_centres(
+    points: DataFrame, centres: DataFrame, centre_count: int, per_pass: int = CENTRES_PER_PASS
+) -> DataFrame:
+    """Add the ``centre`` nearest to ``x``, ``y`` and the ``distance``; ties go to the lower one."""
+    passes = max(math.ceil(centre_count / per_pass), 1)
+    result = f"struct<square double, centre {centres.schema['centre'].dataType.simpleString()}>"
+    best = points.withColumn("_nearest", F.lit(None).cast(result))
+    for number in range(passes):
+        share = centres.where(F.pmod(F.hash("centre"), F.lit(passes)) == number).toArrow()
+        if len(share):
+            nearest = F.least("_nearest", _nearest_of(share.sort_by("centre"), result))
+            best = (stage(best) if number else best).withColumn("_nearest", nearest)
+    return best.select(
+        *points.columns, "_nearest.centre", F.sqrt("_nearest.square").alias("distance")
     )
 
 
-def move_centres(points: DataFrame, centres: Sequence[Point], iterations: int) -> list[Point]:
+def move_centres(points: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
     """Run Lloyd's iterations on stored or staged ``x``, ``y``, ``weight`` rows.
 
     A centre that attracts no point stays where it is.
     """
-    centres = list(centres)
+    count = centres.count()
+    moved = [F.coalesce(_mean(axis), F.max(f"old_{axis}")).alias(axis) for axis in "xy"]
     for _ in range(iterations):
-        means = weighted_means(assign_to_centres(points, centres), "centre").collect()
-        found = {index: (x, y) for index, x, y in means}
-        moved = [found.get(index, centre) for index, centre in enumerate(centres)]
-        if moved == centres:
-            break
-        centres = moved
+        before = centres.selectExpr("centre", "x AS old_x", "y AS old_y")
+        assigned = assign_to_centres(points, centres, count)
+        centres = stage(stack([assigned, before]).groupBy("centre").agg(*moved))
     return centres
 
 
 def weighted_means(points: DataFrame, key: str) -> DataFrame:
-    return points.groupBy(key).agg(
-        F.expr("sum(x * weight) / sum(weight) AS x"), F.expr("sum(y * weight) / sum(weight) AS y")
-    )
+    """A centre for each value of ``key``, at the mean of its points."""
+    return points.groupBy(F.col(key).alias("centre")).agg(*(_mean(a).alias(a) for a in "xy"))
+
+
+def _nearest_of(centres: pa.Table, result: str) -> Column:
+    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
+        return nearest_centres(x, y, centres)
+
+    return F.arrow_udf(nearest, result)("x", "y")
+
+
+def _mean(axis: str) -> Column:
+    return F.expr(f"sum({axis} * weight) / sum(weight)")

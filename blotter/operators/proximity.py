@@ -2,19 +2,24 @@
 
 Events at one point on one day first become a single weighted site. Sites are then shuffled into
 buckets of time and space, and copied to the neighbouring buckets that they can reach. A bucket
-that turns out crowded is split further, so that every task has a bounded number of sites.
+that turns out crowded is cut into compact patches, so that every task has a bounded number of
+sites. A patch that lies wholly within the radius of another is counted from its daily totals, and
+only patches on the rim are measured site by site.
 """
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import grid_cell
+from blotter.frames import stack
+from blotter.functions.geo import grid_cell, is_finite_point, squared_length
 from blotter.functions.measures import summed
-from blotter.operators.joins import lookup, salted_join
+from blotter.operators.joins import broadcast_if_small, lookup, salted_join
 from blotter.operators.kernels import count_neighbours
+from blotter.operators.numbering import number_rows
 from blotter.storage.scratch import stage
 
 SITES_PER_BUCKET = 40_000
@@ -22,6 +27,8 @@ SITES_PER_BUCKET = 40_000
 CROWDING = 10
 # The bounds of a bucket's side, in radii. Narrower buckets would need too many copies of a site.
 MIN_SIDE, MAX_SIDE = 4, 1024
+# Patches follow a Z-shaped curve through a grid of this many cells per radius and bits per axis.
+CURVE_CELLS, CURVE_BITS = 1024, 22
 
 _SITE = ["x", "y", "day"]
 _BUCKET = ["bucket_x", "bucket_y", "bucket_day"]
@@ -35,15 +42,15 @@ def count_recent_neighbours(
     """For each event at ``x``, ``y`` on the numbered ``day``, count the recent events around it.
 
     ``near_count`` has those within ``radius`` and 1 to ``days`` days earlier, and
-    ``same_point_count`` those of them at the very same point.
+    ``same_point_count`` those of them at the very same point. An event at infinity has none.
     """
     if radius < 0 or days < 1:
         raise ValueError("the radius must not be negative, and days must be at least 1")
     events = stage(events)
-    sites = stage(events.groupBy(*_SITE).count())
+    sites = stage(events.where(is_finite_point("x", "y")).groupBy(*_SITE).count())
     copies = _into_buckets(sites, radius, days, bucket_size)
-    ways = F.ceil(F.count("*") / (CROWDING * bucket_size)).alias("ways")
-    crowded = stage(copies.groupBy(*_BUCKET).agg(ways).where(F.col("ways") > 1))
+    sizes = copies.groupBy(*_BUCKET).agg(F.count("*").alias("sites"))
+    crowded = stage(sizes.where(F.col("sites") > CROWDING * bucket_size))
 
     def counter(bucket: pa.Table) -> pa.Table:
         return count_neighbours(bucket, radius, days)
@@ -51,8 +58,12 @@ def count_recent_neighbours(
     if crowded.isEmpty():
         counts = copies.groupBy(*_BUCKET).applyInArrow(counter, _RESULT)
     else:
-        blocks = _into_blocks(lookup(copies, crowded, _BUCKET, spread_by=_SITE).fillna(1, "ways"))
-        parts = blocks.groupBy(*_BUCKET, "block").applyInArrow(counter, _RESULT)
+        sorted_out = lookup(copies, crowded, _BUCKET, spread_by=_SITE)
+        roomy = sorted_out.where("sites IS NULL").groupBy(*_BUCKET).applyInArrow(counter, _RESULT)
+        patches = _into_patches(
+            sorted_out.where("sites IS NOT NULL"), radius, CROWDING * bucket_size
+        )
+        parts = stack([roomy, *_count_in_patches(patches, radius, days, counter)])
         counts = parts.groupBy(*_SITE).agg(*summed(*_COUNTS))
     answered = salted_join(events, counts, _SITE, [id_column], key_counts=sites)
     return answered.select(id_column, *_COUNTS).fillna(0, _COUNTS)
@@ -90,13 +101,61 @@ def _into_buckets(sites: DataFrame, radius: float, days: int, size: int) -> Data
     return copies
 
 
-def _into_blocks(copies: DataFrame) -> DataFrame:
-    """Deal a bucket into ``ways`` shares, with a block for each share to ask about each share."""
-    asking = "sequence(share * ways, share * ways + ways - 1)"
-    asked = "sequence(share, ways * ways - 1, ways)"
-    return (
-        copies.withColumn("share", F.pmod(F.hash(*_SITE), "ways"))
-        .withColumn("block", F.expr(f"explode(array_union({asking}, {asked}))"))
-        .withColumn("asks", F.expr("asks AND block div ways = share"))
-        .withColumn("counted", F.expr("block % ways = share"))
+def _into_patches(copies: DataFrame, radius: float, size: int) -> DataFrame:
+    """Give the sites of each bucket a ``patch`` of at most ``size`` that lie close together."""
+    cells = {f"cell_{axis}": grid_cell(axis, (radius or 1.0) / CURVE_CELLS) for axis in "xy"}
+    bits = (
+        f"shiftleft(2L * getbit(cell_x, {b}) + getbit(cell_y, {b}), {2 * b})"
+        for b in range(CURVE_BITS)
     )
+    curved = copies.withColumns(cells).withColumn("curve", F.expr(" + ".join(bits))).drop(*cells)
+    numbered = number_rows(curved, [*_BUCKET, "curve", *_SITE], "place", 0)
+    return numbered.select(*_BUCKET, *_SITE, "count", "asks", F.expr(f"place div {size} AS patch"))
+
+
+def _count_in_patches(
+    sites: DataFrame, radius: float, days: int, counter: Callable[[pa.Table], pa.Table]
+) -> list[DataFrame]:
+    """Parts of each site's counts: from patches inside its circle, on the rim, and at its point."""
+    patch = [*_BUCKET, "patch"]
+    pairs = stage(_patch_pairs(sites, radius))
+
+    totals = sites.groupBy(*_BUCKET, F.col("patch").alias("other"), "day").agg(*summed("count"))
+    sure = (
+        totals.join(pairs.where("is_inside"), [*_BUCKET, "other"])
+        .withColumn("day", F.expr(f"explode(sequence(day + 1, day + {days}))"))
+        .groupBy(*patch, "day")
+        .agg(F.sum("count").alias("near_count"))
+    )
+    inside = sites.where("asks").join(broadcast_if_small(stage(sure)), [*patch, "day"])
+
+    # Each pair on the rim is a block, in which the first patch asks and the other is counted.
+    members = F.explode(F.array_distinct(F.array("patch", "other"))).alias("patch")
+    roles = pairs.where("NOT is_inside").select(
+        *_BUCKET, F.col("patch").alias("one"), "other", members
+    )
+    blocks = sites.join(broadcast_if_small(roles), patch).withColumns(
+        {"asks": F.expr("asks AND patch = one"), "counted": F.expr("patch = other")}
+    )
+    needed = blocks.where("asks OR counted")
+    rim = needed.groupBy(*_BUCKET, "one", "other").applyInArrow(counter, _RESULT)
+
+    days_before = Window.partitionBy(*_BUCKET, "x", "y").orderBy("day").rangeBetween(-days, -1)
+    same = sites.withColumn("same_point_count", F.sum("count").over(days_before)).where("asks")
+    near = [part.select(*_SITE, "near_count") for part in (inside, rim)]
+    return [*near, same.select(*_SITE, "same_point_count")]
+
+
+def _patch_pairs(sites: DataFrame, radius: float) -> DataFrame:
+    """For each ``patch``, every ``other`` in reach, and whether all their sites are that close."""
+    extremes = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy")
+    described = (F.struct(*extremes).alias("a"), F.bool_or("asks").alias("asks"))
+    boxes = stage(sites.groupBy(*_BUCKET, "patch").agg(*described))
+    pairs = boxes.where("asks").join(boxes.selectExpr(*_BUCKET, "patch other", "a b"), _BUCKET)
+
+    def within_radius(distance: str) -> Column:
+        return squared_length(*(F.expr(distance.format(axis)) for axis in "xy")) <= radius**2
+
+    nearest = within_radius("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0D)")
+    furthest = within_radius("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
+    return pairs.where(nearest).select(*_BUCKET, "patch", "other", furthest.alias("is_inside"))

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import collect_at_most, literal_frame, side_by_side
+from blotter.frames import side_by_side
 from blotter.functions.dates import day_of
 from blotter.functions.geo import grid_cell
 from blotter.operators.joins import lookup
 from blotter.operators.kmeans import assign_to_centres, move_centres, weighted_means
 from blotter.operators.proximity import count_recent_neighbours
 from blotter.operators.regions import label_regions
-from blotter.sources.incidents import read_points
-from blotter.storage.scratch import stage
-
-# Every task compares its points with all centres, so there has to be a limit to their number.
-MAX_CENTRES = 10_000
+from blotter.sources.incidents import read_points, tally_points
+from blotter.storage.scratch import stage, stage_result
 
 
 def near_repeat_counts(
@@ -23,7 +20,8 @@ def near_repeat_counts(
     """For each incident, the incidents close by in the days before it.
 
     High counts show where one incident tends to follow another. Incidents of the same day do not
-    count. ``same_point_count`` separates repeats at one address from those around it.
+    count. ``same_point_count`` separates repeats at one address from those around it. An
+    incident with an infinite coordinate has no neighbours.
     """
     day = F.unix_date(day_of("occurred_at")).alias("day")
     events = read_points(spark, source_dir).select("unique_key", "x", "y", day)
@@ -36,11 +34,8 @@ def hotspot_regions(spark: SparkSession, source_dir: str, cell_feet: float = 500
     Regions ignore district borders. Each dense cell has a row, with the smallest cell of its region
     as that region's name, and the region's size in cells and incidents.
     """
-    cells = stage(
-        read_points(spark, source_dir)
-        .groupBy(*(grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"))
-        .agg(F.count("*").alias("incident_count"))
-    )
+    cell = [grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"]
+    cells = tally_points(read_points(spark, source_dir), cell, F.count("*").alias("incident_count"))
     mean = cells.agg(F.avg("incident_count")).first()[0]
     labelled = stage(label_regions(cells.where(F.col("incident_count") >= F.lit(mean))))
     region = ["region_x", "region_y"]
@@ -55,19 +50,16 @@ def patrol_centres(spark: SparkSession, source_dir: str, iterations: int = 10) -
 
     A centre starts at the mean of its district's incidents, and keeps that district as its name.
     """
-    incidents = read_points(spark, source_dir)
-    points = stage(incidents.groupBy("district", "x", "y").agg(F.count("*").alias("weight")))
-    starts = sorted(collect_at_most(weighted_means(points, "district"), MAX_CENTRES, "districts"))
-    centres = move_centres(points, [(start.x, start.y) for start in starts], iterations)
+    weight = F.count("*").alias("weight")
 
-    places = [
-        {"centre": index, "start_district": start.district, "centre_x": x, "centre_y": y}
-        for index, (start, (x, y)) in enumerate(zip(starts, centres))
-    ]
-    loads = assign_to_centres(points, centres).groupBy("centre").agg(
-        F.sum("weight").alias("incident_count"),
-        F.expr("sum(distance * weight) / sum(weight) AS mean_distance_feet"),
-    )
-    schema = "centre bigint, start_district double, centre_x double, centre_y double"
-    report = side_by_side([literal_frame(spark, places, schema), loads], ["centre"])
-    return report.fillna(0, "incident_count").drop("centre")
+    def report() -> DataFrame:
+        points = tally_points(read_points(spark, source_dir), ["district", "x", "y"], weight)
+        centres = move_centres(points, stage(weighted_means(points, "district")), iterations)
+        loads = assign_to_centres(points, centres, centres.count()).groupBy("centre").agg(
+            F.sum("weight").alias("incident_count"),
+            F.expr("sum(distance * weight) / sum(weight) AS mean_distance_feet"),
+        )
+        places = centres.selectExpr("centre", "x AS centre_x", "y AS centre_y")
+        return side_by_side([places, loads], ["centre"]).fillna(0, "incident_count")
+
+    return stage_result(report).withColumnRenamed("centre", "start_district")

@@ -1,15 +1,21 @@
 """Reported incidents: which columns and years the warehouse takes, and what "clean" means."""
 
-import math
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import ColumnOrName
 from blotter.functions.dates import half_open
+from blotter.functions.geo import is_finite_point
 from blotter.operators.cleaning import drop_incomplete
 from blotter.period import WAREHOUSE_YEARS, Period
 from blotter.sources.landing import read_source
+from blotter.storage.scratch import stage
+
+log = logging.getLogger(__name__)
 
 CODE_COLUMNS = ("fbi_code", "primary_type")
 LOCATION_COLUMNS = (
@@ -33,6 +39,8 @@ EXTRACTED_COLUMNS = (
     *LOCATION_COLUMNS,
     "occurred_at",
 )
+# Two columns in which few incidents agree unless they are repeats.
+TELLING_COLUMNS = ("occurred_at", "x_coordinate")
 
 
 def occurred_within(incidents: DataFrame, period: Period = WAREHOUSE_YEARS) -> DataFrame:
@@ -62,10 +70,23 @@ def read_clean_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean incidents that have a finite ``x`` and ``y`` on the plane.
+    """The clean incidents that have an ``x`` and ``y`` on the plane.
 
     Those at its origin are left out: it is where an address ends up that could not be found.
     """
     incidents = read_clean_incidents(spark, source_dir)
     points = incidents.withColumnsRenamed({"x_coordinate": "x", "y_coordinate": "y"})
-    return points.where((F.col("x") > 0) & (F.col("y") > 0) & (F.greatest("x", "y") < math.inf))
+    return points.where((F.col("x") > 0) & (F.col("y") > 0))
+
+
+def tally_points(points: DataFrame, keys: Sequence[ColumnOrName], *counts: Column) -> DataFrame:
+    """Aggregate points into a staged table.
+
+    A point at infinity lies in no cell and has no mean. Such points are reported and set aside.
+    """
+    finite = is_finite_point("x", "y")
+    marked = points.withColumns({"_finite": finite, **{a: F.when(finite, F.col(a)) for a in "xy"}})
+    tallies = stage(marked.groupBy("_finite", *keys).agg(F.count("*").alias("_points"), *counts))
+    if infinite := tallies.where("NOT _finite").agg(F.sum("_points")).first()[0]:
+        log.warning("%d incidents have an infinite coordinate and are not on the map", infinite)
+    return tallies.where("_finite").drop("_finite", "_points")
