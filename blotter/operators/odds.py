@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import summed, total
 from blotter.operators.joins import lookup, measured_bytes
+from blotter.session import for_each
 from blotter.storage.scratch import stage
 
 # How many rows' worth of belief in the overall rate each group starts with.
 GROUP_PRIOR = 4.0
 # The ridge penalty on a factor level's shift, which keeps rare levels close to no shift.
 SHIFT_PENALTY = 25.0
-# Rows that agree in every factor may be copies, so together they weigh less than this many rows.
 CELL_EVIDENCE = 500.0
 MAX_LOG_ODDS = 15.0
 
@@ -26,12 +26,23 @@ class OddsModel:
     levels no shift. The model's tables stay on the cluster, since a factor may be free text.
     """
 
-    def __init__(self, rows: DataFrame, outcome: str, group: Sequence[str], factors: Sequence[str]):
-        """Train on ``rows``. ``groups`` then has each group's ``trials``, ``hits`` and ``rate``."""
+    def __init__(
+        self,
+        rows: DataFrame,
+        outcome: str,
+        group: Sequence[str],
+        factors: Sequence[str],
+        cell_evidence: float = CELL_EVIDENCE,
+    ):
+        """Train on ``rows``. ``groups`` then has each group's ``trials``, ``hits`` and ``rate``.
+
+        Rows that agree in every factor may be copies, so together they weigh less than
+        ``cell_evidence`` rows. With infinity, every row counts in full.
+        """
         self._group, self._factors = group, factors
         counts = [F.count("*").alias("trials"), F.count_if(outcome).alias("hits")]
         cells = stage(rows.groupBy(*group, *factors).agg(*counts))
-        cells = cells.withColumn("weight", 1 / (1 + F.col("trials") / CELL_EVIDENCE))
+        cells = cells.withColumn("weight", 1 / (1 + F.col("trials") / cell_evidence))
 
         hits, trials = _exact_sum("weight * hits"), _exact_sum("weight * trials")
         self._overall = cells.agg((hits + 1) / (trials + 2)).first()[0]
@@ -54,15 +65,20 @@ class OddsModel:
         """Add the column ``probability``, which lies strictly between 0 and 1."""
         scored = lookup(rows, self._rates, self._group, [id_column]).fillna(self._overall, "rate")
         scored = scored.withColumn("odds", F.expr("ln(rate / (1 - rate))"))
-        size_of_all = measured_bytes(self._shifts)
-        for factor in self._factors:
-            shifts = self._shifts.where(F.col("factor") == factor).drop("factor")
-            scored = scored.withColumn("level", F.col(factor).cast("string"))
-            scored = lookup(scored, shifts, ["level"], [id_column], table_bytes=size_of_all)
+        sizes = for_each(rows.sparkSession, lambda f: measured_bytes(self._of(f)), self._factors)
+        for factor, size in sizes.items():
+            level = F.col(factor).cast("string")
+            # Should a factor be too large to broadcast, its hot levels are found without the joins.
+            uses = rows.groupBy(level.alias("level")).count()
+            scored = scored.withColumn("level", level)
+            scored = lookup(scored, self._of(factor), ["level"], [id_column], uses, size)
             scored = scored.withColumn("odds", F.expr("odds + nvl(shift, 0)")).drop("shift")
         odds = F.greatest(F.least("odds", F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-odds))).alias(probability))
 
+    def _of(self, factor: str) -> DataFrame:
+        return self._shifts.where(F.col("factor") == factor).drop("factor")
+
 
 def laplace_rate() -> Column:
     """Aggregate ``hits`` and ``trials`` into a rate that is never quite 0 or 1."""

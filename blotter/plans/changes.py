@@ -41,6 +41,10 @@ def explain_incident_changes(
     offence types that grew faster than the city's total. ``unexplained`` is the rest, so the
     contributions add up to the change. They are associations, and no proof of cause.
     ``leading_offence`` is the type whose count in the area moved most.
+
+    Counts vary by chance alone. ``noise_band`` is two standard deviations of the change between two
+    Poisson counts, and ``beyond_noise`` tells whether a contribution exceeds it. So an
+    ``unexplained`` part points to a missing factor only where that is true.
     """
     model = open_model(spark, source_dir, warehouse_dir)
     changes, fitted = together(
@@ -57,6 +61,8 @@ def explain_incident_changes(
         .unpivot(keys, [*factors, "unexplained"], "factor", "contribution")
         .withColumn("pct_of_movement", percentage(size, F.sum(size).over(one_change)))
         .withColumn("position", F.row_number().over(largest_first).cast("long"))
+        .withColumn("noise_band", F.expr("2 * sqrt(prior_count + incident_count)"))
+        .withColumn("beyond_noise", size > F.col("noise_band"))
     )
 
 

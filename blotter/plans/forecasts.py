@@ -11,7 +11,7 @@ from blotter.functions.dates import year_of
 from blotter.functions.geo import grid_cell
 from blotter.functions.measures import arrest_counts, percentage, percentage_arrested, summed
 from blotter.operators.joins import lookup
-from blotter.operators.odds import OddsModel, laplace_rate, log_loss
+from blotter.operators.odds import CELL_EVIDENCE, OddsModel, laplace_rate, log_loss
 from blotter.operators.ranking import top_rows
 from blotter.operators.smoothing import choose_smoother
 from blotter.period import WAREHOUSE_YEARS, Period
@@ -21,8 +21,9 @@ from blotter.sources.incidents import (
     occurred_within,
     read_clean_incidents,
     read_points,
+    tally_points,
 )
-from blotter.storage.scratch import new_folder, stage
+from blotter.storage.scratch import new_folder, stage, stage_result, staging_scope
 from blotter.storage.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,10 @@ log = logging.getLogger(__name__)
 FORECAST_YEAR = WAREHOUSE_YEARS.last.year
 # A district's seasons count as much as the city's once it has this many incidents of its own.
 SEASON_PRIOR = 20_000
-# The model always keeps a little weight against last year's counts.
-MIN_TRUST = 0.001
+# A month is a surge beyond this multiple of its usual count, plus this many standard deviations.
+SURGE_FACTOR, SURGE_DEVIATIONS = 1.5, 4
+# How much larger than in its backtest a departure from last year's counts may be.
+MAX_STRETCH = 2
 ARREST_FACTORS = ("description", "location_description", "domestic", "time_of_day", "era")
 
 
@@ -41,12 +44,13 @@ def forecast_district_months(
     """Each district's monthly incidents for a year, beside the actual and last year's counts.
 
     The yearly total comes from exponential smoothing. It is spread over the months by the
-    district's own seasons, drawn toward the city's where the district has few incidents. The
-    forecast leaves last year's counts for that model only as far as would have paid a year earlier.
+    district's own seasons, drawn toward the city's where the district has few incidents. A
+    one-off surge counts as an ordinary month. Each district leaves last year's counts for that
+    model only as far as its own backtest, one year earlier, supports.
     """
     past = _training_period(year).years
     months = stage(_district_months(read_clean_incidents(spark, source_dir), year))
-    by_month = months.groupBy("month").agg(*summed(*_columns("in", past)))
+    by_month = months.groupBy("month").agg(*summed(*_columns("usual", past)))
     smoother, city = together(
         spark, partial(choose_smoother, months, _columns("total", past)), by_month.collect
     )
@@ -54,17 +58,17 @@ def forecast_district_months(
     def departure(years: range) -> Column:
         """How far a model of these years lies from the counts of the last of them."""
         modelled = smoother.forecast(_columns("total", years)) * _season_share(years, city)
-        return modelled - F.col(f"in_{years[-1]}")
+        return modelled - F.col(f"usual_{years[-1]}")
 
-    trust = 1.0
+    months, trust = months.withColumn("planned", departure(past)), F.lit(1.0)
     if len(past) > 1:
-        needed, proposed = F.expr(f"in_{past[-1]} - in_{past[-2]}"), departure(past[:-1])
-        best = months.agg(F.try_divide(F.sum(needed * proposed), F.sum(proposed**2))).first()[0]
-        trust = min(max(round(best or 0, 3), MIN_TRUST), 1.0)
+        needed = F.expr(f"usual_{past[-1]} - usual_{past[-2]}")
+        months = months.withColumns({"needed": needed, "tested": departure(past[:-1])})
+        trust = _trust()
     forecasts = months.select(
         "district",
         F.expr(f"make_date({year}, month, 1) AS month_start"),
-        (F.col(f"in_{year - 1}") + trust * departure(past)).alias("predicted_count"),
+        (F.col(f"usual_{year - 1}") + trust * F.col("planned")).alias("predicted_count"),
         F.col(f"in_{year}").alias("actual_count"),
         F.col(f"in_{year - 1}").alias("baseline_count"),
     )
@@ -83,11 +87,10 @@ def forecast_hot_cells(
     """Forecast every map cell's incidents for a year, and select the busiest cells for patrols."""
     years = [*_training_period(year).years, year]
     history, cell = _columns("in", years[:-1]), ["cell_x", "cell_y"]
-    cells = stage(
-        read_points(spark, source_dir)
-        .withColumn("year", year_of("occurred_at"))
-        .groupBy(*(grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"))
-        .agg(*(F.expr(f"count_if(year = {counted}) AS in_{counted}") for counted in years))
+    cells = tally_points(
+        read_points(spark, source_dir).withColumn("year", year_of("occurred_at")),
+        [grid_cell(axis, cell_feet).alias(f"cell_{axis}") for axis in "xy"],
+        *(F.expr(f"count_if(year = {counted}) AS in_{counted}") for counted in years),
     )
     smoother = choose_smoother(cells, history)
     scored = cells.where(sum(map(F.col, history)) > 0).select(
@@ -110,15 +113,24 @@ def forecast_hot_cells(
 
 
 def expected_arrest_rate(
-    spark: SparkSession, source_dir: str, year: int = FORECAST_YEAR, out_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    year: int = FORECAST_YEAR,
+    out_dir: str | None = None,
+    cell_evidence: float = CELL_EVIDENCE,
 ) -> DataFrame:
     """Each incident's chance of an arrest, given its offence, kind of place and time.
 
     The district is no input, so comparing a district's arrests with the sum of these chances
     allows for its mix of incidents. The scores and that comparison are stored in ``out_dir``.
+
+    The model learns from all earlier incidents. Those that agree in every input may be copies of
+    one record, so together they weigh less than ``cell_evidence`` incidents; ``inf`` lifts that.
     """
     folder = TableFolder(spark, out_dir or new_folder(spark, "arrest-model"))
-    scores = folder.overwrite("arrest_probabilities", _score_arrests(spark, source_dir, year))
+    with staging_scope():
+        scored = _score_arrests(spark, source_dir, year, cell_evidence)
+        scores = folder.overwrite("arrest_probabilities", scored)
     losses = scores.agg(
         log_loss("arrest", "arrest_probability"), log_loss("arrest", "baseline_probability")
     )
@@ -130,13 +142,18 @@ def expected_arrest_rate(
 
 
 def district_arrest_comparison(
-    spark: SparkSession, source_dir: str, year: int = FORECAST_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    year: int = FORECAST_YEAR,
+    cell_evidence: float = CELL_EVIDENCE,
 ) -> DataFrame:
     """Each district's arrest percentage beside the one expected from its mix of incidents.
 
-    ``z_score`` measures the gap in standard deviations, to tell a real one from chance.
+    ``z_score`` measures the gap in standard deviations, to tell a real one from chance. The model
+    and its ``cell_evidence`` are those of ``expected_arrest_rate``.
     """
-    return _compare_districts(_score_arrests(spark, source_dir, year))
+    score = partial(_score_arrests, spark, source_dir, year, cell_evidence)
+    return stage_result(lambda: _compare_districts(score()))
 
 
 def _training_period(year: int) -> Period:
@@ -150,25 +167,54 @@ def _columns(kind: str, years: Iterable[int]) -> list[str]:
 
 
 def _district_months(incidents: DataFrame, year: int) -> DataFrame:
-    """Twelve rows per district seen before ``year``, with each year's count and total."""
+    """Twelve rows per district seen before ``year``, with three columns per past year.
+
+    ``in`` is the month's count. ``usual`` is the same but for a surge: a count far above both that
+    month of other years and the other months of its year. ``total`` is the year's sum of ``usual``.
+    """
     past = _training_period(year).years
     years = [*past, year]
     when = [year_of("occurred_at").alias("year"), F.month("occurred_at").alias("seen_in")]
     district = Window.partitionBy("district")
+    across_years = F.sort_array(F.array(*_columns("in", past)))[len(past) // 2]
+
+    def usual(count: str) -> Column:
+        typical = F.greatest(across_years, F.ceil(F.median(count).over(district)))
+        is_surge = F.col(count) > SURGE_FACTOR * typical + SURGE_DEVIATIONS * F.sqrt(typical + 1)
+        return F.when(is_surge, typical).otherwise(F.col(count))
+
     return (
         incidents.groupBy("district", *when)
         .count()
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
         .groupBy("district", "month")
         .agg(*(F.expr(f"sum(count * int(year = {y} AND seen_in = month)) in_{y}") for y in years))
-        .withColumns({f"total_{y}": F.sum(f"in_{y}").over(district) for y in past})
-        .where(F.expr(" + ".join(_columns("total", past))) > 0)
+        .withColumn("seen", F.sum(F.expr(" + ".join(_columns("in", past)))).over(district))
+        .withColumns({f"usual_{y}": usual(f"in_{y}") for y in past})
+        .withColumns({f"total_{y}": F.sum(f"usual_{y}").over(district) for y in past})
+        .where("seen > 0")
     )
 
 
+def _trust() -> Column:
+    """The share of its ``planned`` departure that a district makes, from 0 to 1.
+
+    A year earlier, the model ``tested`` one departure where another was ``needed``. The share that
+    would have been best then is averaged with full trust, as twelve months are little evidence.
+    """
+
+    def summed_over_district(product: str) -> Column:
+        return F.round(F.sum(F.expr(product)).over(Window.partitionBy("district")), 6)
+
+    tested, planned = (summed_over_district(f"{name} * {name}") for name in ("tested", "planned"))
+    best = F.coalesce(F.try_divide(summed_over_district("needed * tested"), tested), F.lit(1.0))
+    supported = MAX_STRETCH * F.sqrt(F.try_divide(tested + 12, planned))
+    return F.greatest(F.least((best + 1) / 2, supported, F.lit(1.0)), F.lit(0.0))
+
+
 def _season_share(years: range, city: list[Row]) -> Column:
     """The share of a district's year that falls in a row's month, from the city's twelve rows."""
-    counts = _columns("in", years)
+    counts = _columns("usual", years)
     in_city = [1 + sum(month[name] for name in counts) for month in sorted(city)]
     prior = F.lit([SEASON_PRIOR * count / sum(in_city) for count in in_city]).cast("array<double>")
     own, total = (F.expr(" + ".join(names)) for names in (counts, _columns("total", years)))
@@ -179,7 +225,9 @@ def _error_of(forecast: str) -> Column:
     return F.sqrt(F.avg((F.col(forecast) - F.col("actual_count")) ** 2))
 
 
-def _score_arrests(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
+def _score_arrests(
+    spark: SparkSession, source_dir: str, year: int, cell_evidence: float
+) -> DataFrame:
     # The forecast year shares its era with the last training year, and so inherits its drift.
     incidents = read_clean_incidents(spark, source_dir).withColumns(
         {
@@ -188,7 +236,7 @@ def _score_arrests(spark: SparkSession, source_dir: str, year: int) -> DataFrame
         }
     )
     training = occurred_within(incidents, _training_period(year))
-    model = OddsModel(training, "arrest", CODE_COLUMNS, ARREST_FACTORS)
+    model = OddsModel(training, "arrest", CODE_COLUMNS, ARREST_FACTORS, cell_evidence)
     by_type = model.groups.groupBy("primary_type").agg(laplace_rate().alias("baseline_probability"))
     recent = occurred_within(incidents, Period.of_years(year, year))
     scored = model.score(recent, "unique_key", "arrest_probability")

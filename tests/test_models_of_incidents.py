@@ -1,8 +1,10 @@
 """Clustering, regression and forecasts, against brute force or a held-out year."""
 
 import logging
+import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -80,6 +82,25 @@ def test_patrol_centres(spark, city):
     )
 
 
+def test_any_number_of_districts_get_a_centre(spark, tmp_path):
+    rows = [incident(n, district=float(n), x_coordinate=1.0 + n) for n in range(10_001)]
+    centres = patrols.patrol_centres(spark, write_sources(tmp_path, incidents=rows), iterations=1)
+    assert_rows(centres, [(float(n), 1.0 + n, 1900000.0, 1, 0.0) for n in range(10_001)])
+
+
+def test_an_infinite_coordinate_keeps_its_row_or_is_reported(spark, tmp_path, caplog):
+    rows = [incident(key, f"2018-01-0{key}") for key in (1, 2)]
+    rows += [incident(key, f"2018-01-0{key}", x_coordinate=math.inf) for key in (3, 4)]
+    sources = write_sources(tmp_path, incidents=rows)
+    assert_rows(
+        patrols.near_repeat_counts(spark, sources), [(1, 0, 0), (2, 1, 1), (3, 0, 0), (4, 0, 0)]
+    )
+    for job in (patrols.hotspot_regions, patrols.patrol_centres, forecasts.forecast_hot_cells):
+        caplog.clear()
+        assert job(spark, sources).count() == 1
+        assert "2 incidents have an infinite coordinate" in caplog.text
+
+
 def test_daily_count_regression(spark, city):
     days, terms = known_days(city).dropna(), ["intercept", *PREDICTORS]
     expected = []
@@ -135,6 +156,9 @@ def test_a_planted_cause_gets_the_credit(spark, tmp_path):
     assert all(
         row.change > 300 and row.contribution == pytest.approx(row.change) for row in leading
     )
+    assert (
+        tuples(result.where("year = 2019 AND beyond_noise").select("factor")) == [("weather",)] * 2
+    )
 
 
 def forecast_errors(result: pd.DataFrame) -> list[float]:
@@ -156,14 +180,27 @@ def test_district_forecasts_beat_last_years_counts(spark, generated_city, caplog
     assert "RMSE" in caplog.text
 
 
-def test_a_past_surge_does_not_spoil_the_district_forecasts(spark, small_city, tmp_path):
+@pytest.mark.parametrize("when", ["2016-05-01", "2018-05-01"])
+def test_a_past_surge_does_not_spoil_the_district_forecasts(spark, small_city, tmp_path, when):
     rows = pq.read_table(f"{small_city}/incidents.parquet").to_pylist()
-    surge = [incident(-key, "2016-05-01") for key in range(1, 10_000)]
-    result = forecasts.forecast_district_months(
-        spark, write_sources(tmp_path, incidents=rows + surge)
+    surge = [incident(-key, when) for key in range(1, 10_000)]
+    calm, result = (
+        forecasts.forecast_district_months(spark, sources).sort(
+            "district", "month_start"
+        ).toPandas()
+        for sources in (small_city, write_sources(tmp_path, incidents=rows + surge))
     )
-    model, baseline = forecast_errors(result.toPandas())
-    assert model < 1.05 * baseline
+    model, baseline = forecast_errors(result)
+    assert model < 0.9 * baseline
+    assert ((result.predicted_count - result.baseline_count).abs() > 0.5).mean() > 0.7
+    assert (result.predicted_count - calm.predicted_count)[calm.district != 1].abs().max() < 0.5
+
+
+def test_a_district_that_opened_last_year_keeps_its_level(spark, small_city, tmp_path):
+    rows = pq.read_table(f"{small_city}/incidents.parquet").to_pylist()
+    rows += [incident(-key, f"2018-{key % 12 + 1:02d}-01", district=99.0) for key in range(1, 1201)]
+    result = forecasts.forecast_district_months(spark, write_sources(tmp_path, incidents=rows))
+    assert result.where("district = 99").toPandas().predicted_count.between(90, 110).all()
 
 
 def test_hot_cells_catch_as_much_as_last_years(spark, generated_city):
@@ -220,6 +257,13 @@ def test_arrest_chances_beat_the_rate_of_the_offence_type(spark, generated_city,
     assert_rows(forecasts.district_arrest_comparison(spark, generated_city), tuples(stored))
 
 
+def test_stored_arrest_chances_leave_no_staged_table_behind(spark, tiny_city, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/staged-*"))
+    assert forecasts.expected_arrest_rate(spark, tiny_city, out_dir=str(tmp_path)).count()
+    assert set(shared.glob("*/staged-*")) == before
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
