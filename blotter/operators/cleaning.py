@@ -39,30 +39,35 @@ def possible_repeats(
 
     Counting hashes shuffles eight bytes a row, and leaves few whole rows to be compared exactly.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
-    shared = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    matched = lookup(hashed, stage(shared), ["_hash"], spread_by)
-    return matched.where(F.isnotnull("_rows")).drop("_hash", "_rows")
+    return _mark_suspects(rows, columns, spread_by).where("_is_suspect").drop("_is_suspect")
 
 
-def cleaning_report(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row that says what ``drop_incomplete`` does to a table, from a single pass over it.
+def cleaning_report(
+    rows: DataFrame, keys: Sequence[str] | None = None, screen_by: Sequence[str] | None = None
+) -> DataFrame:
+    """One row that says what ``drop_incomplete`` does to a table.
 
     ``null_cells`` counts cells, so one dropped row may add several. ``surplus_duplicates`` counts
     the kept rows beyond the first of each key; the key is the whole row unless ``keys`` is given.
+
+    Whole rows are shuffled only if they share a hash with another. That takes a first pass, which
+    is narrow if ``screen_by`` names a few columns that tell most rows apart. Counts are exact.
     """
+    cells = nan_as_null(rows)
+    key = F.struct(*map(quoted, keys or rows.columns))
+    if not keys:
+        # Exact copies have nothing to tell them apart but the part of the input that they are in.
+        placed = cells.withColumn("_part", F.spark_partition_id())
+        cells = _mark_suspects(placed, screen_by or rows.columns, ["_part"])
+        key = F.when(F.col("_is_suspect"), key)
     missing = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
-    kinds = (
-        nan_as_null(rows)
-        .groupBy(*map(quoted, keys or rows.columns), F.expr(missing).alias("_missing"))
-        .agg(F.count("*").alias("_rows"))
-    )
-    copies, complete = F.col("_rows"), F.col("_missing") == 0
+    kinds = cells.groupBy(key.alias("_key"), F.expr(missing).alias("_missing")).count()
+    copies, complete = F.col("count"), F.col("_missing") == 0
     return kinds.agg(
         total(copies).alias("rows_in"),
         total(copies * F.col("_missing")).alias("null_cells"),
         total(F.when(~complete, copies)).alias("rows_dropped"),
-        total(F.when(complete, copies - 1)).alias("surplus_duplicates"),
+        total(F.when(complete & F.isnotnull("_key"), copies - 1)).alias("surplus_duplicates"),
         total(F.when(complete, copies)).alias("rows_out"),
     )
 
@@ -71,3 +76,10 @@ def missing_pattern(columns: Sequence[str]) -> Column:
     """The names of those ``columns`` that are null in a row, joined by commas, or ``none``."""
     names = F.concat_ws(",", *(F.when(F.isnull(quoted(name)), name) for name in columns))
     return F.coalesce(F.nullif(names, F.lit("")), F.lit("none"))
+
+
+def _mark_suspects(rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
+    shared = stage(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    marks = shared.select("_hash", F.lit(True).alias("_is_suspect"))
+    return lookup(hashed, marks, ["_hash"], spread_by, key_counts=shared).drop("_hash")

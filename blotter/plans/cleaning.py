@@ -15,8 +15,8 @@ from blotter.operators.cleaning import (
     possible_repeats,
 )
 from blotter.sources.extracts import EXTRACTS, Extracts
-from blotter.sources.incidents import EXTRACTED_COLUMNS, read_clean_incidents
-from blotter.storage.scratch import stage
+from blotter.sources.incidents import EXTRACTED_COLUMNS, TELLING_COLUMNS, read_clean_incidents
+from blotter.storage.scratch import stage, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,9 @@ def clean_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     Repeated rows are counted in the log but kept, since they may be separate incidents.
     """
     extract = Extracts(spark, source_dir)["incidents"]
-    log.info("cleaned the incidents: %s", cleaning_report(extract).first().asDict())
+    with staging_scope():
+        report = cleaning_report(extract, screen_by=TELLING_COLUMNS).first()
+    log.info("cleaned the incidents: %s", report.asDict())
     return drop_incomplete(extract)
 
 

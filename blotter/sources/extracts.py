@@ -14,7 +14,7 @@ from blotter.operators.cleaning import cleaning_report, drop_incomplete
 from blotter.operators.profiling import profile_tables
 from blotter.session import for_each
 from blotter.sources.graduation import CITY_SHEET, graduation_extract
-from blotter.sources.incidents import incident_extract, keep_clean
+from blotter.sources.incidents import TELLING_COLUMNS, incident_extract, keep_clean
 from blotter.sources.labor import CITY_SERIES, unemployment_extract
 from blotter.sources.landing import read_source, source_path
 from blotter.sources.weather import CITY_STATION, read_payloads, weather_extract
@@ -35,11 +35,12 @@ INDICATORS = tuple(TIME_KEYS)
 
 @dataclass(frozen=True)
 class City:
-    """Which of the landed stations, series and sheets are the city's own."""
+    """Which of the landed stations, series and sheets are the city's own, and its rain's unit."""
 
     station_id: str = CITY_STATION
     series_id: str = CITY_SERIES
     sheet_id: str = CITY_SHEET
+    prcp_unit: str = "mm"
 
 
 class Extracts:
@@ -96,7 +97,7 @@ class Extracts:
         """What cleaning drops from each extract, and how many repeats it leaves."""
 
         def report(name: str) -> DataFrame:
-            return cleaning_report(self[name], TIME_KEYS.get(name))
+            return cleaning_report(self[name], TIME_KEYS.get(name), screen_by=TELLING_COLUMNS)
 
         return stack_labelled(for_each(self.spark, report, names), "source_name")
 
@@ -122,7 +123,8 @@ class Extracts:
         if name == "incidents":
             return incident_extract(self._incidents)
         if name == "weather":
-            return weather_extract(read_payloads(self.spark, self.source_dir, self.city.station_id))
+            payloads = read_payloads(self.spark, self.source_dir, self.city.station_id)
+            return weather_extract(payloads, prcp_unit=self.city.prcp_unit)
         landed = read_source(self.spark, self.source_dir, LANDED_TABLES[name])
         if name == "graduation":
             return graduation_extract(landed, self.city.sheet_id)

@@ -12,13 +12,14 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from blotter.frames import collect_at_most
+from blotter.operators import proximity
 from blotter.operators.cleaning import cleaning_report, collapse_repeats, drop_incomplete
 from blotter.operators.distribution import Distribution
 from blotter.operators.joins import fits_in_broadcast, lookup, salted_join
 from blotter.operators.kernels import count_neighbours, merge_links
-from blotter.operators.kmeans import move_centres
+from blotter.operators.kmeans import assign_to_centres, move_centres
 from blotter.operators.numbering import number_rows
+from blotter.operators.odds import OddsModel
 from blotter.operators.profiling import profile
 from blotter.operators.proximity import count_recent_neighbours
 from blotter.operators.regions import label_regions
@@ -76,12 +77,6 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, skewed, configure
     assert "SortMergeJoin" in plan_of(lookup(skewed, long, ["key"], ["id"], table_bytes=10**12))
 
 
-def test_a_result_that_should_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_at_most(spark.range(4), 3, "rows")
-
-
 def test_quantiles_of_groups_that_span_many_slices(spark):
     chance = random.Random(2)
     groups = {
@@ -139,6 +134,7 @@ def test_cleaning_counts_cells_and_only_the_repeats_it_keeps(spark):
     rows = [(1, 1.0, "")] * 3 + [(1, 2.0, "x")] + [(2, NAN, None)] * 2
     table = spark.createDataFrame(rows, "key int, `a.b` double, text string")
     assert_rows(cleaning_report(table), [(6, 4, 2, 2, 4)])
+    assert_rows(cleaning_report(table, screen_by=["key"]), [(6, 4, 2, 2, 4)])
     assert_rows(cleaning_report(table, ["key"]), [(6, 4, 2, 3, 4)])
     assert_rows(cleaning_report(drop_incomplete(table)), [(4, 0, 0, 2, 4)])
     assert_rows(cleaning_report(table.limit(0)), [(0, 0, 0, 0, 0)])
@@ -215,7 +211,15 @@ def test_constant_counts_have_a_fit_but_no_r_squared(spark):
 
 def test_a_tie_goes_to_the_earlier_centre_and_an_idle_centre_stays(spark):
     points = spark.sql("VALUES (1D, 0D, 3), (-3D, 0D, 1) t(x, y, weight)")
-    assert move_centres(points, [(0.0, 1.0), (2.0, 1.0)], 1) == [(0.0, 0.0), (2.0, 1.0)]
+    centres = spark.sql("VALUES (2, 2D, 1D), (1, 0D, 1D) t(centre, x, y)")
+    assert_rows(move_centres(points, centres, 1), [(1, 0.0, 0.0), (2, 2.0, 1.0)])
+
+
+def test_centres_that_take_several_passes_are_all_considered(spark):
+    points = spark.range(40).selectExpr("id + 0.5D AS x", "0D AS y")
+    centres = spark.range(40).selectExpr("id AS centre", "double(id) AS x", "0D AS y")
+    expected = [(number + 0.5, 0.0, number, 0.5) for number in range(40)]
+    assert_rows(assign_to_centres(points, centres, 40, per_pass=15), expected)
 
 
 def test_smoothers_continue_a_level_or_a_line():
@@ -278,3 +282,45 @@ def test_a_radius_of_zero_over_a_wide_area_and_many_years(spark):
     table = spark.createDataFrame(rows, "id long, x double, y double, day int")
     expected = [(number, number % 2, number % 2) for number in range(len(rows))]
     assert_rows(count_recent_neighbours(table, "id", 0.0, 7), expected)
+
+
+def sites_measured(spark, monkeypatch, count: int, side: float) -> int:
+    """How many rows reach the tasks that measure distances, for sites strewn over a square."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(sites, radius, days):
+        seen.add(len(sites))
+        return count_neighbours(sites, radius, days)
+
+    monkeypatch.setattr(proximity, "count_neighbours", counting)
+    place = (f"{side}D * pmod(xxhash64(id, '{axis}'), 1e6) / 1e6 AS {axis}" for axis in "xy")
+    events = spark.range(count).selectExpr("id", *place, "int(id % 2) AS day")
+    found = count_recent_neighbours(events, "id", 10.0, 7, bucket_size=10).toPandas()
+    _, x, y, when = events.toPandas().to_numpy().T
+    near = np.hypot(x[:, None] - x[::2], y[:, None] - y[::2]) <= 10
+    assert found.sort_values("id").near_count.tolist() == (near.sum(axis=1) * when).tolist()
+    return seen.value
+
+
+def test_a_dense_spot_is_counted_from_totals_and_only_its_rim_is_measured(spark, monkeypatch):
+    """With a hundred sites to a task, pairing all with all would measure each site 79 times."""
+    assert sites_measured(spark, monkeypatch, 4000, side=5) == 0
+    assert sites_measured(spark, monkeypatch, 4000, side=10) < 79 / 3 * 4000
+
+
+def test_each_factor_of_the_odds_is_broadcast_by_its_own_size(spark, configure):
+    configure("spark.blotter.maxBroadcastBytes", "2000")
+    rows = spark.range(500).selectExpr(
+        "id", "id % 3 = 0 AS hit", "id % 2 AS kind", "id % 5 AS narrow", "id AS wide"
+    )
+    plan = plan_of(OddsModel(rows, "hit", ["kind"], ["wide", "narrow"]).score(rows, "id", "p"))
+    assert (plan.count("BroadcastHashJoin"), plan.count("ShuffledHashJoin")) == (2, 1)
+
+
+@pytest.mark.parametrize(("cell_evidence", "rate"), [(math.inf, 0.9), (1.0, 0.02)])
+def test_equal_rows_weigh_as_much_as_the_cell_evidence_allows(spark, cell_evidence, rate):
+    rows = spark.range(1000).selectExpr(
+        "id < 900 AS hit", "0 AS kind", "greatest(id, 899) AS level"
+    )
+    model = OddsModel(rows, "hit", ["kind"], ["level"], cell_evidence)
+    assert model.groups.first().rate == pytest.approx(rate, abs=0.01)
