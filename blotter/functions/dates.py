@@ -48,6 +48,11 @@ def year_of_key(date_id: ColumnOrName) -> Column:
     return F.substring(date_id, 1, 4).cast("long")
 
 
+def month_of_key(date_id: ColumnOrName) -> Column:
+    """Year and month as one number, such as 201901."""
+    return F.substring(date_id, 1, 6).cast("int")
+
+
 def sunday_week(day: ColumnOrName) -> Column:
     """The week of the year, starting on Sunday; days before the first Sunday are week 0."""
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)

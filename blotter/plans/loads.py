@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import literal_frame
+from blotter.frames import literal_frame, require_rows
 from blotter.functions.columns import nan_as_null
 from blotter.session import together
 from blotter.sources.extracts import City, Extracts
@@ -40,13 +40,20 @@ def build_warehouse(
     station_id: str = CITY_STATION,
     series_id: str = CITY_SERIES,
     sheet_id: str = CITY_SHEET,
+    prcp_unit: str = "mm",
+    database: str | None = None,
 ) -> DataFrame:
     """Extract, profile and clean the four sources, and replace the seven warehouse tables.
 
-    The result describes what was stored. Running it again completes a build that stopped.
+    The result describes what was stored. Running it again completes a build that stopped. The
+    warehouse remembers its station, series, sheet and unit for later loads of single tables. With a
+    ``database``, the tables are also entered in the session's catalog.
     """
     warehouse = warehouse_at(spark, warehouse_dir)
-    run_build(Extracts(spark, source_dir, City(station_id, series_id, sheet_id)), warehouse)
+    city = City(station_id, series_id, sheet_id, prcp_unit)
+    run_build(Extracts(spark, source_dir, city), warehouse)
+    if database:
+        warehouse.register(database)
     return inspection.summarise(warehouse.tables())
 
 
@@ -89,7 +96,7 @@ def load_crime_code_dim(
 
     A member is a pair of code and type, so one code under two types gives two rows.
     """
-    return _load(Extracts(spark, source_dir), warehouse_dir, schema.CODE_DIM)
+    return _load_dimension(source_dir, warehouse_at(spark, warehouse_dir), schema.CODE_DIM)
 
 
 def load_location_dim(
@@ -99,7 +106,7 @@ def load_location_dim(
 
     A member is an exact combination of all ten location columns of a clean incident.
     """
-    return _load(Extracts(spark, source_dir), warehouse_dir, schema.LOCATION_DIM)
+    return _load_dimension(source_dir, warehouse_at(spark, warehouse_dir), schema.LOCATION_DIM)
 
 
 def load_crime_incident_fact(
@@ -109,10 +116,10 @@ def load_crime_incident_fact(
 
     It has one row per clean incident, with keys in place of day, offence and location.
     """
-    extracts, warehouse = Extracts(spark, source_dir), warehouse_at(spark, warehouse_dir)
+    warehouse = warehouse_at(spark, warehouse_dir)
+    extracts = Extracts(spark, source_dir, warehouse.city)
     dimensions = outdated_tables(extracts, warehouse, schema.CODE_DIM, schema.LOCATION_DIM)
-    load_tables(extracts, warehouse, *dimensions, schema.INCIDENT_FACT)
-    return warehouse.table(schema.INCIDENT_FACT)
+    return _load(extracts, warehouse, *dimensions, schema.INCIDENT_FACT)
 
 
 def load_unemployment_fact(
@@ -123,7 +130,7 @@ def load_unemployment_fact(
     At daily grain it can share the calendar with the incidents. Nothing is interpolated, and a
     month that was released twice has two rows a day.
     """
-    return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.UNEMPLOYMENT_FACT)
+    return _load_indicator(source_dir, warehouse_at(spark, warehouse_dir), schema.UNEMPLOYMENT_FACT)
 
 
 def load_graduation_rate_fact(
@@ -133,7 +140,7 @@ def load_graduation_rate_fact(
 
     At daily grain it can share the calendar with the incidents. A year without a rate has no rows.
     """
-    return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.GRADUATION_FACT)
+    return _load_indicator(source_dir, warehouse_at(spark, warehouse_dir), schema.GRADUATION_FACT)
 
 
 def load_weather_fact(
@@ -143,20 +150,30 @@ def load_weather_fact(
 
     Days that lack a reading are not filled, and repeated days are reported but kept.
     """
-    return _load_indicator(Extracts(spark, source_dir), warehouse_dir, schema.WEATHER_FACT)
+    return _load_indicator(source_dir, warehouse_at(spark, warehouse_dir), schema.WEATHER_FACT)
+
+
+def _load(extracts: Extracts, warehouse: Warehouse, *tables: str) -> DataFrame:
+    """Replace tables of one extract and give the last. An empty one replaces nothing."""
+    source = schema.BUILT_FROM[tables[-1]]
+    extracts.stamp(source)
+    if warehouse.loaded.keys() & tables:
+        require_rows(extracts[source], source)
+    load_tables(extracts, warehouse, *tables)
+    return warehouse.table(tables[-1])
 
 
-def _load(extracts: Extracts, warehouse_dir: str | None, table: str) -> DataFrame:
-    warehouse = warehouse_at(extracts.spark, warehouse_dir)
-    load_tables(extracts, warehouse, table)
-    return warehouse.table(table)
+def _load_dimension(source_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
+    return _load(Extracts(warehouse.spark, source_dir, warehouse.city), warehouse, table)
 
 
-def _load_indicator(extracts: Extracts, warehouse_dir: str | None, table: str) -> DataFrame:
+def _load_indicator(source_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
     source = schema.BUILT_FROM[table]
     with staging_scope():
+        extracts = Extracts(warehouse.spark, source_dir, warehouse.city)
+        extracts.stamp(source)
         extracts = extracts.staged(source)
-        load = partial(_load, extracts, warehouse_dir, table)
+        load = partial(_load, extracts, warehouse, table)
         stored, report = together(extracts.spark, load, extracts.cleaning_report(source).first)
     log.info("cleaning: %s", report.asDict())
     return stored

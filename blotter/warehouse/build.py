@@ -11,7 +11,9 @@ from blotter.period import CALENDAR
 from blotter.session import for_each, together
 from blotter.sources.extracts import EXTRACTS, INDICATORS, Extracts
 from blotter.storage.scratch import new_folder, staging_scope
-from blotter.warehouse.dimensions import CODES, LOCATIONS, Dimension, calendar
+from blotter.warehouse.dimensions import (
+    CODES, LOCATIONS, Dimension, build_incident_dimensions, calendar
+)
 from blotter.warehouse.facts import indicator_fact, key_incidents
 from blotter.warehouse.schema import (
     BUILT_FROM,
@@ -57,7 +59,7 @@ def run_build(
                 lambda: _logged("profile", extracts.profile(*EXTRACTS)),
                 lambda: _logged("cleaning", extracts.cleaning_report(*EXTRACTS)),
             )
-            warehouse.confirm({}, profile=profile, cleaning=cleaning)
+            warehouse.confirm({}, extracts.city, profile=profile, cleaning=cleaning)
         else:
             load()
     log.info("%s is %s", warehouse.root, "finished" if warehouse.finished else "unfinished")
@@ -69,7 +71,7 @@ def load_tables(extracts: Extracts, warehouse: Warehouse, *names: str) -> None:
 
     The facts are planned while the dimensions are being written.
     """
-    spark, stamps = extracts.spark, {name: _stamp(extracts, name) for name in names}
+    spark, stamps = extracts.spark, _stamps(extracts, names)
     dimensions: dict[str, DataFrame] = {}
 
     def members(dimension: Dimension) -> DataFrame:
@@ -77,16 +79,18 @@ def load_tables(extracts: Extracts, warehouse: Warehouse, *names: str) -> None:
         return warehouse.table(dimension.name) if fresh is None else fresh
 
     def derive(layer: Sequence[str]) -> dict[str, DataFrame]:
-        due = (name for name in layer if name in names)
+        due = (name for name in layer if name in names and name not in dimensions)
         return for_each(spark, lambda name: derive_table(extracts, name, members), due)
 
     def store(tables: dict[str, DataFrame]) -> None:
         if tables:
             for_each(spark, lambda name: warehouse.write(name, tables[name]), tables)
-            warehouse.confirm({name: stamps[name] for name in tables})
+            warehouse.confirm({name: stamps[name] for name in tables}, extracts.city)
             log.info("stored %s", ", ".join(tables))
 
     with staging_scope():
+        if CODES.name in names and LOCATIONS.name in names:
+            dimensions.update(build_incident_dimensions(extracts.clean("incidents")))
         dimensions.update(derive(DIMENSIONS))
         warehouse.withdraw(names)
         _, facts = together(spark, partial(store, dimensions), partial(derive, FACTS))
@@ -103,13 +107,15 @@ def derive_table(
     if name in INDICATOR_FACTS:
         return indicator_fact(name, clean)
     if name == INCIDENT_FACT:
-        return key_incidents(clean, members or (lambda dimension: dimension.build(clean)))
+        built = {} if members else build_incident_dimensions(clean)
+        return key_incidents(clean, members or (lambda dimension: built[dimension.name]))
     return (CODES if name == CODES.name else LOCATIONS).build(clean)
 
 
 def outdated_tables(extracts: Extracts, warehouse: Warehouse, *names: str) -> list[str]:
     """Those of the named tables that are absent, or were built from other input."""
-    return [name for name in names if warehouse.loaded.get(name) != _stamp(extracts, name)]
+    stamps = _stamps(extracts, names)
+    return [name for name in names if warehouse.loaded.get(name) != stamps[name]]
 
 
 def open_or_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
@@ -121,8 +127,10 @@ def open_or_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return warehouse
 
 
-def _stamp(extracts: Extracts, name: str) -> str:
-    return str(CALENDAR) if name == DATE_DIM else extracts.stamp(BUILT_FROM[name])
+def _stamps(extracts: Extracts, names: Sequence[str]) -> dict[str, str]:
+    sources = {BUILT_FROM[name] for name in names if name != DATE_DIM}
+    stamps = for_each(extracts.spark, extracts.stamp, sources)
+    return {name: str(CALENDAR) if name == DATE_DIM else stamps[BUILT_FROM[name]] for name in names}
 
 
 def _logged(title: str, report: DataFrame) -> list[dict[str, Any]]:

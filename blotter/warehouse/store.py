@@ -1,18 +1,22 @@
 """The stored warehouse: seven Parquet tables, and a journal that says whether they fit together."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import date_key, year_of_key
+from blotter.functions.columns import quoted
+from blotter.functions.dates import date_key, month_of_key
 from blotter.period import Period
+from blotter.sources.extracts import City
+from blotter.storage.files import SharedPath
 from blotter.storage.tables import TableFolder
 from blotter.warehouse.schema import BUILT_FROM, COLUMNS, INCIDENT_FACT, SCHEMAS, TABLES
 
-# The incident fact has one folder per year, so that a report on a period skips the others.
-YEAR_FOLDER = "fact_year"
+# The incident fact has one folder per month, such as 201901, so that a report skips the others.
+MONTH_FOLDER = "fact_month"
 
 
 class UnfinishedBuild(RuntimeError):
@@ -27,6 +31,7 @@ class Warehouse:
         self.root = root
         self._folder = TableFolder(spark, root)
         self.journal = self._folder.journal
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -40,6 +45,11 @@ class Warehouse:
         """The completely written tables, each with the stamp of the input it was built from."""
         return self.journal.latest.get("loaded", {})
 
+    @property
+    def city(self) -> City:
+        """Whose indicators the warehouse holds."""
+        return City(**self.journal.latest.get("city", {}))
+
     @property
     def finished(self) -> bool:
         """Surrogate ids change with the incidents, so the tables that share them need one stamp."""
@@ -48,15 +58,17 @@ class Warehouse:
 
     def table(self, name: str, period: Period | None = None) -> DataFrame:
         """A table's rows; for one with a ``date_id``, optionally those of a period only."""
-        by_year = name == INCIDENT_FACT
-        schema = f"{SCHEMAS[name]}, {YEAR_FOLDER} bigint" if by_year else SCHEMAS[name]
-        rows = self._folder.read(name, schema)
+        by_month = name == INCIDENT_FACT
+        if name not in self._opened:
+            schema = f"{SCHEMAS[name]}, {MONTH_FOLDER} int" if by_month else SCHEMAS[name]
+            self._opened[name] = self._folder.read(name, schema)
+        rows = self._opened[name]
         if period is not None:
             first, last = (date_key(F.lit(day)) for day in (period.first, period.last))
             rows = rows.where(F.col("date_id").between(first, last))
-            if by_year:
-                rows = rows.where(F.col(YEAR_FOLDER).between(period.first.year, period.last.year))
-        return rows.drop(YEAR_FOLDER)
+            if by_month:
+                rows = rows.where(F.col(MONTH_FOLDER).between(*map(month_of_key, (first, last))))
+        return rows.drop(MONTH_FOLDER)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
@@ -66,6 +78,25 @@ class Warehouse:
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    def register(self, database: str) -> None:
+        """Enter the seven tables in the session's catalog, or refresh them there after a load.
+
+        They are external tables, so dropping one leaves its files. A table of the same name that
+        lies elsewhere is an error, and is never replaced.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in TABLES:
+            table = f"{quoted(database)}.{name}"
+            folder = SharedPath(self.spark, f"{self.root}/{name}").qualified()
+            origin = f"{name} in {folder}"
+            if not self.spark.catalog.tableExists(table):
+                self.spark.catalog.createTable(table, folder, "parquet", description=origin)
+            elif self.spark.catalog.getTable(table).description != origin:
+                raise ValueError(f"{table} exists and is not the table in {self.root}")
+            if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+                self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(table)
+
     def require_unchanged(self) -> None:
         """Fail if a load has begun since this object was made, as its reads may then be mixed."""
         if Warehouse(self.spark, self.root).journal.number != self.journal.number:
@@ -75,15 +106,21 @@ class Warehouse:
         """Replace a table. It must have been withdrawn first, and is confirmed afterwards."""
         rows = rows.select(*COLUMNS[name])
         if name == INCIDENT_FACT:
-            rows = rows.withColumn(YEAR_FOLDER, year_of_key("date_id"))
-        self._folder.overwrite(name, rows, YEAR_FOLDER if name == INCIDENT_FACT else None)
+            # Gathered by month, a task writes a few full files instead of one for every month.
+            rows = rows.withColumn(MONTH_FOLDER, month_of_key("date_id"))
+            rows = rows.hint("rebalance", MONTH_FOLDER).sortWithinPartitions(
+                MONTH_FOLDER, "date_id"
+            )
+        self._folder.overwrite(name, rows, MONTH_FOLDER if name == INCIDENT_FACT else None)
+        self._opened.pop(name, None)
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Record that these tables are about to be replaced and must not be trusted."""
         kept = self.loaded.keys() - names
         if len(kept) < len(self.loaded):
-            self.journal.record(loaded={name: self.loaded[name] for name in sorted(kept)})
+            loaded = {name: self.loaded[name] for name in sorted(kept)}
+            self.journal.record(loaded=loaded, city=asdict(self.city))
 
-    def confirm(self, stamps: Mapping[str, str], **reports: Any) -> None:
+    def confirm(self, stamps: Mapping[str, str], city: City, **reports: Any) -> None:
         """Record that these tables are completely written."""
-        self.journal.record(loaded={**self.loaded, **stamps}, **reports)
+        self.journal.record(loaded={**self.loaded, **stamps}, city=asdict(city), **reports)

@@ -1,25 +1,31 @@
 import json
 import logging
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.frames import EmptyExtract
 from blotter.plans import kpis, loads, model
-from blotter.sources.extracts import Extracts
+from blotter.sources.extracts import LANDED_TABLES, Extracts
 from blotter.storage.files import Journal
 from blotter.warehouse import inspection
 from blotter.warehouse.build import run_build
 from blotter.warehouse.dimensions import CODES, Dimension, KeyIndex
-from blotter.warehouse.schema import FACTS, INCIDENT_FACT, TABLES
+from blotter.warehouse.schema import BUILT_FROM, FACTS, INCIDENT_FACT, TABLES
 from blotter.warehouse.store import UnfinishedBuild, Warehouse
 from tests.support import (
+    answer,
     assert_matches_sql,
     assert_rows,
     files_below,
     incident,
+    item,
+    payload,
     release,
     run_sql,
     tuples,
+    write_rows,
     write_sources,
 )
 
@@ -60,6 +66,58 @@ def test_an_empty_extract_replaces_nothing(spark, built, tmp_path, source):
     assert files_below(built) == before and Warehouse(spark, str(built)).finished
 
 
+@pytest.mark.parametrize("table", BUILT_FROM)
+def test_an_empty_delivery_does_not_wipe_a_stored_table(spark, built, tmp_path, table):
+    before, sources = files_below(built), write_sources(
+        tmp_path, **{LANDED_TABLES[BUILT_FROM[table]]: []}
+    )
+    with pytest.raises(EmptyExtract):
+        getattr(loads, f"load_{table}")(spark, sources, str(built))
+    assert files_below(built) == before and Warehouse(spark, str(built)).finished
+
+
+def test_a_file_rewritten_at_equal_length_renumbers_the_dimensions(spark, tmp_path):
+    folder, root = tmp_path / "incidents.parquet", str(tmp_path / "warehouse")
+
+    def load(first: str, second: str) -> tuple[int, list[tuple]]:
+        rows = [incident(1, block=first), incident(2, block=second)]
+        write_rows(folder / "part.parquet", "incidents", rows)
+        os.utime(folder, (1e9, 1e9))
+        loads.load_crime_incident_fact(spark, str(tmp_path), root)
+        locations = Warehouse(spark, root).table("location_dim").select("location_id", "block")
+        return (folder / "part.parquet").stat().st_size, tuples(locations)
+
+    size, _ = load("A", "B")
+    assert load("B", "A") == (size, [(1000, "B"), (1001, "A")])
+
+
+def test_indicator_loads_follow_the_city_of_the_warehouse(spark, tmp_path):
+    def landed(rain: int) -> str:
+        readings = answer(item("2019-01-15", "TOBS", 0), item("2019-01-15", "PRCP", rain))
+        rates = [release("2019-01", 1.0), release("2019-01", float(rain), series="OTHER")]
+        return write_sources(
+            tmp_path / str(rain),
+            weather_payloads=[payload(1, readings, "OTHER")],
+            labor_series=rates,
+        )
+
+    root = str(tmp_path / "warehouse")
+    loads.build_warehouse(spark, landed(254), root, "OTHER", "OTHER", prcp_unit="tenth_mm")
+    later = landed(508)
+    loads.load_crime_incident_fact(spark, later, root)
+    assert_rows(loads.load_weather_fact(spark, later, root), [("20190115", 32.0, 2.0)])
+    assert loads.load_unemployment_fact(spark, later, root).first().unemployment_rate == 508
+
+
+def test_the_fact_has_one_sorted_file_per_month(spark, tiny_city, tmp_path, as_if_large):
+    loads.load_crime_incident_fact(spark, tiny_city, str(tmp_path))
+    files = list(files_below(tmp_path / INCIDENT_FACT))
+    assert len(files) == len({file.parent for file in files}) == 108
+    for file in files:
+        days = pq.read_table(file)["date_id"].to_pylist()
+        assert days == sorted(days) and {f"fact_month={d[:6]}" for d in days} == {file.parent.name}
+
+
 def test_a_failed_rebuild_is_unreadable_until_it_is_resumed(
     spark, tiny_city, tmp_path, monkeypatch
 ):
