@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.frames import literal_frame, stack, stack_labelled
 from blotter.functions.dates import period_start
-from blotter.functions.measures import arrest_counts, percentage, percentage_arrested, total
+from blotter.functions.measures import percentage, percentage_arrested, total
 from blotter.functions.text import area_label, two_decimals
 from blotter.operators.regression import time_trend
 from blotter.operators.timeseries import day_spine
@@ -20,7 +20,7 @@ from blotter.storage.scratch import new_folder
 from blotter.storage.tables import TableFolder
 from blotter.warehouse.build import open_or_build
 from blotter.warehouse.direct import open_model
-from blotter.warehouse.model import Model, StarModel
+from blotter.warehouse.model import WEIGHT, Model, StarModel
 from blotter.warehouse.schema import WEATHER_FACT
 
 # The periods that the dashboard's sheets show. The arrest sheet does include 1 February.
@@ -48,16 +48,23 @@ MAIN_MEASURES = {
 
 
 def arrests_by_district(model: Model, period: Period) -> DataFrame:
-    incidents = model.incident_rows(["district", "arrest"], period)
-    return incidents.groupBy("district").agg(*arrest_counts()).select("*", percentage_arrested())
+    return (
+        model.incident_counts(["district", "arrest"], period)
+        .groupBy("district")
+        .agg(
+            total(WEIGHT).alias("incident_count"),
+            total(F.when(F.col("arrest"), F.col(WEIGHT))).alias("arrest_count"),
+        )
+        .select("*", percentage_arrested())
+    )
 
 
 def incidents_by_map_point(model: Model, period: Period) -> DataFrame:
     return (
-        model.incident_rows([*MAP_POINT, *MAP_AREAS], period)
+        model.incident_counts([*MAP_POINT, *MAP_AREAS], period)
         .groupBy(*MAP_POINT)
         .agg(
-            F.count("*").alias("incident_count"),
+            total(WEIGHT).alias("incident_count"),
             *(F.max(area).alias(f"max_{area}") for area in MAP_AREAS),
         )
     )

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import literal_frame
-from blotter.functions.dates import year_of, year_of_key
-from blotter.functions.measures import total
+from blotter.frames import literal_frame, stack
+from blotter.functions.dates import date_key, year_of, year_of_key
+from blotter.functions.measures import summed, total
 from blotter.functions.text import flag_as_text
 from blotter.period import WAREHOUSE_YEARS, Period
 from blotter.session import for_each
@@ -18,7 +18,7 @@ from blotter.warehouse.build import derive_table, open_or_build
 from blotter.warehouse.dimensions import CODES, KeyIndex
 from blotter.warehouse.facts import stack_facts
 from blotter.warehouse.model import Measure, StarModel
-from blotter.warehouse.schema import FACTS
+from blotter.warehouse.schema import FACTS, INDICATOR_FACTS
 from blotter.warehouse.snapshot import RECORD_SCHEMA, refresh_snapshot
 
 STAR_VIEW_FIELDS = (
@@ -54,30 +54,46 @@ def fact_union(spark: SparkSession, source_dir: str) -> DataFrame:
     Stacking lets one table hold measures of different grains without any of them being multiplied.
     ``table_name`` tells which fact a row came from.
     """
-    stacked = _stacked_facts(Extracts(spark, source_dir))
+    derive = partial(derive_table, Extracts(spark, source_dir))
+    stacked = stack_facts(for_each(spark, derive, FACTS))
     return stacked.withColumns({flag: flag_as_text(flag) for flag in ("arrest", "domestic")})
 
 
 def model_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per year, the stacked fact rows and the dimension rows they use, each counted once."""
-    stacked = _stacked_facts(Extracts(spark, source_dir))
-    return stacked.groupBy(year_of_key("date_id").alias("year")).agg(
-        F.count("*").alias("union_rows"),
-        F.count("code_id").alias("incident_count"),
+    """Per year, the stacked fact rows and the dimension rows they use, each counted once.
+
+    No location id is shown, so locations are told apart by their values and are never numbered.
+    """
+    extracts = Extracts(spark, source_dir)
+    incidents = extracts.clean("incidents").withColumn("date_id", date_key("occurred_at"))
+    offence_day = ["year", "date_id", *CODE_COLUMNS]
+    # One scan gives a row per offence and day, and a row per year that counts its locations.
+    tallies = stage(
+        incidents.withColumn("year", year_of("occurred_at"))
+        .groupingSets([offence_day, ["year", *LOCATION_COLUMNS]], *offence_day, *LOCATION_COLUMNS)
+        .agg(F.count("*").alias("rows"), F.min("unique_key").alias("unique_key"))
+        .groupBy(*offence_day)
+        .agg(*summed("rows"), F.min("unique_key").alias("unique_key"), F.expr("count(*) locations"))
+    )
+    offences = tallies.where("date_id IS NOT NULL").drop("locations")
+    indicators = stack(derive_table(extracts, name) for name in INDICATOR_FACTS)
+    parts = [
+        KeyIndex(CODES, CODES.build(offences)).swap_key(offences),
+        tallies.where("date_id IS NULL").select("year", "locations"),
+        indicators.withColumns({"year": year_of_key("date_id"), "rows": F.lit(1)}),
+    ]
+    return stack(parts).groupBy("year").agg(
+        total("rows").alias("union_rows"),
+        total(F.when(F.isnotnull("code_id"), F.col("rows"))).alias("incident_count"),
         F.count("temp").alias("temp_count"),
         F.count_distinct("date_id").alias("date_rows"),
         F.count_distinct("code_id").alias("code_rows"),
-        F.count_distinct("location_id").alias("location_rows"),
+        total("locations").alias("location_rows"),
         F.min("code_id").alias("min_code_id"),
         F.max("code_id").alias("max_code_id"),
     )
 
 
-def _stacked_facts(extracts: Extracts) -> DataFrame:
-    """Derive the facts without storing them, for a job that reads them once."""
-    return stack_facts(for_each(extracts.spark, partial(derive_table, extracts), FACTS))
-
-
 def star_view(
     spark: SparkSession,
     source_dir: str,
@@ -105,11 +121,12 @@ def adhoc_model_query(
 ) -> DataFrame:
     """Any choice of dimensions, measures and dates, each measure taken at its own table's grain.
 
-    A measure is written ``name=aggregate:field`` and a filter ``field=value``. By default the
-    answer is a yearly overview of each district. ``StarModel.query`` is the same from Python.
+    A measure is written ``name=aggregate:field``, or ``name=field`` for the field's default
+    aggregate, and a filter ``field=value``. ``table_name`` is a field too. By default the answer is
+    a yearly overview of each district. ``StarModel.query`` is the same from Python.
     """
     named = (measure.split("=", 1) for measure in measures)
-    wanted = {name: Measure(*formula.split(":", 1)) for name, formula in named}
+    wanted = {name: Measure.parse(formula) for name, formula in named}
     model = StarModel(open_or_build(spark, source_dir, warehouse_dir))
     return model.query(by, wanted, period, dict(condition.split("=", 1) for condition in only))
 

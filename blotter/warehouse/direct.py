@@ -13,7 +13,7 @@ from blotter.sources.extracts import Extracts
 from blotter.sources.incidents import occurred_within
 from blotter.sources.weather import paired_peaks, read_payloads
 from blotter.warehouse.facts import daily_values
-from blotter.warehouse.model import Model, StarModel
+from blotter.warehouse.model import WEIGHT, Model, StarModel
 from blotter.warehouse.schema import BUILT_FROM, INDICATOR_FACTS, WEATHER_FACT
 from blotter.warehouse.store import Warehouse
 
@@ -32,6 +32,9 @@ class DirectModel:
         incidents = occurred_within(self.extracts.clean("incidents"), period)
         return incidents.withColumn("full_date", day_of("occurred_at")).select(*fields)
 
+    def incident_counts(self, fields: Sequence[str], period: Period) -> DataFrame:
+        return self.incident_rows(fields, period).withColumn(WEIGHT, F.lit(1))
+
     def indicator_rows(self, period: Period, facts: Sequence[str] = INDICATOR_FACTS) -> DataFrame:
         indicators = for_each(self.extracts.spark, self._indicator, facts)
         return stack(indicators.values()).where(period.covers("full_date"))

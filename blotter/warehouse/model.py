@@ -1,7 +1,6 @@
 """The reporting model: facts related to the dimensions that a question needs, and to no others."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from blotter.frames import stack, stack_labelled
 from blotter.functions import measures as aggregates
 from blotter.functions.dates import period_start
-from blotter.operators.joins import lookup
+from blotter.operators.joins import broadcast_if_small, lookup
 from blotter.period import WAREHOUSE_YEARS, Period
+from blotter.storage.scratch import stage
 from blotter.warehouse.dimensions import INCIDENT_DIMENSIONS
 from blotter.warehouse.schema import (
-    CODE_DIM,
     COLUMNS,
     DATE_DIM,
     DIMENSION_KEYS,
@@ -23,7 +22,6 @@ from blotter.warehouse.schema import (
     FACTS,
     INCIDENT_FACT,
     INDICATOR_FACTS,
-    LOCATION_DIM,
 )
 from blotter.warehouse.store import Warehouse
 
@@ -32,6 +30,8 @@ PERIOD_FIELDS = {"month_start": "month", "quarter_start": "quarter", "year_start
 CALENDAR_FIELDS = (*COLUMNS[DATE_DIM], *PERIOD_FIELDS)
 INDICATOR_FIELDS = ("temp", "prcp", "unemployment_rate", "grad_rate")
 _DATE_TABLES = (DATE_DIM, *INDICATOR_FACTS)
+# The field of the stacked facts that tells where a row came from, and how many rows one stands for.
+TABLE_NAME, WEIGHT = "table_name", "row_count"
 
 AGGREGATES: dict[str, Callable[[str], Column]] = {
     "count": F.count,
@@ -46,6 +46,25 @@ AGGREGATES: dict[str, Callable[[str], Column]] = {
     "percentage_true": aggregates.percentage_true,
 }
 
+# The same over rows that each stand for ``WEIGHT`` equal ones. The rest ignore repeats anyway.
+_WEIGHTED: dict[str, Callable[[str], Column]] = {
+    "count": lambda field: _rows_where(F.isnotnull(field)),
+    "sum": lambda field: F.sum(F.col(field) * F.col(WEIGHT)),
+    "avg": lambda field: F.try_divide(_WEIGHTED["sum"](field), _WEIGHTED["count"](field)),
+    "count_true": lambda field: _rows_where(F.col(field)),
+    "count_false": lambda field: _rows_where(~F.col(field)),
+    "percentage_true": lambda field: aggregates.percentage(
+        _WEIGHTED["count_true"](field), _WEIGHTED["count"](field)
+    ),
+}
+
+# Rates and readings repeat and must not be summed. Any field that is not listed here is counted.
+DEFAULT_AGGREGATES = {
+    **dict.fromkeys(INDICATOR_FIELDS, "max"),
+    **dict.fromkeys(("latitude", "longitude", "x_coordinate", "y_coordinate"), "avg"),
+    **dict.fromkeys(("arrest", "domestic"), "percentage_true"),
+}
+
 
 class Model(Protocol):
     """What a KPI needs, whether it comes from a stored warehouse or straight from the sources."""
@@ -53,6 +72,9 @@ class Model(Protocol):
     def incident_rows(self, fields: Sequence[str], period: Period) -> DataFrame:
         """One row per clean incident of the period; ``fields`` may include ``full_date``."""
 
+    def incident_counts(self, fields: Sequence[str], period: Period) -> DataFrame:
+        """Like ``incident_rows``, but a row may stand for ``row_count`` equal ones."""
+
     def indicator_rows(self, period: Period, facts: Sequence[str] = INDICATOR_FACTS) -> DataFrame:
         """Indicator values by ``full_date``. They repeat, and so are read with ``max`` only."""
 
@@ -62,11 +84,22 @@ class Measure:
     """An aggregate of a field: a name from ``AGGREGATES``, or any function that makes one.
 
     A key is the incident fact's unless it is qualified, as in ``location_dim.location_id``.
+    Counting ``table_name`` counts the rows of all four facts.
     """
 
     aggregate: str | Callable[[str], Column]
     field: str
 
+    @classmethod
+    def default(cls, field: str) -> "Measure":
+        """The aggregate that suits a field: ``max`` for a rate, ``avg`` for a coordinate."""
+        return cls(DEFAULT_AGGREGATES.get(field.rpartition(".")[2], "count"), field)
+
+    @classmethod
+    def parse(cls, formula: str) -> "Measure":
+        """Read ``aggregate:field``, or just ``field`` for its default aggregate."""
+        return cls(*formula.split(":", 1)) if ":" in formula else cls.default(formula)
+
     @property
     def column(self) -> str:
         return self.field.rpartition(".")[2]
@@ -75,12 +108,12 @@ class Measure:
     def table(self) -> str:
         named = self.field.rpartition(".")[0]
         for table in FACTS + DIMENSIONS:
-            if named in ("", table) and self.column in COLUMNS[table]:
+            if named in ("", table) and self.column in (*COLUMNS[table], TABLE_NAME):
                 return table
         raise ValueError(f"the model has no field {self.field}")
 
     def of(self, column: str) -> Column:
-        function = AGGREGATES.get(self.aggregate, self.aggregate)
+        function = (AGGREGATES | _WEIGHTED).get(self.aggregate, self.aggregate)
         if not callable(function):
             raise ValueError(f"unknown aggregate {function}; choose from {', '.join(AGGREGATES)}")
         return function(column)
@@ -95,6 +128,9 @@ class StarModel:
     def incident_rows(self, fields: Sequence[str], period: Period) -> DataFrame:
         return self._related(INCIDENT_FACT, fields, period).select(*fields)
 
+    def incident_counts(self, fields: Sequence[str], period: Period) -> DataFrame:
+        return self._tallied(INCIDENT_FACT, fields, period).select(*fields, WEIGHT)
+
     def indicator_rows(self, period: Period, facts: Sequence[str] = INDICATOR_FACTS) -> DataFrame:
         rows = stack(self.warehouse.table(name, period) for name in facts)
         return self._with_calendar(rows, ["full_date"]).drop("date_id")
@@ -106,7 +142,7 @@ class StarModel:
         out of the joins.
         """
         facts = {name: self._related(name, fields, None) for name in FACTS}
-        return stack_labelled(facts, "table_name").select("table_name", *fields)
+        return stack_labelled(facts, TABLE_NAME).select(TABLE_NAME, *fields)
 
     def query(
         self,
@@ -121,59 +157,77 @@ class StarModel:
         each member that the group's incidents use once, however many they are. Indicators and the
         calendar relate to incidents by date alone, so their measures are the same for all areas
         and offences. ``only`` keeps the rows in which each given field has the given value.
+
+        A question that names ``table_name`` is put to the stacked facts instead. Their rows then
+        relate to what their own keys reach, and are null in all other fields.
         """
         only = only or {}
         if not measures:
             raise ValueError("a query needs at least one measure")
         reachable = {field for table in (INCIDENT_FACT, *DIMENSIONS) for field in COLUMNS[table]}
-        if unknown := {*by, *only} - reachable - set(PERIOD_FIELDS):
+        if unknown := {*by, *only} - reachable - {*PERIOD_FIELDS, TABLE_NAME}:
             raise ValueError(f"cannot group or filter by {', '.join(sorted(unknown))}")
 
+        if TABLE_NAME in (*by, *only, *(measure.column for measure in measures.values())):
+            return _aggregate(self._fact_inputs(FACTS, by, measures, period, only), by, measures)
+
         dates = [field for field in by if field in CALENDAR_FIELDS]
         by_date_alone = {name: m for name, m in measures.items() if m.table in _DATE_TABLES}
-        if len(dates) == len(by) or not by_date_alone:
-            return self._aggregate(by, measures, period, only)
         others = {name: m for name, m in measures.items() if name not in by_date_alone}
-        groups = self._aggregate(by, others, period, only, groups_of=INCIDENT_FACT)
-        days = self._aggregate(dates, by_date_alone, period, only, groups_of=DATE_DIM)
-        return _repeat_for(groups, days, dates).select(*by, *measures)
-
-    def _aggregate(
+        tables = sorted({measure.table for measure in by_date_alone.values()})
+        of_incidents = self._fact_inputs([INCIDENT_FACT], by, others, period, only)
+        if len(dates) == len(by) or not by_date_alone:
+            of_dates = self._date_inputs(tables, by, by_date_alone, period, only)
+            return _aggregate([*(of_incidents if others else ()), *of_dates], by, measures)
+        of_dates = self._date_inputs(
+            sorted({DATE_DIM, *tables}), dates, by_date_alone, period, only
+        )
+        days = _aggregate(of_dates, dates, by_date_alone)
+        return _repeat_for(_aggregate(of_incidents, by, others), days, dates).select(*by, *measures)
+
+    def _fact_inputs(
         self,
+        facts: Sequence[str],
         by: Sequence[str],
         measures: Mapping[str, Measure],
         period: Period,
         only: Mapping[str, Any],
-        groups_of: str | None = None,
-    ) -> DataFrame:
-        """Stack the rows of the measures' tables, so that each measure sees nulls in the others."""
-        inputs: dict[str, dict[str, str]] = defaultdict(dict, {groups_of: {}} if groups_of else {})
-        for name, measure in measures.items():
-            inputs[measure.table][f"_of_{name}"] = measure.column
-        rows = stack(self._rows(table, by, inputs[table], period, only) for table in inputs)
-        results = [measure.of(f"_of_{name}").alias(name) for name, measure in measures.items()]
-        return rows.groupBy(*by).agg(*results) if results else rows.distinct()
-
-    def _rows(
+    ) -> Iterator[DataFrame]:
+        """The rows of facts by group, and the members that they use. Each fact is read once.
+
+        Equal rows are counted first, unless a measure is a function that must see every row.
+        """
+        fields = [*by, *only, *(measure.column for measure in measures.values())]
+        dimensions = sorted({m.table for m in measures.values()} & set(DIMENSIONS))
+        fields += [DIMENSION_KEYS[name] for name in dimensions]
+        needs_rows = any(callable(m.aggregate) and m.table in FACTS for m in measures.values())
+
+        def rows_of(fact: str) -> DataFrame:
+            if needs_rows:
+                return self._related(fact, fields, period).withColumn(WEIGHT, F.lit(1))
+            return self._tallied(fact, fields, period)
+
+        rows = _matching(stack_labelled({fact: rows_of(fact) for fact in facts}, TABLE_NAME), only)
+        rows = stage(rows.select(*dict.fromkeys(fields), WEIGHT)) if dimensions else rows
+        yield rows.select(*by, *_inputs(measures, FACTS), WEIGHT)
+        for name in dimensions:
+            member = F.col(DIMENSION_KEYS[name]).alias("_member")
+            members = rows.select(member, *by, *_inputs(measures, [name])).distinct()
+            yield members.withColumn(WEIGHT, F.lit(1))
+
+    def _date_inputs(
         self,
-        table: str,
+        tables: Sequence[str],
         by: Sequence[str],
-        inputs: Mapping[str, str],
+        measures: Mapping[str, Measure],
         period: Period,
         only: Mapping[str, Any],
-    ) -> DataFrame:
-        """A table's rows by group. An offence or location is in the groups of its incidents."""
-        if table in _DATE_TABLES:
-            only = {field: value for field, value in only.items() if field in CALENDAR_FIELDS}
-        of_members = table in (CODE_DIM, LOCATION_DIM)
-        fields = [*by, *inputs.values(), *only]
-        rows = self._related(INCIDENT_FACT if of_members else table, fields, period)
-        for field, value in only.items():
-            rows = rows.where(F.col(field) == value)
-        wanted = [*by, *(F.col(field).alias(name) for name, field in inputs.items())]
-        if of_members:
-            return rows.select(F.col(DIMENSION_KEYS[table]).alias("_member"), *wanted).distinct()
-        return rows.select(*wanted)
+    ) -> Iterator[DataFrame]:
+        """The rows of the calendar or of indicators, which only filters on dates apply to."""
+        only = {field: value for field, value in only.items() if field in CALENDAR_FIELDS}
+        for table in tables:
+            rows = _matching(self._related(table, [*by, *only], period), only)
+            yield rows.select(*by, *_inputs(measures, [table]), F.lit(1).alias(WEIGHT))
 
     def _related(self, table: str, fields: Sequence[str], period: Period | None) -> DataFrame:
         """A table's rows, joined to just those dimensions that hold some of ``fields``."""
@@ -182,12 +236,33 @@ class StarModel:
             return self._with_calendar(rows, fields)
         # The fact has no key, so a row's place in its file is what tells equal rows apart.
         rows = self._with_calendar(rows.withColumn("_place", F.col("_metadata.row_index")), fields)
-        for dimension in INCIDENT_DIMENSIONS:
-            if wanted := [field for field in dimension.natural_key if field in fields]:
-                members = self.warehouse.table(dimension.name).select(dimension.id_column, *wanted)
-                rows = lookup(rows, members, [dimension.id_column], spread_by=["_place"])
+        for key, members in self._members_with(fields).items():
+            rows = lookup(rows, members, [key], spread_by=["_place"])
         return rows.drop("_place")
 
+    def _tallied(self, fact: str, fields: Sequence[str], period: Period) -> DataFrame:
+        """Like ``_related``, but equal rows become one, with their number, before they are joined.
+
+        That leaves a busy address only a few rows, so the joins have no hot key to look for.
+        """
+        rows = self._with_calendar(self.warehouse.table(fact, period), fields)
+        dimensions = self._members_with(fields) if fact == INCIDENT_FACT else {}
+        kept = [name for name in rows.columns if name in fields or name in dimensions]
+        tallies = rows.groupBy(*kept).agg(F.count("*").alias(WEIGHT)).where(F.col(WEIGHT) > 0)
+        for key, members in dimensions.items():
+            tallies = tallies.join(broadcast_if_small(members), key, "left")
+        return tallies
+
+    def _members_with(self, fields: Sequence[str]) -> dict[str, DataFrame]:
+        """By its key, each dimension of the incidents that holds some of ``fields``."""
+        return {
+            dimension.id_column: self.warehouse.table(dimension.name).select(
+                dimension.id_column, *wanted
+            )
+            for dimension in INCIDENT_DIMENSIONS
+            if (wanted := [field for field in dimension.natural_key if field in fields])
+        }
+
     def _with_calendar(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
         wanted = [name for name in CALENDAR_FIELDS if name in fields and name not in rows.columns]
         if not wanted:
@@ -198,6 +273,32 @@ class StarModel:
         return rows.join(F.broadcast(days), "date_id", "left")
 
 
+def _rows_where(condition: Column) -> Column:
+    return aggregates.total(F.when(condition, F.col(WEIGHT)))
+
+
+def _matching(rows: DataFrame, only: Mapping[str, Any]) -> DataFrame:
+    for field, value in only.items():
+        rows = rows.where(F.col(field) == value)
+    return rows
+
+
+def _inputs(measures: Mapping[str, Measure], tables: Sequence[str]) -> list[Column]:
+    """A column for each of the measures that are taken on these tables."""
+    return [
+        F.col(m.column).alias(f"_of_{name}") for name, m in measures.items() if m.table in tables
+    ]
+
+
+def _aggregate(
+    inputs: Iterable[DataFrame], by: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Stack the rows of the measures' tables, so that each measure sees nulls in the others."""
+    results = [measure.of(f"_of_{name}").alias(name) for name, measure in measures.items()]
+    rows = stack(inputs)
+    return rows.groupBy(*by).agg(*results) if results else rows.select(*by).distinct()
+
+
 def _repeat_for(groups: DataFrame, by_date: DataFrame, dates: Sequence[str]) -> DataFrame:
     """Add measures that depend on calendar fields alone, and so have at most a row per day."""
     if dates:

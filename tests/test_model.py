@@ -1,6 +1,7 @@
 """The star model over a stored warehouse."""
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from blotter import plain_sql
 from blotter.catalog import JOBS
 from blotter.period import Period
-from blotter.plans import kpis
-from blotter.plans.model import star_view
+from blotter.plans import kpis, loads
+from blotter.plans.model import adhoc_model_query, star_view
 from blotter.warehouse.build import open_or_build
-from blotter.warehouse.model import Measure, StarModel
+from blotter.warehouse.model import AGGREGATES, Measure, StarModel
+from blotter.warehouse.schema import INCIDENT_FACT, TABLES
+from blotter.warehouse.store import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -52,10 +55,11 @@ def test_the_warehouse_answers_like_the_sources(spark, awkward_city, stored, nam
     assert_matches_sql(JOBS[name](spark, "unused", warehouse_dir=stored.root), awkward_city, name)
 
 
-def test_a_kpi_reads_only_the_years_and_dimensions_it_needs(spark, stored, configure):
+def test_a_kpi_reads_only_the_months_and_dimensions_it_needs(spark, stored, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     plan = plan_of(kpis.kpi_arrest_rate(spark, "unused", stored.root))
-    assert "PartitionFilters: [isnotnull(fact_year" in plan and "location_dim" in plan
+    assert re.search(r"PartitionFilters: .*fact_month#\d+ >= 201901.* <= 201902", plan)
+    assert re.search("(?s)Join.*HashAggregate.*crime_incident_fact.*location_dim", plan)
     assert "crime_code_dim" not in plan and "date_dim" not in plan and "latitude" not in plan
 
 
@@ -67,6 +71,70 @@ def test_tables_and_the_wide_view_are_open_to_sql(spark, stored):
     )
 
 
+def test_the_tables_can_be_entered_in_the_catalog(spark, stored, tmp_path):
+    root = str(tmp_path / "warehouse")
+    for months in (["2018-03", "2018-04"], ["2018-04", "2019-01", "2019-02"]):
+        rows = [incident(key, f"{month}-09") for key, month in enumerate(months)]
+        sources = write_sources(tmp_path / "landed", incidents=rows)
+        loads.build_warehouse(spark, sources, root, database="city")
+        dates = spark.sql(
+            "SELECT full_date FROM city.crime_incident_fact NATURAL JOIN city.date_dim"
+        )
+        assert tuples(dates) == [(day(f"{month}-09"),) for month in months]
+    assert {table.name for table in spark.catalog.listTables("city")} >= set(TABLES)
+    with pytest.raises(ValueError, match="is not the table"):
+        stored.register("city")
+
+
+def test_the_overview_reads_the_fact_once(spark, stored, monkeypatch):
+    opened, table = [], Warehouse.table
+
+    def watched(warehouse, name, period=None):
+        opened.append(name)
+        return table(warehouse, name, period)
+
+    monkeypatch.setattr(Warehouse, "table", watched)
+    overview = adhoc_model_query(spark, "unused", stored.root)
+    assert opened.count(INCIDENT_FACT) == 1
+    assert not [file for file in overview.inputFiles() if INCIDENT_FACT in file]
+
+
+def test_the_stacked_facts_are_grouped_filtered_and_counted_by_table_name(spark, model):
+    def ask(by, *measures, only=()):
+        return adhoc_model_query(spark, "unused", model.warehouse.root, by, measures, only=only)
+
+    assert_rows(
+        ask(("table_name",), "rows=table_name", "days=date_dim.date_id", "warmest=temp"),
+        [
+            ("crime_incident_fact", 5, 2, None),
+            ("unemployment_fact", 31, 31, None),
+            ("graduation_rate_fact", 365, 365, None),
+            ("weather_fact", 1, 1, 50.0),
+        ],
+    )
+    assert_rows(ask(("year",), "rows=count:table_name"), [(2018, 1), (2019, 401)])
+    assert_rows(ask(("district",), "rows=table_name"), [(1.0, 4), (2.0, 1), (None, 397)])
+    assert_rows(ask((), "rows=table_name", only=("table_name=unemployment_fact",)), [(31,)])
+
+
+def test_fields_have_default_aggregates(model):
+    fields = ("code_id", "arrest", "latitude", "grad_rate")
+    measures = {f"of_{field}": Measure.default(field) for field in fields}
+    assert_rows(
+        model.query(["year"], measures), [(2019, 4, 25.0, 41.0, 78.0), (2018, 1, 0.0, 41.88, None)]
+    )
+
+
+def test_counting_equal_rows_first_changes_no_aggregate(stored):
+    fields = {
+        name: "arrest" if name.endswith(("true", "false")) else "code_id" for name in AGGREGATES
+    }
+    named = {name: Measure(name, field) for name, field in fields.items()}
+    row_by_row = {name: Measure(AGGREGATES[name], field) for name, field in fields.items()}
+    model = StarModel(stored)
+    assert_rows(model.query(["district"], named), tuples(model.query(["district"], row_by_row)))
+
+
 def test_each_measure_is_taken_at_its_own_grain(model):
     measures = {
         "incidents": Measure("count", "code_id"),
