@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.rows import add_fields, per_row, text_of
-from blotter.llm.tag_paths import HEADINGS, PROSE, Block, TagPath, read_page
+from blotter.llm.tag_paths import FURNITURE_TAGS, HEADINGS, PROSE, Block, TagPath, read_page
 
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
@@ -88,9 +88,10 @@ def _priors(paths: list[TagPath]) -> dict[TagPath, float]:
     articles = [path for path in paths if path.tag == "article" and below[path]]
     # An article element with the headline in it settles the matter; other signs only tip it.
     settled = [path for path in articles if path.holds_headline]
-    headed = [p for p in paths if p.holds_headline and below[p] >= MIN_STORY_SHARE * below[None]]
     marked = [path for path in paths if path.marked_as_article and below[path]]
-    inside = _with_descendants(paths, settled or headed[-1:] or articles or marked or paths[:1])
+    headed = [p for p in paths if p.holds_headline and below[p] >= MIN_STORY_SHARE * below[None]]
+    innermost = ([path for path in headed if path.marked_as_article] or headed)[-1:]
+    inside = _with_descendants(paths, settled or innermost or articles or marked or paths[:1])
     outside = 0.0 if settled else OUTSIDE_WEIGHT
     return {
         path: 0.0 if path in furniture else 1.0 if path in inside else outside for path in paths
@@ -104,14 +105,18 @@ def _furniture(paths: list[TagPath]) -> set[TagPath]:
 
     def wraps_page(path: TagPath) -> bool:
         """A form, or a box named after its sidebar, may enclose the article and all else."""
-        return path.holds_headline and (articles[path] > 0 or text[path] > 0.9 * text[None])
+        may_wrap = path.holds_headline and path.tag not in FURNITURE_TAGS - {"form"}
+        return may_wrap and (articles[path] > 0 or 2 * text[path] > text[None])
 
     roots = {path for path in paths if path.marked_as_furniture and not wraps_page(path)}
     found = _with_descendants(paths, roots)
+    headlines = {path for path in paths if path.tag == "h1"}
+    if headlines - found:
+        return found
     # An article's own header is furniture but for the headline.
     in_article = _with_descendants(paths, (path for path in paths if path.marked_as_article))
     headers = {path for path in roots & in_article if path.parent not in found}
-    return found - {path for path in _with_descendants(paths, headers) if path.tag == "h1"}
+    return found - (headlines & _with_descendants(paths, headers))
 
 
 def _totals_below(paths: list[TagPath], own: Callable[[TagPath], int]) -> dict[TagPath | None, int]:
@@ -125,7 +130,9 @@ def _totals_below(paths: list[TagPath], own: Callable[[TagPath], int]) -> dict[T
 
 def _with_descendants(paths: list[TagPath], roots: Iterable[TagPath]) -> set[TagPath]:
     found = set(roots)
-    found.update(path for path in paths if path.parent in found)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
     return found
 
 

@@ -34,6 +34,10 @@ LAYOUTS = {
         <div><p>Copyright, the site.</p></div>""",
     "a box per paragraph": f"""<div><div><h1>Headline</h1></div>
         <div>{re.sub("p>|h2>", "div>", BODY)}</div></div><div>Copyright, the site.</div>""",
+    "two parts": f"""<div id="main"><header><h1>Site</h1></header><div class="x">
+        {STORY.replace("<h2>", '</div><div class="promo">Buy it.</div><div class="y"><h2>')}
+        </div></div><div>Copyright, the site.</div>""",
+    "misleading name": f"""<div class="side-padding">{STORY}</div><footer>{CHATTER}</footer>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Our offer, today.
         <tr><td>Copyright, the site.</table>""",
     "headline apart": f"""<div><div class="x"><h1>Headline</h1><div class="y">{BODY}</div></div>
