@@ -4,34 +4,35 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from blotter.catalog import JOBS
+from blotter.catalog import JOBS, Job
 from blotter.period import Period
 from blotter.session import start_session
 
 _READERS = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
-    result = job(SparkSession.getActiveSession() or start_session(), **options)
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
+    spark = SparkSession.getActiveSession() or start_session()
+    result = job(spark, options.pop("source_dir"), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="blotter", description="Run one incident warehouse job.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="blotter", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source_dir", help="folder of the landed source tables")
@@ -41,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         command.add_argument(
