@@ -125,3 +125,20 @@ def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        quality_verdicts,
+        quality_scores,
+        toxicity_scores,
+        secret_findings,
+        document_fingerprints,
+        duplicate_classes,
+        line_token_counts,
+        mixing_schedule,
+        packing_plan,
+    )
+}

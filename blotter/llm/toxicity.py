@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import spread
+from blotter.functions.measures import summed
 from blotter.llm.labels import training_sample
 from blotter.llm.rows import add_fields, per_row, text_of
-from blotter.llm.term_spotting import EDIT_LENGTHS, WORD, Context, TermSpotter, folded
+from blotter.llm.term_spotting import WORD, Context, TermSpotter, folded
 from blotter.storage.scratch import stage, staging_scope
 
 # Common English insults, which count from the start and until the labels say otherwise.
@@ -36,6 +37,7 @@ MIN_G_STATISTIC = 15.0
 PRIOR_COEFFICIENTS = (-2.0, 5.0, -0.3)
 
 _HIT = "term string, distance int, start long, end long, context double"
+_WORD_COUNTS = pa.schema({"word": pa.string(), "documents": pa.int64(), "toxic": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -134,28 +136,21 @@ def _telling_words(sample: DataFrame, base_rate: float, max_terms: int) -> list[
                 words = set(WORD.findall(folded(text.as_py())))
                 everywhere.update(words)
                 in_toxic.update(words if label else ())
+            toxic = [in_toxic[word] for word in everywhere]
             yield pa.record_batch(
-                [
-                    list(everywhere),
-                    list(everywhere.values()),
-                    [in_toxic[word] for word in everywhere],
-                ],
-                pa.schema({"word": pa.string(), "documents": pa.int64(), "toxic": pa.int64()}),
+                [list(everywhere), list(everywhere.values()), toxic], _WORD_COUNTS
             )
 
     def surprise(seen: Column, rate: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (documents * rate))).otherwise(0.0)
 
     partial = sample.mapInArrow(count_words, "word string, documents long, toxic long")
-    counts = partial.groupBy("word").agg(
-        *(F.sum(name).alias(name) for name in ("documents", "toxic"))
-    )
+    counts = partial.groupBy("word").agg(*summed("documents", "toxic"))
     documents, toxic = F.col("documents"), F.col("toxic")
     statistic = surprise(toxic, base_rate) + surprise(documents - toxic, 1 - base_rate)
-    is_telling = (toxic > max(MIN_PRECISION, base_rate) * documents) & (
-        statistic >= MIN_G_STATISTIC
-    )
-    best = counts.where(is_telling).orderBy(statistic.desc(), "word").limit(max_terms)
+    mostly_toxic = counts.where(toxic > max(MIN_PRECISION, base_rate) * documents)
+    telling = mostly_toxic.where(statistic >= MIN_G_STATISTIC)
+    best = telling.orderBy(statistic.desc(), "word").limit(max_terms)
     return [row.word for row in best.collect()]
 
 
@@ -172,21 +167,19 @@ def _weigh(
 
     def weight(documents: Column, toxic: Column) -> Column:
         """How far toxic documents exceed their base rate among those with this kind of hit."""
-        presumed = F.when(
-            F.col("term").isin(seeds) | (F.col("distance") > 0),
-            F.lit(list(PRIOR_WEIGHTS))[F.col("distance")],
-        )
+        # A learned term has only its labels to speak for it.
+        has_prior = F.col("term").isin(seeds) | (F.col("distance") > 0)
+        prior = F.when(has_prior, F.lit(list(PRIOR_WEIGHTS))[F.col("distance")]).otherwise(0.0)
         excess = (toxic - base_rate * documents) / (1 - base_rate)
-        shrunk = (excess + PRIOR_DOCUMENTS * presumed.otherwise(0.0)) / (
-            documents + PRIOR_DOCUMENTS
-        )
+        shrunk = (excess + PRIOR_DOCUMENTS * prior) / (documents + PRIOR_DOCUMENTS)
         return F.greatest(shrunk, F.lit(0.0)) ** 2
 
-    weights = {term: list(PRIOR_WEIGHTS[: len(EDIT_LENGTHS) + 1]) for term in terms}
+    weights = {term: list(PRIOR_WEIGHTS) for term in terms}
     for row in tallies.withColumn("weight", weight(F.col("documents"), F.col("toxic"))).collect():
         weights[row.term][row.distance] = row.weight
 
-    # A document's own label is left out of the weights that make its evidence.
+    # A document's own label is left out of the weights that make its evidence. There are at
+    # most three tallies per term, and one example per sampled text.
     from_others = weight(F.col("documents") - 1, F.col("toxic") - F.col("label"))
     evidence = F.round(F.coalesce(F.sum(F.col("hits") * from_others), F.lit(0.0)), 6)
     examples = (
