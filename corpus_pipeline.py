@@ -3,6 +3,8 @@
 Each stage takes what the one before it kept, and is written as Parquet before the next one starts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from blotter.llm.packing import cut_pieces, pack_pieces
 from blotter.llm.quality_rules import apply_quality_rules
 from blotter.llm.secret_scans import redact_secrets, scan_secrets
 from blotter.llm.token_counts import count_tokens
-from blotter.storage.scratch import stage
+from blotter.storage.scratch import stage_result
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,5 +69,5 @@ def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, corpus_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, corpus_dir))
+        docs = stage_result(partial(apply, spark, docs, corpus_dir))
     return docs
