@@ -1,13 +1,12 @@
 """Banded alignment of two sequences of words."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import compress, count
+from operator import ne
 
-FIRST_BAND = 4
-
-
-def allowed_edits(longer: int, similarity: float) -> int:
-    """The most edits at which ``1 - edits / longer`` still reaches ``similarity``."""
-    return int((1 - similarity) * longer + 1e-9)
+# How many rows of the alignment table are held in the bits of one integer.
+STRIPE = 512
 
 
 def are_similar(one: Sequence, other: Sequence, similarity: float) -> bool:
@@ -16,44 +15,58 @@ def are_similar(one: Sequence, other: Sequence, similarity: float) -> bool:
     Most near copies align within a narrow band, so that is tried first. A pair is only turned down
     once the band is as wide as the allowed edits can reach.
     """
-    limit = allowed_edits(max(len(one), len(other)), similarity)
-    if abs(len(one) - len(other)) > limit:
-        return False
+    limit = int((1 - similarity) * max(len(one), len(other)) + 1e-9)
     widest = (limit - abs(len(one) - len(other))) // 2
-    band = FIRST_BAND
-    while banded_distance(one, other, min(band, widest), limit) is None:
+    if widest < 0:
+        return False
+    shorter, longer = sorted(_differing_middles(one, other), key=len)
+    band = STRIPE // 2
+    while banded_distance(longer, shorter, min(band, widest)) > limit:
         if band >= widest:
             return False
         band *= 8
     return True
 
 
-def banded_distance(one: Sequence, other: Sequence, band: int, limit: int) -> int | None:
-    """The fewest edits of an alignment that strays ``band`` diagonals at most; None over ``limit``.
+def banded_distance(one: Sequence, other: Sequence, band: int, stripe: int = STRIPE) -> int:
+    """The edit distance if a best alignment strays ``band`` diagonals at most, and else no less.
 
-    For each number of edits, only the furthest point reached on each diagonal is kept (Ukkonen,
-    1985). That takes time in proportion to edits times band, and memory for one band.
+    The table is filled in stripes of rows, each only across the columns that the band touches.
+    Time grows with length times band, and memory with the length alone.
     """
-    rows, columns = len(one), len(other)
-    goal = columns - rows
-    lowest, highest = max(min(0, goal) - band, -rows), min(max(0, goal) + band, columns)
-    unreached = -2 - limit
-    furthest = {0: -1}
-    for edits in range(limit + 1):
-        before, furthest = furthest.get, {}
-        spare = limit - edits
-        for diagonal in range(
-            max(lowest, -edits, goal - spare), min(highest, edits, goal + spare) + 1
-        ):
-            row = max(
-                before(diagonal, unreached) + 1,
-                before(diagonal + 1, unreached) + 1,
-                before(diagonal - 1, unreached),
-            )
-            last = min(rows, columns - diagonal)
-            while row < last and one[row] == other[row + diagonal]:
-                row += 1
-            furthest[diagonal] = min(row, last)
-        if furthest.get(goal) == rows:
-            return edits
-    return None
+    below, above = (
+        max(excess, 0) + band for excess in (len(one) - len(other), len(other) - len(one))
+    )
+    # The last finished row: its value in column ``first``, and its steps from column to column.
+    corner, first, steps = 0, 0, [1] * len(other)
+    for top in range(0, len(one), stripe):
+        rows = one[top : top + stripe]
+        start, stop = max(top - below, 0), top + len(rows) + above
+        corner, first = corner + sum(steps[first:start]) + len(rows), start
+        steps[start:stop] = _cross_stripe(rows, other[start:stop], steps[start:stop])
+    return corner + sum(steps[first:])
+
+
+def _cross_stripe(rows: Sequence, columns: Sequence, top_steps: list[int]) -> list[int]:
+    """The steps along a stripe's bottom from those along its top, by Myers' bit vectors (1999)."""
+    places = defaultdict(int)
+    for row, item in enumerate(rows):
+        places[item] |= 1 << row
+    all_rows, last_row = (1 << len(rows)) - 1, 1 << (len(rows) - 1)
+    rises, falls, bottom_steps = all_rows, 0, []
+    for item, step in zip(columns, top_steps):
+        free = places[item] | falls | (step < 0)
+        level = (((free & rises) + rises) ^ rises) | free
+        gains, losses = falls | (all_rows ^ (level | rises)), rises & level
+        bottom_steps.append(1 if gains & last_row else -1 if losses & last_row else 0)
+        gains, losses = gains << 1 | (step > 0), losses << 1 | (step < 0)
+        rises, falls = (losses | (all_rows ^ (level | gains))) & all_rows, gains & level & all_rows
+    return bottom_steps
+
+
+def _differing_middles(one: Sequence, other: Sequence) -> tuple[Sequence, Sequence]:
+    """Both sequences without the start and the end that they share, which cost no edits."""
+    for _ in range(2):
+        shared = next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    return one, other

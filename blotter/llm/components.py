@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup, measured_bytes
+from blotter.operators.joins import lookup
 from blotter.storage.scratch import stage
 
+LABEL_BYTES = 24
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node in ``links``, pairs of integers ``one, other``.
@@ -16,15 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     so plans stay short and a lost executor costs one pass at most.
     """
     edges = links.select("one", "other")
-    merges = []
-    while not merges or not edges.isEmpty():
+    merges, count = [], edges.count()
+    while count or not merges:
         merges.append(stage(_first_neighbours(edges)))
-        size = measured_bytes(merges[-1])
+        size = 2 * count * LABEL_BYTES
         moved = rename(rename(edges, "one", merges[-1], size), "other", merges[-1], size)
-        apart = moved.where("one != other")
-        edges = stage(
-            apart.selectExpr("least(one, other) one", "greatest(one, other) other").distinct()
+        apart = moved.where("one != other").selectExpr(
+            "least(one, other) one", "greatest(one, other) other"
         )
+        edges = stage(apart.distinct())
+        count = edges.count()
     labels = merges.pop()
     while merges:
         labels = stage(rename(merges.pop(), "component", labels))

@@ -2,53 +2,20 @@
 
 Two texts are *candidates* if their Order MinHash sketches agree in enough slots, and are *linked*
 if a banded alignment of their words then confirms their similarity. The classes are the connected
-components of all links. They are found without listing the pairs inside a group of copies:
-
-1. Texts with the same words become one node.
-2. Each node enters the buckets of its sketch's slots, except for the most crowded ones. Candidates
-   agree in more slots than are left out, so they still meet, while a passage that many documents
-   share does not bring all of them together.
-3. Each node is compared with one pivot per bucket, which joins nearly all of a group at once.
-4. Where a bucket still holds several components, these are compared with each other in full. So no
-   link that could change a class is missed, and no bucket is capped.
+components of all links. Texts with the same words become one node before links are searched.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
-
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import spread
-from blotter.llm.alignment import are_similar
-from blotter.llm.components import connected_components, rename
+from blotter.llm.components import rename
 from blotter.llm.hashing import word_hashes
+from blotter.llm.link_search import Likeness, LinkSearch
 from blotter.llm.order_minhash import OrderMinHash
 from blotter.llm.rows import add_fields, named, per_row, spare_name, text_of
-from blotter.operators.joins import broadcast_if_small, lookup, measured_bytes
-from blotter.storage.scratch import stage
-
-# The full comparison of a bucket is cut into tiles of about this many nodes a side.
-TILE = 512
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When two texts count as near duplicates.
-
-    ``similarity`` is one minus their edit distance in lower-cased words, over the longer length.
-    By default, texts that share 80% of their five-word shingles fail to be candidates about once
-    in 50,000 pairs, and those that share 60% about once in three.
-    """
-
-    similarity: float = 0.8
-    sketch: OrderMinHash = OrderMinHash()
-    min_agreeing_slots: int = 17
-
-    def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 1 <= self.min_agreeing_slots <= self.sketch.slots):
-            raise ValueError("need 0 < similarity <= 1 and 1 <= min_agreeing_slots <= slots")
+from blotter.operators.joins import broadcast_if_small, lookup
+from blotter.storage.scratch import stage, stage_result
 
 
 def near_duplicate_classes(
@@ -79,11 +46,15 @@ def drop_near_duplicates(
     """The rows of ``docs``, with all their columns, that ``near_duplicate_classes`` keeps."""
     key = spare_name("key")
     keyed = docs.withColumn(key, _row_key(id_column, text_column))
-    copies = _classify(docs, likeness, id_column, text_column).where("class_size > 1")
-    fates = copies.groupBy(F.col("row_key").alias(key)).agg(
-        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
-    )
-    dropped = stage(fates.where("NOT all_stay"))
+
+    def keys_that_lose_a_row() -> DataFrame:
+        copies = _classify(docs, likeness, id_column, text_column).where("class_size > 1")
+        fates = copies.groupBy(F.col("row_key").alias(key)).agg(
+            F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+        )
+        return fates.where("NOT all_stay")
+
+    dropped = stage_result(keys_that_lose_a_row)
     survivors = keyed.join(broadcast_if_small(dropped.select(key)), key, "anti")
     # Rows that repeat both id and text share their key, although one of them may have to stay.
     repeated = dropped.where("one_stays").select(key)
@@ -110,27 +81,23 @@ def _classify(docs: DataFrame, likeness: Likeness, id_column: str, text_column:
         _sketched(texts, likeness.sketch).withColumn("row", F.monotonically_increasing_id())
     )
     precedence = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "row")
-    nodes = stage(
-        rows.groupBy("digest")
-        .agg(
-            F.min(precedence).alias("first"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_words", "sketch")),
-        )
-        .withColumn("node", F.col("first.row"))
+    distinct = rows.groupBy("digest").agg(
+        F.min(precedence).alias("first"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("n_words", "sketch")),
     )
-    components = _LinkSearch(nodes, texts, likeness).components()
+    nodes = stage(distinct).selectExpr("*", "first.row AS node", "first.row_key")
+    components = LinkSearch(nodes, texts, likeness).components()
 
     members = rename(
         nodes.selectExpr("digest", "first", "copies", "node AS component"), "component", components
     )
     sizes = members.groupBy("component").agg(
-        F.min("first").alias("leader"), F.sum("copies").alias("class_size")
-    )
-    groups = stage(
-        sizes.where("class_size > 1")
-        .selectExpr("component", "leader.id class_id", "leader.row leader", "class_size")
+        F.min("first").id.alias("class_id"),
+        F.min("first").row.alias("leader"),
+        F.sum("copies").alias("class_size"),
     )
+    groups = stage(sizes.where("class_size > 1"))
     grouped = lookup(members.select("digest", "component"), groups, ["component"], ["digest"])
     classes = lookup(
         rows.drop("sketch"), stage(grouped.where("class_size > 1")), ["digest"], ["row"]
@@ -151,157 +118,3 @@ def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
     sketch = per_row(lambda: describe, "struct<digest binary, n_words long, sketch array<long>>")
     return add_fields(texts, sketch(F.col("text"))).drop("text")
-
-
-@dataclass
-class _LinkSearch:
-    """Finds the components among ``nodes``, the distinct texts with their sketches."""
-
-    nodes: DataFrame
-    texts: DataFrame
-    likeness: Likeness
-
-    def components(self) -> DataFrame:
-        """``(node, component)`` for the nodes that have a link."""
-        around_pivots = connected_components(self._confirmed(self._pivot_candidates()))
-        bridges = self._confirmed(self._remaining_candidates(around_pivots))
-        if bridges.isEmpty():
-            return around_pivots
-        merged = connected_components(
-            stage(rename(rename(bridges, "one", around_pivots), "other", around_pivots))
-        )
-        # A component is named after one of its nodes, so a node in both tables has one label in
-        # both.
-        return stage(rename(around_pivots, "component", merged).union(merged).distinct())
-
-    @cached_property
-    def _suspects(self) -> DataFrame:
-        """The nodes that share enough slots to have a candidate, with the buckets to enter."""
-        entries = self.nodes.select("node", F.explode("sketch").alias("bucket"))
-        crowds = stage(entries.groupBy("bucket").count().where("count > 1"))
-        shared = lookup(entries, crowds, ["bucket"], ["node"], key_counts=crowds).where("count > 1")
-        ranked = shared.groupBy("node").agg(
-            F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket.alias("buckets"),
-            F.sum("count").alias("centrality"),
-        )
-        needed = F.size("buckets") - (self.likeness.min_agreeing_slots - 1)
-        probes = ranked.where(needed > 0).withColumn("buckets", F.slice("buckets", 1, needed))
-        return stage(
-            self.nodes.select("node", "first.row_key", "n_words", "sketch").join(probes, "node")
-        )
-
-    @cached_property
-    def _suspect_texts(self) -> DataFrame:
-        wanted = broadcast_if_small(self._suspects.select("row_key", "node"))
-        return stage(self.texts.join(wanted, "row_key").select("node", "text").distinct())
-
-    def _entries(self, *columns: str) -> DataFrame:
-        return self._suspects.select("node", *columns, F.explode("buckets").alias("bucket"))
-
-    def _pivot_candidates(self) -> DataFrame:
-        """Each node with the most central node of each of its buckets."""
-        entries = self._entries("centrality")
-        most_central = F.max(F.struct("centrality", "node")).node.alias("other")
-        pivots = stage(
-            entries.groupBy("bucket")
-            .agg(most_central, F.count("*").alias("count"))
-            .where("count > 1")
-        )
-        met = lookup(entries, pivots.drop("count"), ["bucket"], ["node"], key_counts=pivots)
-        pairs = stage(met.where("node != other").selectExpr("node AS one", "other").distinct())
-        sketches = self._suspects.select("node", "n_words", "sketch")
-        sketch_bytes = 8 * (self.likeness.sketch.slots + 6) * sketches.count()
-        return (
-            _with_both_ends(pairs, sketches, sketch_bytes)
-            .where(self._are_candidates())
-            .select("one", "other")
-        )
-
-    def _remaining_candidates(self, components: DataFrame) -> DataFrame:
-        """All candidates that share a bucket but not yet a component.
-
-        Nodes outside a bucket's largest component meet all of its nodes, in tiles of bounded size.
-        """
-        placed = rename(
-            self._suspects.withColumn("component", F.col("node")), "component", components
-        )
-        entries = placed.select(
-            "node", "component", "n_words", "sketch", F.explode("buckets").alias("bucket")
-        )
-        divided = stage(
-            entries.groupBy("bucket", "component")
-            .agg(F.count("*").alias("size"))
-            .groupBy("bucket")
-            .agg(
-                F.sum("size").alias("count"), F.max(F.struct("size", "component")).alias("largest")
-            )
-            .where("count > largest.size")
-            .selectExpr(
-                "bucket", "count", "largest.component AS main", "count - largest.size AS outsiders"
-            )
-        )
-        contested = lookup(entries, divided, ["bucket"], ["node"], key_counts=divided).where(
-            "outsiders > 0"
-        )
-        tile_rows, tile_columns = (F.ceil(F.col(name) / TILE) for name in ("outsiders", "count"))
-
-        def side(end: str, tile_row: Column, tile_column: Column) -> list[Column]:
-            own = (
-                F.col(name).alias(f"{end}_{name}") for name in ("component", "n_words", "sketch")
-            )
-            tile = (F.col("bucket"), tile_row.alias("tile_row"), tile_column.alias("tile_column"))
-            return [*tile, F.col("node").alias(end), *own]
-
-        def one_of(tiles: Column) -> Column:
-            return F.pmod(F.xxhash64("node"), tiles)
-
-        def each_of(tiles: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), tiles - 1))
-
-        outsiders = contested.where("component != main").select(
-            *side("one", one_of(tile_rows), each_of(tile_columns))
-        )
-        everyone = contested.select(
-            "main", *side("other", each_of(tile_rows), one_of(tile_columns))
-        )
-        is_open = F.expr(
-            "one_component != other_component AND (other_component = main OR one < other)"
-        )
-        met = outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
-        return met.where(is_open & self._are_candidates()).select("one", "other").distinct()
-
-    def _are_candidates(self) -> Column:
-        """Enough slots agree, and the lengths alone do not rule the similarity out."""
-        lengths = ("one_n_words", "other_n_words")
-        comparable = F.least(*lengths) + 1e-6 >= self.likeness.similarity * F.greatest(*lengths)
-        slots = range(self.likeness.sketch.slots)
-        agreeing = F.expr(
-            " + ".join(f"int(one_sketch[{slot}] = other_sketch[{slot}])" for slot in slots)
-        )
-        return comparable & (agreeing >= self.likeness.min_agreeing_slots)
-
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        pairs = stage(candidates)
-        if pairs.isEmpty():
-            return pairs
-        similarity = self.likeness.similarity
-
-        def align(*texts: str) -> bool:
-            return are_similar(*(text.lower().encode().split() for text in texts), similarity)
-
-        aligned = per_row(lambda: align, "boolean")(F.col("one_text"), F.col("other_text"))
-        with_texts = _with_both_ends(
-            spread(pairs), self._suspect_texts, measured_bytes(self._suspect_texts)
-        )
-        return stage(with_texts.where(aligned).select("one", "other"))
-
-
-def _with_both_ends(pairs: DataFrame, table: DataFrame, table_bytes: int) -> DataFrame:
-    """Attach the columns that ``table`` has for a node, as ``one_...`` and ``other_...``."""
-    joined = pairs
-    for end in ("one", "other"):
-        own = table.toDF(*(end if name == "node" else f"{end}_{name}" for name in table.columns))
-        joined = lookup(
-            joined, own, [end], ["one", "other"], pairs.groupBy(end).count(), table_bytes
-        )
-    return joined
