@@ -13,8 +13,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How a byte-level pre-tokenizer splits a text, and the bytes that its vocabulary spells as
-# themselves.
+# How a byte-level pre-tokenizer splits a text, and the bytes that it spells as themselves.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 

@@ -39,9 +39,8 @@ def build_lexicon(
     total = docs.count()
     terms = docs.select(F.explode(_terms(text_of(text_column))).alias("term"))
     counted = terms.groupBy("term").agg(F.count("*").alias("documents"))
-    in_band = counted.withColumn("idf", F.log(total / F.col("documents"))).where(
-        F.col("idf").between(min_idf, max_idf)
-    )
+    idf = F.log(total / F.col("documents"))
+    in_band = counted.withColumn("idf", idf).where(idf.between(min_idf, max_idf))
 
     def bit(subset: int) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64("term", F.lit(subset)), 11) / 2**53
@@ -51,9 +50,11 @@ def build_lexicon(
 
 
 def fingerprint_documents(
-    docs: DataFrame, lexicon: DataFrame, *, keys: Sequence[str] = (
-        "doc_id",
-    ), text_column: str = "text"
+    docs: DataFrame,
+    lexicon: DataFrame,
+    *,
+    keys: Sequence[str] = ("doc_id",),
+    text_column: str = "text",
 ) -> DataFrame:
     """One row per document: its ``keys``, ``n_terms``, ``signature`` and ``fingerprint``.
 
@@ -68,8 +69,7 @@ def fingerprint_documents(
     """
     text = text_of(text_column)
     term, subsets, text_hash = map(spare_name, ("term", "subsets", "text_hash"))
-    # The empty term is in every text and in no subset. It keeps a row for texts without other
-    # terms.
+    # The empty term is in every text and in no subset. It keeps a row for a text without others.
     terms = docs.select(
         *map(named, keys),
         F.xxhash64(text).alias(text_hash),
@@ -90,9 +90,8 @@ def fingerprint_documents(
     )
     entries, own_hash = F.col(term), F.col(text_hash)
     has_terms = F.size(entries) > 0
-    signed = F.when(has_terms, F.array_join(entries.term, " ")).otherwise(
-        F.concat(F.lit("#"), own_hash)
-    )
+    itself = F.concat(F.lit("#"), own_hash)
+    signed = F.when(has_terms, F.array_join(entries.term, " ")).otherwise(itself)
     lone = F.rpad(_digits(F.hash(own_hash)), SUBSETS * HASH_DIGITS, "0")
     return gathered.select(
         *map(named, keys),
@@ -125,22 +124,17 @@ def _terms(text: Column) -> Column:
 
 
 def _subset_hashes(entries: Column) -> Column:
-    def of_subset(masks: Column, hashes: Column, subset: Column) -> Column:
-        members = F.filter(hashes, lambda _, i: F.getbit(masks[i], subset) == 1)
-        return let(
-            members,
-            lambda found: F.when(F.size(found) > 0, _digits(F.hash(found))).otherwise(NO_TERMS),
-        )
+    def digest(members: Column) -> Column:
+        return F.when(F.size(members) > 0, _digits(F.hash(members))).otherwise(NO_TERMS)
 
-    def all_subsets(masks: Column, hashes: Column) -> Column:
-        return F.array_join(
-            F.transform(indices(0, F.lit(SUBSETS)), lambda s: of_subset(masks, hashes, s)), ""
-        )
+    def all_subsets(masks: Column, terms: Column) -> Column:
+        def of_subset(subset: Column) -> Column:
+            return let(F.filter(terms, lambda _, i: F.getbit(masks[i], subset) == 1), digest)
 
-    hashes = F.transform(entries.term, lambda term: F.xxhash64(term))
-    return let(
-        entries.subsets, lambda masks: let(hashes, lambda hashes: all_subsets(masks, hashes))
-    )
+        return F.array_join(F.transform(indices(0, F.lit(SUBSETS)), of_subset), "")
+
+    hashed = F.transform(entries.term, lambda term: F.xxhash64(term))
+    return let(entries.subsets, lambda masks: let(hashed, lambda terms: all_subsets(masks, terms)))
 
 
 def _digits(hashed: Column) -> Column:

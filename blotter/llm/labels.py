@@ -16,11 +16,8 @@ def is_held_out(id_column: str = "doc_id") -> Column:
 
 def known_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     """One ``(id, label)`` per document. Nulls, and labels that disagree, are left out."""
-    given = labels.select(
-        named(id_column).alias("id"), (named(label_column).cast("int") != 0).cast("int").alias(
-            "label"
-        )
-    ).dropna()
+    label = (named(label_column).cast("int") != 0).cast("int")
+    given = labels.select(named(id_column).alias("id"), label.alias("label")).dropna()
     agreed = given.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     return agreed.where("label = highest").drop("highest")
 

@@ -68,9 +68,8 @@ def pack_pieces(
     """
     staged = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
     groups = max(-(-staged.count() // group_size), 1)
-    dealt = staged.withColumn("draw", F.xxhash64("piece")).withColumn(
-        "group", F.pmod("draw", F.lit(groups))
-    )
+    draw = F.xxhash64("piece")
+    dealt = staged.withColumns({"draw": draw, "group": F.pmod(draw, F.lit(groups))})
 
     def pack(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("draw")["piece"].combine_chunks()
@@ -100,14 +99,13 @@ def assemble_sequences(
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
     )
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
-    padding = F.unhex(
-        F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing.cast("int"))
-    )
+    pad_hex = F.lit(np.array(pad_id, ID_TYPE).tobytes().hex())
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), F.concat(
-            ids, padding
-        ).alias("ids")
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.offset").alias("offsets"),
+        F.concat(ids, F.unhex(F.repeat(pad_hex, missing.cast("int")))).alias("ids"),
     )
 
 

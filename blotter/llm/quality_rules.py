@@ -163,9 +163,11 @@ def _rungs(grid: list[float], good: list[int], bad: list[int]) -> list[float | N
 
 
 def _judge(
-    signals: DataFrame, cutoffs: DataFrame, strata: Sequence[str], rules: Sequence[
-        Rule
-    ], id_column: str
+    signals: DataFrame,
+    cutoffs: DataFrame,
+    strata: Sequence[str],
+    rules: Sequence[Rule],
+    id_column: str,
 ) -> DataFrame:
     stratum, salt = spare_name("stratum"), spare_name("salt")
     limits = {rule: spare_name("cutoff") for rule in rules}

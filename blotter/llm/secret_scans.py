@@ -159,9 +159,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
                 change += F.coalesce(weight(lost - 1) - weight(lost), F.lit(0.0))
                 total = before.total + F.when(entering == leaving, 0.0).otherwise(change)
                 counts = F.transform(
-                    before.counts, lambda n, c: n + (c == entering).cast("int") - (
-                        c == leaving
-                    ).cast("int")
+                    before.counts,
+                    lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"),
                 )
                 return state(counts, total, F.when(i >= window - 1, F.least(before.lowest, total)))
 

@@ -9,8 +9,7 @@ from blotter.llm.hashing import scrambled, window_hashes, word_hashes
 
 CLASSES = 2
 
-# Every step moves the output layer but only a few embeddings, so it learns at a share of their
-# rate.
+# Every step moves the output layer but only a few embeddings, so it gets a share of their rate.
 OUTPUT_RATE = 0.02
 
 
@@ -75,8 +74,7 @@ class SubwordModel:
             logits = hidden @ self.output
             error = np.exp(logits - np.logaddexp.reduce(logits))
             error[labels[pick]] -= 1
-            # Dividing by the squared shares moves the mean as far for a long text as for a short
-            # one.
+            # Dividing by the squared shares moves a long text's mean as far as a short one's.
             step = (self.output @ error) * (rate / (shares @ shares))
             self.output -= (rate * OUTPUT_RATE) * np.outer(hidden, error)
             self.embeddings[buckets] = vectors - np.outer(shares, step)

@@ -16,8 +16,7 @@ from blotter.llm.order_minhash import OrderMinHash
 from blotter.llm.subword_model import SubwordModel
 from blotter.llm.term_spotting import TermSpotter
 from blotter.storage.scratch import stage
-from tests.llm.support import records, texts_by_id
-from tests.llm.test_secret_scans import known_spans
+from tests.llm.support import known_spans, records, texts_by_id
 
 
 def run_stages(spark, docs, corpus_dir: str) -> dict[str, list[dict]]:

@@ -52,11 +52,8 @@ def test_the_score_is_the_softmax_of_the_mean_embedding(odd_docs, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     texts = [prose(1, 3000), f"{prose(1, 3000)} " + " ".join(map(spammy, range(200, 400)))]
-    assert (
-        [
-            round(row["score"]) for row in records(score_quality(texts_table(spark, texts), model))
-        ] == [1, 0]
-    )
+    scored = records(score_quality(texts_table(spark, texts), model))
+    assert [round(row["score"]) for row in scored] == [1, 0]
 
 
 def test_descent_moves_both_layers():

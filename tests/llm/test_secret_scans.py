@@ -3,7 +3,6 @@
 import hashlib
 import math
 import random
-import re
 import string
 from collections import Counter
 
@@ -12,26 +11,11 @@ from pyspark.sql import functions as F
 
 from blotter.llm.jobs import secret_findings
 from blotter.llm.secret_scans import ALLOW_LIST, peak_entropy, redact_secrets, scan_secrets
-from tests.llm.support import assert_passes_through, prose, records, texts_by_id, texts_table
+from tests.llm.support import (
+    FORMS, assert_passes_through, known_spans, prose, records, texts_by_id, texts_table
+)
 from tests.support import plan_of
 
-ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = [
-    ("assign", re.compile(ASSIGN, re.IGNORECASE | re.ASCII), 2, 12),
-    ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
-    ("hex", re.compile("[0-9a-f]+"), 0, 16),
-]
-
-
-def known_spans(text: str) -> list[tuple]:
-    found = [
-        (kind, *match.span())
-        for kind, pattern, group, shortest in FORMS
-        for match in pattern.finditer(text)
-        if len(match[group]) >= shortest
-    ]
-    return sorted(found, key=lambda span: span[1])
-
 
 def random_key(seed: int, alphabet: str = string.ascii_letters + string.digits, length=40) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=length))
