@@ -111,11 +111,8 @@ def test_only_one_whole_object_with_an_array_gives_readings(spark, tmp_path):
     damaged = [good + tail for tail in (',"x":1', f",{good}", "]}", f'],"more":[{good}', ",")]
     landed = [payload(number, text) for number, text in enumerate([good, in_quotes, *damaged])]
     sources = write_sources(tmp_path, weather_payloads=landed)
-    assert (
-        tuples(
-            weather.audit_weather_payloads(spark, sources).select("payload_id", "status")
-        ) == list(enumerate(["ok", "empty", *["unreadable"] * 5]))
-    )
+    statuses = weather.audit_weather_payloads(spark, sources).select("payload_id", "status")
+    assert_rows(statuses, enumerate(["ok", "empty", *["unreadable"] * 5]))
     assert_rows(extracts.extract_daily_weather(spark, sources), [(day("2019-01-15"), 32.0, 0.0)])
 
 

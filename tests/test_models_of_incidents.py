@@ -185,10 +185,8 @@ def test_a_past_surge_does_not_spoil_the_district_forecasts(spark, small_city, t
     rows = pq.read_table(f"{small_city}/incidents.parquet").to_pylist()
     surge = [incident(-key, when) for key in range(1, 10_000)]
     calm, result = (
-        forecasts.forecast_district_months(spark, sources).sort(
-            "district", "month_start"
-        ).toPandas()
-        for sources in (small_city, write_sources(tmp_path, incidents=rows + surge))
+        forecasts.forecast_district_months(spark, city).sort("district", "month_start").toPandas()
+        for city in (small_city, write_sources(tmp_path, incidents=rows + surge))
     )
     model, baseline = forecast_errors(result)
     assert model < 0.9 * baseline
