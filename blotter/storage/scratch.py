@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,13 +15,15 @@ _staged_in_scope: ContextVar[list[ScratchPath] | None] = ContextVar("staged", de
 def _shared_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave that unset, and then has it in its ``spark.sql.warehouse.dir``.
+    Only a local session may leave that unset, and then uses the folder that the environment
+    variable ``BLOTTER_LOCAL_DIR`` names, or else its ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root or spark.conf.get('spark.sql.warehouse.dir')}/blotter-{context.applicationId}"
+    root = root or os.environ.get("BLOTTER_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root}/blotter-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -48,6 +48,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
+def test_a_local_session_without_one_uses_a_folder_of_its_callers(spark, tmp_path, monkeypatch):
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, applicationId="app")
+    settings = {"spark.sql.warehouse.dir": str(tmp_path / "catalog")}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    monkeypatch.delenv("BLOTTER_LOCAL_DIR", raising=False)
+    assert Path(new_folder(session, "anything")).is_relative_to(tmp_path / "catalog")
+    monkeypatch.setenv("BLOTTER_LOCAL_DIR", str(tmp_path / "own"))
+    assert Path(new_folder(session, "anything")).is_relative_to(tmp_path / "own")
+
+
 def test_overwriting_leaves_no_old_partition(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     folder = TableFolder(spark, str(tmp_path))
