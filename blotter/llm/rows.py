@@ -2,16 +2,22 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from blotter.functions.columns import computed_once, quoted
 
+# Every running task holds several copies of a batch of texts, all of them outside the JVM's heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+# Results can be far larger than their texts, so they go back to Spark a few rows at a time.
+RESULT_ROWS = 256
+
 
 def named(column: str) -> Column:
     """The column of exactly this name, even if the name holds a dot."""
@@ -42,15 +48,22 @@ def add_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def per_row(prepare: Callable[[], Callable[..., Any]], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF. Each task calls ``prepare`` once, and what that returns once for every row."""
+    """An Arrow UDF. Each task calls ``prepare`` once, and what that returns once for every row.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given a low one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            arguments = zip(*batch.flatten())
-            yield pa.array([function(*(v.as_py() for v in row)) for row in arguments], arrow_type)
+            results = (function(*(value.as_py() for value in row)) for row in zip(*batch.flatten()))
+            for _ in range(0, len(batch), RESULT_ROWS):
+                yield pa.array(list(islice(results, RESULT_ROWS)), arrow_type)
 
     udf = F.arrow_udf(apply, spark_type)
     return lambda *columns: udf(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
