@@ -70,7 +70,7 @@ class LinkSearch:
         """The nodes that share enough slots to have a candidate, with the buckets to enter."""
         entries = self._nodes.select("node", F.explode("sketch").alias("bucket"))
         crowds = stage(entries.groupBy("bucket").count().where("count > 1"))
-        shared = salted_join(entries, crowds.hint("shuffle_hash"), ["bucket"], ["node"], crowds)
+        shared = salted_join(entries, crowds, ["bucket"], ["node"], crowds)
         ranked = shared.where("count > 1").groupBy("node").agg(
             F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket.alias("buckets"),
             F.sum("count").alias("centrality"),
