@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from blotter.llm.draws import stage_with_draws
 from blotter.llm.rows import group_key, named
 from blotter.operators.joins import broadcast_if_small, lookup
 from blotter.storage.scratch import stage
@@ -40,18 +41,18 @@ def mix_sources(
     a document. Rows gain their source's ``weight``, ``epoch``, ``block`` and ``position``, the
     block's place from 0 to 1 in a training order that interleaves all sources evenly.
 
-    A null source is a source of its own. Documents with null or no tokens, such as empty texts,
-    add nothing and are not drawn; long ones are never split. Repeated rows are separate documents.
-    Order and ties follow hashes of ids and ``seed``, not the partitioning. No rows give no rows,
-    and columns named like a result are replaced.
+    A null source is a source of its own. Documents with null or no tokens, such as empty texts, add
+    nothing and are not drawn; long ones are never split. Repeated rows are separate documents, and
+    a mass of them is spread over all blocks. Order and ties follow hashes of ids and ``seed``, not
+    the partitioning. No rows give no rows, and columns named like a result are replaced.
     """
     counted = docs.select(
         F.struct(*map(named, docs.drop(*RESULT_COLUMNS).columns)).alias("row"),
         group_key(source_column).alias("source"),
         named(tokens_column).cast("long").alias("tokens"),
-        F.xxhash64(named(id_column), F.lit(seed)).alias("draw"),
+        named(id_column).alias("id"),
     )
-    rows = stage(counted.where("tokens > 0"))
+    rows = stage_with_draws(counted.where("tokens > 0"), F.xxhash64("id", F.lit(seed)))
     sources = source_weights(rows, target_evenness, max_epochs, budget_share)
 
     sizes = sources.select("source", F.ceil(F.col("source_tokens") / block_tokens).alias("blocks"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter.llm.differencing import fill_windows
+from blotter.llm.draws import stage_with_draws
 from blotter.llm.encoding import share_encoder
 from blotter.llm.rows import named, per_row, text_of
-from blotter.storage.scratch import stage
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -63,13 +63,14 @@ def pack_pieces(
     from 0 without gaps. Sequence ids are unique but not consecutive.
 
     Pieces of equal length are ordered by that hash, so the result does not depend on partitioning.
-    Repeated pieces are each placed. No rows give no rows, and columns named like a result are
-    replaced. Columns travel through one shuffle, so drop ``ids`` first if only the plan is wanted.
+    Repeated pieces are each placed, and a mass of them is spread over all groups. No rows give no
+    rows, and columns named like a result are replaced. Columns travel through one shuffle, so drop
+    ``ids`` first if only the plan is wanted.
     """
-    staged = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    staged = stage_with_draws(whole, F.xxhash64("piece"))
     groups = max(-(-staged.count() // group_size), 1)
-    draw = F.xxhash64("piece")
-    dealt = staged.withColumns({"draw": draw, "group": F.pmod(draw, F.lit(groups))})
+    dealt = staged.withColumn("group", F.pmod("draw", F.lit(groups)))
 
     def pack(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("draw")["piece"].combine_chunks()
@@ -83,7 +84,9 @@ def pack_pieces(
         )
 
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    packed = dealt.groupBy("group").applyInArrow(pack, StructType([*staged.schema, *places]))
+    packed = dealt.groupBy("group").applyInArrow(
+        pack, StructType([staged.schema["piece"], *places])
+    )
     return packed.select("piece.*", "sequence_id", "offset")
 
 

@@ -71,6 +71,12 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(skewed):
     assert len(set(first)) == len(first) and {(n,) for n in range(19_500, 20_000)} <= set(first)
 
 
+def test_a_mass_of_rows_without_an_id_is_spread_over_the_blocks(spark):
+    docs = spark.range(3000).selectExpr("if(id > 999, id, NULL) doc_id", "'' source", "1 n_tokens")
+    blocks = Counter(row["block"] for row in records(mix_sources(docs, block_tokens=100)))
+    assert blocks.total() == 3000 and max(blocks.values()) < 150
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = records(mix_sources(count_tokens(odd_docs), max_epochs=1))
     assert [row["doc_id"] for row in rows] == [*range(2, 8), 20, 20, 21, 21, None]

@@ -7,7 +7,7 @@ import pytest
 
 from blotter.llm.differencing import balance, balance_within, fill_windows
 from blotter.llm.jobs import packing_plan
-from blotter.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from blotter.llm.packing import WINDOW_BITS, assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.support import (
     assert_passes_through,
     odd_documents,
@@ -97,6 +97,13 @@ def test_ties_are_packed_alike_under_any_partitioning(spark):
     assert_passes_through(one, {"length", "offset"})
 
 
+def test_a_mass_of_repeated_pieces_is_spread_over_the_groups(spark):
+    pieces = spark.range(3000).selectExpr("greatest(id, 1000) AS doc_id", "700 AS length")
+    packed = records(pack_pieces(pieces, group_size=100))
+    groups = Counter(piece["sequence_id"] >> WINDOW_BITS for piece in packed)
+    assert sum(sequence_lengths(packed)) == 3000 * 700 and max(groups.values()) < 150
+
+
 def test_no_rows_and_impossible_pieces(spark, no_docs):
     assert records(pack_pieces(cut_pieces(no_docs))) == []
     with pytest.raises(Exception, match="between 1 and 2048"):
