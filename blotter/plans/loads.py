@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.frames import literal_frame, require_rows
-from blotter.functions.columns import nan_as_null
-from blotter.session import together
-from blotter.sources.extracts import City, Extracts
+from blotter.functions.columns import nan_as_null, quoted
+from blotter.functions.dates import half_open
+from blotter.period import CALENDAR, Period
+from blotter.session import for_each, together
+from blotter.sources.extracts import EXTRACTS, City, Extracts
 from blotter.sources.graduation import CITY_SHEET
 from blotter.sources.incidents import occurred_within
 from blotter.sources.labor import CITY_SERIES
 from blotter.sources.landing import read_source
 from blotter.sources.weather import CITY_STATION
-from blotter.storage.scratch import new_folder, staging_scope
+from blotter.storage.scratch import new_folder, stage, staging_scope
 from blotter.storage.tables import TableFolder
 from blotter.warehouse import inspection, schema
 from blotter.warehouse.build import (
@@ -26,7 +28,7 @@ from blotter.warehouse.build import (
     run_build,
     warehouse_at,
 )
-from blotter.warehouse.dimensions import Dimension
+from blotter.warehouse.dimensions import Dimension, calendar
 from blotter.warehouse.facts import key_incidents
 from blotter.warehouse.store import Warehouse
 
@@ -57,6 +59,30 @@ def build_warehouse(
     return inspection.summarise(warehouse.tables())
 
 
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    database: str = "incident_warehouse",
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Load the seven tables into a catalog database, so that analysts can query them by name.
+
+    A missing database is created at ``warehouse_dir``. Tables of the same names are replaced whole,
+    unless an extract is empty, and others are left alone. The result describes every column as a
+    query by name finds it.
+    """
+    warehouse = warehouse_at(spark, warehouse_dir)
+    extracts = Extracts(spark, source_dir, warehouse.city)
+    for_each(spark, extracts.stamp, EXTRACTS)
+    extracts.require_rows()
+    warehouse.vacate(database)
+    load_tables(extracts, warehouse, *schema.TABLES)
+    warehouse.register(database, replace=True)
+    log.info("published all %d tables in %s", len(schema.TABLES), database)
+    published = {name: spark.table(f"{quoted(database)}.{name}") for name in schema.TABLES}
+    return stage(inspection.describe_columns(published))
+
+
 def resume_warehouse_build(
     spark: SparkSession, source_dir: str, earlier_cutoff: datetime = datetime(2019, 1, 1)
 ) -> DataFrame:
@@ -89,6 +115,28 @@ def resume_warehouse_build(
     )
 
 
+def load_date_dim(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    period: Period = CALENDAR,
+) -> DataFrame:
+    """Store the calendar that all four facts share, with one row for each day of the period.
+
+    How many incidents happened outside it goes to the log and to the warehouse's journal.
+    """
+    warehouse = warehouse_at(spark, warehouse_dir)
+    days = require_rows(calendar(spark, period), "calendar")
+    incidents = read_source(spark, source_dir, "incidents")
+    outside = incidents.where(~half_open("occurred_at", period.start, period.end)).count()
+    warehouse.withdraw([schema.DATE_DIM])
+    warehouse.write(schema.DATE_DIM, days)
+    warehouse.confirm({schema.DATE_DIM: str(period)}, warehouse.city, outside_calendar=outside)
+    level = logging.WARNING if outside else logging.INFO
+    log.log(level, "%d incidents lie outside the calendar %s", outside, period)
+    return warehouse.table(schema.DATE_DIM)
+
+
 def load_crime_code_dim(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

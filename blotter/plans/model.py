@@ -47,6 +47,9 @@ OVERVIEW_MEASURES = (
     "grad_rate=max:grad_rate",
 )
 
+# The offences that the reporting model follows by their ids.
+TRACKED_CODES = (1001, 1002)
+
 
 def fact_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four facts stacked by column name, with flags as text as reporting tools see them.
@@ -132,7 +135,7 @@ def adhoc_model_query(
 
 
 def tracked_code_counts(
-    spark: SparkSession, source_dir: str, code_ids: tuple[int, ...] = (1001, 1002)
+    spark: SparkSession, source_dir: str, code_ids: tuple[int, ...] = TRACKED_CODES
 ) -> DataFrame:
     """Incidents of the tracked offence codes beside all incidents, by district and year.
 

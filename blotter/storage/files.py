@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime
 from typing import Any
 
@@ -75,10 +76,14 @@ class ScratchPath(SharedPath):
     """A folder with a new random name: the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Remove the folder, or only what it holds beside the sub-folders to ``keep``."""
+        unwanted = [self / name for name in self.children() if name not in keep] if keep else [self]
+        for path in unwanted:
+            self._system.delete(path._path, True)
 
 
 class Journal:

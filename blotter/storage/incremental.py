@@ -5,7 +5,6 @@ the job stopped midway. Each update therefore writes to new folders, and takes e
 journal record that lists the folders now in use. Until then readers and reruns see the old state.
 """
 
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.frames import literal_frame
-from blotter.storage.files import Journal, SharedPath
+from blotter.storage.files import Journal, ScratchPath, SharedPath
 from blotter.storage.scratch import staging_scope
 
 # Every so many updates, an append folds the folders of the updates before it into its own.
@@ -39,6 +38,17 @@ class Folders:
         recent = [name for name in self.names if name >= _prefix(update_number)]
         return Folders(self.table, self.schema, recent)
 
+    def partitions(self) -> set[str]:
+        return set(map(_value, self.names))
+
+    def files(self) -> DataFrame:
+        """Each data file's ``length`` and partition, from the listing alone."""
+        spark, base = self.table.spark, self.table.location
+        if not self.names:
+            return literal_frame(spark, [], f"length bigint, {self.schema}")
+        reader = spark.read.format("binaryFile").option("basePath", base)
+        return reader.load([f"{base}/{name}" for name in self.names]).drop("content", "update")
+
     def rows(self) -> DataFrame:
         spark, base = self.table.spark, self.table.location
         if not self.names:
@@ -57,6 +67,7 @@ class IncrementalTables:
         self.root = root
         self.path = SharedPath(spark, root)
         self.journal = Journal(spark, root)
+        self._own_folders: dict[str, list[ScratchPath]] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -92,6 +103,20 @@ class IncrementalTables:
         written = (folder for update in past for folder in _partitions(table, update) or [update])
         return [f"{table.location}/{folder}" for folder in written if folder not in current]
 
+    def remove_own_superseded(self, name: str) -> None:
+        """Free the superseded folders that this very object wrote, once nobody is reading them."""
+        in_use = [folder.partition("/") for folder in self.folders(name).names]
+        for own in self._own_folders.get(name, []):
+            kept = {partition for update, _, partition in in_use if update == own.name}
+            if "" not in kept:
+                own.remove(keep=kept)
+
+    def new_folder(self, name: str, update_number: int) -> str:
+        """Name a folder for one update of a table. Its random end keeps two attempts apart."""
+        folder = ScratchPath(self.path.spark, (self.path / name).location, _prefix(update_number))
+        self._own_folders.setdefault(name, []).append(folder)
+        return folder.name
+
     @contextmanager
     def update(self, **notes: Any) -> Iterator["Update"]:
         """Collect writes that all take effect when the block ends without an error."""
@@ -113,7 +138,6 @@ class Update:
         self.notes = notes
         self.tables: dict[str, Folders] = {}
         self._number = store.journal.number + 1
-        self._folder = _prefix(self._number) + uuid.uuid4().hex[:12]
 
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table that this update has written, as it will be once the update takes effect."""
@@ -122,6 +146,10 @@ class Update:
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Folders:
         return self.replace_partitions(name, rows, partition_by, None)
 
+    def add(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Folders:
+        """Add rows in files of their own."""
+        return self._write(name, rows, partition_by, [])
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Folders:
         """Add rows, and now and then compact what was added lately.
 
@@ -132,7 +160,7 @@ class Update:
         while self._number % (reach * FOLD_EVERY) == 0:
             reach *= FOLD_EVERY
         if reach == 1 or name not in self.store:
-            return self._write(name, rows, partition_by, [])
+            return self.add(name, rows, partition_by)
         recent = self.store.folders(name).since(self._number - reach + 1)
         columns = [partition_by] if partition_by else []
         folded = rows.unionByName(recent.rows()).hint("rebalance", *columns)
@@ -150,9 +178,9 @@ class Update:
     ) -> Folders:
         if name in self.tables:
             raise ValueError(f"{name} was already written in this update")
-        table = self.store.path / name
-        rows.write.parquet(f"{table.location}/{self._folder}", partitionBy=partition_by)
-        names = _partitions(table, self._folder) if partition_by else [self._folder]
+        table, folder = self.store.path / name, self.store.new_folder(name, self._number)
+        rows.write.parquet(f"{table.location}/{folder}", partitionBy=partition_by)
+        names = _partitions(table, folder) if partition_by else [folder]
         schema = rows.schema.toNullable().toDDL()
 
         current = self.store.folders(name).names if name in self.store else []
@@ -166,8 +194,8 @@ def partitions_of(rows: DataFrame, column: str) -> list[Any]:
 
 
 def _prefix(number: int) -> str:
-    """An update's folders sort by its number. A random rest keeps two attempts at it apart."""
-    return f"update={number:010d}-"
+    """An update's folders sort by its number."""
+    return f"update={number:010d}"
 
 
 def _value(folder: str) -> str:

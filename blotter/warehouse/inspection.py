@@ -28,6 +28,25 @@ def row_counts(tables: Tables) -> dict[str, int]:
     return dict.fromkeys(tables, 0) | dict(labels.groupBy("table_name").count().collect())
 
 
+def describe_columns(tables: Tables) -> DataFrame:
+    """Per table and column: its type, the table's rows, and its exact count of different values."""
+
+    def describe(name: str) -> DataFrame:
+        types = dict(tables[name].dtypes)
+        lines = (
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(types[column]).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_distinct(column).alias("distinct_values"),
+            )
+            for column in COLUMNS[name]
+        )
+        return tables[name].agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    return stack_labelled({name: describe(name) for name in tables}, "table_name")
+
+
 def summarise(tables: Tables) -> DataFrame:
     """Per table: its rows, its different keys (``date_id`` for a fact) and its range of dates."""
     keys = {name: tables[name].select(DIMENSION_KEYS.get(name, "date_id")) for name in TABLES}

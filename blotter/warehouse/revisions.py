@@ -61,6 +61,13 @@ def overlay(versions: DataFrame, changes: DataFrame) -> DataFrame:
     return without_keys_of(changes, versions).unionByName(changes.select(*versions.columns))
 
 
+def revised_incidents(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """The incidents as they stand after the whole feed, without storing a copy of them."""
+    versions = as_versions(incidents)
+    changes = stage(superseding(feed, versions.select("unique_key", *VERSION)).drop("previous"))
+    return overlay(versions, changes).where(~F.col("withdrawn")).select(*incidents.columns)
+
+
 def counted_month(versions: DataFrame) -> Column:
     """The month in which a version counts; null if it is withdrawn or not a clean incident."""
     in_years = half_open("occurred_at", WAREHOUSE_YEARS.start, WAREHOUSE_YEARS.end)

@@ -78,24 +78,42 @@ class Warehouse:
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
-    def register(self, database: str) -> None:
+    def register(self, database: str, replace: bool = False) -> None:
         """Enter the seven tables in the session's catalog, or refresh them there after a load.
 
         They are external tables, so dropping one leaves its files. A table of the same name that
-        lies elsewhere is an error, and is never replaced.
+        lies elsewhere is an error, unless it is to be replaced.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        catalog, root = self.spark.catalog, SharedPath(self.spark, self.root).qualified()
+        create_database = f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :root"
+        self.spark.sql(create_database, {"root": root})
         for name in TABLES:
-            table = f"{quoted(database)}.{name}"
-            folder = SharedPath(self.spark, f"{self.root}/{name}").qualified()
-            origin = f"{name} in {folder}"
-            if not self.spark.catalog.tableExists(table):
-                self.spark.catalog.createTable(table, folder, "parquet", description=origin)
-            elif self.spark.catalog.getTable(table).description != origin:
+            table, folder = f"{quoted(database)}.{name}", f"{root}/{name}"
+            origin, by_month = f"{name} in {folder}", name == INCIDENT_FACT
+            if replace:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            elif catalog.tableExists(table) and catalog.getTable(table).description != origin:
                 raise ValueError(f"{table} exists and is not the table in {self.root}")
-            if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            layout = f"PARTITIONED BY ({MONTH_FOLDER} int)" if by_month else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name]}) USING parquet {layout}"
+                " LOCATION :folder COMMENT :origin",
+                {"folder": folder, "origin": origin},
+            )
+            if by_month:
                 self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(table)
+            catalog.refreshTable(table)
+
+    def vacate(self, database: str) -> None:
+        """Drop the views and managed tables that have the name of a warehouse table.
+
+        This must precede a load, as a managed table takes along whatever lies in its folder.
+        """
+        for table in (f"{quoted(database)}.{name}" for name in TABLES):
+            if self.spark.catalog.tableExists(table):
+                kind = self.spark.catalog.getTable(table).tableType
+                if kind != "EXTERNAL":
+                    self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
 
     def require_unchanged(self) -> None:
         """Fail if a load has begun since this object was made, as its reads may then be mixed."""

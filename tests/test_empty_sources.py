@@ -8,7 +8,7 @@ from blotter.sources.landing import SCHEMAS
 from tests.support import start_jobs, write_sources
 
 NEED_ROWS = {name for name in JOBS if name.startswith("extract_")} | {
-    "build_warehouse", "resume_warehouse_build"
+    "build_warehouse", "publish_warehouse_catalog", "resume_warehouse_build"
 }
 FIXED_ROWS = {
     "audit_warehouse_integrity": 15,
@@ -16,6 +16,7 @@ FIXED_ROWS = {
     "clean_sources_report": 4,
     "kpi_trend_lines": 2,
     "kpi_vs_daily_temperature": 1826,
+    "load_date_dim": 7306,
     "profile_incidents": 16,
     "profile_incidents_approx": 16,
     "profile_indicators": 4,
