@@ -21,6 +21,8 @@ NOT_A_TERM = r"[^\p{L}\p{N}]+"
 # The first subset is the whole lexicon, and each further one is drawn this much thinner.
 SUBSETS = 48
 THINNING = 0.87
+# Subsets are hashed in tiers of this many, each from only those terms that are in one of them.
+TIER = 6
 
 HASH_DIGITS = 8
 NO_TERMS = "0" * HASH_DIGITS
@@ -83,9 +85,10 @@ def fingerprint_documents(
         F.col(subsets).isNotNull(),
         F.struct(F.col(term).alias("term"), F.col(subsets).alias("subsets")),
     )
+    # The hash comes first because Spark sorts these rows, and is fast if the first key decides.
     gathered = (
         matched.where(F.col(subsets).isNotNull() | (F.col(term) == ""))
-        .groupBy(*map(named, keys), text_hash)
+        .groupBy(text_hash, *map(named, keys))
         .agg(F.sort_array(F.collect_set(entry)).alias(term))
     )
     entries, own_hash = F.col(term), F.col(text_hash)
@@ -124,17 +127,28 @@ def _terms(text: Column) -> Column:
 
 
 def _subset_hashes(entries: Column) -> Column:
+    def among(terms: Column, bits: Column) -> Column:
+        return F.filter(terms, lambda term: term.subsets.bitwiseAND(bits) != 0)
+
     def digest(members: Column) -> Column:
         return F.when(F.size(members) > 0, _digits(F.hash(members))).otherwise(NO_TERMS)
 
-    def all_subsets(masks: Column, terms: Column) -> Column:
-        def of_subset(subset: Column) -> Column:
-            return let(F.filter(terms, lambda _, i: F.getbit(masks[i], subset) == 1), digest)
+    def of_tier(terms: Column, bits: Column) -> Column:
+        def each_subset(few: Column) -> Column:
+            return F.transform(bits, lambda bit: let(among(few, bit).hash, digest))
+
+        any_bit = F.aggregate(bits, bits[0], lambda so_far, bit: so_far.bitwiseOR(bit))
+        return let(any_bit, lambda wanted: let(among(terms, wanted), each_subset))
+
+    def all_subsets(terms: Column) -> Column:
+        bits = [F.lit(1 << subset).cast("long") for subset in range(SUBSETS)]
+        tiers = F.array(*(F.array(*bits[at : at + TIER]) for at in range(0, SUBSETS, TIER)))
+        return F.array_join(F.flatten(F.transform(tiers, lambda tier: of_tier(terms, tier))), "")
 
-        return F.array_join(F.transform(indices(0, F.lit(SUBSETS)), of_subset), "")
+    def hashed(entry: Column) -> Column:
+        return F.struct(F.xxhash64(entry.term).alias("hash"), entry.subsets.alias("subsets"))
 
-    hashed = F.transform(entries.term, lambda term: F.xxhash64(term))
-    return let(entries.subsets, lambda masks: let(hashed, lambda terms: all_subsets(masks, terms)))
+    return let(F.transform(entries, hashed), all_subsets)
 
 
 def _digits(hashed: Column) -> Column:
