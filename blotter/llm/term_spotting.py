@@ -9,7 +9,7 @@ from typing import NamedTuple
 from blotter.llm.fuzzy_lexicon import FuzzyLexicon
 
 # Letters and digits, with the single symbols that stand in for letters inside a word.
-WORD = re.compile(r"(\w+(?:[*@$!]\w+)*)")
+WORD = re.compile(r"(\w++(?:[*@$!]\w++)*+)")
 
 # Text between quotation marks within a line, and a line that is quoted as in a mail.
 QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
@@ -17,6 +17,9 @@ QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«
 # A term may be off by one edit from the first of these lengths on, and by two from the second.
 EDIT_LENGTHS = (5, 10)
 
+# Words that match no term are remembered until they add up to this many characters.
+REMEMBERED_CHARACTERS = 2**20
+
 
 @dataclass(frozen=True)
 class Context:
@@ -60,13 +63,14 @@ class TermSpotter:
             {term: bisect_right(EDIT_LENGTHS, len(term)) for term in terms}
         )
         self._context = context
+        self._harmless: set[str] = set()
+        self._room = REMEMBERED_CHARACTERS
 
     def hits(self, text: str) -> list[Hit]:
         """Every word of the whole text that is a term or a near miss of one, in text order."""
         pieces = WORD.split(folded(text))
         words = pieces[1::2]
-        nearest = self._lexicon.nearest
-        found = {word: match for word in set(words) if (match := nearest(word))}
+        found = self._matches(words)
         if not found:
             return []
         quote_edges = [edge for quote in QUOTATION.finditer(text) for edge in quote.span()]
@@ -79,3 +83,12 @@ class TermSpotter:
             distance, term = found[words[i]]
             hits.append(Hit(term, distance, start, start + len(words[i]), factor))
         return hits
+
+    def _matches(self, words: list[str]) -> dict[str, tuple[int, str]]:
+        unknown, nearest = set(words) - self._harmless, self._lexicon.nearest
+        found = {word: match for word in unknown if (match := nearest(word))}
+        if self._room > 0:
+            harmless = unknown.difference(found)
+            self._harmless |= harmless
+            self._room -= sum(map(len, harmless))
+        return found
