@@ -1,6 +1,6 @@
 """Banded alignment of two sequences of words."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import compress, count
 from operator import ne
@@ -13,13 +13,15 @@ def are_similar(one: Sequence, other: Sequence, similarity: float) -> bool:
     """Whether 1 - Levenshtein distance / the longer length reaches ``similarity``. This is exact.
 
     Most near copies align within a narrow band, so that is tried first. A pair is only turned down
-    once the band is as wide as the allowed edits can reach.
+    if it shares too few words, or once the band is as wide as the allowed edits can reach.
     """
     limit = int((1 - similarity) * max(len(one), len(other)) + 1e-9)
     widest = (limit - abs(len(one) - len(other))) // 2
     if widest < 0:
         return False
     shorter, longer = sorted(_differing_middles(one, other), key=len)
+    if len(longer) - _shared_count(shorter, longer) > limit:
+        return False
     band = STRIPE // 2
     while banded_distance(longer, shorter, min(band, widest)) > limit:
         if band >= widest:
@@ -64,6 +66,12 @@ def _cross_stripe(rows: Sequence, columns: Sequence, top_steps: list[int]) -> li
     return bottom_steps
 
 
+def _shared_count(one: Sequence, other: Sequence) -> int:
+    """How many items could be paired with an equal one if their order did not matter."""
+    own, theirs = Counter(one), Counter(other)
+    return sum(min(own[item], theirs[item]) for item in own.keys() & theirs.keys())
+
+
 def _differing_middles(one: Sequence, other: Sequence) -> tuple[Sequence, Sequence]:
     """Both sequences without the start and the end that they share, which cost no edits."""
     for _ in range(2):

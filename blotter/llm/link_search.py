@@ -1,8 +1,7 @@
 """Finding the components of similar texts without listing the pairs inside a group of copies.
 
-1. Each text enters the buckets of its sketch's slots, except for the most crowded ones. Candidates
-   agree in more slots than are left out, so they still meet, while a passage that many documents
-   share does not bring all of them together.
+1. Each text enters the buckets of all its sketch's slots, and one common bucket makes a candidate.
+   Only exact bounds on the edit distance spare a candidate its alignment.
 2. Each text is compared with one pivot per bucket, which joins nearly all of a group at once.
 3. Where a bucket still holds several components, these are compared with each other in full, in
    tiles of bounded size that give back only the links that join components. So no link that could
@@ -26,6 +25,10 @@ from blotter.storage.scratch import stage
 
 # The full comparison of a bucket is cut into tiles of about this many texts a side.
 TILE = 256
+# A few edits can break all shingles of a text this short, so its single words are sketched too.
+SHORT_TEXT_WORDS = 40
+# The size of ``word_parities``. More bits spare more alignments, and change no result.
+PARITY_LONGS = 16
 
 _TILE_KEY = ["bucket", "tile_row", "tile_column"]
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
@@ -36,21 +39,43 @@ class Likeness:
     """When two texts count as near duplicates.
 
     ``similarity`` is one minus their edit distance in lower-cased words, over the longer length.
-    By default, texts that share 80% of their five-word shingles fail to be candidates about once
-    in 50,000 pairs, and those that share 60% about two times in five.
+    The sketches are sized for 0.8. At exactly that similarity, edits in random places leave half
+    of the three-word shingles, and a pair agrees in no slot about once in 100,000 times. Evenly
+    spaced edits, the worst case, leave two fifths, and it is once in 500. A lower ``similarity``
+    calls for shorter shingles or more slots.
     """
 
     similarity: float = 0.8
-    sketch: OrderMinHash = OrderMinHash()
-    min_agreeing_slots: int = 17
+    sketch: OrderMinHash = OrderMinHash(shingle=3, slots=96)
+    short_sketch: OrderMinHash = OrderMinHash(shingle=1, picks=3, slots=64)
 
     def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 1 <= self.min_agreeing_slots <= self.sketch.slots):
-            raise ValueError("need 0 < similarity <= 1 and 1 <= min_agreeing_slots <= slots")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("need 0 < similarity <= 1")
+
+    def slots(self, words: np.ndarray) -> np.ndarray:
+        """All slots of a text given as word hashes; those that only short texts have come last."""
+        methods = [self.sketch] + [self.short_sketch] * (len(words) <= SHORT_TEXT_WORDS)
+        return np.concatenate([method.sketch(words) for method in methods])
+
+
+def word_parities(words: np.ndarray) -> np.ndarray:
+    """A bit set in which each occurrence of a word, given as its hash, flips one bit.
+
+    Replacing a word flips at most two bits, and adding or removing one flips one. So the bits in
+    which two texts differ, plus their difference in length, are at most twice their edit distance.
+    """
+    bits = 64 * PARITY_LONGS
+    occurrences = OrderMinHash(shingle=1).labelled_kmers(words)[: len(words)]
+    flips = np.bincount((occurrences % bits).astype(np.int64), minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
 
 
 class LinkSearch:
-    """Searches ``nodes`` of ``node, row_key, n_words, sketch``; ``texts`` has each ``row_key``."""
+    """Searches ``nodes`` of ``node, row_key, n_words, parities, sketch``.
+
+    ``texts`` has each ``row_key``.
+    """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness):
         self._nodes, self._texts, self._likeness = nodes, texts, likeness
@@ -67,17 +92,14 @@ class LinkSearch:
 
     @cached_property
     def _suspects(self) -> DataFrame:
-        """The nodes that share enough slots to have a candidate, with the buckets to enter."""
+        """The nodes that have a candidate, with the buckets that they share."""
         entries = self._nodes.select("node", F.explode("sketch").alias("bucket"))
         crowds = stage(entries.groupBy("bucket").count().where("count > 1"))
         shared = salted_join(entries, crowds, ["bucket"], ["node"], crowds)
-        ranked = shared.where("count > 1").groupBy("node").agg(
-            F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket.alias("buckets"),
-            F.sum("count").alias("centrality"),
+        probes = shared.where("count > 1").groupBy("node").agg(
+            F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
         )
-        needed = F.size("buckets") - (self._likeness.min_agreeing_slots - 1)
-        probes = ranked.where(needed > 0).withColumn("buckets", F.slice("buckets", 1, needed))
-        nodes = self._nodes.select("node", "row_key", "n_words", "sketch")
+        nodes = self._nodes.select("node", "row_key", "n_words", "parities", "sketch")
         return stage(nodes.join(probes, "node"))
 
     @cached_property
@@ -93,8 +115,8 @@ class LinkSearch:
         pivots = stage(pivots.where("count > 1"))
         met = lookup(entries, pivots.drop("count"), ["bucket"], ["node"], key_counts=pivots)
         pairs = stage(met.where("node != other").selectExpr("node one", "other").distinct())
-        sketched = _with_both_ends(pairs, self._suspects.select("node", "n_words", "sketch"))
-        return stage(sketched.where(self._are_candidates()).select("one", "other"))
+        counted = _with_both_ends(pairs, self._suspects.select("node", "n_words", "parities"))
+        return stage(counted.where(self._may_be_similar()).select("one", "other"))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         similarity = self._likeness.similarity
@@ -109,7 +131,7 @@ class LinkSearch:
     def _open_tiles(self, components: DataFrame) -> DataFrame:
         """Tiles in which the nodes outside a bucket's largest component meet all of its nodes.
 
-        A node stays in a tile only if it has a candidate there, so that few texts have to follow.
+        A node stays in a tile only if it may have a link there, so that few texts have to follow.
         """
         placed = rename(
             self._suspects.selectExpr("*", "node AS component"), "component", components
@@ -140,19 +162,17 @@ class LinkSearch:
             )
 
         def with_partner(nodes: DataFrame, partners: DataFrame) -> DataFrame:
-            fields = ("component", "n_words", "sketch")
+            fields = ("component", "n_words", "parities")
             one = nodes.withColumns({f"one_{name}": F.col(name) for name in fields})
             other = partners.select([F.col(n).alias(f"other_{n}") for n in (*_TILE_KEY, *fields)])
             same_tile = [F.col(name) == F.col(f"other_{name}") for name in _TILE_KEY]
-            is_open = F.expr("one_component != other_component") & self._are_candidates()
+            is_open = F.expr("one_component != other_component") & self._may_be_similar()
             return one.join(other, [*same_tile, is_open], "semi")
 
         asking = side(contested.where("component != main"), "tile_row", "tile_column")
         asked = side(contested, "tile_column", "tile_row")
         both = with_partner(asking, asked).unionByName(with_partner(asked, asking))
-        return stage(
-            both.select(*_TILE_KEY, "asks", "is_main", "node", "component", "sketch", "buckets")
-        )
+        return stage(both.select(*_TILE_KEY, "asks", "is_main", "node", "component"))
 
     def _bridges(self, tiles: DataFrame) -> DataFrame:
         likeness = self._likeness
@@ -160,17 +180,19 @@ class LinkSearch:
         def bridge(tile: pa.Table) -> pa.Table:
             return _bridge_tile(tile, likeness)
 
-        with_texts = tiles.join(self._suspect_texts, "node")
+        described = self._suspects.select("node", "n_words", "parities", "sketch")
+        with_texts = tiles.join(described.join(self._suspect_texts, "node"), "node")
         return stage(
             with_texts.groupBy(*_TILE_KEY).applyInArrow(bridge, "one long, other long")
         )
 
-    def _are_candidates(self) -> Column:
-        """Enough slots agree, and the lengths alone do not rule the similarity out."""
-        lengths, likeness = ("one_n_words", "other_n_words"), self._likeness
-        comparable = F.least(*lengths) + 1e-6 >= likeness.similarity * F.greatest(*lengths)
-        agree = (f"int(one_sketch[{i}] = other_sketch[{i}])" for i in range(likeness.sketch.slots))
-        return comparable & (F.expr(" + ".join(agree)) >= likeness.min_agreeing_slots)
+    def _may_be_similar(self) -> Column:
+        """Neither the lengths nor the words that only one text has rule the similarity out."""
+        longer = F.greatest("one_n_words", "other_n_words")
+        limit = (1 - self._likeness.similarity) * longer + 1e-6
+        excess = F.expr("abs(one_n_words - other_n_words)")
+        odd = (f"bit_count(one_parities[{i}] ^ other_parities[{i}])" for i in range(PARITY_LONGS))
+        return (excess <= limit) & (F.expr(" + ".join(odd)) + excess <= 2 * limit)
 
 
 def _words(text: str) -> list[bytes]:
@@ -192,23 +214,34 @@ def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _bridge_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Links between components, just enough of them to connect all that the tile's links do."""
-    node, component, asks, is_main = (
-        tile[name].to_numpy() for name in ("node", "component", "asks", "is_main")
+    node, component, asks, is_main, n_words = (
+        tile[name].to_numpy() for name in ("node", "component", "asks", "is_main", "n_words")
     )
-    sketches = np.stack(tile["sketch"].to_numpy())
-    entered = np.array(list(map(np.isin, sketches, tile["buckets"].to_numpy())))
+    parities = np.stack(tile["parities"].to_numpy()).view(np.uint64)
+    sketches = _padded(tile["sketch"].to_numpy())
     slot = np.argmax(sketches[0] == tile["bucket"][0].as_py())
     words = cache(lambda row: _words(tile["text"][row].as_py()))
 
     joined, links = component.copy(), []
-    for one in np.flatnonzero(asks):
-        agree = sketches == sketches[one]
-        # Two nodes may meet in many buckets, and are compared in the first of them only.
-        meet_here = (agree & entered & entered[one]).argmax(axis=1) == slot
-        is_due = ~asks & meet_here & (is_main | (node > node[one]))
-        for other in np.flatnonzero(is_due & (agree.sum(axis=1) >= likeness.min_agreeing_slots)):
+    for one in np.flatnonzero(asks).tolist():
+        others = np.flatnonzero(~asks & (joined != joined[one]) & (is_main | (node > node[one])))
+        limit = (1 - likeness.similarity) * np.maximum(n_words[others], n_words[one]) + 1e-6
+        odd = np.bitwise_count(parities[others] ^ parities[one]).sum(axis=1)
+        others = others[odd + np.abs(n_words[others] - n_words[one]) <= 2 * limit]
+        # Two nodes may meet in many buckets, and are compared in one, which varies with the pair.
+        agree = sketches[others] == sketches[one]
+        turn = (node[others] ^ node[one]) % np.maximum(agree.sum(axis=1), 1)
+        for other in others[agree[:, :slot].sum(axis=1) == turn].tolist():
             are_apart = joined[one] != joined[other]
             if are_apart and are_similar(words(one), words(other), likeness.similarity):
                 links.append({"one": component[one], "other": component[other]})
                 joined[joined == joined[one]] = joined[other]
     return pa.Table.from_pylist(links, _LINKS)
+
+
+def _padded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches as rows of one length, filled up with their row numbers so as to agree no more."""
+    padded = np.empty((len(sketches), max(map(len, sketches))), np.int64)
+    for row, sketch in enumerate(sketches):
+        padded[row, : len(sketch)], padded[row, len(sketch) :] = sketch, row
+    return padded

@@ -1,6 +1,6 @@
 """Grouping documents that are the same text but for a few edits.
 
-Two texts are *candidates* if their Order MinHash sketches agree in enough slots, and are *linked*
+Two texts are *candidates* if their Order MinHash sketches agree in any slot, and are *linked*
 if a banded alignment of their words then confirms their similarity. The classes are the connected
 components of all links. Texts with the same words become one node before links are searched.
 """
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.components import rename
 from blotter.llm.hashing import word_hashes
-from blotter.llm.link_search import Likeness, LinkSearch
-from blotter.llm.order_minhash import OrderMinHash
+from blotter.llm.link_search import Likeness, LinkSearch, word_parities
 from blotter.llm.rows import add_fields, named, per_row, spare_name, text_of
 from blotter.operators.joins import broadcast_if_small, lookup
 from blotter.storage.scratch import stage, stage_result
@@ -29,8 +28,8 @@ def near_duplicate_classes(
 
     A class is named after its lowest id, and exactly that one row is kept; ties between repeated
     rows or ids are broken by a hash of the text. Null ids come last. Null and empty texts form one
-    class, and a text of under five words matches only the same words. Long texts are sketched and
-    aligned whole. No rows give no rows, and further columns are ignored.
+    class. Long texts are sketched and aligned whole. No rows give no rows, and further columns are
+    ignored.
     """
     classes = _classify(docs, likeness, id_column, text_column)
     return classes.select(F.col("id").alias(id_column), "class_id", "class_size", "kept")
@@ -77,14 +76,12 @@ def _classify(docs: DataFrame, likeness: Likeness, id_column: str, text_column:
         _row_key(id_column, text_column).alias("row_key"),
         text_of(text_column).alias("text"),
     )
-    rows = stage(
-        _sketched(texts, likeness.sketch).withColumn("row", F.monotonically_increasing_id())
-    )
+    rows = stage(_sketched(texts, likeness).withColumn("row", F.monotonically_increasing_id()))
     precedence = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "row")
     distinct = rows.groupBy("digest").agg(
         F.min(precedence).alias("first"),
         F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("n_words", "sketch")),
+        *(F.first(name).alias(name) for name in ("n_words", "parities", "sketch")),
     )
     nodes = stage(distinct).selectExpr("*", "first.row AS node", "first.row_key")
     components = LinkSearch(nodes, texts, likeness).components()
@@ -111,10 +108,11 @@ def _classify(docs: DataFrame, likeness: Likeness, id_column: str, text_column:
     )
 
 
-def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def describe(text: str) -> tuple:
         words = word_hashes(text.lower())
-        return xxhash.xxh3_128_digest(words.tobytes()), len(words), method.sketch(words)
+        digest = xxhash.xxh3_128_digest(words.tobytes())
+        return digest, len(words), word_parities(words), likeness.slots(words)
 
-    sketch = per_row(lambda: describe, "struct<digest binary, n_words long, sketch array<long>>")
-    return add_fields(texts, sketch(F.col("text"))).drop("text")
+    fields = "struct<digest binary, n_words long, parities array<long>, sketch array<long>>"
+    return add_fields(texts, per_row(lambda: describe, fields)(F.col("text"))).drop("text")

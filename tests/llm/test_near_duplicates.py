@@ -11,7 +11,7 @@ from blotter.llm.alignment import are_similar, banded_distance
 from blotter.llm.components import connected_components
 from blotter.llm.hashing import word_hashes
 from blotter.llm.jobs import duplicate_classes
-from blotter.llm.link_search import Likeness, LinkSearch
+from blotter.llm.link_search import Likeness, LinkSearch, word_parities
 from blotter.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from blotter.llm.order_minhash import OrderMinHash
 from tests.llm.support import (
@@ -114,18 +114,48 @@ def test_no_link_is_lost_in_crowded_buckets(spark, configure, monkeypatch, limit
     for number in range(150):
         texts.append(edited(chance.choice(texts), chance.randrange(4), number))
     likeness = Likeness(similarity=0.98)
-    sketches = [likeness.sketch.sketch(word_hashes(text)) for text in texts]
     links = [
         (a, b)
         for a, b in combinations(range(len(texts)), 2)
         if sum(x != y for x, y in zip(texts[a].split(), texts[b].split())) <= 2
-        and (sketches[a] == sketches[b]).sum() >= likeness.min_agreeing_slots
     ]
     expected = lowest_connected(range(len(texts)), links)
     assert 10 < len(set(expected.values())) < 100
     assert classes_of(near_duplicate_classes(texts_table(spark, texts), likeness)) == expected
 
 
+def test_word_parities_never_overstate_the_edit_distance():
+    chance = random.Random(4)
+    for _ in range(1500):
+        one, other = (chance.choices("abcde", k=chance.randrange(12)) for _ in range(2))
+        own, theirs = (word_parities(word_hashes(" ".join(words))) for words in (one, other))
+        odd = np.bitwise_count((own ^ theirs).view(np.uint64)).sum()
+        assert odd + abs(len(one) - len(other)) <= 2 * edit_distance(one, other)
+
+
+@pytest.mark.parametrize("pivots", ["true", "false"])
+def test_scattered_edits_give_the_classes_of_brute_force(spark, monkeypatch, pivots):
+    """The edits are made up for the test. Without pivots, the tiles have to find every link."""
+    candidates = LinkSearch._pivot_candidates
+    monkeypatch.setattr(LinkSearch, "_pivot_candidates", lambda own: candidates(own).where(pivots))
+    texts = []
+    for length in (5, 6, 10, 15, 25, 40, 45, 50, 80, 120):
+        text = prose(length, length)
+        numbered = list(enumerate(text.split()))
+        texts += [text, edited(text, length // 5, 1), edited(text, length // 5 + 1, 2)]
+        texts.append(" ".join("other" if place % 5 == 2 else word for place, word in numbered))
+        texts.append(" ".join(word for place, word in numbered if place % 5 != 3))
+    words = [text.split() for text in texts]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+    ]
+    expected = lowest_connected(range(len(texts)), links)
+    assert len(set(expected.values())) == 20
+    assert classes_of(near_duplicate_classes(texts_table(spark, texts))) == expected
+
+
 def test_a_large_group_costs_a_few_alignments_per_copy(spark, monkeypatch):
     aligned, confirm = [], LinkSearch._confirmed
 
