@@ -25,6 +25,9 @@ MIN_STORY_SHARE = 0.2
 # What a path gains of the score of a region that is one step away in the tree.
 NEIGHBOUR_WEIGHT = 0.75
 
+# How many times a box in an article element counts its ratios, against a typical paragraph's.
+ARTICLE_WEIGHT = 2.0
+
 
 def extract_main_text(
     pages: DataFrame, *, threshold: float = 0.5, html_column: str = "html"
@@ -85,16 +88,17 @@ def _priors(paths: list[TagPath]) -> dict[TagPath, float]:
     """How far the marks along each path, and its place by the headline, let it be content."""
     furniture = _furniture(paths)
     below = _totals_below(paths, lambda path: 0 if path in furniture else path.length - path.linked)
-    articles = [path for path in paths if path.tag == "article" and below[path]]
-    # An article element with the headline in it settles the matter; other signs only tip it.
-    settled = [path for path in articles if path.holds_headline]
-    marked = [path for path in paths if path.marked_as_article and below[path]]
     headed = [p for p in paths if p.holds_headline and below[p] >= MIN_STORY_SHARE * below[None]]
+    # A box with the headline and little else only introduces the story, which lies beside it.
+    leads = {path for path in paths if path.holds_headline}.difference(headed)
+    marked = [p for p in paths if p.marked_as_article and below[p] and p not in leads]
+    articles = [path for path in marked if path.tag == "article"]
+    stories = [path for path in articles if path.holds_headline]
     innermost = ([path for path in headed if path.marked_as_article] or headed)[-1:]
-    inside = _with_descendants(paths, settled or innermost or articles or marked or paths[:1])
-    outside = 0.0 if settled else OUTSIDE_WEIGHT
+    inside = _with_descendants(paths, stories or innermost or articles or marked or paths[:1])
     return {
-        path: 0.0 if path in furniture else 1.0 if path in inside else outside for path in paths
+        path: 0.0 if path in furniture else 1.0 if path in inside else OUTSIDE_WEIGHT
+        for path in paths
     }
 
 
@@ -142,16 +146,25 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     A region is a layout element with the prose directly in it, or a whole article element. A path
     gets its region's total, or a part of the enclosing region's if that is more. A heading may also
     draw on a region below its own, and the headline on one beside it, since they often stand before
-    the box that they introduce.
+    the box that they introduce. So may an article element that holds the headline. Plain text in a
+    box within an article element shares in its score only as far as the box's own ratios earn it.
     """
     root = paths[0]
     region, totals = {root: root}, defaultdict(float)
+    box, box_totals, leading = {root: root}, defaultdict(float), {}
     for path in paths[1:]:
         outer = region[path.parent]
         is_prose = path.tag in PROSE and not path.holds_headline
         region[path] = outer if is_prose or outer.tag == "article" else path
+        # Lists, tables and quotes are part of the text, whatever boxes they are wrapped in or hold.
+        is_structure = path.tag in PROSE and path.tag != "p" or box[path.parent] is None
+        box[path] = box[path.parent] if is_prose else path
+        if is_structure and outer.tag == "article":
+            box[path] = None
     for path in paths:
         totals[region[path]] += scores[path]
+        box_totals[box[path]] += scores[path]
+        leading[region[path]] = max(leading.get(region[path], path), path, key=scores.get)
 
     above, beneath = defaultdict(float), defaultdict(float)
     for path in reversed(paths[1:]):
@@ -162,11 +175,19 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
             )
             above[path] = 0.0 if outer is root else NEIGHBOUR_WEIGHT * totals[outer]
 
+    def earned(path: TagPath) -> float:
+        own, best = region[path], leading[region[path]]
+        if own.tag != "article" or box[path] in (own, None) or not scores[best]:
+            return 1.0
+        paragraph = scores[best] / best.blocks**0.5
+        return min(ARTICLE_WEIGHT * box_totals[box[path]] / paragraph, 1.0)
+
     def pooled(path: TagPath) -> float:
         own = region[path]
         outer = region.get(own.parent, root)
         below = beneath[own] if path.tag in HEADINGS else 0.0
-        beside = beneath[outer] if path.tag == "h1" and outer is not root else 0.0
-        return max(totals[own], above[own], below, beside)
+        is_lead = own.tag == "article" and own.holds_headline
+        beside = beneath[outer] if is_lead or path.tag == "h1" and outer is not root else 0.0
+        return earned(path) * max(totals[own], above[own], below, beside)
 
     return {path: pooled(path) for path in paths}

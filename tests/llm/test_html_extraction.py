@@ -44,6 +44,13 @@ LAYOUTS = {
         </div><div class="z">Copyright, the site.</div>""",
     "article header": f"""<article><header><h1><a href="/">Headline</a></h1><p>By someone</p>
         </header><div>{BODY}</div><ul>{LINKS}</ul></article><div><p>{CHATTER * 9}</p></div>""",
+    "body beside the article": f"""<article><h1>Headline</h1></article><div class="x">{BODY}</div>
+        <div>Copyright, the site.</div>""",
+    "unnamed advert in the article": f"""<article>{STORY}<div class="x">Buy now, or later.</div>
+        <div class="y"><p>Nice post!</p></div></article>""",
+    "boxes in the article": f"""<article><h1>Headline</h1><div class="x"><p>{ONE}</p></div>
+        <div class="y"><ul><li>Short.</ul></div><section><h2>Part two</h2><p>{TWO}</p>
+        <p>{THREE}</p></section></article>""",
     "form around all": f"""<form><div class="layout-sidebar"><div class="main">{STORY}</div>
         <div class="sidebar">{CHATTER}</div></div></form>""",
     "hidden things": f"""<head><title>Title</title><style>p {{}}</style></head><article>{STORY}
