@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.expressions import indices, let
 from blotter.llm.rows import named, spare_name, text_of
-from blotter.operators.joins import lookup
+from blotter.operators.joins import broadcast_if_small, lookup
 from blotter.storage.scratch import stage
 
 NOT_A_TERM = r"[^\p{L}\p{N}]+"
@@ -24,6 +24,9 @@ THINNING = 0.87
 # Subsets are hashed in tiers of this many, each from only those terms that are in one of them.
 TIER = 6
 
+# A text with a smaller share of its terms in the band is also known by terms outside it.
+MIN_BAND_SHARE = 0.1
+
 HASH_DIGITS = 8
 NO_TERMS = "0" * HASH_DIGITS
 
@@ -31,24 +34,25 @@ NO_TERMS = "0" * HASH_DIGITS
 def build_lexicon(
     docs: DataFrame, *, min_idf: float = 2.0, max_idf: float = 7.0, text_column: str = "text"
 ) -> DataFrame:
-    """The terms of all documents whose ``idf``, ln(documents / those with the term), is in band.
+    """The terms whose ``idf``, ln(documents / those with the term), is ``in_band`` or below it.
 
     Terms are lower-cased runs of letters and digits. Each comes with its ``documents`` and with
     ``subsets``, one bit for each random subset that holds it. Both ends of the band are included.
-    Every row counts as a document, be it null, empty or repeated. However large the corpus, the
-    lexicon has at most ``exp(max_idf)`` times as many terms as an average document.
+    Every distinct text counts as one document, so copies do not make their own terms common; null
+    is the empty text. However large the corpus, the lexicon has at most ``exp(max_idf)`` times as
+    many terms as an average document.
     """
-    total = docs.count()
-    terms = docs.select(F.explode(_terms(text_of(text_column))).alias("term"))
-    counted = terms.groupBy("term").agg(F.count("*").alias("documents"))
-    idf = F.log(total / F.col("documents"))
-    in_band = counted.withColumn("idf", idf).where(idf.between(min_idf, max_idf))
+    texts = docs.select(text_of(text_column).alias("text")).withColumn("hash", F.xxhash64("text"))
+    copies = stage(texts.groupBy("hash").count())
+    repeated = broadcast_if_small(copies.where("count > 1").select("hash"))
+    once = texts.join(repeated, "hash", "semi").distinct()
+    distinct = texts.join(repeated, "hash", "anti").union(once)
 
-    def bit(subset: int) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64("term", F.lit(subset)), 11) / 2**53
-        return F.shiftleft((draw < THINNING**subset).cast("long"), subset)
-
-    return stage(in_band.withColumn("subsets", sum(map(bit, range(SUBSETS)))))
+    terms = distinct.select(F.explode(_terms(F.col("text"))).alias("term"))
+    counted = terms.groupBy("term").agg(F.count("*").alias("documents"))
+    idf = F.log(copies.count() / F.col("documents"))
+    described = {"idf": idf, "in_band": idf >= min_idf, "subsets": _subsets(F.col("term"))}
+    return stage(counted.where(idf <= max_idf).withColumns(described))
 
 
 def fingerprint_documents(
@@ -60,9 +64,11 @@ def fingerprint_documents(
 ) -> DataFrame:
     """One row per document: its ``keys``, ``n_terms``, ``signature`` and ``fingerprint``.
 
-    ``signature`` is the MD5 of the sorted distinct lexicon terms of the whole text; group by it to
-    find duplicates. ``fingerprint`` has eight hex digits per subset, for ``likeness``. A text
-    without lexicon terms, null and empty ones included, is known by a hash of itself, so that it
+    ``signature`` is the MD5 of the whole text's ``n_terms`` distinct terms in the band, sorted;
+    group by it to find duplicates. ``fingerprint`` has eight hex digits per subset, for
+    ``likeness``. If under ``MIN_BAND_SHARE`` of a text's terms are in the band, both also cover a
+    secondary lexicon: its terms that are too common or those that are too rare, whichever are more.
+    A text without any terms, null and empty ones included, is known by a hash of itself, so that it
     matches its copies and nothing else.
 
     Equal texts have equal fingerprints, and rows equal in keys and text give one row. Null keys are
@@ -70,27 +76,34 @@ def fingerprint_documents(
     partitioned by some of the keys and the lexicon fits a broadcast, nothing is shuffled.
     """
     text = text_of(text_column)
-    term, subsets, text_hash = map(spare_name, ("term", "subsets", "text_hash"))
+    term, subsets, in_band, text_hash = map(spare_name, ("term", "subsets", "in_band", "text_hash"))
+    common, rare, n_terms = map(spare_name, ("common", "rare", "n_terms"))
     # The empty term is in every text and in no subset. It keeps a row for a text without others.
     terms = docs.select(
         *map(named, keys),
         F.xxhash64(text).alias(text_hash),
         F.array_append(_terms(text), "").alias(term),
     ).withColumn(term, F.explode_outer(term))
-    table = lexicon.select(F.col("term").alias(term), F.col("subsets").alias(subsets))
+    table = lexicon.select("term", "subsets", "in_band").toDF(term, subsets, in_band)
     counts = lexicon.select(F.col("term").alias(term), F.col("documents").alias("count"))
     matched = lookup(terms, table, [term], [text_hash, *keys], key_counts=counts)
 
-    entry = F.when(
-        F.col(subsets).isNotNull(),
-        F.struct(F.col(term).alias("term"), F.col(subsets).alias("subsets")),
-    )
+    def entry(word: Column, bits: Column) -> Column:
+        return F.struct(word.alias("term"), bits.alias("subsets"))
+
+    is_rare = F.col(in_band).isNull() & (F.col(term) != "")
     # The hash comes first because Spark sorts these rows, and is fast if the first key decides.
-    gathered = (
-        matched.where(F.col(subsets).isNotNull() | (F.col(term) == ""))
-        .groupBy(text_hash, *map(named, keys))
-        .agg(F.sort_array(F.collect_set(entry)).alias(term))
+    gathered = matched.groupBy(text_hash, *map(named, keys)).agg(
+        F.collect_set(F.when(F.col(in_band), entry(F.col(term), F.col(subsets)))).alias(term),
+        F.collect_set(F.when(~F.col(in_band), F.col(term))).alias(common),
+        F.collect_set(F.when(is_rare, F.col(term))).alias(rare),
     )
+    has_enough = F.size(term) >= MIN_BAND_SHARE * (F.size(term) + F.size(common) + F.size(rare))
+    outside = F.when(F.size(common) > F.size(rare), F.col(common)).otherwise(F.col(rare))
+    secondary = F.transform(outside, lambda word: entry(word, _subsets(word)))
+    chosen = F.when(has_enough, F.col(term)).otherwise(F.concat(term, secondary))
+    gathered = gathered.withColumns({n_terms: F.size(term), term: F.sort_array(chosen)})
+
     entries, own_hash = F.col(term), F.col(text_hash)
     has_terms = F.size(entries) > 0
     itself = F.concat(F.lit("#"), own_hash)
@@ -98,7 +111,7 @@ def fingerprint_documents(
     lone = F.rpad(_digits(F.hash(own_hash)), SUBSETS * HASH_DIGITS, "0")
     return gathered.select(
         *map(named, keys),
-        F.size(entries).cast("long").alias("n_terms"),
+        F.col(n_terms).cast("long").alias("n_terms"),
         F.md5(signed).alias("signature"),
         F.lower(F.when(has_terms, _subset_hashes(entries)).otherwise(lone)).alias("fingerprint"),
     )
@@ -126,6 +139,14 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), NOT_A_TERM)), "")
 
 
+def _subsets(term: Column) -> Column:
+    def bit(subset: int) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(subset)), 11) / 2**53
+        return F.shiftleft((draw < THINNING**subset).cast("long"), subset)
+
+    return sum(map(bit, range(SUBSETS)))
+
+
 def _subset_hashes(entries: Column) -> Column:
     def among(terms: Column, bits: Column) -> Column:
         return F.filter(terms, lambda term: term.subsets.bitwiseAND(bits) != 0)

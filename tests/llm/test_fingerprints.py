@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.corpus import read_documents
 from blotter.llm.fingerprints import (
+    MIN_BAND_SHARE,
     SUBSETS,
     THINNING,
     build_lexicon,
@@ -28,12 +29,15 @@ def terms_of(text: str) -> set[str]:
 def test_hashes_stand_for_the_sorted_terms_of_each_subset(spark, small_corpus, configure, limit):
     configure("spark.blotter.maxBroadcastBytes", limit)
     terms = {key: terms_of(text) for key, text in texts_by_id(small_corpus).items()}
-    counts = Counter(term for own in terms.values() for term in own)
+    texts = set(texts_by_id(small_corpus).values())
+    counts = Counter(term for text in texts for term in terms_of(text))
     lexicon = {
         row.term: row.subsets
         for row in build_lexicon(read_documents(spark, small_corpus)).collect()
+        if row.in_band
     }
-    assert lexicon.keys() == {t for t, n in counts.items() if 2 <= math.log(len(terms) / n) <= 7}
+    assert lexicon.keys() == {t for t, n in counts.items() if 2 <= math.log(len(texts) / n) <= 7}
+    common = {term for term, n in counts.items() if math.log(len(texts) / n) < 2}
 
     result = document_fingerprints(spark, small_corpus)
     assert "Python" not in plan_of(result)
@@ -42,10 +46,16 @@ def test_hashes_stand_for_the_sorted_terms_of_each_subset(spark, small_corpus, c
     chosen = [sorted(terms[row["doc_id"]] & lexicon.keys()) for row in rows]
     for row, own in zip(rows, chosen):
         assert row["n_terms"] == len(own)
+        outside = terms[row["doc_id"]] - lexicon.keys()
+        if len(own) < MIN_BAND_SHARE * len(terms[row["doc_id"]]):
+            own[:] = sorted([*own, *max(outside - common, outside & common, key=len)])
         assert not own or row["signature"] == hashlib.md5(" ".join(own).encode()).hexdigest()
+    all_terms = build_lexicon(read_documents(spark, small_corpus), max_idf=math.inf)
+    bits = dict(all_terms.select("term", "subsets").collect())
     for subset in range(SUBSETS):
         members = {term for term, subsets in lexicon.items() if subsets >> subset & 1}
         assert len(members) == pytest.approx(len(lexicon) * THINNING**subset, rel=0.1, abs=40)
+        members |= {term for term in bits.keys() - lexicon.keys() if bits[term] >> subset & 1}
         pairs = {
             (row["fingerprint"][8 * subset : 8 * subset + 8], frozenset(members.intersection(own)))
             for row, own in zip(rows, chosen)
@@ -83,6 +93,18 @@ def test_likeness_follows_the_share_of_common_terms(spark):
     assert found[-1] == 0
 
 
+def test_a_large_group_of_copies_stays_like_its_near_copies(spark):
+    def text(name: str) -> str:
+        return " ".join(f"{name}w{word}" for word in range(60))
+
+    pairs = [(text("exact"), text("exact") + " typo")]
+    pairs += [(f"{text('near')} one{n}", f"{text('near')} other{n}") for n in range(10)]
+    pairs += [(text("exact"), text("exact"))] * 15
+    pairs += [(text(f"a{n}"), text(f"b{n}")) for n in range(15)]
+    found = likeness_of_pairs(spark, pairs)
+    assert min(found[:11]) > 0.7 and max(found[-15:]) == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = records(
         fingerprint_documents(odd_docs, build_lexicon(odd_docs), keys=["doc_id", "term"])
