@@ -3,35 +3,38 @@
 1. Each text enters the buckets of all its sketch's slots, and one common bucket makes a candidate.
    Only exact bounds on the edit distance spare a candidate its alignment.
 2. Each text is compared with one pivot per bucket, which joins nearly all of a group at once.
-3. Where a bucket still holds several components, these are compared with each other in full, in
-   tiles of bounded size that give back only the links that join components. So no link that could
-   change a component is missed, and no bucket is capped.
+3. Where a bucket still holds several components, all pairs between them are held against the
+   bounds, which need no texts. No bucket is capped.
+4. Texts are divided into a few blocks, and each is sent once to every block in which it may still
+   have a link, however many buckets and partners lead there. Two blocks make a tile, which gives
+   back only the links that join components. So no link that could change a component is missed.
 """
 
+import math
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm import tiles
 from blotter.llm.alignment import are_similar
 from blotter.llm.components import connected_components, rename
 from blotter.llm.order_minhash import OrderMinHash
 from blotter.llm.rows import per_row
-from blotter.operators.joins import broadcast_if_small, lookup, salted_join
+from blotter.operators.joins import lookup, salted_join, screen, with_repeated_keys
 from blotter.storage.scratch import stage
 
-# The full comparison of a bucket is cut into tiles of about this many texts a side.
-TILE = 256
+# The bounds are tested by one task for up to this many texts a side of a bucket.
+TILE = 4096
+# About how much a tile may hold, since a task has all of it in memory.
+TILE_BYTES = 32 * 2**20
 # A few edits can break all shingles of a text this short, so its single words are sketched too.
 SHORT_TEXT_WORDS = 40
-# The size of ``word_parities``. More bits spare more alignments, and change no result.
-PARITY_LONGS = 16
-
-_TILE_KEY = ["bucket", "tile_row", "tile_column"]
-_LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
+# The least and most size of ``word_parities``. More bits spare alignments, and change no result.
+PARITY_LONGS, MAX_PARITY_LONGS = 16, 2**14
 
 
 @dataclass(frozen=True)
@@ -64,29 +67,36 @@ def word_parities(words: np.ndarray) -> np.ndarray:
 
     Replacing a word flips at most two bits, and adding or removing one flips one. So the bits in
     which two texts differ, plus their difference in length, are at most twice their edit distance.
+
+    A set of fixed size could not tell long texts apart, so it doubles until it has two bits a word.
+    The exclusive or of its halves is the set of half the size, which makes any two comparable.
     """
     bits = 64 * PARITY_LONGS
-    occurrences = OrderMinHash(shingle=1).labelled_kmers(words)[: len(words)]
-    flips = np.bincount((occurrences % bits).astype(np.int64), minlength=bits)
+    while bits < min(2 * len(words), 64 * MAX_PARITY_LONGS):
+        bits *= 2
+    flips = np.bincount((tiles.word_occurrences(words) % bits).astype(np.int64), minlength=bits)
     return np.packbits(flips % 2).view(np.int64)
 
 
 class LinkSearch:
-    """Searches ``nodes`` of ``node, row_key, n_words, parities, sketch``.
+    """Searches ``nodes`` of ``node, row_key, n_words, n_bytes, parities, sketch``.
 
     ``texts`` has each ``row_key``.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness):
         self._nodes, self._texts, self._likeness = nodes, texts, likeness
+        # So many tiles a side keep all cores busy. Each one more is another copy of their rows.
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        self._busy_side = min(2 ** math.ceil(math.log2(2 * cores) / 2), tiles.BLOCKS)
 
     def components(self) -> DataFrame:
         """``(node, component)`` for the nodes that have a link."""
         around_pivots = connected_components(self._confirmed(self._pivot_candidates()))
-        tiles = self._open_tiles(around_pivots)
-        if tiles.isEmpty():
+        open_nodes = self._open_nodes(around_pivots)
+        if open_nodes.isEmpty():
             return around_pivots
-        merged = connected_components(self._bridges(tiles))
+        merged = connected_components(self._bridges(open_nodes))
         # A component is named after one of its nodes, which so gets one label from both tables.
         return stage(rename(around_pivots, "component", merged).union(merged).distinct())
 
@@ -94,109 +104,175 @@ class LinkSearch:
     def _suspects(self) -> DataFrame:
         """The nodes that have a candidate, with the buckets that they share."""
         entries = self._nodes.select("node", F.explode("sketch").alias("bucket"))
-        crowds = stage(entries.groupBy("bucket").count().where("count > 1"))
-        shared = salted_join(entries, crowds, ["bucket"], ["node"], crowds)
-        probes = shared.where("count > 1").groupBy("node").agg(
+        shared = stage(with_repeated_keys(entries, ["bucket"], ["node"]))
+        crowds = stage(shared.groupBy("bucket").count())
+        probes = salted_join(shared, crowds, ["bucket"], ["node"], crowds).groupBy("node").agg(
             F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
         )
-        nodes = self._nodes.select("node", "row_key", "n_words", "parities", "sketch")
+        nodes = self._nodes.select("node", "row_key", "n_words", "n_bytes", "parities")
         return stage(nodes.join(probes, "node"))
 
-    @cached_property
-    def _suspect_texts(self) -> DataFrame:
-        wanted = broadcast_if_small(self._suspects.select("row_key", "node"))
-        return stage(self._texts.join(wanted, "row_key").select("node", "text").distinct())
+    def _texts_for(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """One ``text`` for each ``row_key`` of the staged ``rows``, and for few other keys."""
+        key, text = f"{prefix}row_key", f"{prefix}text"
+        likely, _ = screen(self._texts.select("row_key", "text").toDF(key, text), rows, [key])
+        return likely.dropDuplicates([key])
 
     def _pivot_candidates(self) -> DataFrame:
         """Each node with the most central node of each of its buckets."""
-        entries = self._suspects.select("node", "centrality", F.explode("buckets").alias("bucket"))
-        most_central = F.max(F.struct("centrality", "node")).node.alias("other")
-        pivots = entries.groupBy("bucket").agg(most_central, F.count("*").alias("count"))
-        pivots = stage(pivots.where("count > 1"))
-        met = lookup(entries, pivots.drop("count"), ["bucket"], ["node"], key_counts=pivots)
-        pairs = stage(met.where("node != other").selectExpr("node one", "other").distinct())
-        counted = _with_both_ends(pairs, self._suspects.select("node", "n_words", "parities"))
-        return stage(counted.where(self._may_be_similar()).select("one", "other"))
+        entries = self._suspects.select(
+            "node", "n_words", "centrality", F.explode("buckets").alias("bucket")
+        )
+        most_central = F.max(F.struct("centrality", "node", "n_words")).alias("pivot")
+        pivots = stage(
+            entries.groupBy("bucket")
+            .agg(most_central, F.count("*").alias("count"))
+            .selectExpr("bucket", "count", "pivot.node other", "pivot.n_words other_n_words")
+        )
+        ends = entries.selectExpr("bucket", "node one", "n_words one_n_words")
+        met = lookup(ends, pivots.drop("count"), ["bucket"], ["one"], key_counts=pivots)
+        met = met.where(F.expr("one != other") & self._lengths_allow())
+        pairs = stage(met.select("one", "other").distinct())
+        described = self._suspects.select("node", "row_key", "n_words", "parities")
+        likely = _with_both_ends(pairs, described).where(self._parities_allow())
+        return stage(likely.select("one", "other", "one_row_key", "other_row_key"))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         similarity = self._likeness.similarity
 
         def align(one: str, other: str) -> bool:
-            return are_similar(_words(one), _words(other), similarity)
+            return are_similar(tiles.words_of(one), tiles.words_of(other), similarity)
 
         aligned = per_row(lambda: align, "boolean")(F.col("one_text"), F.col("other_text"))
-        with_texts = _with_both_ends(pairs, self._suspect_texts)
+        with_texts = salted_join(
+            pairs.join(self._texts_for(pairs, "one_"), "one_row_key"),
+            self._texts_for(pairs, "other_"),
+            ["other_row_key"],
+            ["one"],
+            pairs.groupBy("other_row_key").count(),
+        )
         return stage(with_texts.where(aligned).select("one", "other"))
 
-    def _open_tiles(self, components: DataFrame) -> DataFrame:
-        """Tiles in which the nodes outside a bucket's largest component meet all of its nodes.
+    def _open_nodes(self, components: DataFrame) -> DataFrame:
+        """The nodes that may have a link to another component, with its buckets and blocks."""
+        similarity = self._likeness.similarity
+
+        def partners(rows: pa.Table) -> pa.Table:
+            return tiles.find_partners(rows, similarity)
 
-        A node stays in a tile only if it may have a link there, so that few texts have to follow.
-        """
         placed = rename(
             self._suspects.selectExpr("*", "node AS component"), "component", components
+        ).withColumn("block", F.pmod(F.hash("node"), F.lit(tiles.BLOCKS)))
+        found = self._bucket_tiles(placed).groupBy("lot").applyInArrow(partners, tiles.PARTNERS)
+        longs = (F.bit_or(F.col("blocks")[place]) for place in range(tiles.BLOCKS // 64))
+        per_node = found.groupBy("node").agg(
+            F.expr("collect_set(if(is_main, bucket, NULL)) AS main_in"),
+            F.expr("collect_set(if(is_main, NULL, bucket)) AS outsider_in"),
+            F.array(*longs).alias("bits"),
+        )
+        is_set = "bit_get(bits[int(n div 64)], n % 64) = 1"
+        listed = F.expr(f"filter(sequence(0, {tiles.BLOCKS - 1}), n -> {is_set})")
+        per_node = per_node.withColumn("other_blocks", listed).drop("bits")
+        return stage(placed.drop("buckets", "centrality").join(per_node, "node"))
+
+    def _bucket_tiles(self, placed: DataFrame) -> DataFrame:
+        """Tiles in which the nodes outside a bucket's largest component meet all of its nodes.
+
+        Most tiles are tiny, so that many of them are handled together as one ``lot``.
+        """
+
+        def side(count: Column) -> Column:
+            for_speed = F.least(F.ceil(count / TILE), F.lit(self._busy_side))
+            return F.greatest(for_speed, F.ceil(2 * count * F.expr("bytes / count") / TILE_BYTES))
+
+        entries = placed.selectExpr(
+            "node", "component", "8 * size(parities) + 48 AS bytes", "explode(buckets) AS bucket"
         )
-        entries = placed.withColumn("bucket", F.explode("buckets"))
         divided = stage(
             entries.groupBy("bucket", "component")
-            .agg(F.count("*").alias("size"))
+            .agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
             .groupBy("bucket")
-            .agg(F.sum("size").alias("count"), F.max(F.struct("size", "component")).alias("main"))
+            .agg(
+                F.sum("size").alias("count"),
+                F.sum("bytes").alias("bytes"),
+                F.max(F.struct("size", "component")).alias("main"),
+            )
             .where("count > main.size")
-            .selectExpr("bucket", "count", "main.component main", "count - main.size outsiders")
+            .withColumns({"down": side(F.expr("count - main.size")), "wide": side(F.col("count"))})
+            .withColumn("main", F.col("main.component"))
         )
-        contested = lookup(entries, divided, ["bucket"], ["node"], divided).where("outsiders > 0")
-        tiles = {
-            "tile_row": F.ceil(F.col("outsiders") / TILE),
-            "tile_column": F.ceil(F.col("count") / TILE),
-        }
-
-        def side(nodes: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-            """A node lies in one tile along its own axis, and in all along the other."""
-            dealt = nodes.withColumn(own_axis, F.pmod(F.xxhash64("node"), tiles[own_axis]))
-            copied = dealt.withColumn(
-                other_axis, F.explode(F.sequence(F.lit(0), tiles[other_axis] - 1))
-            )
-            return copied.withColumns(
-                {"asks": F.lit(own_axis == "tile_row"), "is_main": F.expr("component = main")}
+        total = divided.selectExpr("sum(bytes * (2 * down - 1))").first()[0] or 0
+        lots = max(math.ceil(16 * total / TILE_BYTES), 64 * self._busy_side**2)
+
+        grids = divided.select("bucket", "main", "down", "wide")
+        contested = lookup(entries.drop("bytes"), grids, ["bucket"], ["node"], divided)
+        # A node is asked in one column of its bucket's grid, and an outsider also asks in one row.
+        row, column = "pmod(xxhash64(node), down)", "pmod(xxhash64(node), wide)"
+        asked = f"sequence({column}, down * wide - 1, wide)"
+        asking = f"sequence({row} * wide, {row} * wide + wide - 1)"
+        own_tiles = f"if(component = main, {asked}, array_union({asked}, {asking}))"
+        return (
+            contested.where("main IS NOT NULL")
+            .join(placed.select("node", "block", "n_words", "parities"), "node")
+            .withColumn("tile", F.explode(F.expr(own_tiles)))
+            .selectExpr(
+                *("bucket", "tile", "node", "component", "block", "n_words", "parities"),
+                "component = main AS is_main",
+                f"component != main AND tile div wide = {row} AS asks",
+                f"tile % wide = {column} AS is_asked",
+                f"pmod(xxhash64(bucket, tile), {lots}) AS lot",
             )
+        )
 
-        def with_partner(nodes: DataFrame, partners: DataFrame) -> DataFrame:
-            fields = ("component", "n_words", "parities")
-            one = nodes.withColumns({f"one_{name}": F.col(name) for name in fields})
-            other = partners.select([F.col(n).alias(f"other_{n}") for n in (*_TILE_KEY, *fields)])
-            same_tile = [F.col(name) == F.col(f"other_{name}") for name in _TILE_KEY]
-            is_open = F.expr("one_component != other_component") & self._may_be_similar()
-            return one.join(other, [*same_tile, is_open], "semi")
+    def _text_tiles(self, open_nodes: DataFrame) -> DataFrame:
+        """Each node once per ``other_block``, with as few blocks as cores and memory allow."""
 
-        asking = side(contested.where("component != main"), "tile_row", "tile_column")
-        asked = side(contested, "tile_column", "tile_row")
-        both = with_partner(asking, asked).unionByName(with_partner(asked, asking))
-        return stage(both.select(*_TILE_KEY, "asks", "is_main", "node", "component"))
+        def merged(side: int) -> DataFrame:
+            others = F.array_distinct(F.transform("other_blocks", lambda block: block % side))
+            return open_nodes.withColumns({"block": F.col("block") % side, "other_blocks": others})
 
-    def _bridges(self, tiles: DataFrame) -> DataFrame:
-        likeness = self._likeness
+        def tile_bytes(side: int) -> float:
+            weight = "n_bytes + 8 * (size(parities) + size(main_in) + size(outsider_in))"
+            total = merged(side).selectExpr(f"sum(({weight}) * size(other_blocks))").first()[0]
+            return 2 * total / side**2
+
+        side = self._busy_side
+        while side < tiles.BLOCKS and tile_bytes(side) > TILE_BYTES:
+            side *= 2
+        copied = merged(side).withColumn("other_block", F.explode("other_blocks"))
+        return copied.drop("other_blocks")
+
+    def _bridges(self, open_nodes: DataFrame) -> DataFrame:
+        similarity = self._likeness.similarity
 
         def bridge(tile: pa.Table) -> pa.Table:
-            return _bridge_tile(tile, likeness)
+            return tiles.find_bridges(tile, similarity)
 
-        described = self._suspects.select("node", "n_words", "parities", "sketch")
-        with_texts = tiles.join(described.join(self._suspect_texts, "node"), "node")
+        ends = ("block", "other_block")
         return stage(
-            with_texts.groupBy(*_TILE_KEY).applyInArrow(bridge, "one long, other long")
+            self._text_tiles(open_nodes)
+            .join(self._texts_for(open_nodes), "row_key")
+            .drop("row_key", "node", "n_bytes")
+            .withColumns({"tile_row": F.least(*ends), "tile_column": F.greatest(*ends)})
+            .groupBy("tile_row", "tile_column")
+            .applyInArrow(bridge, tiles.LINKS)
         )
 
-    def _may_be_similar(self) -> Column:
-        """Neither the lengths nor the words that only one text has rule the similarity out."""
-        longer = F.greatest("one_n_words", "other_n_words")
-        limit = (1 - self._likeness.similarity) * longer + 1e-6
-        excess = F.expr("abs(one_n_words - other_n_words)")
-        odd = (f"bit_count(one_parities[{i}] ^ other_parities[{i}])" for i in range(PARITY_LONGS))
-        return (excess <= limit) & (F.expr(" + ".join(odd)) + excess <= 2 * limit)
+    def _allowed_edits(self) -> Column:
+        return (1 - self._likeness.similarity) * F.greatest("one_n_words", "other_n_words") + 1e-6
 
+    def _lengths_allow(self) -> Column:
+        return F.expr("abs(one_n_words - other_n_words)") <= self._allowed_edits()
 
-def _words(text: str) -> list[bytes]:
-    return text.lower().encode().split()
+    def _parities_allow(self) -> Column:
+        """The words that only one text has do not rule the similarity out."""
+        width = "least(size(one_parities), size(other_parities))"
+        one, other = (
+            f"aggregate(sequence(i, size({longs}) - 1, {width}), 0L, (x, j) -> x ^ {longs}[j])"
+            for longs in ("one_parities", "other_parities")
+        )
+        odd = f"aggregate(sequence(0, {width} - 1), 0, (n, i) -> n + bit_count({one} ^ {other}))"
+        return F.expr(f"{odd} + abs(one_n_words - other_n_words)") <= 2 * self._allowed_edits()
 
 
 def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -210,38 +286,3 @@ def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
     with_one = pairs.join(of("one"), "one")
     return salted_join(with_one, of("other"), ["other"], ["one"], pairs.groupBy("other").count())
-
-
-def _bridge_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Links between components, just enough of them to connect all that the tile's links do."""
-    node, component, asks, is_main, n_words = (
-        tile[name].to_numpy() for name in ("node", "component", "asks", "is_main", "n_words")
-    )
-    parities = np.stack(tile["parities"].to_numpy()).view(np.uint64)
-    sketches = _padded(tile["sketch"].to_numpy())
-    slot = np.argmax(sketches[0] == tile["bucket"][0].as_py())
-    words = cache(lambda row: _words(tile["text"][row].as_py()))
-
-    joined, links = component.copy(), []
-    for one in np.flatnonzero(asks).tolist():
-        others = np.flatnonzero(~asks & (joined != joined[one]) & (is_main | (node > node[one])))
-        limit = (1 - likeness.similarity) * np.maximum(n_words[others], n_words[one]) + 1e-6
-        odd = np.bitwise_count(parities[others] ^ parities[one]).sum(axis=1)
-        others = others[odd + np.abs(n_words[others] - n_words[one]) <= 2 * limit]
-        # Two nodes may meet in many buckets, and are compared in one, which varies with the pair.
-        agree = sketches[others] == sketches[one]
-        turn = (node[others] ^ node[one]) % np.maximum(agree.sum(axis=1), 1)
-        for other in others[agree[:, :slot].sum(axis=1) == turn].tolist():
-            are_apart = joined[one] != joined[other]
-            if are_apart and are_similar(words(one), words(other), likeness.similarity):
-                links.append({"one": component[one], "other": component[other]})
-                joined[joined == joined[one]] = joined[other]
-    return pa.Table.from_pylist(links, _LINKS)
-
-
-def _padded(sketches: np.ndarray) -> np.ndarray:
-    """Sketches as rows of one length, filled up with their row numbers so as to agree no more."""
-    padded = np.empty((len(sketches), max(map(len, sketches))), np.int64)
-    for row, sketch in enumerate(sketches):
-        padded[row, : len(sketch)], padded[row, len(sketch) :] = sketch, row
-    return padded

@@ -78,17 +78,15 @@ def _classify(docs: DataFrame, likeness: Likeness, id_column: str, text_column:
     )
     rows = stage(_sketched(texts, likeness).withColumn("row", F.monotonically_increasing_id()))
     precedence = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "row")
-    distinct = rows.groupBy("digest").agg(
-        F.min(precedence).alias("first"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("n_words", "parities", "sketch")),
+    distinct = stage(
+        rows.groupBy("digest").agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
     )
-    nodes = stage(distinct).selectExpr("*", "first.row AS node", "first.row_key")
-    components = LinkSearch(nodes, texts, likeness).components()
+    # Sketches are large, so they stay where they are and only the later copies are left out.
+    repeated = distinct.where("copies > 1").selectExpr("digest", "first.row AS original")
+    nodes = lookup(rows, repeated, ["digest"], ["row"]).where("nvl(row = original, true)")
+    components = LinkSearch(nodes.withColumnRenamed("row", "node"), texts, likeness).components()
 
-    members = rename(
-        nodes.selectExpr("digest", "first", "copies", "node AS component"), "component", components
-    )
+    members = rename(distinct.selectExpr("*", "first.row AS component"), "component", components)
     sizes = members.groupBy("component").agg(
         F.min("first").id.alias("class_id"),
         F.min("first").row.alias("leader"),
@@ -112,7 +110,7 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def describe(text: str) -> tuple:
         words = word_hashes(text.lower())
         digest = xxhash.xxh3_128_digest(words.tobytes())
-        return digest, len(words), word_parities(words), likeness.slots(words)
+        return digest, len(words), len(text.encode()), word_parities(words), likeness.slots(words)
 
-    fields = "struct<digest binary, n_words long, parities array<long>, sketch array<long>>"
+    fields = "digest binary, n_words long, n_bytes long, parities array<long>, sketch array<long>"
     return add_fields(texts, per_row(lambda: describe, fields)(F.col("text"))).drop("text")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import quoted, varies_in_length
@@ -10,6 +10,8 @@ from blotter.functions.columns import quoted, varies_in_length
 # The session setting that limits the measured, uncompressed size of a broadcast, and its default.
 BROADCAST_LIMIT_SETTING = "spark.blotter.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+# What 64 bits of a ``screen`` take as a row of a broadcast.
+SCREEN_CELL_BYTES = 32
 
 # The sample only decides how rows are spread over tasks. It has no bearing on a join's result.
 HOT_KEY_SAMPLE = 0.01
@@ -44,6 +46,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_in_broadcast(table) else table
 
 
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose keys may be in ``table`` and the rest.
+
+    The table's keys are hashed into a bit set that fits in a broadcast however many they are. The
+    fuller it gets, the more rows without a match are in the first part; none with one is missed.
+    """
+    cells = max(_broadcast_limit(rows.sparkSession) // SCREEN_CELL_BYTES, 1)
+    key_hash = F.expr(_key_hash(keys))
+    cell = F.pmod(F.shiftright(key_hash, 6), F.lit(cells))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bits = table.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    matches = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    likely, rest = (rows.join(F.broadcast(bits), matches, how) for how in ("semi", "anti"))
+    return likely, rest
+
+
 def fits_in_broadcast(table: DataFrame, known_rows: int | None = None) -> bool:
     return measured_bytes(table, known_rows) <= _broadcast_limit(table.sparkSession)
 
@@ -74,14 +92,31 @@ def salted_join(
     Hot keys are found in a sample of ``rows``, unless the caller already has each key's ``count``.
     """
     if key_counts is None:
-        key_counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*map(quoted, keys)).count()
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    shares = _shares(key_counts, key_hash)
+        key_counts = _sampled_counts(rows, keys)
+    shares = _shares(key_counts, _key_hash(keys))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return _join(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
+def with_repeated_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur more than once, in one shuffle that splits hot keys over tasks."""
+    shares = _shares(_sampled_counts(rows, keys), _key_hash(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
+    in_share = F.count("*").over(Window.partitionBy(*map(quoted, keys), "_salt"))
+    # A hot key is known to be repeated, even if one of its shares has a single row.
+    marked = salted.withColumn("_in_share", in_share)
+    return marked.where((F.col("_in_share") > 1) | (shares > 1)).drop("_salt", "_in_share")
+
+
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*map(quoted, keys)).count()
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def _shares(key_counts: DataFrame, key_hash: str) -> Column:
     """Into how many shares a row's key is split, so that none exceeds a quarter of a task."""
     slots = 4 * _shuffle_partitions(key_counts.sparkSession)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from blotter.llm import link_search
 from blotter.llm.alignment import are_similar, banded_distance
@@ -169,6 +170,43 @@ def test_a_large_group_costs_a_few_alignments_per_copy(spark, monkeypatch):
     assert Counter(found.values()) == {0: 1500, 1500: 1500} and sum(aligned) < 10 * 1500
 
 
+@pytest.mark.parametrize("tile_bytes", [2**25, 2**14])
+def test_a_text_is_not_copied_for_every_bucket_that_it_shares(spark, monkeypatch, tile_bytes):
+    """The texts are made up for the test: a common passage leaves them just short of similar."""
+    monkeypatch.setattr(link_search, "TILE_BYTES", tile_bytes, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    copies, apply = [], GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        if "text" in groups._df.columns:
+            copies.append(groups._df.count())
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    endings = [[f"own{number}x{place}" for place in range(21)] for number in range(100)]
+    for number in range(0, 20, 2):
+        endings[number + 1][0] = endings[number][0]
+    texts = [" ".join([prose(1, 79), *ending]) for ending in endings]
+    found = classes_of(near_duplicate_classes(texts_table(spark, texts)))
+    assert found == {number: number - number % 2 * (number < 20) for number in range(100)}
+    assert 0 < sum(copies) <= (4 if tile_bytes == 2**25 else 32) * len(texts)
+
+
+def test_word_parities_tell_long_texts_apart():
+    own, theirs = (word_parities(word_hashes(prose(seed, 5000))) for seed in (1, 2))
+    assert np.bitwise_count((own ^ theirs).view(np.uint64)).sum() > 2 * 0.2 * 5000
+
+
+@pytest.mark.parametrize("pivots", ["true", "false"])
+def test_parities_of_different_sizes_lose_no_link(spark, monkeypatch, pivots):
+    candidates = LinkSearch._pivot_candidates
+    monkeypatch.setattr(LinkSearch, "_pivot_candidates", lambda own: candidates(own).where(pivots))
+    lengths = {1: (600, 480), 2: (600, 479), 3: (1250, 1000), 4: (513, 512)}
+    texts = [prose(seed, length) for seed, pair in lengths.items() for length in pair]
+    found = classes_of(near_duplicate_classes(texts_table(spark, texts)))
+    assert list(found.values()) == [0, 0, 2, 3, 4, 4, 6, 6]
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = records(drop_near_duplicates(odd_docs))
     assert [row["doc_id"] for row in kept] == [0, *range(3, 8), 20, 21, 21, None]

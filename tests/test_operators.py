@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from blotter.operators import proximity
 from blotter.operators.cleaning import cleaning_report, collapse_repeats, drop_incomplete
 from blotter.operators.distribution import Distribution
-from blotter.operators.joins import fits_in_broadcast, lookup, salted_join
+from blotter.operators.joins import (
+    fits_in_broadcast,
+    lookup,
+    salted_join,
+    screen,
+    with_repeated_keys,
+)
 from blotter.operators.kernels import count_neighbours, merge_links
 from blotter.operators.kmeans import assign_to_centres, move_centres
 from blotter.operators.numbering import number_rows
@@ -324,3 +330,16 @@ def test_equal_rows_weigh_as_much_as_the_cell_evidence_allows(spark, cell_eviden
     )
     model = OddsModel(rows, "hit", ["kind"], ["level"], cell_evidence)
     assert model.groups.first().rate == pytest.approx(rate, abs=0.01)
+
+
+def test_a_screen_misses_no_match_and_lets_few_other_rows_through(spark, configure):
+    configure("spark.blotter.maxBroadcastBytes", "4096")
+    likely, rest = map(tuples, screen(spark.range(10_000), spark.range(0, 10_000, 20), ["id"]))
+    assert sorted(likely + rest) == [(key,) for key in range(10_000)]
+    assert all(key % 20 for key, in rest) and len(likely) < 1500
+
+
+def test_repeated_keys_are_found_when_a_hot_one_is_split(spark):
+    key = "CASE WHEN id < 20000 THEN -1 WHEN id < 20010 THEN id div 2 ELSE id END AS key"
+    repeated = with_repeated_keys(spark.range(21_000).selectExpr("id", key), ["key"], ["id"])
+    assert tuples(repeated.select("id")) == [(number,) for number in range(20_010)]
