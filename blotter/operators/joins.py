@@ -56,12 +56,26 @@ def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Data
     key_hash = F.expr(_key_hash(keys))
     cell = F.pmod(F.shiftright(key_hash, 6), F.lit(cells))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    bits = table.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    # Equal values of different types would have different hashes.
+    alike = table.withColumns({k: F.col(quoted(k)).try_cast(rows.schema[k].dataType) for k in keys})
+    bits = alike.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
     matches = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
     likely, rest = (rows.join(F.broadcast(bits), matches, how) for how in ("semi", "anti"))
     return likely, rest
 
 
+def unmatched_parts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The ``rows`` whose keys are not in the stored ``table``. The first part is not shuffled.
+
+    If the keys are too many to broadcast, only the rows that pass a ``screen`` are shuffled.
+    """
+    table = table.select(*map(quoted, keys))
+    if fits_in_broadcast(table):
+        return [rows.join(F.broadcast(table), list(keys), "anti")]
+    likely, rest = screen(rows, table, keys)
+    return [rest, likely.join(table.hint("merge"), list(keys), "anti")]
+
+
 def fits_in_broadcast(table: DataFrame, known_rows: int | None = None) -> bool:
     return measured_bytes(table, known_rows) <= _broadcast_limit(table.sparkSession)
 

@@ -1,5 +1,6 @@
 """Starting a session, and running independent Spark actions side by side on it."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -60,6 +61,17 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a ``sibling_session``, so that only actions on them use the settings."""
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(name)
+    try:
+        return sibling_session(spark, settings).table(f"{database}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones use cores a large one leaves idle.
 

@@ -12,11 +12,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import stack
 from blotter.functions.dates import half_open, period_start
 from blotter.operators.cleaning import is_complete
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, unmatched_parts
 from blotter.operators.ranking import latest_per_key
 from blotter.period import WAREHOUSE_YEARS
+from blotter.session import with_settings
 from blotter.sources.incidents import EXTRACTED_COLUMNS
 from blotter.storage.incremental import IncrementalTables
 from blotter.storage.scratch import stage
@@ -26,8 +28,10 @@ log = logging.getLogger(__name__)
 VERSION = ("updated_on", "revision_id")
 ROWS_PER_KEY_RANGE = 2_000_000
 MAX_KEY_RANGES = 10_000
-# Up to this many ranges, a few more files cost less than a shuffle to avoid them.
+# Up to this many ranges a task, a few more files cost less than a shuffle to avoid them.
 FEW_KEY_RANGES = 4
+# A task that may keep a file open for each of its ranges need not sort, and so spill, its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_KEY_RANGES + 1)}
 
 
 def as_versions(incidents: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def superseding(feed: DataFrame, known: DataFrame) -> DataFrame:
 
 def without_keys_of(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``rows`` whose key is not among the staged ``changes``; both hold a key only once."""
-    return rows.join(broadcast_if_small(changes.select("unique_key")), "unique_key", "left_anti")
+    return stack(unmatched_parts(rows, changes, ["unique_key"]))
 
 
 def overlay(versions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,7 +106,8 @@ class IncidentTable:
     """The current version of every incident, clean or not.
 
     The table is partitioned into ranges of ``unique_key``. Keys rise with booking and most changes
-    concern recent records, so a merge rewrites only the ranges in which some change wins.
+    concern recent records, so a merge rewrites only the ranges in which some change wins. Rows
+    that already lie together by range go from file to file without a shuffle.
     """
 
     NAME = "incidents"
@@ -116,9 +121,11 @@ class IncidentTable:
 
     def create(self, incidents: DataFrame, rows_per_range: int = ROWS_PER_KEY_RANGE) -> None:
         ranges = KeyRanges.of(incidents, rows_per_range)
+        placed = ranges.place(as_versions(incidents))
+        if _is_scattered(placed, ranges.count):
+            placed = _gathered(placed, ranges.count)
         with self.store.update(layout=asdict(ranges)) as update:
-            placed = ranges.place(as_versions(incidents))
-            update.replace(self.NAME, _gathered(placed, ranges.count), "key_range")
+            update.replace(self.NAME, with_settings(placed, _OPEN_FILES), "key_range")
 
     def merge(self, feed: DataFrame) -> None:
         """Apply inserts, updates and withdrawals. A merge that stops midway changes nothing."""
@@ -128,8 +135,8 @@ class IncidentTable:
             changes = stage(superseding(feed, known).drop("previous"))
             touched = _rows_per_range(changes)
             if touched:
-                stored = self.store.read(self.NAME, touched)
-                merged = _gathered(overlay(stored, changes), len(touched))
+                merged = _merged(self.store.read(self.NAME, touched), changes, len(touched))
+                merged = with_settings(merged, _OPEN_FILES)
                 update.replace_partitions(self.NAME, merged, "key_range", touched)
         log.info("merged %d changes into %d key ranges", sum(touched.values()), len(touched))
 
@@ -143,6 +150,23 @@ def _rows_per_range(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("key_range").count().collect())
 
 
+def _merged(stored: DataFrame, changes: DataFrame, ranges: int) -> DataFrame:
+    """An ``overlay`` that leaves unchanged rows in their tasks, unless their files are too many."""
+    if _is_scattered(stored, ranges):
+        return _gathered(overlay(stored, changes), ranges)
+    in_place, *moved = unmatched_parts(stored, changes, ["unique_key"])
+    return stack([in_place, _gathered(stack([*moved, changes.select(*stored.columns)]), ranges)])
+
+
+def _is_scattered(rows: DataFrame, ranges: int) -> bool:
+    """Whether writing the rows as they lie would give many files both per task and per range."""
+    if ranges <= FEW_KEY_RANGES:
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), "key_range").distinct()
+    count, tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
+    return count > FEW_KEY_RANGES * max(tasks, ranges)
+
+
 def _gathered(rows: DataFrame, ranges: int) -> DataFrame:
     """Bring each range's rows together, or else every task would write a file to every range."""
     return rows.hint("rebalance", "key_range") if ranges > FEW_KEY_RANGES else rows

@@ -211,6 +211,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a small result, and count the rows that all of its shuffles have written."""
+
+    def written_below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written_below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written_below(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written_below(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written_below(result._jdf.queryExecution().executedPlan())
+
+
 def files_below(folder: Path) -> dict[Path, int]:
     """Each data file with its time of change, to tell whether a job has left it alone."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -8,6 +8,7 @@ from blotter.plans import upserts
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.sources.landing import read_source
 from blotter.storage.files import Journal
+from blotter.storage.incremental import Update
 from blotter.warehouse.growing import RevisableFact
 from blotter.warehouse.releases import SeriesTable
 from blotter.warehouse.revisions import IncidentTable
@@ -21,6 +22,7 @@ from tests.support import (
     release,
     revision,
     run_sql,
+    shuffled_rows,
     tuples,
     withdrawal,
     write_sources,
@@ -54,6 +56,40 @@ def test_a_merge_rewrites_only_the_key_ranges_it_changes(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["33554432", "512"])
+def test_unchanged_rows_are_stored_and_merged_without_a_shuffle(
+    spark, configure, tmp_path, monkeypatch, broadcast_bytes
+):
+    configure("spark.blotter.maxBroadcastBytes", broadcast_bytes)
+    feed = [revision(key, key, "2020-01-01", arrest=True) for key in range(0, 1000, 20)]
+    sources = write_sources(
+        tmp_path / "landed", incidents=list(map(incident, range(1000))), incident_revisions=feed
+    )
+    shuffled, write = [], Update.replace_partitions
+
+    def watched(update, name, rows, *layout):
+        shuffled.append(shuffled_rows(rows))
+        # Another job's write would fail if this changed under it.
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        return write(update, name, rows, *layout)
+
+    monkeypatch.setattr(Update, "replace_partitions", watched)
+    table = IncidentTable(spark, str(tmp_path / "stored"))
+    table.create(read_source(spark, sources, "incidents"), rows_per_range=100)
+    table.merge(read_source(spark, sources, "incident_revisions"))
+    assert shuffled[0] == 0 and 0 < shuffled[1] < 400
+    assert tuples(table.rows().select("unique_key", "arrest")) == [
+        (key, key % 20 == 0) for key in range(1000)
+    ]
+
+
+def test_scattered_keys_do_not_give_a_file_per_task_and_range(spark, tmp_path):
+    sources = write_sources(tmp_path / "landed", incidents=list(map(incident, range(1000))))
+    table = IncidentTable(spark, str(tmp_path / "stored"))
+    table.create(read_source(spark, sources, "incidents").repartition(10), rows_per_range=100)
+    assert len(files_below(tmp_path / "stored")) == 10 and table.rows().count() == 1000
+
+
 @pytest.mark.parametrize(
     "job",
     [
