@@ -42,8 +42,11 @@ def lookup(
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For joins without hot keys, where the way beyond a broadcast is a plain shuffle."""
-    return F.broadcast(table) if fits_in_broadcast(table) else table
+    """For joins without hot keys, where the way beyond a broadcast is a merge, which can spill.
+
+    Left to itself, Spark would still broadcast a large table whose files compress well.
+    """
+    return F.broadcast(table) if fits_in_broadcast(table) else table.hint("merge")
 
 
 def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

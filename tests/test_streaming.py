@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from blotter.sources.incidents import CODE_COLUMNS, LOCATION_COLUMNS
 from blotter.sources.landing import read_source
 from blotter.storage.files import Journal
-from blotter.storage.incremental import Folders
+from blotter.storage.incremental import Folders, Update
 from blotter.streaming.arrest_rates import DailyArrestRate, RevisedArrestRate
 from blotter.streaming.backfill import backfill
 from blotter.streaming.flareups import BlockFlareups
@@ -24,6 +24,7 @@ from tests.support import (
     incident,
     item,
     payload,
+    plan_of,
     revision,
     run_sql,
     tuples,
@@ -231,3 +232,24 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
             assert job.result().first().incident_count == number
     finally:
         query.stop()
+
+
+def test_the_times_of_a_large_batch_are_not_held_by_every_task(
+    spark, configure, tmp_path, monkeypatch
+):
+    """The batch is over the limit in memory, while its files are small enough for Spark's own."""
+    configure("spark.blotter.maxBroadcastBytes", "100")
+    plans, append = [], Update.append
+
+    def watched(update, name, rows, *layout):
+        plans.append(plan_of(rows))
+        return append(update, name, rows, *layout)
+
+    monkeypatch.setattr(Update, "append", watched)
+    job, inbox = WeatherPairs(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    for datatype in ("TOBS", "PRCP"):
+        rows = [reading_of(station, datatype) for station in range(40)]
+        write_rows(inbox / f"{datatype}.parquet", job.source, rows)
+        job.catch_up(str(inbox))
+    assert "LeftSemi" in plans[-1] and "HashJoin" not in plans[-1]
+    assert job.result().count() == 40
